@@ -1,0 +1,38 @@
+"""Training on the past and testing on what follows, to see how models hold up over time."""
+
+from collections.abc import Sequence
+from datetime import date, timedelta
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from flowtally.frames import small_frame
+from flowtally.jobs.runs import evaluate_trees
+from flowtally.models.logistic import fit_logistic
+from flowtally.models.logistic_scoring import evaluate_models
+from flowtally.models.tree_family import fit_trees
+from flowtally.schema import DECLARED_ROLES, FEATURES
+
+
+def backtest(records: DataFrame, cutoffs: Sequence[date], horizon: timedelta) -> DataFrame:
+    """Per cutoff and model: train on the records captured before it, test on the next `horizon`.
+
+    Takes labelled records with finite features. `test_accuracy` is null if a side is empty.
+    """
+    day = F.to_date("captured_at")
+    training = [F.when(day < cutoff + horizon, day < cutoff) for cutoff in cutoffs]
+    trees = fit_trees(records, FEATURES, training)
+    models = fit_logistic(records, DECLARED_ROLES, training)
+    results = {
+        "tree": evaluate_trees(records, trees, training),
+        "logistic": evaluate_models(records, DECLARED_ROLES, models, training),
+    }
+    return small_frame(
+        records.sparkSession,
+        (
+            (cutoff, model, train.rows, test.rows, test.accuracy if train.rows and test.rows else None)
+            for model, holdouts in results.items()
+            for cutoff, (train, test) in zip(cutoffs, holdouts)
+        ),
+        "cutoff date, model string, train_count long, test_count long, test_accuracy double",
+    )

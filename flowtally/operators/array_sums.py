@@ -1,0 +1,76 @@
+"""Summing fixed-size NumPy summaries over a table.
+
+Histograms, Gram matrices and gradients have thousands of cells and are far cheaper to compute for
+a batch of rows at once than as separate SQL aggregates. Their size depends on the model, never on
+the number of rows.
+"""
+
+import math
+import pickle
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Up to this many cells from all tasks together are simply collected; more are added by a shuffle.
+COLLECTED_CELLS = 32_000_000
+
+
+def sum_batches(
+    rows: DataFrame,
+    add: Callable[[np.ndarray, pa.RecordBatch], None],
+    shape: tuple[int, ...],
+    collected_cells: int = COLLECTED_CELLS,
+) -> np.ndarray:
+    """The total of an array to which `add(total, batch)` adds each Arrow batch of the rows.
+
+    Every task sends the non-zero cells of its own total, once.
+    """
+
+    def task_total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(shape)
+        for batch in batches:
+            add(total, batch)
+        cells = np.flatnonzero(total)
+        yield pa.record_batch({"cell": cells, "value": total.ravel()[cells]})
+
+    size = math.prod(shape)
+    totals = rows.mapInArrow(task_total, "cell long, value double")
+    if rows.rdd.getNumPartitions() * size > collected_cells:
+        totals = totals.groupBy("cell").agg(F.sum("value").alias("value"))
+    cells, values = (column.to_numpy() for column in totals.toArrow().columns)
+    return np.bincount(cells, values, size).astype(float).reshape(shape)
+
+
+def pack_blocks(
+    rows: DataFrame, to_arrays: Callable[[pa.RecordBatch], tuple[np.ndarray, ...]]
+) -> DataFrame:
+    """One compressed row per Arrow batch, holding the arrays that `to_arrays` makes of it.
+
+    Cached for an iterative fit, blocks spare every pass the conversion of each row to Arrow.
+    """
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            raw = pickle.dumps(to_arrays(batch), pickle.HIGHEST_PROTOCOL)
+            packed = pa.compress(raw, "lz4", asbytes=True)
+            yield pa.record_batch({"raw_size": [len(raw)], "packed": [packed]})
+
+    return rows.mapInArrow(pack, "raw_size long, packed binary")
+
+
+def sum_blocks(blocks: DataFrame, add: Callable[..., None], shape: tuple[int, ...]) -> np.ndarray:
+    """As `sum_batches`, for packed blocks: `add(total, *arrays)` is called for each."""
+
+    def add_blocks(total: np.ndarray, batch: pa.RecordBatch) -> None:
+        for raw_size, packed in zip(*batch.columns):
+            add(total, *pickle.loads(pa.decompress(packed.as_buffer(), raw_size.as_py(), "lz4")))
+
+    return sum_batches(blocks, add_blocks, shape)
+
+
+def as_matrix(arrays: pa.ListArray) -> np.ndarray:
+    """A column of equally long arrays as a matrix with one row for each."""
+    return arrays.flatten().to_numpy(zero_copy_only=False).reshape(len(arrays), -1)
