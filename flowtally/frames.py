@@ -1,15 +1,21 @@
 """Small DataFrame utilities shared by the whole package."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+MAX_CONCURRENT_CHAINS = 8
 
-def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
+
+def small_frame(
+    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
+) -> DataFrame:
     """A DataFrame of model-sized or report-sized rows.
 
     Going through Arrow gives a relation of known size that needs no Python worker to be read.
@@ -35,6 +41,13 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores)
 
 
+def side_by_side[T, R](spark: SparkSession, work: Callable[[T], R], items: Sequence[T]) -> list[R]:
+    """Run a few independent chains of jobs at once, so that each fills the others' pauses."""
+    with ThreadPoolExecutor(MAX_CONCURRENT_CHAINS) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        return [future.result() for future in futures]
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows for the passes of one block. Lost partitions are rebuilt from their lineage."""

@@ -3,28 +3,34 @@
 Unlike `rand` and `randomSplit`, a hash of seed and key gives a row the same draw however the data
 is partitioned and however often a task is retried, and it needs no sort. A split is then only a
 predicate, so that any number of them can share one scan.
+
+`key` names a column that tells rows apart. A seed is a number or the name of a column.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from flowtally.functions.numbers import quoted
+
 TRAIN_SHARE = 0.7
 
 
-def uniform(key: Column | str, seed: Column | int) -> Column:
+def uniform(key: str, seed: int | str) -> Column:
     """A draw from [0, 1), independent between keys and between seeds."""
-    return F.shiftrightunsigned(F.xxhash64(F.lit(seed).cast("bigint"), key), 11) / float(2**53)
+    seed_value = quoted(seed) if isinstance(seed, str) else seed
+    bits = f"shiftrightunsigned(xxhash64(bigint({seed_value}), {quoted(key)}), 11)"
+    return F.expr(f"{bits} / {2**53}D")
 
 
-def in_training(key: Column | str, seed: Column | int, train_share: float = TRAIN_SHARE) -> Column:
+def in_training(key: str, seed: int | str, train_share: float = TRAIN_SHARE) -> Column:
     return uniform(key, seed) < train_share
 
 
-def side(key: Column | str, seed: Column | int, train_share: float = TRAIN_SHARE) -> Column:
+def side(key: str, seed: int | str, train_share: float = TRAIN_SHARE) -> Column:
     """'train' or 'test'."""
     return F.when(in_training(key, seed, train_share), "train").otherwise("test")
 
 
-def fold(key: Column | str, seed: Column | int, folds: int) -> Column:
+def fold(key: str, seed: int | str, folds: int) -> Column:
     """A cross-validation fold from 0 to `folds` - 1."""
-    return F.floor(uniform(key, seed) * folds).cast("int")
+    return F.floor(uniform(key, seed) * folds)

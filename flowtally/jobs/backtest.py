@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowtally.frames import small_frame
-from flowtally.jobs.runs import evaluate_trees
+from flowtally.models.holdout import Fit
 from flowtally.models.logistic import fit_logistic
-from flowtally.models.logistic_scoring import evaluate_models
 from flowtally.models.tree_family import fit_trees
 from flowtally.schema import DECLARED_ROLES, FEATURES
 
@@ -21,18 +20,17 @@ def backtest(records: DataFrame, cutoffs: Sequence[date], horizon: timedelta) ->
     """
     day = F.to_date("captured_at")
     training = [F.when(day < cutoff + horizon, day < cutoff) for cutoff in cutoffs]
-    trees = fit_trees(records, FEATURES, training)
-    models = fit_logistic(records, DECLARED_ROLES, training)
-    results = {
-        "tree": evaluate_trees(records, trees, training),
-        "logistic": evaluate_models(records, DECLARED_ROLES, models, training),
+    fits = {
+        "tree": fit_trees(records, FEATURES, training),
+        "logistic": fit_logistic(records, DECLARED_ROLES, training),
     }
+
+    def describe(cutoff: date, model: str, fit: Fit) -> tuple:
+        accuracy = fit.test.accuracy if fit.train.rows and fit.test.rows else None
+        return cutoff, model, fit.train.rows, fit.test.rows, accuracy
+
     return small_frame(
         records.sparkSession,
-        (
-            (cutoff, model, train.rows, test.rows, test.accuracy if train.rows and test.rows else None)
-            for model, holdouts in results.items()
-            for cutoff, (train, test) in zip(cutoffs, holdouts)
-        ),
+        (describe(day, model, fit) for model in fits for day, fit in zip(cutoffs, fits[model])),
         "cutoff date, model string, train_count long, test_count long, test_accuracy double",
     )

@@ -1,16 +1,14 @@
 """Diagnostics of regularised logistic models on sparse-vector files."""
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowtally.frames import cached, small_frame
-from flowtally.functions.sampling import in_training
-from flowtally.models.elastic_net import VectorSet, fit_elastic_net
+from flowtally.frames import cached, side_by_side, small_frame
+from flowtally.functions.sampling import side
+from flowtally.models.elastic_net import ElasticNetModel, VectorSet, fit_elastic_net
 from flowtally.operators import roc
-from flowtally.operators.splits import evaluate
 from flowtally.sinks.reports import OutputFolder
-from flowtally.sources.lines import line_key
+from flowtally.sources.lines import LINE_KEY, with_line_key
 from flowtally.sources.sparse_vectors import has_binary_label, parse_vectors, rejected_lines
 
 SPLIT_SEED = 123
@@ -18,6 +16,25 @@ PREVIEW_ROWS = 5
 FAMILIES = ("binomial", "multinomial")
 
 
+def store_with_sides(parsed: DataFrame, seed: int = SPLIT_SEED) -> VectorSet:
+    """Store parsed, numbered lines for training, each with its `side` in a seeded 70/30 split."""
+    sides = side(LINE_KEY, seed).alias("side")
+    vectors = with_line_key(parsed).select("line_id", sides, "label", "indices", "values")
+    with cached(vectors):
+        return VectorSet.store(vectors)
+
+
+def score_binary(model: ElasticNetModel, rows: DataFrame) -> DataFrame:
+    """Rows with the chance of label 1 as `score`, and their `prediction`."""
+    scored = model.score(rows).withColumn("score", F.get("probabilities", 1))
+    return scored.select("line_id", "side", "label", "score", "prediction")
+
+
+def training_alarms(model: ElasticNetModel) -> DataFrame:
+    """The basis of a binary model's ROC curve on its own training rows."""
+    return roc.alarm_counts(roc.score_counts(score_binary(model, model.training.rows), []), [])
+
+
 def run_diagnostics(lines: DataFrame, output: OutputFolder, seed: int = SPLIT_SEED) -> DataFrame:
     """Fit both elastic-net families on one 70/30 split of the numbered lines labelled 0 or 1.
 
@@ -25,52 +42,29 @@ def run_diagnostics(lines: DataFrame, output: OutputFolder, seed: int = SPLIT_SE
     training `roc`, `false_positive_rates` and a `preview` of test predictions; and the `summary`
     with one row per family, which is returned.
     """
-    with cached(parse_vectors(lines)) as parsed:
-        output.table("quarantine", rejected_lines(parsed, has_binary_label()))
-        trains = in_training(line_key(), seed).alias("trains")
-        usable = parsed.where(has_binary_label())
-        vectors = VectorSet.store(usable.select("line_id", trains, "label", "indices", "values"))
+    parsed = parse_vectors(lines)
+    output.table("quarantine", rejected_lines(parsed, has_binary_label()))
+    vectors = store_with_sides(parsed.where(has_binary_label()), seed)
+    training, test = (vectors.where(F.col("side") == name) for name in ("train", "test"))
 
-    training = vectors.where(F.col("trains"))
-    models = {family: fit_elastic_net(training, family) for family in FAMILIES}
-    for family, model in models.items():
+    def diagnose(family: str) -> tuple:
+        model = fit_elastic_net(training, family)
+        alarms = training_alarms(model)
         output.table(f"{family}_coefficients", model.coefficients().coalesce(1))
-    output.report("loss_history", models["binomial"].loss_history())
-
-    binomial, multinomial = (
-        model.score(vectors.rows).withColumns(
-            {"family": F.lit(family), "score": F.get("probabilities", 1)}
-        )
-        for family, model in models.items()
-    )
-    tested = binomial.where(~F.col("trains")).select("line_id", "label", "score", "prediction")
-    output.report("preview", tested.limit(PREVIEW_ROWS))
+        if family == "binomial":
+            output.report("loss_history", model.loss_history())
+            points = output.table("roc", roc.curve(alarms, []))
+            output.table("false_positive_rates", points.select("fpr"))
+            output.report("preview", score_binary(model, test.rows).limit(PREVIEW_ROWS))
+        tested = model.tally(test.rows)
+        counts = sum(model.label_counts.values()), tested.rows
+        objectives = model.entropy, model.losses[-1]
+        auc = roc.area(alarms, []).first().auc
+        return family, *counts, *objectives, model.nonzero_weights, auc, 1 - tested.accuracy
 
-    scored = binomial.union(multinomial)
-    alarms = roc.alarm_counts(roc.score_counts(scored.where("trains"), ["family"]), ["family"])
-    points = output.table("roc", roc.curve(alarms.where(F.col("family") == "binomial"), []))
-    output.table("false_positive_rates", points.select("fpr"))
-
-    areas = dict(roc.area(alarms, ["family"]).select("family", "auc").collect())
-    is_right = F.col("prediction") == F.col("label")
-    results = evaluate(
-        scored, [(F.when(F.col("family") == f, F.col("trains")), is_right) for f in FAMILIES]
-    )
     summary = small_frame(
         output.spark,
-        (
-            (
-                family,
-                result.train.rows,
-                result.test.rows,
-                model.losses[0],
-                model.losses[-1],
-                np.count_nonzero(model.weights),
-                areas[family],
-                1 - result.test.accuracy,
-            )
-            for (family, model), result in zip(models.items(), results)
-        ),
+        side_by_side(output.spark, diagnose, FAMILIES),
         "family string, train_count long, test_count long, initial_objective double,"
         " final_objective double, nonzero_weights long, train_auc double, test_error double",
     )

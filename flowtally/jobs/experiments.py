@@ -5,14 +5,16 @@ from pyspark.sql import functions as F
 
 from flowtally.frames import cached
 from flowtally.functions.labels import attack_label
+from flowtally.functions.text import is_blank
 from flowtally.jobs import runs as holdout
-from flowtally.jobs.ingest import screen_coded_files, screen_named_files
+from flowtally.jobs.ingest import parse_named_lines, screen_coded_files, screen_named_files
 from flowtally.operators import profile
 from flowtally.operators.run_reports import compare_models, summarize_runs
 from flowtally.operators.splits import run_seeds, split
 from flowtally.schema import DECLARED_ROLES, POSITIONAL_ROLES, WIDTH
 from flowtally.sinks.reports import OutputFolder
-from flowtally.sources.lines import Paths, line_key
+from flowtally.sources.csv_records import text_field
+from flowtally.sources.lines import LINE_KEY, Paths, with_line_key
 
 PREVIEW_ROWS = 5
 LISTED_CLASSES = 100
@@ -28,14 +30,14 @@ def run_tree_experiment(
     """
     seeds = run_seeds(runs, holdout.FIRST_TREE_SEED)
     complete, _ = screen_coded_files(inputs, output, strict)
-    with cached(_keyed(complete)) as rows:
-        reports, (first_tree, *_) = holdout.tree_runs(rows, "key", "attack", seeds)
-        _, test_rows = split(rows, "key", seeds[1])
-        predictions = test_rows.select(
-            F.col("attack").alias("label"), first_tree.prediction("string").alias("prediction")
-        )
-        output.text("tree", first_tree.describe())
-        output.report("preview", predictions.limit(PREVIEW_ROWS))
+    rows = with_line_key(complete)
+    reports, (first_tree, *_) = holdout.tree_runs(rows, LINE_KEY, "attack", seeds)
+    _, test_rows = split(rows, LINE_KEY, seeds[1])
+    predictions = test_rows.select(
+        F.col("attack").alias("label"), first_tree.prediction("string").alias("prediction")
+    )
+    output.text("tree", first_tree.describe())
+    output.report("preview", predictions.limit(PREVIEW_ROWS))
     per_run = holdout.report_table(output.spark, reports).drop("elapsed_seconds")
     output.report("summary", summarize_runs(per_run).drop("runs").orderBy(F.desc("name")))
     return output.report("runs", per_run)
@@ -50,25 +52,24 @@ def run_logistic_experiment(
     `labels` and `classes`, and the timed report `runs`, which is returned.
     """
     seeds = run_seeds(runs, holdout.FIRST_LOGISTIC_SEED)
-    with cached(_keyed(screen_named_files(inputs, output, strict))) as rows:
-        _write_profile(rows, output)
-        reports = holdout.logistic_runs(rows, "key", POSITIONAL_ROLES, seeds)
+    lines = screen_named_files(inputs, output, strict)
+    _write_profile(lines, output)
+    rows = with_line_key(parse_named_lines(lines))
+    reports = holdout.logistic_runs(rows, LINE_KEY, POSITIONAL_ROLES, seeds)
     return output.report("runs", holdout.report_table(output.spark, reports))
 
 
 def run_model_comparison(runs: int, inputs: Paths, output: OutputFolder) -> DataFrame:
-    """Run both experiments on one parse of the same coded files.
+    """Run both experiments on the same coded files; each one's time includes reading them.
 
     Writes `tree_runs`, `logistic_runs` and their `comparison`, which is returned.
     """
     complete, _ = screen_coded_files(inputs, output)
-    with cached(_keyed(complete).withColumn("label", attack_label("attack"))) as rows:
-        # Filling the cache first keeps the parsing out of the first model's time.
-        rows.count()
-        tree_seeds = run_seeds(runs, holdout.FIRST_TREE_SEED)
-        logistic_seeds = run_seeds(runs, holdout.FIRST_LOGISTIC_SEED)
-        tree_reports, _ = holdout.tree_runs(rows, "key", "attack", tree_seeds)
-        logistic_reports = holdout.logistic_runs(rows, "key", DECLARED_ROLES, logistic_seeds)
+    rows = with_line_key(complete).withColumn("label", attack_label("attack"))
+    tree_seeds = run_seeds(runs, holdout.FIRST_TREE_SEED)
+    logistic_seeds = run_seeds(runs, holdout.FIRST_LOGISTIC_SEED)
+    tree_reports, _ = holdout.tree_runs(rows, LINE_KEY, "attack", tree_seeds)
+    logistic_reports = holdout.logistic_runs(rows, LINE_KEY, DECLARED_ROLES, logistic_seeds)
 
     def written(model: str, reports: list[holdout.RunReport]) -> DataFrame:
         report = output.report(f"{model}_runs", holdout.report_table(output.spark, reports))
@@ -78,11 +79,8 @@ def run_model_comparison(runs: int, inputs: Paths, output: OutputFolder) -> Data
     return output.report("comparison", compare_models(both).drop("gap").orderBy(F.desc("average")))
 
 
-def _keyed(parsed: DataFrame) -> DataFrame:
-    return parsed.withColumn("key", line_key()).drop("line_id", "file_name", "line")
-
-
-def _write_profile(rows: DataFrame, output: OutputFolder) -> None:
+def _write_profile(lines: DataFrame, output: OutputFolder) -> None:
+    rows = lines.where(~is_blank("line")).select(text_field(WIDTH).alias("class_label"))
     with cached(profile.class_counts(rows, "class_label")) as classes:
         labels = output.report("labels", profile.label_counts(classes).orderBy("label"))
         total = sum(count for _, count in labels.collect())

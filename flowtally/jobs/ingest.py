@@ -41,13 +41,18 @@ def load_complete(inputs: Paths, output: OutputFolder, strict: bool = False) ->
 
 
 def screen_named_files(inputs: Paths, output: OutputFolder, strict: bool = False) -> DataFrame:
-    """The lines of schemaless files, parsed into positional columns and given a binary `label`.
+    """The numbered lines of those schemaless files that have the width of a connection record.
 
-    Files of another width are listed in `refused_files`, or are an error in strict mode.
+    The other files are listed in `refused_files`, or are an error in strict mode.
     """
     accepted, refused = guard_width(read_numbered_lines(output.spark, inputs), WIDTH, strict)
     output.table("refused_files", refused)
-    parsed = csv_records.parse_lines(accepted, POSITIONAL_TYPES)
+    return accepted
+
+
+def parse_named_lines(lines: DataFrame) -> DataFrame:
+    """Schemaless lines with their positional columns and the binary `label`."""
+    parsed = csv_records.parse_lines(lines, POSITIONAL_TYPES)
     return parsed.withColumn("label", attack_label("class_label"))
 
 

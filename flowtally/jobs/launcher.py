@@ -32,7 +32,7 @@ class Job:
 
 
 def standard_jobs(text: Paths, coded: Paths, named: Paths, runs: int) -> list[Job]:
-    """The verbatim word count of `text`, trees on `coded` files and logistic runs on `named` ones."""
+    """The word count of `text`, tree runs on `coded` files and logistic runs on `named` ones."""
     tree, logistic = experiments.run_tree_experiment, experiments.run_logistic_experiment
     return [
         Job("word_count_verbatim", word_count.count_verbatim, text, {word_count.COUNTS: 0}),
@@ -76,7 +76,7 @@ def launch(
 
 
 def status(spark: SparkSession, jobs: Sequence[Job], folder: str) -> DataFrame:
-    """Per job: the launch that finished it and the result rows in its folder; null if unfinished."""
+    """Per job: the launch that finished it and its result rows; both null if it is unfinished."""
 
     def describe(job: Job) -> tuple:
         state = storage.read_marker(spark, f"{folder}/state/{job.name}") or {}

@@ -4,34 +4,34 @@ All take records with finite numeric features, a `record_id` to split by and a b
 """
 
 from collections.abc import Sequence
-from itertools import product
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowtally.frames import small_frame
 from flowtally.functions.sampling import fold, in_training, side
+from flowtally.models.holdout import Tally
 from flowtally.models.logistic import fit_logistic, logistic_trainer
-from flowtally.models.logistic_scoring import evaluate_models, score_rows, weights_table
+from flowtally.models.logistic_scoring import score_rows, weights_table
 from flowtally.models.newton import Penalty
-from flowtally.operators.splits import Tally
 from flowtally.schema import DECLARED_ROLES
 from flowtally.sinks.reports import OutputFolder
 
 
 def train_logistic(records: DataFrame, output: OutputFolder) -> DataFrame:
     """Fit without penalty on all records; write and return the `model` as terms and weights."""
-    (model,) = fit_logistic(records, DECLARED_ROLES, [F.lit(True)])
-    return output.table("model", weights_table(output.spark, model).coalesce(1))
+    (fit,) = fit_logistic(records, DECLARED_ROLES, [F.lit(True)])
+    return output.table("model", weights_table(output.spark, fit.model).coalesce(1))
 
 
 def holdout_predictions(records: DataFrame, seed: int) -> DataFrame:
     """Fit on one training split; give every record its `side`, probability and prediction."""
-    (model,) = fit_logistic(records, DECLARED_ROLES, [in_training("record_id", seed)])
+    (fit,) = fit_logistic(records, DECLARED_ROLES, [in_training("record_id", seed)])
     return score_rows(
         records.withColumn("side", side("record_id", seed)),
         DECLARED_ROLES,
-        weights_table(records.sparkSession, model),
+        weights_table(records.sparkSession, fit.model),
         ["record_id", "side", "label"],
     )
 
@@ -45,16 +45,13 @@ def tune_penalty(
     and folds share their passes, and the refit reuses the prepared rows.
     """
     outside = [fold("record_id", seed, folds) != number for number in range(folds)]
-    trials = list(product(strengths, range(folds)))
+    requests = [(number, Penalty(strength)) for strength in strengths for number in range(folds)]
     with logistic_trainer(records, DECLARED_ROLES, [*outside, F.lit(True)]) as fit:
-        models = fit([(number, Penalty(strength)) for strength, number in trials])
-        results = evaluate_models(records, DECLARED_ROLES, models, [outside[n] for _, n in trials])
-        held_out = dict.fromkeys(strengths, Tally())
-        for (strength, _), result in zip(trials, results):
-            held_out[strength] += result.test
+        tested = batched((result.test for result in fit(requests)), folds)
+        held_out = dict(zip(strengths, map(Tally.total, tested)))
         best = max(strengths, key=lambda strength: (held_out[strength].correct, strength))
         (refitted,) = fit([(folds, Penalty(best))])
-    output.table("model", weights_table(output.spark, refitted).coalesce(1))
+    output.table("model", weights_table(output.spark, refitted.model).coalesce(1))
     return small_frame(
         output.spark,
         ((s, tally.scored, tally.accuracy, s == best) for s, tally in held_out.items()),

@@ -35,7 +35,9 @@ def assemble_for_trees(records: DataFrame, output: OutputFolder, strict: bool =
     return encoding.assemble_dense(records, "record_id", FEATURES)
 
 
-def assemble_for_logistic(records: DataFrame, learn_from: Column, output: OutputFolder) -> DataFrame:
+def assemble_for_logistic(
+    records: DataFrame, learn_from: Column, output: OutputFolder
+) -> DataFrame:
     """Sparse vectors with one-hot categories, by the dictionaries of the `learn_from` records.
 
     Records with a gap in a numeric feature are counted as `dropped_records`.

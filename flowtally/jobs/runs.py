@@ -4,16 +4,14 @@ import time
 from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from flowtally.frames import small_frame
 from flowtally.functions.sampling import in_training
+from flowtally.models.holdout import Fit
 from flowtally.models.logistic import fit_logistic
-from flowtally.models.logistic_scoring import evaluate_models
 from flowtally.models.tree import Tree
 from flowtally.models.tree_family import fit_trees
-from flowtally.operators.splits import Holdout, evaluate
 from flowtally.schema import FEATURES, Roles
 
 DEFAULT_RUNS = 10
@@ -42,23 +40,13 @@ def report_table(spark: SparkSession, reports: Iterable[RunReport]) -> DataFrame
     )
 
 
-def evaluate_trees(
-    rows: DataFrame, trees: Sequence[Tree], training: Sequence[Column], label: str = "label"
-) -> list[Holdout]:
-    """Tally all trees in one scan. A class that a tree never saw simply counts as wrong."""
-    class_type = dict(rows.dtypes)[label]
-    is_right = [tree.prediction(class_type) == F.col(label) for tree in trees]
-    return evaluate(rows, list(zip(training, is_right, strict=True)))
-
-
 def tree_runs(
     rows: DataFrame, key: str, label: str, seeds: Mapping[int, int]
 ) -> tuple[list[RunReport], list[Tree]]:
     """Fit and evaluate a tree for each run in `seeds`."""
     started = time.perf_counter()
-    training = [in_training(key, seed) for seed in seeds.values()]
-    trees = fit_trees(rows, FEATURES, training, label)
-    return _reports(seeds, evaluate_trees(rows, trees, training, label), started), trees
+    fits = fit_trees(rows, FEATURES, [in_training(key, seed) for seed in seeds.values()], label)
+    return _reports(seeds, fits, started), [fit.model for fit in fits]
 
 
 def logistic_runs(
@@ -69,14 +57,13 @@ def logistic_runs(
     Rows with a missing or invalid number are counted on their side, but not fitted or scored.
     """
     started = time.perf_counter()
-    training = [in_training(key, seed) for seed in seeds.values()]
-    models = fit_logistic(rows, roles, training)
-    return _reports(seeds, evaluate_models(rows, roles, models, training), started)
+    fits = fit_logistic(rows, roles, [in_training(key, seed) for seed in seeds.values()])
+    return _reports(seeds, fits, started)
 
 
-def _reports(seeds: Mapping[int, int], results: Sequence[Holdout], started: float) -> list[RunReport]:
+def _reports(seeds: Mapping[int, int], fits: Sequence[Fit], started: float) -> list[RunReport]:
     seconds = (time.perf_counter() - started) / len(seeds)
     return [
-        RunReport(run, seed, r.train.rows, r.test.rows, r.train.accuracy, r.test.accuracy, seconds)
-        for (run, seed), r in zip(seeds.items(), results, strict=True)
+        RunReport(run, seed, train.rows, test.rows, train.accuracy, test.accuracy, seconds)
+        for (run, seed), (_, train, test) in zip(seeds.items(), fits, strict=True)
     ]

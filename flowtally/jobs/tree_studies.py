@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 
 from flowtally.frames import small_frame
 from flowtally.functions.sampling import in_training, side
-from flowtally.jobs.runs import evaluate_trees
 from flowtally.models.single_tree import fit_tree
-from flowtally.models.tree import ROOT, trees_table
+from flowtally.models.tree import ROOT, TreeLimits, trees_table
 from flowtally.models.tree_family import fit_tree_per_group, fit_trees
 from flowtally.models.tree_inspection import score_rows, structure_table, traffic
 from flowtally.operators.splits import split
@@ -53,10 +52,10 @@ def class_confusion(records: DataFrame, column: str, seed: int) -> DataFrame:
 
 def top_split_stability(records: DataFrame, seeds: Mapping[int, int]) -> DataFrame:
     """The splits of each run's top three nodes, with the runs that use the same feature there."""
-    trees = fit_trees(records, FEATURES, [in_training("record_id", s) for s in seeds.values()])
+    fits = fit_trees(records, FEATURES, [in_training("record_id", s) for s in seeds.values()])
     tops = [
         (run, path, *tree.splits[path])
-        for run, tree in zip(seeds, trees)
+        for run, (tree, _, _) in zip(seeds, fits)
         for path in TOP_NODES
         if path in tree.splits
     ]
@@ -75,7 +74,7 @@ def depth_sweep(records: DataFrame, max_depth: int, seed: int) -> DataFrame:
     test side give all depths.
     """
     training, test = split(records, "record_id", seed)
-    deepest = fit_tree(training, FEATURES, max_depth=max_depth)
+    deepest = fit_tree(training, FEATURES, limits=TreeLimits(depth=max_depth))
     (test_counts,) = traffic(test, [deepest], "label")
     trees = {depth: deepest.truncated(depth) for depth in range(1, max_depth + 1)}
     best = max(trees, key=lambda depth: trees[depth].accuracy(test_counts))
@@ -94,14 +93,12 @@ def compare_feature_subsets(
 ) -> DataFrame:
     """Accuracies of one tree per named subset of the features, all on the same split."""
     training = [in_training("record_id", seed)] * len(subsets)
-    trees = fit_trees(records, FEATURES, training, feature_subsets=list(subsets.values()))
+    fits = fit_trees(records, FEATURES, training, feature_subsets=list(subsets.values()))
     return small_frame(
         records.sparkSession,
         (
-            (name, len(features), result.train.accuracy, result.test.accuracy)
-            for (name, features), result in zip(
-                subsets.items(), evaluate_trees(records, trees, training)
-            )
+            (name, len(subsets[name]), fit.train.accuracy, fit.test.accuracy)
+            for name, fit in zip(subsets, fits)
         ),
         "subset string, feature_count int, train_accuracy double, test_accuracy double",
     )

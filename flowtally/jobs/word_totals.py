@@ -23,7 +23,7 @@ class WordTotals:
         return self._table.upsert(max(versions.values(), default=-1) + 1, counts, delivery)
 
     def effect_of(self, delivery: str) -> DataFrame:
-        """The totals just after a delivery, with each `old_count` (null if new) and what it `added`."""
+        """The totals after a delivery, with each `old_count` (null if new) and what it `added`."""
         version = self._versions()[delivery]
         before = self._table.read(version - 1).withColumnRenamed("count", "old_count")
         added = F.col("count") - F.coalesce("old_count", F.lit(0))

@@ -34,13 +34,14 @@ def calibrate(counts: DataFrame, by: str, family_size: int = GROUPS_PER_FAMILY)
     spark = counts.sparkSession
     schema = f"{by} {dict(counts.dtypes)[by]}, row_count long, intercept double, slope double"
     positive, negative = (F.when(F.col(c) > 0, F.col("score")) for c in ("positives", "negatives"))
+    overlap = (F.max(positive) > F.min(negative)) & (F.max(negative) > F.min(positive))
     curves, path = small_frame(spark, [], schema), scratch_path(spark, "curves")
     with cached(counts):
         groups = counts.groupBy(F.col(by).alias("key")).agg(
             F.sum(F.col("positives") + F.col("negatives")).alias("rows"),
             F.min("score").alias("low"),
             (F.max("score") - F.min("score")).alias("span"),
-            ((F.max(positive) > F.min(negative)) & (F.max(negative) > F.min(positive))).alias("mixed"),
+            overlap.alias("mixed"),
         )
         for family in batched(groups.toLocalIterator(), family_size):
             fitted = _fit_family(counts, by, [group for group in family if group.mixed])
@@ -56,7 +57,8 @@ def _fit_family(counts: DataFrame, by: str, groups: Sequence[Row]) -> dict[objec
     schema += ", intercept double, slope double"
 
     def measure(active: list[int]) -> list[Measurement]:
-        trials = ((n, groups[n].key, groups[n].low, groups[n].span, *searches[n].trial) for n in active)
+        ranges = {n: (groups[n].key, groups[n].low, groups[n].span) for n in active}
+        trials = ((n, *ranges[n], *searches[n].trial) for n in active)
         at_trials = F.broadcast(small_frame(counts.sparkSession, trials, schema))
         sums = (
             counts.join(at_trials, F.col(by).eqNullSafe(F.col("key")))
@@ -72,8 +74,8 @@ def _fit_family(counts: DataFrame, by: str, groups: Sequence[Row]) -> dict[objec
             .groupBy("number")
             .agg(*map(F.expr, _SUMS))
         )
-        means = {number: np.array(totals) / groups[number].rows for number, *totals in sums.collect()}
-        return [Measurement(means[n][0], means[n][1:3], means[n][[[3, 4], [4, 5]],]) for n in active]
+        means = (np.array(totals) / groups[n].rows for n, *totals in sorted(sums.collect()))
+        return [Measurement(m[0], m[1:3], np.array([m[3:5], m[4:6]])) for m in means]
 
     minimize(searches, measure)
     fitted = {}

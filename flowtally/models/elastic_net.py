@@ -1,21 +1,21 @@
 """Elastic-net logistic regression on labelled sparse vectors, binomial or multinomial, by MLlib."""
 
-from collections.abc import Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import inheritable_thread_target
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowtally.frames import collect_bounded, small_frame
+from flowtally.frames import collect_bounded, side_by_side, small_frame
 from flowtally.functions.numbers import literal_array
+from flowtally.models.holdout import Tally
 from flowtally.models.newton import Penalty
+from flowtally.operators.blocks import positions_among
 from flowtally.storage import scratch_path
 
 DEFAULT_PENALTY = Penalty(strength=0.3, l1_share=0.8)
@@ -61,7 +61,8 @@ class VectorSet:
         )
         others = vectors.drop("indices", "values")
         path = scratch_path(spark, "vectors")
-        vectors.select(*others.columns, sparse.alias("features")).hint("rebalance").write.parquet(path)
+        stored = vectors.select(*others.columns, sparse.alias("features"))
+        stored.hint("rebalance").write.parquet(path)
         schema = others.schema[:].add("features", VectorUDT())
         return cls(spark.read.schema(schema).parquet(path), features, positions)
 
@@ -98,6 +99,10 @@ class ElasticNetModel:
         """Weights on raw values by feature: one row if binomial, else one per class."""
         return self.fitted.coefficientMatrix.toArray()[:, self.training.positions] + 0.0
 
+    @property
+    def nonzero_weights(self) -> int:
+        return int(np.count_nonzero(self.weights))
+
     def loss_history(self) -> DataFrame:
         spark = self.training.rows.sparkSession
         return small_frame(spark, enumerate(self.losses), "iteration int, loss double")
@@ -124,6 +129,11 @@ class ElasticNetModel:
             .withColumn("prediction", F.get(literal_array(self.classes, "double"), likeliest - 1))
         )
 
+    def tally(self, rows: DataFrame) -> Tally:
+        is_right = F.col("prediction") == F.col("label")
+        count, correct = self.score(rows).agg(F.count("*"), F.count_if(is_right)).first()
+        return Tally(count, count, correct)
+
     def class_probabilities(self, rows: DataFrame) -> DataFrame:
         """Each row once per class, with `class_index`, `probability` and if it is `predicted`."""
         pairs = F.arrays_zip(literal_array(map(int, self.classes), "int"), "probabilities")
@@ -143,7 +153,8 @@ def fit_elastic_net(
     tolerance: float = 1e-6,
 ) -> ElasticNetModel:
     """Fit labels 0 and 1 ('binomial'), or any whole-numbered classes ('multinomial')."""
-    label_counts = dict(collect_bounded(training.rows.groupBy("label").count(), MAX_CLASSES, "classes"))
+    per_label = training.rows.groupBy("label").count()
+    label_counts = dict(collect_bounded(per_label, MAX_CLASSES, "classes"))
     if not label_counts:
         raise ValueError("There are no vectors to train on.")
     classes = sorted(label_counts) if family == "multinomial" else [0.0, 1.0]
@@ -162,23 +173,16 @@ def fit_elastic_net(
 
 
 def penalty_path(training: VectorSet, strengths: Sequence[float]) -> DataFrame:
-    """Per strength, for the converged binomial model: objective, non-zero weights and accuracy.
-
-    The fits run side by side, so the cluster is not idle while one of them takes its step.
-    """
+    """Per strength, for the converged binomial model: objective, non-zero weights and accuracy."""
     spark = training.rows.sparkSession
 
-    @inheritable_thread_target(spark)
     def summarize(strength: float) -> tuple:
         model = fit_elastic_net(training, "binomial", Penalty(strength), 1000, tolerance=1e-10)
-        is_right = (F.col("prediction") == F.col("label")).cast("double")
-        (accuracy,) = model.score(training.rows).agg(F.avg(is_right)).first()
-        return strength, model.losses[-1], np.count_nonzero(model.weights), accuracy
+        accuracy = model.tally(training.rows).accuracy
+        return strength, model.losses[-1], model.nonzero_weights, accuracy
 
-    with ThreadPoolExecutor(min(len(strengths), 8)) as pool:
-        path = list(pool.map(summarize, strengths))
     schema = "strength double, objective double, nonzero_weights long, train_accuracy double"
-    return small_frame(spark, path, schema)
+    return small_frame(spark, side_by_side(spark, summarize, strengths), schema)
 
 
 def _renumbered(vectors: DataFrame, features: np.ndarray) -> Column:
@@ -186,9 +190,7 @@ def _renumbered(vectors: DataFrame, features: np.ndarray) -> Column:
     shared = vectors.sparkSession.sparkContext.broadcast(features)
 
     @F.arrow_udf("array<int>")
-    def renumber(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for indices in batches:
-            places = shared.value.searchsorted(indices.values.to_numpy()).astype(np.int32)
-            yield pa.ListArray.from_arrays(indices.offsets, places)
+    def renumber(indices: pa.Array) -> pa.Array:
+        return positions_among(shared.value, indices)
 
     return renumber("indices")

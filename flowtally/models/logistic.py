@@ -1,17 +1,14 @@
-"""Fitting logistic regression on numeric columns and one-hot categories.
-
-A model is a mapping from terms to weights on raw values. Its terms are 'intercept', each numeric
-column's name, each category value of its training rows, written like 'service=12', and per
-category one like 'service=*' for null and unseen values.
+"""Fitting logistic regression of a 0/1 `label` on numeric columns and one-hot categories.
 
 Experiments need many models on overlapping rows. While the terms are few, all of them share each
-pass of Newton's method over one cached copy of the data. Beyond that the curvature would be too
-large, and each is fitted by an MLlib pipeline on sparse vectors.
+pass of Newton's method over one cached copy of the data, and the same passes tally their
+predictions. Beyond that the curvature would be too large, and each model is fitted by an MLlib
+pipeline on sparse vectors. Rows with a non-finite number are counted, but not fitted or scored.
 """
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from functools import partial
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -23,150 +20,160 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowtally.frames import cached
-from flowtally.functions.numbers import all_finite, array_of
+from flowtally.functions.numbers import all_finite
+from flowtally.models.holdout import Fit, Tally, condition_name, named_conditions
+from flowtally.models.logistic_scoring import (
+    INTERCEPT,
+    Weights,
+    fixed_terms,
+    score_rows,
+    term_of,
+    weights_table,
+)
 from flowtally.models.newton import MAX_ITERATIONS, Measurement, Penalty, Search, minimize
-from flowtally.operators.array_sums import as_matrix, pack_blocks, sum_blocks
+from flowtally.operators.blocks import Blocks, column_matrix, rows_where
 from flowtally.schema import Roles
 
-INTERCEPT = "intercept"
-OTHER = "*"
 MAX_SHARED_TERMS = 512
 TOLERANCE = 1e-6
 
-Weights = dict[str, float]
-# The number of a training set, and the penalty to fit it with.
+# The number of a training condition, and the penalty to fit it with.
 Request = tuple[int, Penalty]
-Trainer = Callable[[Sequence[Request]], list[Weights]]
-
-
-def term_of(category: str) -> Column:
-    """The term for a row's value of a category."""
-    return F.concat(F.lit(f"{category}="), F.coalesce(F.col(category).cast("string"), F.lit(OTHER)))
+Trainer = Callable[[Sequence[Request]], list[Fit[Weights]]]
 
 
 def fit_logistic(
-    rows: DataFrame, roles: Roles, training_sets: Sequence[Column], penalty: Penalty = Penalty()
-) -> list[Weights]:
-    """One model of the 0/1 `label` per condition, from the rows that meet it and nothing else."""
-    with logistic_trainer(rows, roles, training_sets) as fit:
-        return fit([(number, penalty) for number in range(len(training_sets))])
+    rows: DataFrame, roles: Roles, conditions: Sequence[Column], penalty: Penalty = Penalty()
+) -> list[Fit[Weights]]:
+    """Fit and test one model per training condition, with the dictionaries of its own rows."""
+    with logistic_trainer(rows, roles, conditions) as fit:
+        return fit([(number, penalty) for number in range(len(conditions))])
 
 
 @contextmanager
 def logistic_trainer(
     rows: DataFrame,
     roles: Roles,
-    training_sets: Sequence[Column],
+    conditions: Sequence[Column],
     max_shared_terms: int = MAX_SHARED_TERMS,
 ) -> Iterator[Trainer]:
-    """Prepare the rows once, for any number of fits. Rows with a non-finite number are left out."""
-    usable = rows.where(all_finite(rows, roles.numeric))
-    values = usable.select(F.explode(F.array(*map(term_of, roles.categories)))).distinct()
-    found = {term for (term,) in values.take(max_shared_terms)}
-    category_terms = sorted(found | {f"{name}={OTHER}" for name in roles.categories})
-    terms = [INTERCEPT, *roles.numeric, *category_terms]
-    if len(terms) > max_shared_terms:
-        yield lambda requests: [
-            _fit_pipeline(usable.where(training_sets[number]), roles, penalty)
-            for number, penalty in requests
+    """Prepare the rows once, for any number of fits."""
+    columns = ["label", *roles.numeric, *named_conditions(conditions)]
+    with Blocks(rows.select(*columns, *map(term_of, roles.categories))).cached() as blocks:
+        found = blocks.distinct(roles.categories, "string").take(max_shared_terms)
+        terms = list(dict.fromkeys([*fixed_terms(roles), *sorted(term for (term,) in found)]))
+        if len(terms) <= max_shared_terms:
+            yield _SharedPasses(blocks, roles, terms, len(conditions)).fit
+            return
+    with cached(rows.select(*columns, *roles.categories)) as marked:
+        yield lambda requests: [_fit_alone(marked, roles, *request) for request in requests]
+
+
+@dataclass(frozen=True)
+class _Trial(Measurement):
+    train: Tally
+    test: Tally
+
+
+class _SharedPasses:
+    # A trial's sums are the loss, two tallies, the gradient and the upper half of the curvature.
+    _HEAD = 7
+
+    def __init__(self, blocks: Blocks, roles: Roles, terms: list[str], condition_count: int):
+        self._blocks, self._roles, self._terms = blocks, roles, terms
+        zeros = np.zeros((condition_count, len(terms)))
+        self._at_zero = self._measure(range(condition_count), zeros)
+
+    def fit(self, requests: Sequence[Request]) -> list[Fit[Weights]]:
+        starts = [self._at_zero[number] for number, _ in requests]
+        searches = [
+            Search(_deviations(start), penalty, TOLERANCE)
+            for start, (_, penalty) in zip(starts, requests)
         ]
-        return
-    with cached(_blocks(usable, roles, training_sets, terms)) as blocks:
-        numbers = range(len(training_sets))
-        at_zero = _sum_losses(blocks, numbers, np.zeros((len(numbers), len(terms))))
-        yield partial(_fit_together, blocks, terms, roles, at_zero)
-
-
-def _blocks(
-    rows: DataFrame, roles: Roles, training_sets: Sequence[Column], terms: list[str]
-) -> DataFrame:
-    def to_arrays(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-        slots = pc.index_in(batch["terms"].flatten(), pa.array(terms)).to_numpy()
-        return (
-            as_matrix(batch["numbers"]),
-            slots.reshape(batch.num_rows, -1),
-            batch["label"].to_numpy(),
-            as_matrix(batch["sets"]),
-        )
-
-    arrays = rows.select(
-        array_of(roles.numeric).alias("numbers"),
-        F.array(*map(term_of, roles.categories)).cast("array<string>").alias("terms"),
-        "label",
-        F.array(*(condition.eqNullSafe(True) for condition in training_sets)).alias("sets"),
-    )
-    return pack_blocks(arrays, to_arrays)
-
-
-def _sum_losses(blocks: DataFrame, set_numbers: Sequence[int], trials: np.ndarray) -> np.ndarray:
-    """Per trial, sums over its training set: the upper curvature, then the gradient, then the
-    log loss and the row count."""
-    width = trials.shape[1]
-
-    def add(total: np.ndarray, numbers, slots, labels, sets) -> None:
-        design = np.zeros((len(labels), width))
-        design[:, 0] = 1
-        design[:, 1 : 1 + numbers.shape[1]] = numbers
-        np.put_along_axis(design, slots, 1, axis=1)
-        for sums, number, margins in zip(total, set_numbers, trials @ design.T):
-            rows = np.flatnonzero(sets[:, number])
-            inputs, margin, label = design[rows], margins[rows], labels[rows]
-            softplus = np.logaddexp(0, margin)
-            sums[-2] += (np.exp(margin - softplus) - label) @ inputs
-            sums[-1, 0] += (softplus - label * margin).sum()
-            sums[-1, 1] += len(rows)
-            inputs *= np.exp(margin / 2 - softplus)[:, None]
-            sums[:-2] += np.triu(inputs.T @ inputs)
-
-    return sum_blocks(blocks, add, (len(trials), width + 2, width))
-
-
-def _as_means(sums: np.ndarray) -> Measurement:
-    means = sums / max(sums[-1, 1], 1)
-    return Measurement(means[-1, 0], means[-2], means[:-2] + np.triu(means[:-2], 1).T)
-
-
-def _deviations(sums_at_zero: np.ndarray) -> np.ndarray:
+        for search, start in zip(searches, starts):
+            search.advance(start)
+
+        def measure(active: list[int]) -> list[_Trial]:
+            trials = np.array([searches[model].trial for model in active])
+            return self._measure([requests[model][0] for model in active], trials)
+
+        minimize(searches, measure)
+        always = set(fixed_terms(self._roles))
+
+        def result(search: Search, start: _Trial) -> Fit[Weights]:
+            entries = zip(self._terms, search.weights.tolist(), start.curvature[0])
+            model = {term: weight for term, weight, occurs in entries if occurs or term in always}
+            return Fit(model, search.at_weights.train, search.at_weights.test)
+
+        return list(map(result, searches, starts))
+
+    def _measure(self, conditions: Sequence[int], trials: np.ndarray) -> list[_Trial]:
+        roles, terms, head, width = self._roles, self._terms, self._HEAD, len(self._terms)
+
+        def add(total: np.ndarray, batch: pa.RecordBatch) -> None:
+            design, usable = _design_matrix(batch, roles, terms)
+            labels = batch["label"].to_numpy()
+            for sums, number, margins in zip(total, conditions, trials @ design.T):
+                train, test = (rows_where(batch[condition_name(number)], v) for v in (True, False))
+                is_right = usable & ((margins > 0) == labels)
+                sums[1:4] += len(train), usable[train].sum(), is_right[train].sum()
+                sums[4:head] += len(test), usable[test].sum(), is_right[test].sum()
+
+                fitted = train[usable[train]]
+                inputs, margin, label = design[fitted], margins[fitted], labels[fitted]
+                softplus = np.logaddexp(0, margin)
+                sums[0] += (softplus - label * margin).sum()
+                sums[head : head + width] += (np.exp(margin - softplus) - label) @ inputs
+                inputs *= np.exp(margin / 2 - softplus)[:, None]
+                sums[head + width :] += np.triu(inputs.T @ inputs).ravel()
+
+        def as_trial(sums: np.ndarray) -> _Trial:
+            train, test = Tally(*map(int, sums[1:4])), Tally(*map(int, sums[4:head]))
+            means = sums / max(train.scored, 1)
+            upper = means[head + width :].reshape(width, width)
+            curvature = upper + np.triu(upper, 1).T
+            return _Trial(means[0], means[head : head + width], curvature, train, test)
+
+        return list(map(as_trial, self._blocks.sum(add, (len(trials), head + width + width**2))))
+
+
+def _design_matrix(batch: pa.RecordBatch, roles: Roles, terms: list[str]) -> tuple[np.ndarray, ...]:
+    """A row's value of every term, and whether all its numbers are finite."""
+    numbers = column_matrix(batch, roles.numeric)
+    usable = np.isfinite(numbers).all(axis=0)
+    numbers[:, ~usable] = 0
+    design = np.zeros((len(batch), len(terms)))
+    design[:, 0] = 1
+    design[:, 1 : 1 + len(numbers)] = numbers.T
+    for name in roles.categories:
+        design[np.arange(len(batch)), pc.index_in(batch[name], pa.array(terms)).to_numpy()] = 1
+    return design, usable
+
+
+def _deviations(at_zero: _Trial) -> np.ndarray:
     """Sample deviations. At zero weights, the curvature is a quarter of the mean cross products."""
-    count = sums_at_zero[-1, 1]
-    products = 4 * _as_means(sums_at_zero).curvature
+    count, products = at_zero.train.scored, 4 * at_zero.curvature
     variances = products.diagonal() - products[0] ** 2
     varies = variances > 1e-12 * products.diagonal()
     return np.sqrt(np.where(varies, variances, 0) * count / max(count - 1, 1))
 
 
-def _fit_together(
-    blocks: DataFrame,
-    terms: list[str],
-    roles: Roles,
-    at_zero: np.ndarray,
-    requests: Sequence[Request],
-) -> list[Weights]:
-    searches = [Search(_deviations(at_zero[n]), penalty, TOLERANCE) for n, penalty in requests]
-    for search, (number, _) in zip(searches, requests):
-        search.advance(_as_means(at_zero[number]))
-
-    def measure(active: list[int]) -> Iterator[Measurement]:
-        trials = np.array([searches[model].trial for model in active])
-        return map(_as_means, _sum_losses(blocks, [requests[m][0] for m in active], trials))
-
-    minimize(searches, measure)
-    always = {INTERCEPT, *roles.numeric, *(f"{name}={OTHER}" for name in roles.categories)}
-    return [
-        {
-            term: float(weight)
-            for term, weight, seen in zip(terms, search.weights, at_zero[number, 0])
-            if seen or term in always
-        }
-        for search, (number, _) in zip(searches, requests)
-    ]
+def _fit_alone(rows: DataFrame, roles: Roles, condition: int, penalty: Penalty) -> Fit[Weights]:
+    trains = condition_name(condition)
+    training = rows.where(F.col(trains) & all_finite(rows, roles.numeric))
+    model = _fit_pipeline(training, roles, penalty)
+    scored = score_rows(rows, roles, weights_table(rows.sparkSession, model), [trains, "label"])
+    outcomes = scored.groupBy(trains).agg(F.count("*"), F.count_if(F.expr("prediction = label")))
+    results = {side: counts for side, *counts in outcomes.collect()}
+    totals = dict(rows.groupBy(trains).count().collect())
+    return Fit(model, *(Tally(totals.get(s, 0), *results.get(s, (0, 0))) for s in (True, False)))
 
 
 def _fit_pipeline(rows: DataFrame, roles: Roles, penalty: Penalty) -> Weights:
-    categories = list(roles.categories)
-    weights = dict.fromkeys([INTERCEPT, *roles.numeric, *(f"{c}={OTHER}" for c in categories)], 0.0)
+    weights = dict.fromkeys(fixed_terms(roles), 0.0)
     if rows.isEmpty():
         return weights
+    categories = list(roles.categories)
     indices, blocks = ([f"{name}_{kind}" for name in categories] for kind in ("index", "block"))
     stages = [
         StringIndexer(inputCols=categories, outputCols=indices, handleInvalid="keep"),
@@ -179,7 +186,7 @@ def _fit_pipeline(rows: DataFrame, roles: Roles, penalty: Penalty) -> Weights:
             elasticNetParam=penalty.l1_share,
         ),
     ]
-    named = rows.select("label", *roles.numeric, *(term_of(c).alias(c) for c in categories))
+    named = rows.select("label", *roles.numeric, *map(term_of, categories))
     indexer, *_, model = Pipeline(stages=stages).fit(named).stages
     terms = [*roles.numeric, *(term for known in indexer.labelsArray for term in known)]
     fitted = zip(terms, model.coefficients.toArray().tolist(), strict=True)

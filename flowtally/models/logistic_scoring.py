@@ -1,4 +1,9 @@
-"""Scoring rows with logistic models that are held in a table of terms and weights."""
+"""Logistic models as terms and weights, and scoring rows with them.
+
+The terms are 'intercept', each numeric column's name, each known category value written like
+'service=12', and per category one like 'service=*' for null and unknown values. Weights apply to
+raw values, and the terms double as the category dictionaries, so the table is the whole model.
+"""
 
 import math
 from collections.abc import Sequence
@@ -8,71 +13,57 @@ from pyspark.sql import functions as F
 
 from flowtally.frames import small_frame
 from flowtally.functions.numbers import all_finite, quoted, sigmoid
-from flowtally.models.logistic import INTERCEPT, OTHER, Weights, term_of
-from flowtally.operators.splits import Holdout, evaluate
 from flowtally.schema import Roles
 
+INTERCEPT = "intercept"
+OTHER = "*"
+
+Weights = dict[str, float]
+
+
+def fixed_terms(roles: Roles) -> list[str]:
+    """The terms that a model has whatever its training rows."""
+    return [INTERCEPT, *roles.numeric, *(f"{name}={OTHER}" for name in roles.categories)]
+
+
+def term_of(category: str) -> Column:
+    """The term for a row's value of a category, under the category's name."""
+    value = F.coalesce(F.col(category).cast("string"), F.lit(OTHER))
+    return F.concat(F.lit(f"{category}="), value).alias(category)
+
 
 def weights_table(spark: SparkSession, model: Weights) -> DataFrame:
-    """A model as rows of `term` and `weight`. Its terms double as its category dictionaries."""
     return small_frame(spark, model.items(), "term string, weight double")
 
 
 def score_rows(rows: DataFrame, roles: Roles, weights: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """The `keep` columns, `probability` and `prediction` of each row with finite numbers."""
+    """The `keep` columns, `probability` and `prediction` of each row with finite numbers.
+
+    The few weights that apply to every row become constants, and an absent one counts 0. Those of
+    category values are joined, which Spark does by broadcast only if the table is small.
+    """
+    fixed = dict.fromkeys(fixed_terms(roles), 0.0)
+    fixed.update(weights.where(F.col("term").isin(*fixed)).select("term", "weight").collect())
+    margin = _weighted_sum({name: fixed[name] for name in roles.numeric}) + fixed[INTERCEPT]
+    terms = [term_of(name).alias(f"_{name}") for name in roles.categories]
     usable = rows.where(all_finite(rows, roles.numeric))
-    joined, (margin,) = _margins(usable, roles, weights.select("term", F.array("weight")), 1)
-    return joined.select(*keep, margin.alias("margin")).select(
+    scored = usable.select(*keep, *terms, margin.alias("margin"))
+    for name in roles.categories:
+        listed = weights.select(F.col("term").alias(f"_{name}"), F.col("weight").alias("_weight"))
+        margin = F.col("margin") + F.coalesce("_weight", F.lit(fixed[f"{name}={OTHER}"]))
+        joined = scored.join(listed, f"_{name}", "left")
+        scored = joined.withColumn("margin", margin).drop("_weight")
+    return scored.select(
         *keep,
         sigmoid(F.col("margin")).alias("probability"),
         (F.col("margin") > 0).cast("double").alias("prediction"),
     )
 
 
-def evaluate_models(
-    rows: DataFrame, roles: Roles, models: Sequence[Weights], training: Sequence[Column]
-) -> list[Holdout]:
-    """Tally all models in one scan, each on the rows where its condition is true or false."""
-    terms = sorted({term for model in models for term in model})
-    table = small_frame(
-        rows.sparkSession,
-        ((term, [model.get(term) for model in models]) for term in terms),
-        "term string, weights array<double>",
-    )
-    truth = F.when(all_finite(rows, roles.numeric), F.col("label") == 1)
-    joined, margins = _margins(rows.withColumn("_truth", truth), roles, table, len(models))
-    return evaluate(joined, [(t, (m > 0) == F.col("_truth")) for t, m in zip(training, margins)])
-
-
-def _margins(
-    rows: DataFrame, roles: Roles, table: DataFrame, model_count: int
-) -> tuple[DataFrame, list[Column]]:
-    """The rows joined with their category weights, and each model's margin over them.
-
-    `table` has a term and an array with its weight in each model. The few weights that apply to
-    every row become constants. The others are joined, which Spark does by broadcast only if the
-    table is small.
-    """
-    table = table.toDF("term", "weights")
-    constant_terms = [INTERCEPT, *roles.numeric, *(f"{c}={OTHER}" for c in roles.categories)]
-    constants = dict(table.where(F.col("term").isin(constant_terms)).collect())
-    for name in roles.categories:
-        lookup = table.toDF(f"_{name}_term", f"_{name}_weights")
-        rows = rows.join(lookup, term_of(name) == F.col(f"_{name}_term"), "left")
-
-    def margin(model: int) -> Column:
-        weight = dict.fromkeys(constant_terms, 0.0)
-        weight.update({term: weights[model] or 0.0 for term, weights in constants.items()})
-        # Summing at a power of two below the true size changes no digit, but it keeps two
-        # overflowing products from meeting as infinity minus infinity.
-        _, exponent = math.frexp(max([1.0, *(abs(weight[name]) for name in roles.numeric)]))
-        scale = math.ldexp(1.0, min(exponent + len(roles.numeric).bit_length(), 1023))
-        products = [f"{quoted(c)} * {weight[c] / scale!r}D" for c in roles.numeric if weight[c]]
-        lookups = [
-            f"coalesce({quoted(f'_{name}_weights')}[{model}], {weight[f'{name}={OTHER}']!r}D)"
-            for name in roles.categories
-        ]
-        numeric = f"({' + '.join(products) or '0D'}) * {scale!r}D"
-        return F.expr(" + ".join([numeric, f"{weight[INTERCEPT]!r}D", *lookups]))
-
-    return rows, [margin(model) for model in range(model_count)]
+def _weighted_sum(weights: Weights) -> Column:
+    # Summing at a power of two below the true size changes no digit, but it keeps two overflowing
+    # products from meeting as infinity minus infinity.
+    _, exponent = math.frexp(max([1.0, *map(abs, weights.values())]))
+    scale = math.ldexp(1.0, min(exponent + len(weights).bit_length(), 1023))
+    products = [f"{quoted(name)} * {weight / scale!r}D" for name, weight in weights.items()]
+    return F.expr(f"({' + '.join(products) or '0D'}) * {scale!r}D")

@@ -5,7 +5,6 @@ It typically converges in under ten passes over the data, where gradient methods
 
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
 
@@ -26,7 +25,8 @@ class Penalty:
     l1_share: float = 0.8
 
 
-class Measurement(NamedTuple):
+@dataclass(frozen=True)
+class Measurement:
     """The mean log loss at some weights, and its first and second derivatives there."""
 
     loss: float
@@ -39,6 +39,7 @@ class Search:
 
     def __init__(self, deviations: np.ndarray, penalty: Penalty, tolerance: float):
         self.weights = np.zeros(len(deviations))
+        self.at_weights: Measurement | None = None
         self.converged = False
         self._free = np.union1d([0], np.flatnonzero(deviations))
         self._l1 = penalty.strength * penalty.l1_share * deviations
@@ -59,7 +60,7 @@ class Search:
         if not objective <= self._objective + _ROUNDING:
             self._step /= 4
             return
-        self.weights, self._objective = trial, objective
+        self.weights, self.at_weights, self._objective = trial, at_trial, objective
         free = self._free
         gradient = (at_trial.gradient + self._l2 * trial)[free]
         curvature = (at_trial.curvature + np.diag(self._l2))[np.ix_(free, free)]

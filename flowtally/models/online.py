@@ -6,13 +6,15 @@ the old weights (the diagonal Laplace update of Chapelle and Li, 2011). There is
 and neither the size of a batch nor the scale of a feature needs tuning for.
 """
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowtally.frames import cached
-from flowtally.operators.array_sums import pack_blocks, sum_blocks
+from flowtally.operators.blocks import Blocks, positions_among
 
 INTERCEPT_FEATURE = -1
 MAX_BATCH_FEATURES = 5_000_000
@@ -34,7 +36,7 @@ def learn_batch(vectors: DataFrame, model: DataFrame) -> DataFrame:
     )
     with cached(with_intercept):
         features, prior, precision = _starting_point(with_intercept, model)
-        with cached(_blocks(with_intercept, features)) as blocks:
+        with Blocks(with_intercept).map(partial(_renumber, features)).cached() as blocks:
             weights, curvature = _descend(blocks, prior, precision)
     updated = {"feature": features, "weight": weights, "precision": precision + curvature}
     return vectors.sparkSession.createDataFrame(pa.table(updated))
@@ -61,20 +63,13 @@ def _starting_point(vectors: DataFrame, model: DataFrame) -> list[np.ndarray]:
     return [column.to_numpy() for column in start.sort_by("feature").columns]
 
 
-def _blocks(vectors: DataFrame, features: np.ndarray) -> DataFrame:
-    def to_arrays(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-        return (
-            batch["label"].to_numpy(),
-            batch["indices"].value_parent_indices().to_numpy(),
-            features.searchsorted(batch["indices"].flatten().to_numpy()),
-            batch["values"].flatten().to_numpy(),
-        )
-
-    return pack_blocks(vectors, to_arrays)
+def _renumber(features: np.ndarray, batch: pa.RecordBatch) -> pa.RecordBatch:
+    positions = positions_among(features, batch["indices"])
+    return batch.drop_columns("indices").append_column("positions", positions)
 
 
 def _descend(
-    blocks: DataFrame, prior: np.ndarray, precision: np.ndarray
+    blocks: Blocks, prior: np.ndarray, precision: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """Diagonal Newton steps from the prior. Returns the weights and the batch's curvature."""
     weights, curvature, objective = prior, np.zeros(len(prior)), np.inf
@@ -92,11 +87,14 @@ def _descend(
     return weights, curvature
 
 
-def _sum_losses(blocks: DataFrame, trials: np.ndarray) -> tuple[np.ndarray, ...]:
+def _sum_losses(blocks: Blocks, trials: np.ndarray) -> tuple[np.ndarray, ...]:
     """Per trial: the batch's log loss, and its first and second derivative by feature."""
     width = trials.shape[1]
 
-    def add(total: np.ndarray, labels, rows, positions, values) -> None:
+    def add(total: np.ndarray, batch: pa.RecordBatch) -> None:
+        labels, values = batch["label"].to_numpy(), batch["values"].flatten().to_numpy()
+        rows = batch["positions"].value_parent_indices().to_numpy()
+        positions = batch["positions"].flatten().to_numpy()
         for sums, weights in zip(total, trials):
             margin = np.bincount(rows, values * weights[positions], len(labels))
             softplus = np.logaddexp(0, margin)
@@ -105,5 +103,5 @@ def _sum_losses(blocks: DataFrame, trials: np.ndarray) -> tuple[np.ndarray, ...]
             np.add.at(sums, width + positions, values**2 * variance[rows])
             sums[-1] += (softplus - labels * margin).sum()
 
-    total = sum_blocks(blocks, add, (len(trials), 2 * width + 1))
+    total = blocks.sum(add, (len(trials), 2 * width + 1))
     return total[:, -1], total[:, :width], total[:, width:-1]

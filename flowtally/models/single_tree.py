@@ -1,6 +1,7 @@
 """Fitting one decision tree with MLlib. For several at a time, see `tree_family`."""
 
 import re
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline
@@ -10,10 +11,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowtally.frames import cached, collect_bounded
 from flowtally.functions.numbers import array_of
-from flowtally.models.tree import ROOT, Split, Tree
-from flowtally.models.tree_family import MAX_BINS, MAX_DEPTH, distinct_classes
-from flowtally.models.tree_inspection import traffic
+from flowtally.models.tree import MAX_CLASSES, ROOT, Split, Tree, TreeLimits
 
 _NODE = re.compile(r"^ *(?:If \(feature (\d+) <= (\S+)\)|Predict: \S+)$", re.MULTILINE)
 
@@ -22,36 +22,42 @@ def fit_tree(
     rows: DataFrame,
     features: Sequence[str],
     label: str = "label",
-    max_depth: int = MAX_DEPTH,
-    max_bins: int = MAX_BINS,
+    limits: TreeLimits = TreeLimits(),
     seed: int = 0,
 ) -> Tree:
-    """Fit a Gini tree on rows with finite features and a non-null class of any type.
-
-    The rows are read several times, so the caller should cache them if they are costly.
-    """
-    named = rows.select(
+    """Fit a Gini tree on rows with finite features and a non-null class of any type."""
+    vectors = rows.select(
+        F.col(label).alias("class"),
         F.col(label).cast("string").alias("name"),
         array_to_vector(array_of(features)).alias("features"),
     )
-    classes = distinct_classes(named, "name")
-    shape = Tree({}, {ROOT: None})
-    if len(classes) > 1:
-        indexer = StringIndexerModel.from_labels(classes, "name", "label")
-        learner = DecisionTreeClassifier(maxDepth=max_depth, maxBins=max_bins, seed=seed)
-        shape = _shape_of(Pipeline(stages=[indexer, learner]).fit(named).stages[-1], features)
-    (counts,) = traffic(rows, [shape], label)
-    return Tree.fitted(shape.splits, {leaf: counts[leaf] for leaf in shape.leaves})
-
-
-def _shape_of(model: DecisionTreeClassificationModel, features: Sequence[str]) -> Tree:
-    """The splits of a model. Python sees them only as text, which lists the nodes in preorder."""
-    splits, leaves, pending = {}, {}, [ROOT]
+    with cached(vectors):
+        classes = collect_bounded(vectors.groupBy("name", "class").count(), MAX_CLASSES, "classes")
+        if len(classes) < 2:
+            return Tree.fitted({}, {ROOT: Counter({value: count for _, value, count in classes})})
+        indexer = StringIndexerModel.from_labels(sorted(c.name for c in classes), "name", "label")
+        learner = DecisionTreeClassifier(
+            maxDepth=limits.depth, maxBins=limits.bins, seed=seed, leafCol="leaf"
+        )
+        model = Pipeline(stages=[indexer, learner]).fit(vectors)
+        splits, leaves = _nodes_of(model.stages[-1], features)
+        counts = {leaf: Counter() for leaf in leaves}
+        reached = model.transform(vectors).groupBy("leaf", "class").count()
+        for leaf, value, count in reached.collect():
+            counts[leaves[int(leaf)]][value] = count
+    return Tree.fitted(splits, counts)
+
+
+def _nodes_of(
+    model: DecisionTreeClassificationModel, features: Sequence[str]
+) -> tuple[dict[str, Split], list[str]]:
+    """A model's splits and leaves. Python sees them only as text, which lists them in preorder."""
+    splits, leaves, pending = {}, [], [ROOT]
     for position, threshold in _NODE.findall(model.toDebugString):
         path = pending.pop()
         if position:
             splits[path] = Split(features[int(position)], float(threshold))
             pending += [path + "R", path + "L"]
         else:
-            leaves[path] = None
-    return Tree(splits, leaves)
+            leaves.append(path)
+    return splits, leaves

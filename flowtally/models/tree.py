@@ -5,7 +5,6 @@ A node is named by its path: 'T' for the root, plus 'L' or 'R' for each step dow
 """
 
 import logging
-import sys
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
@@ -21,14 +20,27 @@ from flowtally.functions.numbers import array_of, literal_array, quoted
 log = logging.getLogger(__name__)
 
 ROOT = "T"
+MAX_CLASSES = 10_000
 MAX_STORED_NODES = 1_000_000
 # Nested conditions are fastest, but more than this many make the generated code too large.
 MAX_INLINED_SPLITS = 63
 
 
+@dataclass(frozen=True)
+class TreeLimits:
+    """How deep a tree may grow, and into how many bins each feature is cut."""
+
+    depth: int = 5
+    bins: int = 32
+
+    def __post_init__(self):
+        if self.depth < 1 or not 2 <= self.bins <= 256:
+            raise ValueError("A tree needs a depth of at least 1 and from 2 to 256 bins.")
+
+
 class Split(NamedTuple):
     feature: str
-    threshold: float
+    threshold: float | None
 
 
 @dataclass(frozen=True)
@@ -65,16 +77,23 @@ class Tree:
     def depth(self) -> int:
         return max(map(len, self.leaves)) - 1
 
+    @property
+    def row_count(self) -> int:
+        return self.counts[ROOT].total()
+
     def truncated(self, depth: int) -> "Tree":
         """The tree that the same fit gives under a lower depth limit."""
         splits = {path: split for path, split in self.splits.items() if len(path) <= depth}
         return Tree.fitted(splits, {leaf: self.counts[leaf] for leaf in self.leaves})
 
-    def accuracy(self, counts: Mapping[str, Counter] | None = None) -> float:
-        """The accuracy on rows with these class counts by node; by default on its training rows."""
+    def correct(self, counts: Mapping[str, Counter] | None = None) -> int:
+        """The rows it gets right among those with these counts; by default its training rows."""
         counts = self.counts if counts is None else counts
-        correct = sum(counts[leaf][self.predictions[leaf]] for leaf in self.leaves)
-        return correct / counts[ROOT].total() if counts[ROOT] else float("nan")
+        return sum(counts[leaf][self.predictions[leaf]] for leaf in self.leaves)
+
+    def accuracy(self, counts: Mapping[str, Counter] | None = None) -> float:
+        rows = self.row_count if counts is None else counts[ROOT].total()
+        return self.correct(counts) / rows if rows else float("nan")
 
     def leaf_number(self) -> Column:
         """The place in `leaves` of the leaf that a row with finite features reaches."""
@@ -86,7 +105,7 @@ class Tree:
             if path in numbers:
                 return str(numbers[path])
             feature, threshold = self.splits[path]
-            test = f"{quoted(feature)} <= {threshold!r}D"
+            test = "false" if threshold is None else f"{quoted(feature)} <= {threshold!r}D"
             return f"if({test}, {descend(path + 'L')}, {descend(path + 'R')})"
 
         return F.expr(descend(ROOT))
@@ -168,9 +187,9 @@ def load_trees(table: DataFrame) -> dict[str, Tree]:
             continue
         if threshold is None:
             log.warning("Node %s of tree %s has no threshold; all rows go right.", path, name)
-            threshold = -sys.float_info.max
         splits[name][path] = Split(feature, threshold)
-    trees = {name: Tree(splits[name], predictions[name]) for name in sorted({*splits, *predictions})}
+    names = sorted({*splits, *predictions})
+    trees = {name: Tree(splits[name], predictions[name]) for name in names}
     for name, tree in trees.items():
         expected = {ROOT, *(path + step for path in tree.splits for step in "LR")}
         if odd_nodes := expected.symmetric_difference(tree.nodes):

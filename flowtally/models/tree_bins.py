@@ -4,86 +4,79 @@ Values are counted on a fixed grid instead of being sampled or sketched. Such co
 so the thresholds, and with them the trees, are the same however the rows are partitioned.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowtally.operators.array_sums import as_matrix
+from flowtally.operators.blocks import Batches, Blocks, column_matrix
 
 # A grid cell holds the doubles that agree in sign, exponent and this many of the 52 fraction
 # bits. That keeps all whole numbers up to 2048 apart, and otherwise three significant digits.
 GRID_BITS = 10
 
+# For a batch: the numbers of the rows that train each tree of the family.
+Membership = Callable[[pa.RecordBatch], Sequence[np.ndarray]]
 
-def rows_by_tree(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
-    """Each tree named in the batch's `trees` column, with the numbers of the rows that train it."""
-    trees = batch["trees"].flatten().to_numpy()
-    order = np.argsort(trees, kind="stable")
-    rows = batch["trees"].value_parent_indices().to_numpy()[order]
-    present, starts = np.unique(trees[order], return_index=True)
-    return zip(present, np.split(rows, starts[1:]))
 
+def find_thresholds(
+    blocks: Blocks, features: Sequence[str], members: Membership, tree_count: int, max_bins: int
+) -> np.ndarray:
+    """Ascending thresholds by tree and feature, padded with infinity to `max_bins` - 1."""
 
-def find_thresholds(rows: DataFrame, tree_count: int, width: int, max_bins: int) -> np.ndarray:
-    """Ascending thresholds by tree and feature, padded with infinity to `max_bins` - 1.
+    def count_cells(batch: pa.RecordBatch) -> Batches:
+        # Adding zero turns -0.0, which has a cell of its own, into 0.0.
+        values = column_matrix(batch, features) + 0.0
+        for tree, rows in enumerate(members(batch)):
+            if len(rows):
+                yield _grid_cells(values.take(rows, axis=1), tree * len(features))
 
-    `rows` has the arrays `trees` and `values`. Thresholds lie midway between neighbouring values.
-    """
-    cells = (
-        rows.select("trees", "values")
-        .mapInArrow(_count_cells, "tree long, feature long, cell long, n long, low double, high double")
-        .groupBy("tree", "feature", "cell")
-        .agg(F.sum("n").alias("n"), F.min("low").alias("low"), F.max("high").alias("high"))
-    )
-    # These windows hold grid cells, not rows: about a thousand per doubling of a feature's range.
-    ascending = Window.partitionBy("tree", "feature").orderBy("low")
-    entire = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    # A dominant value weighs no more than one full bin, or it would use up the others' thresholds.
-    weight = F.col("weight")
-    capped = F.least(F.col("n") * max_bins, F.sum("n").over(entire))
-    centre = (F.sum(weight).over(ascending) - weight / 2) / F.sum(weight).over(entire)
-    bin_number = F.when(F.count("*").over(entire) <= max_bins, F.col("cell")).otherwise(
-        F.least(F.floor(centre * max_bins), F.lit(max_bins - 1))
+    def choose(cells: pa.Table) -> pa.Table:
+        cuts = _cuts(cells.sort_by("low"), max_bins)
+        return pa.table({"series": cells["series"][:1], "cuts": [cuts]})
+
+    # A series is one feature of one tree. Its group holds grid cells, not rows: about a thousand
+    # for each doubling of the feature's range, and never more than 2^22.
+    chosen = (
+        blocks.flat_map(count_cells, "series long, cell long, rows long, low double, high double")
+        .groupBy("series", "cell")
+        .agg(F.sum("rows").alias("rows"), F.min("low").alias("low"), F.max("high").alias("high"))
+        .groupBy("series")
+        .applyInArrow(choose, "series long, cuts array<double>")
     )
-    cuts = (
-        cells.withColumn("weight", capped)
-        .withColumn("bin", bin_number)
-        .select(
-            "tree",
-            "feature",
-            (F.col("high") / 2 + F.lead("low").over(ascending) / 2).alias("threshold"),
-            (F.col("bin") != F.lead("bin").over(ascending)).alias("ends_bin"),
-        )
-        .where("ends_bin")
-        .groupBy("tree", "feature")
-        .agg(F.sort_array(F.collect_list("threshold")))
+    thresholds = np.full((tree_count * len(features), max_bins - 1), np.inf)
+    for series, cuts in chosen.collect():
+        thresholds[series, : len(cuts)] = cuts
+    return thresholds.reshape(tree_count, len(features), max_bins - 1)
+
+
+def _grid_cells(series_values: np.ndarray, first_series: int) -> pa.RecordBatch:
+    length = series_values.shape[1]
+    values = np.sort(series_values).ravel()
+    cells = values.view(np.int64) >> (52 - GRID_BITS)
+    is_first = np.append(True, cells[1:] != cells[:-1])
+    is_first[::length] = True
+    starts = np.flatnonzero(is_first)
+    ends = np.append(starts[1:], len(values))
+    return pa.record_batch(
+        {
+            "series": first_series + starts // length,
+            "cell": cells[starts],
+            "rows": ends - starts,
+            "low": values[starts],
+            "high": values[ends - 1],
+        }
     )
-    thresholds = np.full((tree_count, width, max_bins - 1), np.inf)
-    for tree, feature, found in cuts.collect():
-        thresholds[tree, feature, : len(found)] = found
-    return thresholds
 
 
-def _count_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        columns = np.ascontiguousarray(as_matrix(batch["values"]).T) + 0.0
-        for tree, rows in rows_by_tree(batch):
-            values = np.sort(columns.take(rows, axis=1)).ravel()
-            cells = values.view(np.int64) >> (52 - GRID_BITS)
-            is_first = np.append(True, cells[1:] != cells[:-1])
-            is_first[:: len(rows)] = True
-            starts = np.flatnonzero(is_first)
-            ends = np.append(starts[1:], len(values))
-            yield pa.record_batch(
-                {
-                    "tree": np.full(len(starts), tree, np.int64),
-                    "feature": starts // len(rows),
-                    "cell": cells[starts],
-                    "n": ends - starts,
-                    "low": values[starts],
-                    "high": values[ends - 1],
-                }
-            )
+def _cuts(cells: pa.Table, max_bins: int) -> np.ndarray:
+    """Midpoints between neighbouring values that leave about equally filled bins."""
+    rows, low, high = (cells[name].to_numpy() for name in ("rows", "low", "high"))
+    midpoints = high[:-1] / 2 + low[1:] / 2
+    if len(rows) <= max_bins:
+        return midpoints
+    # A dominant value weighs no more than one full bin, or it would use up the others' thresholds.
+    weights = np.minimum(rows, rows.sum() / max_bins)
+    bins = np.floor((weights.cumsum() - weights / 2) / weights.sum() * max_bins)
+    return midpoints[bins[:-1] != bins[1:]]

@@ -1,9 +1,9 @@
 """Fitting many Gini trees on different rows of one table, in shared passes.
 
 MLlib fits one training set at a time, so ten seeded runs, or a tree for each of seventy services,
-would cost that many times the scans and caches. Here one scan per level serves all trees: tasks
-count classes per node, feature and bin, and Spark adds the counts. No tree's rows are ever brought
-together, so a group with a third of all rows is no different from any other.
+would cost that many times the scans and caches. Here the input is read once, and one pass per
+level serves all trees: tasks count classes per node, feature and bin, and Spark adds the counts.
+No tree's rows are ever brought together, so a group with a third of all rows is like any other.
 """
 
 from collections import Counter
@@ -17,53 +17,42 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowtally.frames import cached, collect_bounded
-from flowtally.functions.numbers import array_of, literal_array
-from flowtally.models.tree import ROOT, Split, Tree
-from flowtally.models.tree_bins import find_thresholds, rows_by_tree
-from flowtally.operators.array_sums import as_matrix, pack_blocks, sum_blocks
+from flowtally.frames import collect_bounded
+from flowtally.models.holdout import Fit, Tally, condition_name, named_conditions
+from flowtally.models.tree import MAX_CLASSES, ROOT, Split, Tree, TreeLimits
+from flowtally.models.tree_bins import Membership, find_thresholds
+from flowtally.operators.blocks import Blocks, column_matrix, rows_where
 
-MAX_DEPTH = 5
-MAX_BINS = 32
-MAX_CLASSES = 10_000
 TREES_PER_FAMILY = 256
 # The histograms of one pass take at most 64 MB per task; a wider level takes several passes.
 HISTOGRAM_CELLS = 8_000_000
 
 
-@dataclass
-class _Node:
-    tree: int
-    path: str
-    counts: Counter = field(default_factory=Counter)
-    feature: int = 0
-    last_left_bin: int | None = None
-    left_child: int | None = None
-
-
-def distinct_classes(rows: DataFrame, label: str) -> list:
-    found = collect_bounded(rows.select(label).distinct(), MAX_CLASSES, "classes")
-    return sorted(name for (name,) in found)
-
-
 def fit_trees(
     rows: DataFrame,
     features: Sequence[str],
-    training_sets: Sequence[Column],
+    conditions: Sequence[Column],
     label: str = "label",
     feature_subsets: Sequence[Collection[str]] | None = None,
-    max_depth: int = MAX_DEPTH,
-    max_bins: int = MAX_BINS,
-) -> list[Tree]:
-    """One tree per condition, fitted on the rows that meet it and on nothing else.
+    limits: TreeLimits = TreeLimits(),
+) -> list[Fit[Tree]]:
+    """Fit and test one tree per training condition; a class it never saw counts as wrong.
 
     Rows need finite features and a non-null class. `feature_subsets` can restrict each tree to
-    some of the features. The rows are read three times, so costly ones should be cached.
+    some of the features.
     """
-    numbers = (F.when(condition, tree) for tree, condition in enumerate(training_sets))
-    subsets = feature_subsets or [features] * len(training_sets)
-    trees = F.array_compact(F.array(*numbers))
-    return _fit_family(rows, features, label, trees, subsets, max_depth, max_bins)
+    names = [condition_name(number) for number in range(len(conditions))]
+    subsets = feature_subsets or [features] * len(conditions)
+
+    def side(trains: bool) -> Membership:
+        return lambda batch: [rows_where(batch[name], trains) for name in names]
+
+    with Blocks(rows.select(*features, label, *named_conditions(conditions))).cached() as blocks:
+        data = _TrainingData(blocks, features, label, dict(rows.dtypes)[label])
+        trees = data.grow(side(True), subsets, limits)
+        tested = data.tally(trees, side(False))
+    trained = (Tally(tree.row_count, tree.row_count, tree.correct()) for tree in trees)
+    return list(map(Fit, trees, trained, tested))
 
 
 def fit_tree_per_group(
@@ -71,130 +60,176 @@ def fit_tree_per_group(
     features: Sequence[str],
     group: str,
     label: str = "label",
-    max_depth: int = MAX_DEPTH,
-    max_bins: int = MAX_BINS,
+    limits: TreeLimits = TreeLimits(),
     family_size: int = TREES_PER_FAMILY,
 ) -> Iterator[dict[object, Tree]]:
-    """One tree per non-null value of `group`, yielded in families of bounded size."""
-    rows = rows.where(F.col(group).isNotNull())
-    for keys in batched(rows.select(group).distinct().toLocalIterator(), family_size):
-        values = [value for (value,) in keys]
-        place = F.array_position(literal_array(values, dict(rows.dtypes)[group]), F.col(group))
-        trees = F.array((place - 1).cast("int"))
-        members, subsets = rows.where(place > 0), [features] * len(values)
-        family = _fit_family(members, features, label, trees, subsets, max_depth, max_bins)
-        yield dict(zip(values, family))
-
-
-def _fit_family(
-    rows: DataFrame,
-    features: Sequence[str],
-    label: str,
-    trees: Column,
-    subsets: Sequence[Collection[str]],
-    max_depth: int,
-    max_bins: int,
-) -> list[Tree]:
-    if max_depth < 1 or not 2 <= max_bins <= 255:
-        raise ValueError("A tree needs a depth of at least 1 and from 2 to 255 bins.")
-    training = rows.select(
-        trees.alias("trees"), array_of(features).alias("values"), F.col(label).alias("class")
-    )
-    classes = distinct_classes(rows, label)
-    thresholds = find_thresholds(training, len(subsets), len(features), max_bins)
-    allowed = np.array([[name in subset for name in features] for subset in subsets])
-
-    nodes = [_Node(tree, ROOT) for tree in range(len(subsets))]
-    open_nodes = list(range(len(nodes))) if classes else []
-    node_shape = (len(features), len(classes), max_bins)
-    nodes_per_pass = max(1, HISTOGRAM_CELLS // max(1, np.prod(node_shape)))
-    with cached(_binned_blocks(training, thresholds, classes)) as blocks:
-        for depth in range(max_depth):
-            first_child = len(nodes)
-            for numbers in batched(open_nodes, nodes_per_pass):
-                histograms = _histograms(blocks, nodes, numbers, depth, node_shape)
-                for number, histogram in zip(numbers, histograms):
-                    _split(nodes, nodes[number], histogram, allowed[nodes[number].tree], classes)
-            open_nodes = [n for n in range(first_child, len(nodes)) if len(nodes[n].counts) > 1]
-
-    splits, leaves = [{} for _ in subsets], [{} for _ in subsets]
-    for node in nodes:
-        if node.left_child is None:
-            leaves[node.tree][node.path] = node.counts
-        else:
-            threshold = float(thresholds[node.tree, node.feature, node.last_left_bin])
-            splits[node.tree][node.path] = Split(features[node.feature], threshold)
-    return [Tree.fitted(*parts) for parts in zip(splits, leaves)]
-
-
-def _binned_blocks(training: DataFrame, thresholds: np.ndarray, classes: list) -> DataFrame:
-    """Blocks with the tree, the class and one byte per feature, for each use of a row."""
-
-    def to_arrays(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-        columns = np.ascontiguousarray(as_matrix(batch["values"]).T)
-        row_classes = pc.index_in(batch["class"], pa.array(classes, batch["class"].type)).to_numpy()
-        uses = len(batch["trees"].flatten())
-        trees, class_numbers = np.empty((2, uses), np.int32)
-        bins = np.empty((len(columns), uses), np.uint8)
-        start = 0
-        for tree, rows in rows_by_tree(batch):
-            part = slice(start, start + len(rows))
-            trees[part], class_numbers[part] = tree, row_classes[rows]
-            for feature, values in enumerate(columns.take(rows, axis=1)):
-                bins[feature, part] = thresholds[tree, feature].searchsorted(values)
-            start = part.stop
-        return trees, class_numbers, bins
-
-    return pack_blocks(training, to_arrays)
-
-
-def _histograms(
-    blocks: DataFrame,
-    nodes: Sequence[_Node],
-    wanted: Sequence[int],
-    depth: int,
-    node_shape: tuple[int, int, int],
-) -> np.ndarray:
-    """Row counts by feature, class and bin for each of the wanted nodes, all at one depth."""
-    width, class_count, max_bins = node_shape
-    # A node without a split leads to itself, since no bin lies beyond `max_bins`.
-    tested = np.array([node.feature for node in nodes])
-    last_left = np.array([max_bins if n.left_child is None else n.last_left_bin for n in nodes])
-    left = np.array([node.left_child or number for number, node in enumerate(nodes)])
-    slots = np.full(len(nodes), -1)
-    slots[list(wanted)] = range(len(wanted))
-
-    def count(total: np.ndarray, trees: np.ndarray, classes: np.ndarray, bins: np.ndarray) -> None:
-        node, everyone = trees, np.arange(len(trees))
-        for _ in range(depth):
-            node = left[node] + (bins[tested[node], everyone] > last_left[node])
-        rows = np.flatnonzero(slots[node] >= 0)
-        first_cell = (slots[node[rows]] * class_count + classes[rows]) * max_bins
-        for counts, feature_bins in zip(total, bins.take(rows, axis=1)):
-            counts += np.bincount(first_cell + feature_bins, minlength=len(counts))
-
-    total = sum_blocks(blocks, count, (width, len(wanted) * class_count * max_bins))
-    return total.reshape(width, len(wanted), class_count, max_bins).swapaxes(0, 1)
-
-
-def _split(
-    nodes: list[_Node], node: _Node, histogram: np.ndarray, allowed: np.ndarray, classes: list
-) -> None:
-    """Give a node its class counts and, if a split lowers its Gini impurity, its two children."""
-
-    def named(counts: np.ndarray) -> Counter:
-        return Counter({classes[number]: int(counts[number]) for number in np.flatnonzero(counts)})
-
-    def purity(counts: np.ndarray) -> np.ndarray:
-        return np.square(counts).sum(axis=1) / np.maximum(counts.sum(axis=1), 1)
-
-    left = histogram.cumsum(axis=2)
-    right = left[:, :, -1:] - left
-    node.counts = named(left[0, :, -1])
-    # The last bin sends every row left, which makes its entry the purity without a split.
-    purities = purity(left) + purity(right)
-    feature, last_left = np.unravel_index(np.argmax(purities * allowed[:, None]), purities.shape)
-    if allowed[feature] and purities[feature, last_left] > purities[0, -1] * (1 + 1e-14):
-        node.feature, node.last_left_bin, node.left_child = feature, last_left, len(nodes)
-        nodes.append(_Node(node.tree, node.path + "L", named(left[feature, :, last_left])))
-        nodes.append(_Node(node.tree, node.path + "R", named(right[feature, :, last_left])))
+    """One tree per value of `group`, yielded in families of bounded size."""
+
+    def members(keys: list) -> Membership:
+        def split_by_key(batch: pa.RecordBatch) -> list[np.ndarray]:
+            places = _places(batch["_group"], keys)
+            order = np.argsort(places, kind="stable")
+            return np.split(order, places[order].searchsorted(range(len(keys))))[1:]
+
+        return split_by_key
+
+    types = dict(rows.dtypes)
+    with Blocks(rows.select(*features, label, F.col(group).alias("_group"))).cached() as blocks:
+        data = _TrainingData(blocks, features, label, types[label])
+        groups = blocks.distinct(["_group"], types[group]).toLocalIterator()
+        for keys in batched((key for (key,) in groups), family_size):
+            yield dict(zip(keys, data.grow(members(list(keys)), [features] * len(keys), limits)))
+
+
+@dataclass
+class _Sapling:
+    """A tree under construction. Its splits compare bin numbers, not yet values."""
+
+    allowed: np.ndarray
+    splits: dict[str, Split] = field(default_factory=dict)
+    leaves: dict[str, Counter] = field(default_factory=lambda: {ROOT: Counter()})
+
+    def open_leaves(self, depth: int) -> list[str]:
+        at_depth = (path for path in self.leaves if len(path) == depth + 1)
+        return [path for path in at_depth if path == ROOT or len(self.leaves[path]) > 1]
+
+
+class _Router:
+    """The splits of several trees as arrays, to send the rows of a batch down all of them."""
+
+    def __init__(self, trees: Sequence[Tree | _Sapling], features: Sequence[str]):
+        self.nodes = [(number, ROOT) for number in range(len(trees))]
+        steps = []
+        for place, (number, path) in enumerate(self.nodes):
+            if split := trees[number].splits.get(path):
+                steps.append((features.index(split.feature), split.threshold, len(self.nodes)))
+                self.nodes += [(number, path + "L"), (number, path + "R")]
+            else:
+                steps.append((0, np.inf, place))
+        self._feature, self._threshold, self._left = map(np.array, zip(*steps))
+
+    def route(self, trees: np.ndarray, columns: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """The place in `nodes` of the leaf that each of the rows reaches in its tree."""
+        node = trees
+        for _ in range(len(self.nodes[-1][1]) - 1):
+            node = self._left[node] + (columns[self._feature[node], rows] > self._threshold[node])
+        return node
+
+
+class _TrainingData:
+    def __init__(self, blocks: Blocks, features: Sequence[str], label: str, class_type: str):
+        self._blocks, self._features, self._label = blocks, list(features), label
+        found = collect_bounded(blocks.distinct([label], class_type), MAX_CLASSES, "classes")
+        self._classes = sorted(name for (name,) in found)
+
+    def grow(
+        self, members: Membership, subsets: Sequence[Collection[str]], limits: TreeLimits
+    ) -> list[Tree]:
+        features = self._features
+        saplings = [_Sapling(np.array([name in subset for name in features])) for subset in subsets]
+        if not self._classes:
+            return [Tree.fitted({}, sapling.leaves) for sapling in saplings]
+        thresholds = find_thresholds(self._blocks, features, members, len(subsets), limits.bins)
+        leaves_per_pass = HISTOGRAM_CELLS // (len(features) * len(self._classes) * limits.bins)
+        with self._binned(members, thresholds).cached() as binned:
+            for depth in range(limits.depth):
+                level = [(n, path) for n, s in enumerate(saplings) for path in s.open_leaves(depth)]
+                for leaves in batched(level, max(1, leaves_per_pass)):
+                    histograms = self._histograms(binned, saplings, leaves, limits.bins)
+                    for (number, path), histogram in zip(leaves, histograms):
+                        self._split(saplings[number], path, histogram)
+
+        def finished(sapling: _Sapling, cuts: np.ndarray) -> Tree:
+            splits = {
+                path: Split(name, float(cuts[features.index(name), last_left_bin]))
+                for path, (name, last_left_bin) in sapling.splits.items()
+            }
+            return Tree.fitted(splits, sapling.leaves)
+
+        return list(map(finished, saplings, thresholds))
+
+    def tally(self, trees: Sequence[Tree], members: Membership) -> list[Tally]:
+        features, label, classes = self._features, self._label, self._classes
+        router = _Router(trees, features)
+        numbers = {name: number for number, name in enumerate(classes)}
+        answers = (trees[number].predictions.get(path) for number, path in router.nodes)
+        predicted = np.array([numbers.get(answer, -1) for answer in answers])
+
+        def count(total: np.ndarray, batch: pa.RecordBatch) -> None:
+            tree, rows = _uses(members(batch))
+            leaves = router.route(tree, column_matrix(batch, features), rows)
+            is_right = predicted[leaves] == _places(batch[label], classes)[rows]
+            total += np.bincount(2 * tree + is_right, minlength=total.size).reshape(total.shape)
+
+        outcomes = self._blocks.sum(count, (len(trees), 2)).astype(int).tolist()
+        return [Tally(wrong + right, wrong + right, right) for wrong, right in outcomes]
+
+    def _binned(self, members: Membership, thresholds: np.ndarray) -> Blocks:
+        """Each use of a row by a tree: the tree, the class and a one-byte bin per feature."""
+        features, label, classes = self._features, self._label, self._classes
+
+        def to_bins(batch: pa.RecordBatch) -> pa.RecordBatch:
+            rows_by_tree = members(batch)
+            tree, rows = _uses(rows_by_tree)
+            columns = {"_tree": tree, "_class": _places(batch[label], classes)[rows]}
+            for place, values in enumerate(column_matrix(batch, features)):
+                cuts = zip(thresholds[:, place], rows_by_tree)
+                bins = [edges.searchsorted(values[own]) for edges, own in cuts]
+                columns[features[place]] = np.concatenate(bins).astype(np.uint8)
+            return pa.record_batch(columns)
+
+        return self._blocks.map(to_bins)
+
+    def _histograms(
+        self, binned: Blocks, saplings: list[_Sapling], leaves: Sequence[tuple], max_bins: int
+    ) -> np.ndarray:
+        """Row counts by feature, class and bin for each of the given leaves."""
+        features, class_count = self._features, len(self._classes)
+        router = _Router(saplings, features)
+        wanted = {leaf: slot for slot, leaf in enumerate(leaves)}
+        slots = np.array([wanted.get(node, -1) for node in router.nodes])
+
+        def count(total: np.ndarray, batch: pa.RecordBatch) -> None:
+            bins = np.stack([batch[name].to_numpy() for name in features])
+            slot = slots[router.route(batch["_tree"].to_numpy(), bins, np.arange(len(batch)))]
+            rows = np.flatnonzero(slot >= 0)
+            first_cell = (slot * class_count + batch["_class"].to_numpy())[rows] * max_bins
+            for counts, feature_bins in zip(total, bins.take(rows, axis=1)):
+                counts += np.bincount(first_cell + feature_bins, minlength=len(counts))
+
+        total = binned.sum(count, (len(features), len(leaves) * class_count * max_bins))
+        return total.reshape(len(features), len(leaves), class_count, max_bins).swapaxes(0, 1)
+
+    def _split(self, sapling: _Sapling, path: str, histogram: np.ndarray) -> None:
+        """Record a leaf's class counts, and split it if that lowers its Gini impurity."""
+
+        def named(counts: np.ndarray) -> Counter:
+            return Counter({self._classes[n]: int(counts[n]) for n in np.flatnonzero(counts)})
+
+        def purity(counts: np.ndarray) -> np.ndarray:
+            return np.square(counts).sum(axis=1) / np.maximum(counts.sum(axis=1), 1)
+
+        left = histogram.cumsum(axis=2)
+        right = left[:, :, -1:] - left
+        purities = purity(left) + purity(right)
+        candidates = purities * sapling.allowed[:, None]
+        feature, last_left_bin = np.unravel_index(candidates.argmax(), candidates.shape)
+        # The last bin sends every row left, which makes its entry the purity without a split.
+        if candidates.max() <= purities[0, -1] * (1 + 1e-14):
+            sapling.leaves[path] = named(left[0, :, -1])
+            return
+        del sapling.leaves[path]
+        sapling.splits[path] = Split(self._features[feature], last_left_bin)
+        sapling.leaves[path + "L"] = named(left[feature, :, last_left_bin])
+        sapling.leaves[path + "R"] = named(right[feature, :, last_left_bin])
+
+
+def _places(column: pa.Array, values: list) -> np.ndarray:
+    """The place of each entry among the values; -1 if it is none of them."""
+    return pc.index_in(column, pa.array(values, column.type)).fill_null(-1).to_numpy()
+
+
+def _uses(rows_by_tree: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Lists of rows per tree as two parallel arrays, of trees and of rows."""
+    trees = np.arange(len(rows_by_tree), dtype=np.int32)
+    return trees.repeat([len(rows) for rows in rows_by_tree]), np.concatenate(rows_by_tree)

@@ -58,14 +58,14 @@ def structure_table(spark: SparkSession, tree: Tree) -> DataFrame:
 
 
 def leaf_rules(rows: DataFrame, trees: Mapping[str, Tree], label: str = "label") -> DataFrame:
-    """Each leaf as conditions `above < feature <= at_most`, with the rows it covers and gets right."""
+    """Each leaf as bounds `above < feature <= at_most`, with the rows it holds and gets right."""
 
     def rules(name: str, tree: Tree, counts: Mapping[str, Counter]) -> Iterator[tuple]:
         for leaf, prediction in tree.predictions.items():
             bounds = defaultdict(lambda: {"L": [], "R": []})
             for length in range(1, len(leaf)):
                 feature, threshold = tree.splits[leaf[:length]]
-                bounds[feature][leaf[length]].append(threshold)
+                bounds[feature][leaf[length]] += [] if threshold is None else [threshold]
             coverage = counts[leaf].total(), counts[leaf][prediction]
             for feature, steps in bounds.items():
                 above, at_most = max(steps["R"], default=None), min(steps["L"], default=None)

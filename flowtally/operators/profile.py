@@ -10,11 +10,15 @@ from pyspark.sql import functions as F
 
 from flowtally.frames import small_frame
 from flowtally.functions.labels import attack_label
-from flowtally.functions.numbers import array_of, is_finite, literal_array, quoted
-from flowtally.operators.array_sums import as_matrix, sum_batches
+from flowtally.functions.numbers import array_of, is_finite, literal_array
+from flowtally.functions.sketches import merge_group
+from flowtally.operators.blocks import Blocks, column_matrix
 from flowtally.operators.ranking import running_sums
 from flowtally.storage import materialize
 
+# A KLL sketch of this size places a quantile within 0.0004 of its rank, with 99% confidence.
+QUANTILE_SKETCH_SIZE = 8192
+
 
 def class_counts(rows: DataFrame, column: str) -> DataFrame:
     """`count` per verbatim class, null included, with the class's binary `label`."""
@@ -74,10 +78,10 @@ def correlations(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     scale = np.where(spread > 0, spread, 1.0)
 
     def add_products(total: np.ndarray, batch: pa.RecordBatch) -> None:
-        centred = (as_matrix(batch[0]) - mean) / scale
+        centred = (column_matrix(batch, names).T - mean) / scale
         total += centred.T @ centred
 
-    products = sum_batches(rows.select(array_of(names).alias("row")), add_products, (width, width))
+    products = Blocks(rows.select(*names)).sum(add_products, (width, width))
     norms = np.sqrt(products.diagonal())
 
     def coefficient(first: int, second: int) -> float | None:
@@ -92,28 +96,23 @@ def correlations(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     )
 
 
-def bin_edges(
-    rows: DataFrame, features: Sequence[str], bins: int, rank_error: float = 0.0005
-) -> DataFrame:
+def bin_edges(rows: DataFrame, features: Sequence[str], bins: int) -> DataFrame:
     """The inner edges of equally filled bins over each feature's finite values.
 
-    One scan builds a quantile sketch per feature and task, and Spark merges them in a tree.
+    One scan builds a quantile sketch per feature and task, and only the sketches are shuffled.
     """
-    finite = rows.selectExpr(
-        *(
-            f"if(abs(double({name})) < double('inf'), double({name}), NULL) AS {name}"
-            for name in map(quoted, features)
-        )
-    )
-    quantiles = finite.approxQuantile(
-        list(features), [edge / bins for edge in range(1, bins)], rank_error
-    )
-    edges = (
-        (feature, edge, value)
-        for feature, values in zip(features, quantiles)
-        for edge, value in enumerate(values, start=1)
+    ranks = ", ".join(f"{edge / bins}D" for edge in range(1, bins))
+    quantiles = F.expr(f"kll_sketch_get_quantile_double(sketch, array({ranks}))")
+    return (
+        _long_form(rows, features)
+        .where(is_finite(F.col("value")))
+        .groupBy("position", merge_group())
+        .agg(F.kll_sketch_agg_double("value", QUANTILE_SKETCH_SIZE).alias("sketch"))
+        .groupBy("position")
+        .agg(F.kll_merge_agg_double("sketch", QUANTILE_SKETCH_SIZE).alias("sketch"))
+        .select("position", F.posexplode(quantiles).alias("place", "value"))
+        .select(_feature_name(features), (F.col("place") + 1).alias("edge"), "value")
     )
-    return small_frame(rows.sparkSession, edges, "feature string, edge int, value double")
 
 
 def best_splits(rows: DataFrame, features: Sequence[str], label: str = "label") -> DataFrame:

@@ -112,4 +112,5 @@ def _points(alarms: DataFrame, by: Sequence[str]) -> DataFrame:
 def _with_origin(points: DataFrame, by: Sequence[str]) -> DataFrame:
     own = "struct(point, threshold, fpr, tpr)"
     origin = "struct(0 AS point, double(NULL) AS threshold, 0D AS fpr, 0D AS tpr)"
-    return points.select(*by, F.expr(f"inline(if(point = 1, array({origin}, {own}), array({own})))"))
+    led_by_origin = F.expr(f"if(point = 1, array({origin}, {own}), array({own}))")
+    return points.select(*by, F.inline(led_by_origin))

@@ -47,6 +47,7 @@ def compare_models(runs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def rank_models(comparison: DataFrame, by: str) -> DataFrame:
     """Add `rank`: one plus the models of the group with a clearly higher `average`."""
     group = f"PARTITION BY {quoted(by)}"
-    not_higher = f"ORDER BY average RANGE BETWEEN UNBOUNDED PRECEDING AND {RANK_TOLERANCE} FOLLOWING"
-    rank = F.expr(f"1 + count(*) OVER ({group}) - count(*) OVER ({group} {not_higher})")
+    frame = f"RANGE BETWEEN UNBOUNDED PRECEDING AND {RANK_TOLERANCE} FOLLOWING"
+    not_higher = f"count(*) OVER ({group} ORDER BY average {frame})"
+    rank = F.expr(f"1 + count(*) OVER ({group}) - {not_higher}")
     return comparison.withColumn("rank", rank.cast("int"))

@@ -1,17 +1,14 @@
-"""Seeded holdout splits, and accuracy on both of their sides."""
+"""Seeded holdout splits of a table with a key column."""
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from typing import NamedTuple
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from flowtally.functions.sampling import TRAIN_SHARE, in_training, side
 
 
 def split(
-    rows: DataFrame, key: Column | str, seed: int, train_share: float = TRAIN_SHARE
+    rows: DataFrame, key: str, seed: int, train_share: float = TRAIN_SHARE
 ) -> tuple[DataFrame, DataFrame]:
     """Disjoint training and test sets that together hold every row."""
     training = in_training(key, seed, train_share)
@@ -25,52 +22,8 @@ def run_seeds(runs: int, first_seed: int) -> dict[int, int]:
     return {run: first_seed + run - 1 for run in range(1, runs + 1)}
 
 
-def repeated_splits(rows: DataFrame, key: Column | str, seeds: Mapping[int, int]) -> DataFrame:
+def repeated_splits(rows: DataFrame, key: str, seeds: Mapping[int, int]) -> DataFrame:
     """Every row once per run, with `run`, `seed` and its `side` in that run's independent split."""
     runs = ", ".join(f"struct({run}L AS run, {seed}L AS seed)" for run, seed in seeds.items())
     repeated = rows.selectExpr(f"inline(array({runs}))", "*")
-    return repeated.withColumn("side", side(key, F.col("seed")))
-
-
-@dataclass(frozen=True)
-class Tally:
-    """How a model did on some rows. Those it could not score count in `rows` only."""
-
-    rows: int = 0
-    scored: int = 0
-    correct: int = 0
-
-    @property
-    def accuracy(self) -> float:
-        return self.correct / self.scored if self.scored else float("nan")
-
-    def __add__(self, other: "Tally") -> "Tally":
-        return Tally(
-            self.rows + other.rows, self.scored + other.scored, self.correct + other.correct
-        )
-
-
-class Holdout(NamedTuple):
-    train: Tally
-    test: Tally
-
-
-def evaluate(rows: DataFrame, trials: Sequence[tuple[Column, Column]]) -> list[Holdout]:
-    """Tally any number of models in one scan.
-
-    A trial is a pair of conditions. The first is true on training rows, false on test rows and
-    null on all others; the second says whether the model is right, and is null if it cannot tell.
-    """
-    outcomes = F.array(
-        *(F.struct(trains.alias("trains"), right.alias("right")) for trains, right in trials)
-    )
-    counts = (
-        rows.select(F.posexplode(outcomes).alias("trial", "outcome"))
-        .groupBy("trial", "outcome.trains")
-        .agg(F.count("*"), F.count("outcome.right"), F.count_if("outcome.right"))
-    )
-    tallies = {(trial, trains): Tally(*tally) for trial, trains, *tally in counts.collect()}
-    return [
-        Holdout(tallies.get((trial, True), Tally()), tallies.get((trial, False), Tally()))
-        for trial in range(len(trials))
-    ]
+    return repeated.withColumn("side", side(key, "seed"))

@@ -9,15 +9,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flowtally.functions.sketches import merge_group
 from flowtally.functions.text import fold_case, space_pieces, strip, words
 from flowtally.operators.ranking import running_sums, top_k
 from flowtally.operators.skip_patterns import remove_patterns
-from flowtally.storage import materialize
 
 # 2^14 registers give a distinct count a standard error of 0.8%.
 DISTINCT_SKETCH_BITS = 14
-# The sketches of the tasks are first merged in this many groups, and only then into one.
-SKETCH_MERGE_GROUPS = 512
 
 
 def most_frequent_first() -> list[Column]:
@@ -137,7 +135,7 @@ def vocabulary_growth(lines: DataFrame, time: str) -> DataFrame:
     dated = lines.where(F.col(time).isNotNull()).withColumn("day", F.to_date(time))
     days = (
         tokenize(dated, ["day"])
-        .groupBy("day", _merge_group())
+        .groupBy("day", merge_group())
         .agg(
             F.count("*").alias("words"),
             F.hll_sketch_agg("word", DISTINCT_SKETCH_BITS).alias("sketch"),
@@ -164,7 +162,7 @@ def frequent_words(lines: DataFrame, min_share: float) -> DataFrame:
     tracked, reported = round(16 / min_share), round(2 / min_share)
     sketches = (
         tokenize(lines)
-        .groupBy(_merge_group())
+        .groupBy(merge_group())
         .agg(
             F.count("*").alias("words"),
             F.expr(f"approx_top_k_accumulate(word, {tracked})").alias("sketch"),
@@ -177,7 +175,3 @@ def frequent_words(lines: DataFrame, min_share: float) -> DataFrame:
         .select(F.inline("found").alias("word", "estimate"), "total_words")
         .where(F.col("estimate") >= F.col("total_words") * (0.75 * min_share))
     )
-
-
-def _merge_group() -> Column:
-    return F.spark_partition_id() % SKETCH_MERGE_GROUPS

@@ -142,12 +142,12 @@ def detection_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     return detectors.detection_rates(_scores(spark, data_dir), records, "attack")
 
 
-DETECTION_BY_CLASS_SQL = """
+DETECTION_BY_CLASS_SQL = f"""
     SELECT detector, attack, count(DISTINCT record_id) AS scored_count,
         count(DISTINCT record_id) FILTER (score > 0.5) AS flagged_count,
         flagged_count / scored_count AS flagged_share
     FROM detector_scores JOIN connection_records USING (record_id)
-    WHERE score BETWEEN 0 AND 1 GROUP BY detector, attack
+    WHERE {sql.VALID_SCORE} GROUP BY detector, attack
 """
 
 
@@ -184,11 +184,11 @@ def worst_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 WORST_ERRORS_SQL = f"""
     WITH errors AS (
-        SELECT detector, 'false_alarm' AS kind, record_id, max(score) AS score FROM detector_scores
-        WHERE label = 0 AND score > 0.5 AND score <= 1 GROUP BY detector, record_id
+        SELECT detector, 'false_alarm' AS kind, record_id, max(score) AS score
+        FROM {sql.REVIEWED_SCORES} WHERE label = 0 AND score > 0.5 GROUP BY detector, record_id
         UNION ALL
-        SELECT detector, 'miss', record_id, min(score) FROM detector_scores
-        WHERE label = 1 AND score BETWEEN 0 AND 0.5 GROUP BY detector, record_id
+        SELECT detector, 'miss', record_id, min(score)
+        FROM {sql.REVIEWED_SCORES} WHERE label = 1 AND score <= 0.5 GROUP BY detector, record_id
     )
     SELECT detector, kind, row_number() OVER (
             PARTITION BY detector, kind ORDER BY if(kind = 'miss', score, -score), record_id

@@ -9,7 +9,6 @@ from flowtally.functions.labels import attack_label
 from flowtally.functions.sampling import side
 from flowtally.jobs import prepare
 from flowtally.jobs.runs import DEFAULT_RUNS, FIRST_TREE_SEED
-from flowtally.models.tree_family import MAX_BINS
 from flowtally.operators import profile, splits
 from flowtally.operators.encoding import Dictionaries, nonzero_entries
 from flowtally.plans import sql_fragments as sql
@@ -21,6 +20,7 @@ from flowtally.storage import materialize
 # Dictionaries are learned from the traffic before this day, and then meet codes they never saw.
 DICTIONARY_CUTOFF = date(2025, 3, 22)
 LISTED_CLASSES = 100
+BINS = 32
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +106,7 @@ def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
         for name in CATEGORIES
         for column in (f"{name}_slot", F.lit(dictionaries.width(name)).alias(f"{name}_width"))
     )
-    return dictionaries.encode(records.select("record_id", *CATEGORIES)).select("record_id", *blocks)
+    return dictionaries.encode(records).select("record_id", *blocks)
 
 
 _BLOCK_COLUMNS = ", ".join(
@@ -114,7 +114,9 @@ _BLOCK_COLUMNS = ", ".join(
     for name in CATEGORIES
     for part in ("slot", "width")
 )
-ONE_HOT_ENCODE_SQL = f"WITH {_SLOTS} SELECT record_id, {_BLOCK_COLUMNS} FROM slots GROUP BY record_id"
+ONE_HOT_ENCODE_SQL = f"""
+    WITH {_SLOTS} SELECT record_id, {_BLOCK_COLUMNS} FROM slots GROUP BY record_id
+"""
 
 
 def assemble_strict(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -228,7 +230,7 @@ FEATURE_BEST_SPLITS_SQL = f"""
             - (a - a_left) * (n - n_left - a + a_left) / (n - n_left)
         ) AS gain
         FROM sides WHERE threshold IS NOT NULL
-        QUALIFY row_number() OVER (PARTITION BY feature ORDER BY round(gain, 14) DESC, threshold) = 1
+        QUALIFY rank() OVER (PARTITION BY feature ORDER BY round(gain, 14) DESC, threshold) = 1
     )
     SELECT feature, threshold, coalesce(gain, 0) AS gain, left_count
     FROM (SELECT unnest({sql.texts()}) AS feature) LEFT JOIN best USING (feature)
@@ -237,4 +239,4 @@ FEATURE_BEST_SPLITS_SQL = f"""
 
 def approx_bin_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edges of 32 equally filled bins for every feature."""
-    return profile.bin_edges(read_spread(spark, data_dir, "connection_records"), FEATURES, MAX_BINS)
+    return profile.bin_edges(read_spread(spark, data_dir, "connection_records"), FEATURES, BINS)

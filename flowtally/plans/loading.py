@@ -97,11 +97,17 @@ CSV_TYPE_INFERENCE_SQL = f"""
 """
 
 
+def csv_inferred_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Combine the accepted files into one table whose column types are inferred from all rows."""
+    accepted, _ = csv_files.guard_width(read_spread(spark, data_dir, "named_csv_lines"), WIDTH)
+    return csv_files.parse_inferred(accepted, list(POSITIONAL_TYPES))
+
+
 def csv_labelled_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Combine the schemaless files into one table with positional names and a binary label."""
     lines = table_path(data_dir, "named_csv_lines")
-    rows = ingest.screen_named_files(lines, OutputFolder.scratch(spark))
-    return rows.select(*POSITIONAL_TYPES, "label")
+    accepted = ingest.screen_named_files(lines, OutputFolder.scratch(spark))
+    return ingest.parse_named_lines(accepted).select(*POSITIONAL_TYPES, "label")
 
 
 CSV_LABELLED_LOAD_SQL = f"""
@@ -131,6 +137,7 @@ SPARSE_VECTOR_LOAD_SQL = f"""
         WHERE indices = list_sort(list_distinct([i FOR i IN indices IF i BETWEEN 1 AND 2147483647]))
     )
     SELECT line_id, folder, label, dimension,
-        (unnest(if(len(indices) > 0, indices, [NULL])) - 1)::INT AS feature, unnest(numbers) AS value
+        (unnest(if(len(indices) > 0, indices, [NULL])) - 1)::INT AS feature,
+        unnest(numbers) AS value
     FROM well_formed
 """

@@ -1,18 +1,15 @@
-"""Queries that fit logistic regression on connections or sparse vectors, or apply stored weights."""
+"""Queries that fit or apply logistic regression, on connections and on sparse vectors."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowtally.frames import cached
-from flowtally.functions.sampling import side
-from flowtally.jobs import logistic_studies, prepare, scoring
-from flowtally.jobs.diagnostics import SPLIT_SEED
+from flowtally.jobs import diagnostics, logistic_studies, prepare, scoring
 from flowtally.jobs.runs import FIRST_LOGISTIC_SEED
 from flowtally.models.elastic_net import VectorSet, fit_elastic_net, penalty_path
+from flowtally.operators import roc
 from flowtally.plans import sql_fragments as sql
 from flowtally.schema import CATEGORIES, NUMERIC_FEATURES
 from flowtally.sinks.reports import OutputFolder
-from flowtally.sources.lines import line_key
 from flowtally.sources.sparse_vectors import has_binary_label, has_class_label, parse_vectors
 from flowtally.sources.tables import read_spread, read_table
 
@@ -27,9 +24,7 @@ def _training_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _vectors(spark: SparkSession, data_dir: str, folder: str, usable: Column) -> VectorSet:
     lines = read_spread(spark, data_dir, "vector_lines").where(F.col("folder") == folder)
-    sided = parse_vectors(lines).where(usable).withColumn("side", side(line_key(), SPLIT_SEED))
-    with cached(sided.select("line_id", "side", "label", "indices", "values")) as vectors:
-        return VectorSet.store(vectors)
+    return diagnostics.store_with_sides(parse_vectors(lines).where(usable))
 
 
 def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,6 +87,20 @@ def elastic_net_path(spark: SparkSession, data_dir: str) -> DataFrame:
     return penalty_path(_vectors(spark, data_dir, "binary", has_binary_label()), PATH_STRENGTHS)
 
 
+def elastic_net_training_roc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact ROC curve of the elastic-net model on the training side of its split."""
+    vectors = _vectors(spark, data_dir, "binary", has_binary_label())
+    model = fit_elastic_net(vectors.where(F.col("side") == "train"))
+    return roc.curve(diagnostics.training_alarms(model), [])
+
+
+def elastic_net_holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score and prediction of every binary vector, from a model of the training side."""
+    vectors = _vectors(spark, data_dir, "binary", has_binary_label())
+    model = fit_elastic_net(vectors.where(F.col("side") == "train"))
+    return diagnostics.score_binary(model, vectors.rows)
+
+
 def multinomial_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coefficient matrix and intercepts of an elastic-net softmax model."""
     vectors = _vectors(spark, data_dir, "multiclass", has_class_label())

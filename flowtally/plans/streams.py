@@ -50,7 +50,8 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STREAM_CSV_INGEST_SQL = f"""
     SELECT file_name, count(*) - count(reason) AS loaded, count(reason) AS quarantined,
-        count(*) FILTER (reason IS NULL AND {sql.label("split_part(line, ',', 42)")} = 1) AS attacks,
+        count(*) FILTER (reason IS NULL AND {sql.label("split_part(line, ',', 42)")} = 1)
+            AS attacks,
         max(try_cast(split_part(line, ',', 5) AS BIGINT)) FILTER (reason IS NULL) AS max_src_bytes
     FROM coded_csv_lines LEFT JOIN ({CSV_BAD_LINE_QUARANTINE_SQL}) USING (line_id, file_name)
     WHERE trim(line, ' ') <> '' GROUP BY file_name
@@ -78,8 +79,8 @@ def stream_latest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.catch_up(stream_table(spark, data_dir, "detector_scores"))
 
 
-STREAM_LATEST_SCORES_SQL = """
-    SELECT detector, record_id, scored_at, score FROM detector_scores WHERE score BETWEEN 0 AND 1
+STREAM_LATEST_SCORES_SQL = f"""
+    SELECT detector, record_id, scored_at, score FROM detector_scores WHERE {sql.VALID_SCORE}
     QUALIFY row_number() OVER (
         PARTITION BY detector, record_id ORDER BY scored_at DESC NULLS LAST, score DESC
     ) = 1
@@ -99,7 +100,7 @@ STREAM_ACCURACY_MONITOR_SQL = f"""
         correct / matched AS accuracy
     FROM (SELECT DISTINCT record_id, detector, scored_at, score FROM detector_scores)
     JOIN connection_records USING (record_id)
-    WHERE score BETWEEN 0 AND 1 AND scored_at BETWEEN captured_at AND captured_at + INTERVAL 1 HOUR
+    WHERE {sql.VALID_SCORE} AND scored_at BETWEEN captured_at AND captured_at + INTERVAL 1 HOUR
     GROUP BY detector, day
 """
 

@@ -50,7 +50,7 @@ def tree_depth_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tree_feature_subsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test whether three features carry most of the signal: train on only them, and without them."""
+    """Test whether three features carry most of the signal, by training with and without them."""
     subsets = {
         "all": FEATURES,
         "top_three": LEADING_FEATURES,

@@ -37,7 +37,8 @@ def _stages(text: str) -> str:
 
 def word_count_verbatim(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the space-separated words exactly as written, and save them as tuple lines."""
-    return word_count.count_verbatim(table_path(data_dir, "text_lines"), OutputFolder.scratch(spark))
+    lines = table_path(data_dir, "text_lines")
+    return word_count.count_verbatim(lines, OutputFolder.scratch(spark))
 
 
 WORD_COUNT_VERBATIM_SQL = """

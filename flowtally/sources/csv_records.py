@@ -34,6 +34,11 @@ def field_count(line: Column | str = "line") -> Column:
     return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(","))) + 1
 
 
+def text_field(place: int) -> Column:
+    """One field, counted from 1, without parsing the rest of the line; null if missing or empty."""
+    return F.expr(_text_field(place))
+
+
 def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     """The non-blank lines, each with the typed columns of the layout beside its own.
 
@@ -42,8 +47,7 @@ def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     """
     cleaned = F.when(F.col("_plain"), F.col("line")).otherwise(_numbers_only(len(layout)))
     columns = [
-        f"if(_plain, _record.{quoted(name)}, nullif(split_part(line, ',', {place}), ''))"
-        f" AS {quoted(name)}"
+        f"if(_plain, _record.{quoted(name)}, {_text_field(place)}) AS {quoted(name)}"
         if kind == "string"
         else f"_record.{quoted(name)}"
         for place, (name, kind) in enumerate(layout.items(), start=1)
@@ -107,6 +111,10 @@ def refuse_faulty_lines(faulty: DataFrame) -> None:
         )
 
 
+def _text_field(place: int) -> str:
+    return f"nullif(split_part(line, ',', {place}), '')"
+
+
 def _is_plain(layout: Layout) -> Column:
     return F.col("line").rlike(whole(",".join(_PLAIN_FIELD[kind] for kind in layout.values())))
 

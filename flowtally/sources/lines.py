@@ -6,12 +6,14 @@ ending in `.parquet`, that has the columns `line_id`, `file_name` and `line`.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowtally.frames import spread
 from flowtally.storage import materialize
 
+LINE_KEY = "line_key"
+
 Paths = str | Sequence[str]
 
 
@@ -59,9 +61,9 @@ def read_numbered_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     )
 
 
-def line_key() -> Column:
-    """A key for seeded splits of numbered lines that survives moving or renaming the files."""
-    return F.xxhash64("line_id", "line")
+def with_line_key(lines: DataFrame) -> DataFrame:
+    """Add LINE_KEY, a key for seeded splits that survives moving or renaming the files."""
+    return lines.withColumn(LINE_KEY, F.xxhash64("line_id", "line"))
 
 
 def _text_files(spark: SparkSession, paths: Paths) -> DataFrame:

@@ -20,15 +20,16 @@ class OnlineLogisticStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = "feature int, batch long, weight double, precision double"
-        self._model = KeyedTable(spark, f"{self.folder}/model", schema, keeping_greatest(["feature"]))
+        latest = keeping_greatest(["feature"])
+        self._model = KeyedTable(spark, f"{self.folder}/model", schema, latest)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.select("line")
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
         vectors = parse_vectors(spread(batch)).where(has_binary_label())
-        updated = learn_batch(vectors, self._model.read(number - 1))
-        self._model.upsert(number, updated.withColumn("batch", F.lit(number).cast("long")).coalesce(1))
+        updated = learn_batch(vectors, self._model.read(number - 1)).coalesce(1)
+        self._model.upsert(number, updated.withColumn("batch", F.lit(number).cast("long")))
 
     def result(self) -> DataFrame:
         return self._model.read().select("feature", "weight")

@@ -13,7 +13,7 @@ from flowtally.streaming.base import StreamJob
 
 
 class WordCountStream(StreamJob):
-    """Keeps the table `totals` of lower-cased words. Counts only grow, so the greatest is current."""
+    """Keeps the table `totals` of lower-cased words. Counts only grow, so the greatest wins."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
