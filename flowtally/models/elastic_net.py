@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from flowtally.frames import collect_bounded, side_by_side, small_frame
 from flowtally.functions.numbers import literal_array
 from flowtally.models.holdout import Tally
+from flowtally.models.logistic_scoring import finite_intercept
 from flowtally.models.newton import Penalty
 from flowtally.operators.blocks import positions_among
 from flowtally.storage import scratch_path
@@ -109,7 +110,7 @@ class ElasticNetModel:
 
     def coefficients(self) -> DataFrame:
         """`weight` by `feature`, with -1 for the intercept; by `class_index` too if multinomial."""
-        intercepts = self.fitted.interceptVector.toArray() if len(self.classes) > 1 else [0.0]
+        intercepts = list(map(finite_intercept, self.fitted.interceptVector.toArray()))
         features = np.append(-1, self.training.features).astype(np.int32)
         columns = {
             "feature": np.tile(features, len(intercepts)),

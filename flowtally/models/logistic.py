@@ -25,6 +25,7 @@ from flowtally.models.holdout import Fit, Tally, condition_name, named_condition
 from flowtally.models.logistic_scoring import (
     INTERCEPT,
     Weights,
+    finite_intercept,
     fixed_terms,
     score_rows,
     term_of,
@@ -190,4 +191,4 @@ def _fit_pipeline(rows: DataFrame, roles: Roles, penalty: Penalty) -> Weights:
     indexer, *_, model = Pipeline(stages=stages).fit(named).stages
     terms = [*roles.numeric, *(term for known in indexer.labelsArray for term in known)]
     fitted = zip(terms, model.coefficients.toArray().tolist(), strict=True)
-    return weights | dict(fitted) | {INTERCEPT: float(np.nan_to_num(model.intercept))}
+    return weights | dict(fitted) | {INTERCEPT: finite_intercept(model.intercept)}

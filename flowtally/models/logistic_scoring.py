@@ -17,6 +17,8 @@ from flowtally.schema import Roles
 
 INTERCEPT = "intercept"
 OTHER = "*"
+# From this margin on, a probability rounds to exactly 1.
+CERTAIN_MARGIN = 40.0
 
 Weights = dict[str, float]
 
@@ -32,6 +34,11 @@ def term_of(category: str) -> Column:
     return F.concat(F.lit(f"{category}="), value).alias(category)
 
 
+def finite_intercept(intercept: float) -> float:
+    """MLlib answers a training set with only one label by an infinite intercept."""
+    return math.copysign(CERTAIN_MARGIN, intercept) if math.isinf(intercept) else intercept
+
+
 def weights_table(spark: SparkSession, model: Weights) -> DataFrame:
     return small_frame(spark, model.items(), "term string, weight double")
 

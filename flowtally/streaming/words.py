@@ -25,7 +25,7 @@ class WordCountStream(StreamJob):
         return count_words(stream)
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
-        self._totals.upsert(number, batch)
+        _store(self._totals, number, batch)
 
     def result(self) -> DataFrame:
         return self._totals.read()
@@ -49,7 +49,7 @@ class DailyTopWordsStream(StreamJob):
         return count_words(dated, ["day"])
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
-        self._leaders.upsert(number, self._rank(batch))
+        _store(self._leaders, number, self._rank(batch))
 
     def result(self) -> DataFrame:
         return self._leaders.read()
@@ -60,3 +60,9 @@ class DailyTopWordsStream(StreamJob):
 
     def _rerank(self, leaders: DataFrame) -> DataFrame:
         return self._rank(keeping_greatest(["day", "word"])(leaders.drop("rank")))
+
+
+def _store(table: KeyedTable, number: int, changes: DataFrame) -> None:
+    if not table.upsert(number, changes):
+        # The table already has this replayed batch, but the state advances only if it is computed.
+        changes.write.format("noop").mode("overwrite").save()
