@@ -7,7 +7,17 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowtally.jobs import diagnostics, experiments, ingest, launcher, prepare, scoring, word_count
+from flowtally.jobs import (
+    diagnostics,
+    experiments,
+    ingest,
+    launcher,
+    logistic_studies,
+    prepare,
+    scoring,
+    tree_studies,
+    word_count,
+)
 from flowtally.jobs.resume import continue_experiment
 from flowtally.jobs.runs import DEFAULT_RUNS
 from flowtally.jobs.word_totals import WordTotals
@@ -15,6 +25,7 @@ from flowtally.models.tree import load_tree
 from flowtally.operators.words import count_words
 from flowtally.plans import evaluation, features, loading, logistic, streams, trees, words
 from flowtally.plans import experiments as experiment_plans
+from flowtally.schema import NUMERIC_FEATURES
 from flowtally.session import build_session
 from flowtally.sinks.reports import OutputFolder
 from flowtally.sources.lines import read_lines, read_numbered_lines
@@ -68,6 +79,28 @@ def load_csv(spark: SparkSession, args: Arguments) -> None:
     ingest.load_complete(args.inputs, OutputFolder(spark, args.output), args.strict)
 
 
+def load_typed(spark: SparkSession, args: Arguments) -> None:
+    """Load all coded connection CSV lines, with damaged fields as nulls; can be run again."""
+    ingest.load_typed(args.inputs, OutputFolder(spark, args.output, replace=True))
+
+
+def load_labelled(spark: SparkSession, args: Arguments) -> None:
+    """Load schemaless connection CSV files of the right width into one labelled table."""
+    ingest.load_labelled(args.inputs, OutputFolder(spark, args.output), args.strict)
+
+
+def train_tree(spark: SparkSession, args: Arguments) -> None:
+    """Fit and save a decision tree on a Parquet table of connection records."""
+    records = prepare.labelled(spark.read.parquet(args.input))
+    tree_studies.train_tree(records, OutputFolder(spark, args.output), args.tree)
+
+
+def train_logistic(spark: SparkSession, args: Arguments) -> None:
+    """Fit and save a logistic model on a Parquet table of connection records."""
+    records = prepare.labelled(spark.read.parquet(args.input), NUMERIC_FEATURES)
+    logistic_studies.train_logistic(records, OutputFolder(spark, args.output))
+
+
 def score(spark: SparkSession, args: Arguments) -> None:
     """Score a Parquet table of connection records with a saved tree or logistic model."""
     records, model = spark.read.parquet(args.input), spark.read.parquet(args.model)
@@ -137,7 +170,7 @@ _ARGUMENTS = {
     "--runs": {"type": positive_integer, "default": DEFAULT_RUNS},
     "--strict": {"action": "store_true", "help": "fail on bad input instead of setting it aside"},
     "--stop-after": {"type": positive_integer, "help": "fit at most this many runs now"},
-    "--tree": {"default": trees.LIVE_TREE, "help": "the name of the tree to use"},
+    "--tree": {"default": trees.LIVE_TREE, "help": "the name of the tree in its table"},
     "--case-sensitive": {"default": "false", "help": "'true' keeps letter case"},
     "--skip-patterns": {"help": "a file of regular expressions whose matches are deleted"},
     "--save": {"help": "write the result to this new Parquet table"},
@@ -150,6 +183,10 @@ _COMMANDS = {
     resume_experiment: ("runs", "input", "output", "--stop-after"),
     diagnose: ("inputs", "output"),
     load_csv: ("inputs", "output", "--strict"),
+    load_typed: ("inputs", "output"),
+    load_labelled: ("inputs", "output", "--strict"),
+    train_tree: ("input", "output", "--tree"),
+    train_logistic: ("input", "output"),
     score: ("model", "input", "output", "--tree"),
     count_verbatim: ("input", "output"),
     count: ("inputs", "output", "--case-sensitive", "--skip-patterns"),

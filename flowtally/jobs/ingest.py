@@ -56,6 +56,12 @@ def parse_named_lines(lines: DataFrame) -> DataFrame:
     return parsed.withColumn("label", attack_label("class_label"))
 
 
+def load_labelled(inputs: Paths, output: OutputFolder, strict: bool = False) -> DataFrame:
+    """Write the rows of all accepted schemaless files to the one table `connections`."""
+    rows = parse_named_lines(screen_named_files(inputs, output, strict))
+    return output.table("connections", rows.select(*POSITIONAL_TYPES, "label"))
+
+
 def load_vectors(lines: DataFrame, output: OutputFolder) -> DataFrame:
     """Write well-formed lines to `vectors`, which is returned, and the others to `quarantine`."""
     well_formed = F.col("well_formed")

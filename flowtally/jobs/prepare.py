@@ -6,7 +6,13 @@ from pyspark.sql import functions as F
 from flowtally.functions.labels import attack_label
 from flowtally.functions.numbers import all_finite
 from flowtally.operators import encoding
-from flowtally.schema import CATEGORIES, DECLARED_ROLES, FEATURES, NUMERIC_FEATURES
+from flowtally.schema import (
+    CATEGORIES,
+    DECLARED_ROLES,
+    FEATURES,
+    NUMERIC_FEATURES,
+    POSITIONAL_TYPES,
+)
 from flowtally.sinks.reports import OutputFolder
 
 
@@ -15,6 +21,15 @@ def labelled(records: DataFrame, finite: tuple[str, ...] = FEATURES) -> DataFram
     return records.where(all_finite(records, finite)).withColumn("label", attack_label("attack"))
 
 
+def as_positional(table: DataFrame) -> DataFrame:
+    """Any 42-column table of connections in the shape of loaded schemaless files.
+
+    Columns are named by position, numbers become doubles, categories text, and `label` is added.
+    """
+    renamed = encoding.conform(table, POSITIONAL_TYPES)
+    return renamed.withColumn("label", attack_label("class_label"))
+
+
 def index_classes(records: DataFrame, output: OutputFolder, strict: bool = False) -> DataFrame:
     """Add `class_index`, and write the table `classes` that turns it back into a name.
 

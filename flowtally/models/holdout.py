@@ -7,7 +7,13 @@ false on its test rows, and null on rows that play no part for it.
 from collections.abc import Sequence
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+MARKS = "_marks"
+TRAIN, TEST = 1, 0
 
 
 class Tally(NamedTuple):
@@ -32,9 +38,11 @@ class Fit[Model](NamedTuple):
     test: Tally
 
 
-def condition_name(number: int) -> str:
-    return f"_trains_{number}"
+def marks_of(conditions: Sequence[Column]) -> Column:
+    """The array column MARKS, with TRAIN, TEST or null for each training condition."""
+    return F.array(*conditions).cast("array<tinyint>").alias(MARKS)
 
 
-def named_conditions(conditions: Sequence[Column]) -> list[Column]:
-    return [condition.alias(condition_name(number)) for number, condition in enumerate(conditions)]
+def marks_in(batch: pa.RecordBatch) -> np.ndarray:
+    """The column MARKS of a batch, with a row per training condition."""
+    return batch[MARKS].flatten().to_numpy(zero_copy_only=False).reshape(len(batch), -1).T

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from flowtally.frames import cached
 from flowtally.functions.numbers import all_finite
-from flowtally.models.holdout import Fit, Tally, condition_name, named_conditions
+from flowtally.models.holdout import MARKS, TEST, TRAIN, Fit, Tally, marks_in, marks_of
 from flowtally.models.logistic_scoring import (
     INTERCEPT,
     Weights,
@@ -32,11 +32,12 @@ from flowtally.models.logistic_scoring import (
     weights_table,
 )
 from flowtally.models.newton import MAX_ITERATIONS, Measurement, Penalty, Search, minimize
-from flowtally.operators.blocks import Blocks, column_matrix, rows_where
+from flowtally.operators.blocks import Blocks, column_matrix
 from flowtally.schema import Roles
 
 MAX_SHARED_TERMS = 512
 TOLERANCE = 1e-6
+_ROWS_IN_CPU_CACHE = 2000
 
 # The number of a training condition, and the penalty to fit it with.
 Request = tuple[int, Penalty]
@@ -59,14 +60,14 @@ def logistic_trainer(
     max_shared_terms: int = MAX_SHARED_TERMS,
 ) -> Iterator[Trainer]:
     """Prepare the rows once, for any number of fits."""
-    columns = ["label", *roles.numeric, *named_conditions(conditions)]
-    with Blocks(rows.select(*columns, *map(term_of, roles.categories))).cached() as blocks:
+    marks, categories = marks_of(conditions), map(term_of, roles.categories)
+    with Blocks.of(rows, ["label", *roles.numeric], marks, *categories).cached() as blocks:
         found = blocks.distinct(roles.categories, "string").take(max_shared_terms)
         terms = list(dict.fromkeys([*fixed_terms(roles), *sorted(term for (term,) in found)]))
         if len(terms) <= max_shared_terms:
             yield _SharedPasses(blocks, roles, terms, len(conditions)).fit
             return
-    with cached(rows.select(*columns, *roles.categories)) as marked:
+    with cached(rows.select("label", *roles.numeric, *roles.categories, marks)) as marked:
         yield lambda requests: [_fit_alone(marked, roles, *request) for request in requests]
 
 
@@ -110,45 +111,51 @@ class _SharedPasses:
 
     def _measure(self, conditions: Sequence[int], trials: np.ndarray) -> list[_Trial]:
         roles, terms, head, width = self._roles, self._terms, self._HEAD, len(self._terms)
+        upper = np.triu(np.ones((width, width), bool))
 
         def add(total: np.ndarray, batch: pa.RecordBatch) -> None:
-            design, usable = _design_matrix(batch, roles, terms)
-            labels = batch["label"].to_numpy()
-            for sums, number, margins in zip(total, conditions, trials @ design.T):
-                train, test = (rows_where(batch[condition_name(number)], v) for v in (True, False))
-                is_right = usable & ((margins > 0) == labels)
-                sums[1:4] += len(train), usable[train].sum(), is_right[train].sum()
-                sums[4:head] += len(test), usable[test].sum(), is_right[test].sum()
-
-                fitted = train[usable[train]]
-                inputs, margin, label = design[fitted], margins[fitted], labels[fitted]
-                softplus = np.logaddexp(0, margin)
-                sums[0] += (softplus - label * margin).sum()
-                sums[head : head + width] += (np.exp(margin - softplus) - label) @ inputs
-                inputs *= np.exp(margin / 2 - softplus)[:, None]
-                sums[head + width :] += np.triu(inputs.T @ inputs).ravel()
+            all_labels, all_marks = batch["label"].to_numpy(), marks_in(batch)[list(conditions)]
+            for part, design, usable in _design_matrices(batch, roles, terms):
+                labels = all_labels[part]
+                for sums, marks, margins in zip(total, all_marks[:, part], trials @ design.T):
+                    is_right = usable & ((margins > 0) == labels)
+                    sides = marks == TRAIN, marks == TEST
+                    tallied = (side & kind for side in sides for kind in (True, usable, is_right))
+                    sums[1:head] += list(map(np.count_nonzero, tallied))
+
+                    fitted = np.flatnonzero(sides[0] & usable)
+                    inputs, margin, label = design[fitted], margins[fitted], labels[fitted]
+                    softplus = np.logaddexp(0, margin)
+                    sums[0] += (softplus - label * margin).sum()
+                    sums[head : head + width] += (np.exp(margin - softplus) - label) @ inputs
+                    inputs *= np.exp(margin / 2 - softplus)[:, None]
+                    sums[head + width :] += (inputs.T @ inputs)[upper]
 
         def as_trial(sums: np.ndarray) -> _Trial:
             train, test = Tally(*map(int, sums[1:4])), Tally(*map(int, sums[4:head]))
             means = sums / max(train.scored, 1)
-            upper = means[head + width :].reshape(width, width)
-            curvature = upper + np.triu(upper, 1).T
+            curvature = np.empty((width, width))
+            curvature[upper] = curvature.T[upper] = means[head + width :]
             return _Trial(means[0], means[head : head + width], curvature, train, test)
 
-        return list(map(as_trial, self._blocks.sum(add, (len(trials), head + width + width**2))))
+        size = head + width + np.count_nonzero(upper)
+        return list(map(as_trial, self._blocks.sum(add, (len(trials), size))))
 
 
-def _design_matrix(batch: pa.RecordBatch, roles: Roles, terms: list[str]) -> tuple[np.ndarray, ...]:
-    """A row's value of every term, and whether all its numbers are finite."""
+def _design_matrices(batch: pa.RecordBatch, roles: Roles, terms: list[str]) -> Iterator[tuple]:
+    """Slices of a batch, each with its rows' values of every term and whether they are finite."""
     numbers = column_matrix(batch, roles.numeric)
     usable = np.isfinite(numbers).all(axis=0)
     numbers[:, ~usable] = 0
-    design = np.zeros((len(batch), len(terms)))
-    design[:, 0] = 1
-    design[:, 1 : 1 + len(numbers)] = numbers.T
-    for name in roles.categories:
-        design[np.arange(len(batch)), pc.index_in(batch[name], pa.array(terms)).to_numpy()] = 1
-    return design, usable
+    slots = [pc.index_in(batch[name], pa.array(terms)).to_numpy() for name in roles.categories]
+    for start in range(0, len(batch), _ROWS_IN_CPU_CACHE):
+        part = slice(start, start + _ROWS_IN_CPU_CACHE)
+        design = np.zeros((len(usable[part]), len(terms)))
+        design[:, 0] = 1
+        design[:, 1 : 1 + len(numbers)] = numbers[:, part].T
+        for places in slots:
+            design[np.arange(len(design)), places[part]] = 1
+        yield part, design, usable[part]
 
 
 def _deviations(at_zero: _Trial) -> np.ndarray:
@@ -160,14 +167,14 @@ def _deviations(at_zero: _Trial) -> np.ndarray:
 
 
 def _fit_alone(rows: DataFrame, roles: Roles, condition: int, penalty: Penalty) -> Fit[Weights]:
-    trains = condition_name(condition)
-    training = rows.where(F.col(trains) & all_finite(rows, roles.numeric))
+    rows = rows.withColumn("mark", F.col(MARKS)[condition])
+    training = rows.where((F.col("mark") == TRAIN) & all_finite(rows, roles.numeric))
     model = _fit_pipeline(training, roles, penalty)
-    scored = score_rows(rows, roles, weights_table(rows.sparkSession, model), [trains, "label"])
-    outcomes = scored.groupBy(trains).agg(F.count("*"), F.count_if(F.expr("prediction = label")))
-    results = {side: counts for side, *counts in outcomes.collect()}
-    totals = dict(rows.groupBy(trains).count().collect())
-    return Fit(model, *(Tally(totals.get(s, 0), *results.get(s, (0, 0))) for s in (True, False)))
+    scored = score_rows(rows, roles, weights_table(rows.sparkSession, model), ["mark", "label"])
+    outcomes = scored.groupBy("mark").agg(F.count("*"), F.count_if(F.expr("prediction = label")))
+    results = {mark: counts for mark, *counts in outcomes.collect()}
+    totals = dict(rows.groupBy("mark").count().collect())
+    return Fit(model, *(Tally(totals.get(m, 0), *results.get(m, (0, 0))) for m in (TRAIN, TEST)))
 
 
 def _fit_pipeline(rows: DataFrame, roles: Roles, penalty: Penalty) -> Weights:

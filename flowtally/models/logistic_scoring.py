@@ -17,7 +17,7 @@ from flowtally.schema import Roles
 
 INTERCEPT = "intercept"
 OTHER = "*"
-# From this margin on, a probability rounds to exactly 1.
+# From this margin on, a probability is 1 to double precision.
 CERTAIN_MARGIN = 40.0
 
 Weights = dict[str, float]

@@ -10,6 +10,7 @@ from collections import Counter
 from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass, field
 from itertools import batched
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,10 +19,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowtally.frames import collect_bounded
-from flowtally.models.holdout import Fit, Tally, condition_name, named_conditions
+from flowtally.models.holdout import TEST, TRAIN, Fit, Tally, marks_in, marks_of
 from flowtally.models.tree import MAX_CLASSES, ROOT, Split, Tree, TreeLimits
 from flowtally.models.tree_bins import Membership, find_thresholds
-from flowtally.operators.blocks import Blocks, column_matrix, rows_where
+from flowtally.operators.blocks import Blocks, column_matrix
 
 TREES_PER_FAMILY = 256
 # The histograms of one pass take at most 64 MB per task; a wider level takes several passes.
@@ -41,16 +42,15 @@ def fit_trees(
     Rows need finite features and a non-null class. `feature_subsets` can restrict each tree to
     some of the features.
     """
-    names = [condition_name(number) for number in range(len(conditions))]
     subsets = feature_subsets or [features] * len(conditions)
 
-    def side(trains: bool) -> Membership:
-        return lambda batch: [rows_where(batch[name], trains) for name in names]
+    def side(mark: int) -> Membership:
+        return lambda batch: [np.flatnonzero(marks == mark) for marks in marks_in(batch)]
 
-    with Blocks(rows.select(*features, label, *named_conditions(conditions))).cached() as blocks:
+    with Blocks.of(rows, features, label, marks_of(conditions)).cached() as blocks:
         data = _TrainingData(blocks, features, label, dict(rows.dtypes)[label])
-        trees = data.grow(side(True), subsets, limits)
-        tested = data.tally(trees, side(False))
+        trees = data.grow(side(TRAIN), subsets, limits)
+        tested = data.tally(trees, side(TEST))
     trained = (Tally(tree.row_count, tree.row_count, tree.correct()) for tree in trees)
     return list(map(Fit, trees, trained, tested))
 
@@ -74,7 +74,7 @@ def fit_tree_per_group(
         return split_by_key
 
     types = dict(rows.dtypes)
-    with Blocks(rows.select(*features, label, F.col(group).alias("_group"))).cached() as blocks:
+    with Blocks.of(rows, features, label, F.col(group).alias("_group")).cached() as blocks:
         data = _TrainingData(blocks, features, label, types[label])
         groups = blocks.distinct(["_group"], types[group]).toLocalIterator()
         for keys in batched((key for (key,) in groups), family_size):
@@ -87,11 +87,15 @@ class _Sapling:
 
     allowed: np.ndarray
     splits: dict[str, Split] = field(default_factory=dict)
-    leaves: dict[str, Counter] = field(default_factory=lambda: {ROOT: Counter()})
+    leaves: dict[str, Counter] = field(default_factory=dict)
 
-    def open_leaves(self, depth: int) -> list[str]:
-        at_depth = (path for path in self.leaves if len(path) == depth + 1)
-        return [path for path in at_depth if path == ROOT or len(self.leaves[path]) > 1]
+
+class _OpenLeaf(NamedTuple):
+    """A leaf that may still be split, with the classes that can occur in it."""
+
+    tree: int
+    path: str
+    classes: list
 
 
 class _Router:
@@ -121,6 +125,7 @@ class _TrainingData:
         self._blocks, self._features, self._label = blocks, list(features), label
         found = collect_bounded(blocks.distinct([label], class_type), MAX_CLASSES, "classes")
         self._classes = sorted(name for (name,) in found)
+        self._numbers = {name: number for number, name in enumerate(self._classes)}
 
     def grow(
         self, members: Membership, subsets: Sequence[Collection[str]], limits: TreeLimits
@@ -128,16 +133,17 @@ class _TrainingData:
         features = self._features
         saplings = [_Sapling(np.array([name in subset for name in features])) for subset in subsets]
         if not self._classes:
-            return [Tree.fitted({}, sapling.leaves) for sapling in saplings]
+            return [Tree.fitted({}, {})] * len(saplings)
         thresholds = find_thresholds(self._blocks, features, members, len(subsets), limits.bins)
-        leaves_per_pass = HISTOGRAM_CELLS // (len(features) * len(self._classes) * limits.bins)
+        level = [_OpenLeaf(number, ROOT, self._classes) for number in range(len(saplings))]
         with self._binned(members, thresholds).cached() as binned:
-            for depth in range(limits.depth):
-                level = [(n, path) for n, s in enumerate(saplings) for path in s.open_leaves(depth)]
-                for leaves in batched(level, max(1, leaves_per_pass)):
+            for _ in range(limits.depth):
+                children = []
+                for leaves in _passes(level, HISTOGRAM_CELLS // (len(features) * limits.bins)):
                     histograms = self._histograms(binned, saplings, leaves, limits.bins)
-                    for (number, path), histogram in zip(leaves, histograms):
-                        self._split(saplings[number], path, histogram)
+                    for leaf, histogram in zip(leaves, histograms):
+                        children += self._split(saplings[leaf.tree], leaf, histogram)
+                level = [child for child in children if len(child.classes) > 1]
 
         def finished(sapling: _Sapling, cuts: np.ndarray) -> Tree:
             splits = {
@@ -151,9 +157,8 @@ class _TrainingData:
     def tally(self, trees: Sequence[Tree], members: Membership) -> list[Tally]:
         features, label, classes = self._features, self._label, self._classes
         router = _Router(trees, features)
-        numbers = {name: number for number, name in enumerate(classes)}
         answers = (trees[number].predictions.get(path) for number, path in router.nodes)
-        predicted = np.array([numbers.get(answer, -1) for answer in answers])
+        predicted = np.array([self._numbers.get(answer, -1) for answer in answers])
 
         def count(total: np.ndarray, batch: pa.RecordBatch) -> None:
             tree, rows = _uses(members(batch))
@@ -181,30 +186,33 @@ class _TrainingData:
         return self._blocks.map(to_bins)
 
     def _histograms(
-        self, binned: Blocks, saplings: list[_Sapling], leaves: Sequence[tuple], max_bins: int
-    ) -> np.ndarray:
-        """Row counts by feature, class and bin for each of the given leaves."""
-        features, class_count = self._features, len(self._classes)
-        router = _Router(saplings, features)
-        wanted = {leaf: slot for slot, leaf in enumerate(leaves)}
-        slots = np.array([wanted.get(node, -1) for node in router.nodes])
+        self, binned: Blocks, saplings: list[_Sapling], leaves: list[_OpenLeaf], max_bins: int
+    ) -> list[np.ndarray]:
+        """For each of the leaves: row counts by feature, by each of its own classes and by bin."""
+        features, router = self._features, _Router(saplings, self._features)
+        places = {node: place for place, node in enumerate(router.nodes)}
+        slots, ends = np.full((len(places), len(self._classes)), -1, np.int32), [0]
+        for tree, path, classes in leaves:
+            ends.append(ends[-1] + len(classes))
+            slots[places[tree, path], [self._numbers[name] for name in classes]] = range(*ends[-2:])
 
         def count(total: np.ndarray, batch: pa.RecordBatch) -> None:
-            bins = np.stack([batch[name].to_numpy() for name in features])
-            slot = slots[router.route(batch["_tree"].to_numpy(), bins, np.arange(len(batch)))]
+            bins = column_matrix(batch, features)
+            node = router.route(batch["_tree"].to_numpy(), bins, np.arange(len(batch)))
+            slot = slots[node, batch["_class"].to_numpy()]
             rows = np.flatnonzero(slot >= 0)
-            first_cell = (slot * class_count + batch["_class"].to_numpy())[rows] * max_bins
+            first_cell = slot[rows].astype(np.intp) * max_bins
             for counts, feature_bins in zip(total, bins.take(rows, axis=1)):
                 counts += np.bincount(first_cell + feature_bins, minlength=len(counts))
 
-        total = binned.sum(count, (len(features), len(leaves) * class_count * max_bins))
-        return total.reshape(len(features), len(leaves), class_count, max_bins).swapaxes(0, 1)
+        total = binned.sum(count, (len(features), ends[-1] * max_bins))
+        return np.split(total.reshape(len(features), -1, max_bins), ends[1:-1], axis=1)
 
-    def _split(self, sapling: _Sapling, path: str, histogram: np.ndarray) -> None:
-        """Record a leaf's class counts, and split it if that lowers its Gini impurity."""
+    def _split(self, sapling: _Sapling, leaf: _OpenLeaf, histogram: np.ndarray) -> list[_OpenLeaf]:
+        """Split a leaf if that lowers its Gini impurity, and return its children."""
 
         def named(counts: np.ndarray) -> Counter:
-            return Counter({self._classes[n]: int(counts[n]) for n in np.flatnonzero(counts)})
+            return Counter({leaf.classes[n]: int(counts[n]) for n in np.flatnonzero(counts)})
 
         def purity(counts: np.ndarray) -> np.ndarray:
             return np.square(counts).sum(axis=1) / np.maximum(counts.sum(axis=1), 1)
@@ -216,12 +224,29 @@ class _TrainingData:
         feature, last_left_bin = np.unravel_index(candidates.argmax(), candidates.shape)
         # The last bin sends every row left, which makes its entry the purity without a split.
         if candidates.max() <= purities[0, -1] * (1 + 1e-14):
-            sapling.leaves[path] = named(left[0, :, -1])
-            return
-        del sapling.leaves[path]
-        sapling.splits[path] = Split(self._features[feature], last_left_bin)
-        sapling.leaves[path + "L"] = named(left[feature, :, last_left_bin])
-        sapling.leaves[path + "R"] = named(right[feature, :, last_left_bin])
+            sapling.leaves[leaf.path] = named(left[0, :, -1])
+            return []
+        children = {
+            leaf.path + "L": named(left[feature, :, last_left_bin]),
+            leaf.path + "R": named(right[feature, :, last_left_bin]),
+        }
+        sapling.splits[leaf.path] = Split(self._features[feature], last_left_bin)
+        sapling.leaves.pop(leaf.path, None)
+        sapling.leaves.update(children)
+        return [_OpenLeaf(leaf.tree, path, list(counts)) for path, counts in children.items()]
+
+
+def _passes(level: list[_OpenLeaf], max_classes: int) -> Iterator[list[_OpenLeaf]]:
+    """Cut a level into groups of leaves whose histograms fit in one pass."""
+    group, classes = [], 0
+    for leaf in level:
+        if group and classes + len(leaf.classes) > max_classes:
+            yield group
+            group, classes = [], 0
+        group.append(leaf)
+        classes += len(leaf.classes)
+    if group:
+        yield group
 
 
 def _places(column: pa.Array, values: list) -> np.ndarray:

@@ -11,10 +11,11 @@ from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowtally.frames import cached
+from flowtally.functions.numbers import array_of
 
 # Up to this many cells from all tasks together are simply collected; more are added by a shuffle.
 COLLECTED_CELLS = 32_000_000
@@ -29,6 +30,21 @@ class Blocks:
         self._frame = frame
         self._decode = decode
 
+    @classmethod
+    def of(cls, rows: DataFrame, numbers: Sequence[str], *others: Column | str) -> "Blocks":
+        """Batches with the `numbers` columns as doubles, null as NaN, and the others as they are.
+
+        The numbers cross over as one array, which Spark converts twice as fast as many columns.
+        """
+
+        def unfold(batch: pa.RecordBatch) -> pa.RecordBatch:
+            values = batch[0].flatten().to_numpy(zero_copy_only=False)
+            columns = np.ascontiguousarray(values.reshape(len(batch), len(numbers)).T)
+            names = [*numbers, *batch.column_names[1:]]
+            return pa.record_batch([*columns, *batch.columns[1:]], names)
+
+        return cls(rows.select(array_of(numbers).alias("_numbers"), *others)).map(unfold)
+
     def map(self, function: Callable[[pa.RecordBatch], pa.RecordBatch]) -> "Blocks":
         decode = self._decode
         return Blocks(self._frame, lambda batches: map(function, decode(batches)))
@@ -85,16 +101,8 @@ class Blocks:
 
 
 def column_matrix(batch: pa.RecordBatch, names: Sequence[str]) -> np.ndarray:
-    """The named numeric columns as the rows of a matrix of doubles; null becomes NaN."""
-    matrix = np.empty((len(names), batch.num_rows))
-    for row, name in zip(matrix, names):
-        row[:] = batch[name].to_numpy(zero_copy_only=False)
-    return matrix
-
-
-def rows_where(condition: pa.BooleanArray, value: bool = True) -> np.ndarray:
-    """The numbers of the rows in which a condition has the value; a null has neither."""
-    return np.flatnonzero(condition.fill_null(not value).to_numpy(zero_copy_only=False) == value)
+    """The named numeric columns as the rows of a matrix."""
+    return np.array([batch[name].to_numpy() for name in names]).reshape(len(names), len(batch))
 
 
 def positions_among(known: np.ndarray, lists: pa.ListArray) -> pa.ListArray:

@@ -5,7 +5,7 @@ values. They are stored before use: Spark broadcasts one that is small, and othe
 splits the partition of a hot value.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -18,23 +18,15 @@ from flowtally.schema import Roles
 from flowtally.storage import materialize
 
 
-def conform(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Rename all columns by position, or fail if the table has another width."""
-    if len(rows.columns) != len(names):
-        raise ValueError(f"Expected {len(names)} columns, but found {len(rows.columns)}.")
-    return rows.toDF(*names)
+def conform(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Name and type all columns by position, or fail if the table has another width.
 
-
-def cast_numeric(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Cast the named columns to double. A value that is no number becomes null."""
-    return rows.selectExpr(
-        *(
-            f"try_cast({quoted(name)} AS double) AS {quoted(name)}"
-            if name in names
-            else quoted(name)
-            for name in rows.columns
-        )
-    )
+    A value that does not fit its type becomes null, whether or not ANSI mode is on.
+    """
+    if len(rows.columns) != len(types):
+        raise ValueError(f"Expected {len(types)} columns, but found {len(rows.columns)}.")
+    casts = (f"try_cast({quoted(name)} AS {types[name]}) AS {quoted(name)}" for name in types)
+    return rows.toDF(*types).selectExpr(*casts)
 
 
 def class_list(rows: DataFrame, column: str) -> DataFrame:

@@ -81,7 +81,7 @@ def correlations(rows: DataFrame, names: Sequence[str]) -> DataFrame:
         centred = (column_matrix(batch, names).T - mean) / scale
         total += centred.T @ centred
 
-    products = Blocks(rows.select(*names)).sum(add_products, (width, width))
+    products = Blocks.of(rows, names).sum(add_products, (width, width))
     norms = np.sqrt(products.diagonal())
 
     def coefficient(first: int, second: int) -> float | None:

@@ -72,6 +72,19 @@ def area(alarms: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def average_precision(alarms: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group: the precision at each positive's score, averaged; null without positives.
+
+    Unlike the AUC it depends on how rare the positives are, so their `base_rate` comes with it.
+    """
+    precision = F.col("tp") / (F.col("tp") + F.col("fp"))
+    positives = F.sum("positives")
+    return alarms.groupBy(*by).agg(
+        (positives / (positives + F.sum("negatives"))).alias("base_rate"),
+        F.try_divide(F.sum(F.col("positives") * precision), positives).alias("average_precision"),
+    )
+
+
 def thresholds_for_budgets(
     alarms: DataFrame, by: Sequence[str], budgets_permille: Sequence[int]
 ) -> DataFrame:

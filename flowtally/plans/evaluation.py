@@ -27,15 +27,15 @@ def _alarm_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return roc.alarm_counts(_score_counts(spark, data_dir), BY_DETECTOR)
 
 
-_ALARMS = f"""(
+_RUNNING_COUNTS = f"""(
     SELECT detector, score, row_number() OVER descending AS point,
         sum(sum(label)) OVER descending AS tp, sum(sum(1 - label)) OVER descending AS fp,
         sum(sum(label)) OVER entire AS positives, sum(sum(1 - label)) OVER entire AS negatives
     FROM {sql.REVIEWED_SCORES} GROUP BY detector, score
     WINDOW entire AS (PARTITION BY detector),
         descending AS (PARTITION BY detector ORDER BY score DESC)
-    QUALIFY positives > 0 AND negatives > 0
 )"""
+_ALARMS = f"(SELECT * FROM {_RUNNING_COUNTS} WHERE positives > 0 AND negatives > 0)"
 
 
 def _rank_sum_auc(scores: str, groups: str) -> str:
@@ -108,6 +108,18 @@ ROC_AUC_BY_SERVICE_SQL = _rank_sum_auc(
 )
 
 
+def average_precision(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each detector's alarms are real attacks, averaged over all thresholds."""
+    return roc.average_precision(_alarm_counts(spark, data_dir), BY_DETECTOR)
+
+
+AVERAGE_PRECISION_SQL = f"""
+    SELECT detector, avg(label) AS base_rate,
+        avg(tp / (tp + fp)) FILTER (label = 1) AS average_precision
+    FROM {sql.REVIEWED_SCORES} JOIN {_RUNNING_COUNTS} USING (detector, score) GROUP BY detector
+"""
+
+
 def auc_bootstrap_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 95% resampling interval around each detector's area under the ROC curve."""
     counts = _score_counts(spark, data_dir)

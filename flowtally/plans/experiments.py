@@ -8,20 +8,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowtally.functions.numbers import all_finite
-from flowtally.jobs import experiments, launcher, prepare
-from flowtally.jobs.backtest import backtest
+from flowtally.jobs import experiments, launcher, model_studies, prepare
 from flowtally.jobs.diagnostics import run_diagnostics
 from flowtally.jobs.resume import continue_experiment
-from flowtally.jobs.runs import DEFAULT_RUNS
+from flowtally.jobs.runs import DEFAULT_RUNS, FIRST_TREE_SEED
 from flowtally.operators import run_reports
 from flowtally.sinks.reports import OutputFolder, read_report, write_report
 from flowtally.sources.tables import read_spread, read_table, table_path
 from flowtally.storage import materialize, scratch_path
 
 BACKTEST_CUTOFFS = (date(2025, 3, 8), date(2025, 3, 15), date(2025, 3, 22))
+LEARNING_SHARES = (0.01, 0.03, 0.1, 0.3, 1.0)
 RUNS_BEFORE_STOP = 4
 
 
+def _training_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prepare.labelled(read_spread(spark, data_dir, "connection_records"))
+
+
 def tree_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """From the coded CSV files to the report of ten seeded decision-tree runs."""
     lines = table_path(data_dir, "coded_csv_lines")
@@ -48,13 +52,24 @@ def regularized_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_retrain_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How both models hold up when trained on the past and tested on the following week."""
-    records = prepare.labelled(read_spread(spark, data_dir, "connection_records"))
-    return backtest(records, BACKTEST_CUTOFFS, timedelta(weeks=1))
+    records = _training_records(spark, data_dir)
+    return model_studies.backtest(records, BACKTEST_CUTOFFS, timedelta(weeks=1))
+
+
+def model_learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the test accuracy of both models grows with the training data, up to all of it."""
+    records = _training_records(spark, data_dir)
+    return model_studies.learning_curve(records, LEARNING_SHARES, FIRST_TREE_SEED)
+
+
+def model_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which classes account for the accuracy gap between the two models, on the same test side."""
+    return model_studies.disagreement(_training_records(spark, data_dir), "attack", FIRST_TREE_SEED)
 
 
 def experiment_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """A ten-run tree experiment in two launches, the first of which stops after four runs."""
-    records = prepare.labelled(read_spread(spark, data_dir, "connection_records"))
+    records = _training_records(spark, data_dir)
     folder = scratch_path(spark, "experiment")
     continue_experiment(records, DEFAULT_RUNS, folder, stop_after=RUNS_BEFORE_STOP)
     return continue_experiment(records, DEFAULT_RUNS, folder)

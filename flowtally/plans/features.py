@@ -6,13 +6,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowtally.functions.labels import attack_label
-from flowtally.functions.sampling import side
 from flowtally.jobs import prepare
 from flowtally.jobs.runs import DEFAULT_RUNS, FIRST_TREE_SEED
 from flowtally.operators import profile, splits
 from flowtally.operators.encoding import Dictionaries, nonzero_entries
 from flowtally.plans import sql_fragments as sql
-from flowtally.schema import CATEGORIES, FEATURES, NUMERIC_FEATURES
+from flowtally.schema import (
+    CATEGORIES,
+    DECLARED_TYPES,
+    FEATURES,
+    NUMERIC_FEATURES,
+    POSITIONAL_TYPES,
+)
 from flowtally.sinks.reports import OutputFolder
 from flowtally.sources.tables import read_spread, read_table
 from flowtally.storage import materialize
@@ -46,6 +51,20 @@ CLASS_PROFILE_SQL = f"""
 """
 
 
+def positional_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed records in the shape of loaded schemaless files, so that both can be combined."""
+    return prepare.as_positional(_records(spark, data_dir).drop("record_id", "captured_at"))
+
+
+_POSITIONAL_COLUMNS = ", ".join(
+    f'"{declared}"::{kind} AS {name}'
+    for declared, (name, kind) in zip(DECLARED_TYPES, POSITIONAL_TYPES.items())
+)
+POSITIONAL_RECORDS_SQL = f"""
+    SELECT {_POSITIONAL_COLUMNS}, {sql.label()} AS label FROM connection_records
+"""
+
+
 def label_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number each record's class, the most frequent class first."""
     indexed = prepare.index_classes(_records(spark, data_dir), OutputFolder.scratch(spark))
@@ -158,9 +177,11 @@ ASSEMBLE_LENIENT_SQL = f"""
 
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each record's side in one seeded 70/30 split; `splits.split` gives the two sets."""
-    sides = side("record_id", FIRST_TREE_SEED).alias("side")
-    return _records(spark, data_dir).select("record_id", sides)
+    """The records of the training set and of the test set of one seeded 70/30 split."""
+    train, test = splits.split(_records(spark, data_dir), "record_id", FIRST_TREE_SEED)
+    return train.selectExpr("record_id", "'train' AS side").union(
+        test.selectExpr("record_id", "'test' AS side")
+    )
 
 
 def repeated_holdout(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -106,8 +106,7 @@ def csv_inferred_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_labelled_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Combine the schemaless files into one table with positional names and a binary label."""
     lines = table_path(data_dir, "named_csv_lines")
-    accepted = ingest.screen_named_files(lines, OutputFolder.scratch(spark))
-    return ingest.parse_named_lines(accepted).select(*POSITIONAL_TYPES, "label")
+    return ingest.load_labelled(lines, OutputFolder.scratch(spark))
 
 
 CSV_LABELLED_LOAD_SQL = f"""

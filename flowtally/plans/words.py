@@ -128,6 +128,16 @@ TUPLE_TEXT_EXPORT_SQL = rf"""
 """
 
 
+def tab_text_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved tab-separated lines of the lower-cased count, read back."""
+    output = OutputFolder.scratch(spark)
+    word_count.count_words(table_path(data_dir, "text_lines"), output)
+    return spark.read.text(output.path_of(word_count.COUNTS)).toDF("line")
+
+
+TAB_TEXT_EXPORT_SQL = f"SELECT word || chr(9) || count AS line FROM ({WORD_COUNT_NORMALIZED_SQL})"
+
+
 def word_totals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the partial counts as totals, then merge in the text as one delivery.
 

@@ -4,8 +4,8 @@ Parquet cannot be updated in place, and rewriting a large table for every small
 far more than the batch. So each batch is written on its own and merged on reading, and every so
 often the merged state is written out whole.
 
-    <path>/changes/<version>    the rows of one batch
-    <path>/merged/<version>     the whole table as of that batch
+    <path>/changes/<version>-*  the rows of one batch
+    <path>/merged/<version>-*   the whole table as of that batch
     <path>/commits/<version>    a marker, written last, naming the folders that make up the table
 
 A batch becomes visible with its marker, all at once, and a version that has a marker is never
@@ -13,6 +13,7 @@ written again. One writer at a time is assumed. Nothing is deleted: folders that
 does not name are only history, and can be left to a retention policy.
 """
 
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -97,7 +98,8 @@ class KeyedTable:
         rows = self._spark.read.schema(self._schema).parquet(*paths)
         return rows if len(folders) == 1 else self._merge(rows)
 
-    def _write(self, folder: str, rows: DataFrame) -> str:
-        # Whatever is there already was left by an attempt at this version that never committed.
-        rows.write.mode("overwrite").parquet(f"{self._path}/{folder}")
+    def _write(self, prefix: str, rows: DataFrame) -> str:
+        # Each attempt has its own folder, so one that never committed is simply never named.
+        folder = f"{prefix}-{uuid.uuid4().hex[:8]}"
+        rows.write.parquet(f"{self._path}/{folder}")
         return folder

@@ -36,29 +36,35 @@ def field_count(line: Column | str = "line") -> Column:
 
 def text_field(place: int) -> Column:
     """One field, counted from 1, without parsing the rest of the line; null if missing or empty."""
-    return F.expr(_text_field(place))
+    return F.expr(f"nullif(split_part(line, ',', {place}), '')")
 
 
 def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     """The non-blank lines, each with the typed columns of the layout beside its own.
 
     Nearly all lines are plain and go straight to Spark's CSV parser, which is several times
-    faster than a cast per field. Only the others are checked field by field first.
+    faster than a cast per field. Only the others are split first: their text is taken from the
+    pieces, and the parser sees just their valid numbers.
     """
-    cleaned = F.when(F.col("_plain"), F.col("line")).otherwise(_numbers_only(len(layout)))
+    width = len(layout)
+    pieces = F.when(~_is_plain(layout), F.slice(F.split("line", ",", width + 1), 1, width))
+    is_number = f"p RLIKE r'{whole(NUMBER)}' AND abs(try_cast(p AS double)) < double('inf')"
+    numbers_only = f"array_join(transform(_pieces, p -> if(p = 'NaN' OR {is_number}, p, '')), ',')"
+    record = F.from_csv(
+        F.expr(f"coalesce({numbers_only}, line)"), layout_schema(layout), {"quote": ""}
+    )
     columns = [
-        f"if(_plain, _record.{quoted(name)}, {_text_field(place)}) AS {quoted(name)}"
+        f"if(_pieces IS NULL, {name}, nullif(get(_pieces, {position}), '')) AS {name}"
         if kind == "string"
-        else f"_record.{quoted(name)}"
-        for place, (name, kind) in enumerate(layout.items(), start=1)
+        else name
+        for position, (name, kind) in enumerate(zip(map(quoted, layout), layout.values()))
     ]
-    # Exploding an array of one keeps later filters from being pushed below this step, where each
-    # would parse the line again for every column that it mentions.
-    record = F.explode(F.array(F.from_csv(cleaned, layout_schema(layout), {"quote": ""})))
+    # Unlike a plain projection, inlining an array of one keeps later filters from being pushed
+    # below this step, where each would parse the line again for every column that it mentions.
     return (
         lines.where(~is_blank("line"))
-        .withColumn("_plain", _is_plain(layout))
-        .withColumn("_record", record)
+        .withColumn("_pieces", pieces)
+        .select("*", F.inline(F.array(record)))
         .selectExpr(*map(quoted, lines.columns), *columns)
     )
 
@@ -111,21 +117,10 @@ def refuse_faulty_lines(faulty: DataFrame) -> None:
         )
 
 
-def _text_field(place: int) -> str:
-    return f"nullif(split_part(line, ',', {place}), '')"
-
-
 def _is_plain(layout: Layout) -> Column:
     return F.col("line").rlike(whole(",".join(_PLAIN_FIELD[kind] for kind in layout.values())))
 
 
-def _numbers_only(width: int) -> Column:
-    """The line cut to `width` fields, with all but finite numbers and 'NaN' emptied."""
-    is_number = f"f RLIKE r'{whole(NUMBER)}' AND abs(try_cast(f AS double)) < double('inf')"
-    fields = f"slice(split(line, ',', {width + 1}), 1, {width})"
-    return F.expr(f"array_join(transform({fields}, f -> if(f = 'NaN' OR {is_number}, f, '')), ',')")
-
-
 def _fault_tests(layout: Layout) -> list[str]:
     return [
         f"({quoted(name)} IS NULL OR isnan({quoted(name)}))"

@@ -5,7 +5,6 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowtally.frames import cached
 from flowtally.functions.labels import attack_label
 from flowtally.operators.detectors import has_valid_score, is_flagged
 from flowtally.sinks.keyed_table import KeyedTable, adding, keeping_greatest
@@ -73,10 +72,12 @@ class AccuracyMonitorStream(StreamJob):
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
         arrived = self._events.append(number, batch.sortWithinPartitions("day"))
-        nearby = self._events.read().where(F.col("day").isin(_days_in_reach(arrived)))
-        related = nearby.join(arrived.select("record_id"), "record_id", "left_semi")
-        with cached(related):
-            self._daily.upsert(number, _matches_completed(related, number))
+        related = arrived.withColumn("batch", F.lit(number))
+        if number > 0:
+            in_reach = (F.col("batch") < number) & F.col("day").isin(_days_in_reach(arrived))
+            earlier = self._events.read().where(in_reach).join(arrived, "record_id", "left_semi")
+            related = related.unionByName(earlier)
+        self._daily.upsert(number, _matches_completed(related, number))
 
     def result(self) -> DataFrame:
         return self._daily.read().withColumn("accuracy", F.col("correct") / F.col("matched"))

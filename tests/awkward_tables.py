@@ -135,7 +135,8 @@ def write_all(folder):
 
     times = [None, datetime(2025, 3, 9, 2, 30), datetime(2025, 3, 9, 23, 59, 59, 999999)]
     text = [(f"f{number}", time, line) for number, time in enumerate(times) for line in TEXT]
-    write_numbered("text_lines", [*text, ("silent", None, " ")], file_name="string", written_at=TIME)
+    text.append(("silent", None, " "))
+    write_numbered("text_lines", text, file_name="string", written_at=TIME)
     patterns = ["^>+", " , ", "", "--", ",", "NOTE:", r"\.", "q*", "ab", "never"]
     write_numbered("skip_patterns", [(pattern,) for pattern in patterns])
     documents = [("\n".join(TEXT), "en"), ("A\na", "en"), (None, "de"), ("", "de"), ("a", None)]

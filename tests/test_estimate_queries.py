@@ -18,7 +18,8 @@ def tables(request):
 
 def reviewed_scores(tables):
     scores = read_pandas(tables, "detector_scores")
-    return dict(list(scores[scores.label.isin([0, 1]) & scores.score.between(0, 1)].groupby("detector")))
+    usable = scores[scores.label.isin([0, 1]) & scores.score.between(0, 1)]
+    return dict(list(usable.groupby("detector")))
 
 
 def test_bin_edges_are_values_near_their_quantiles(spark, tables):
@@ -29,8 +30,8 @@ def test_bin_edges_are_values_near_their_quantiles(spark, tables):
         values = np.sort(records[feature][np.isfinite(records[feature])])
         assert list(own.edge) == list(range(1, 32)) and own.value.is_monotonic_increasing
         assert np.isin(own.value, values).all()
-        assert (values.searchsorted(own.value, "left") / len(values) <= own.edge / 32 + 0.002).all()
-        assert (values.searchsorted(own.value, "right") / len(values) >= own.edge / 32 - 0.002).all()
+        below, up_to = (values.searchsorted(own.value, s) / len(values) for s in ("left", "right"))
+        assert (below <= own.edge / 32 + 0.002).all() and (up_to >= own.edge / 32 - 0.002).all()
 
 
 def test_vocabulary_size(spark, tables):

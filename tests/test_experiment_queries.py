@@ -88,3 +88,14 @@ def test_backtest_trains_on_the_past_only(spark, data_dir):
         else:
             exact = brute_force.logistic_accuracy(past, DECLARED_ROLES, tested=week)
         assert row.test_accuracy == pytest.approx(exact, abs=0.03)
+
+
+def test_learning_curve_ends_where_the_disagreement_table_does(spark, data_dir):
+    curve = to_pandas(experiments.model_learning_curve(spark, data_dir)).set_index("share")
+    outcomes = to_pandas(experiments.model_disagreement(spark, data_dir)).set_index("attack").sum()
+    assert set(curve.test_count) == {outcomes.sum()}
+    assert_split_70_30(curve.loc[1.0], len(brute_force.usable_records(data_dir)))
+    for model, own in curve.groupby("model"):
+        assert np.allclose(own.train_count / own.train_count[1.0], own.index, atol=0.02)
+        right = outcomes.both_right + outcomes[f"only_{model}_right"]
+        assert own.test_accuracy[0.01] < own.test_accuracy[1.0] == right / outcomes.sum()

@@ -24,10 +24,10 @@ def test_only_exact_normal_classes_are_harmless(spark):
 
 def test_conform_checks_the_width_and_casting_forgives(spark):
     rows = small_frame(spark, [("1.5", "tcp"), ("?", "2")], "a string, b string")
-    renamed = encoding.conform(rows, ["f0", "f1"])
-    assert rows_of(encoding.cast_numeric(renamed, ["f0"])) == [(1.5, "tcp"), (None, "2")]
+    conformed = encoding.conform(rows, {"f0": "double", "f1": "string"})
+    assert conformed.columns == ["f0", "f1"] and rows_of(conformed) == [(1.5, "tcp"), (None, "2")]
     with pytest.raises(ValueError, match="Expected 3 columns, but found 2"):
-        encoding.conform(rows, ["f0", "f1", "f2"])
+        encoding.conform(rows, dict.fromkeys(["f0", "f1", "f2"], "double"))
 
 
 def test_slots_are_those_of_mllibs_indexer(spark):
@@ -85,7 +85,8 @@ def test_correlations_survive_extreme_scales_and_offsets(spark):
     assert found["tiny", "huge"] == pytest.approx(np.corrcoef(x, x + noise)[0, 1])
     assert found["tiny", "far"] == pytest.approx(1) and found["far", "flat"] is None
     for count in (0, 1):
-        assert {r for *_, r in rows_of(profile.correlations(rows.limit(count), rows.columns))} == {None}
+        too_few = profile.correlations(rows.limit(count), rows.columns)
+        assert {row.correlation for row in too_few.collect()} == {None}
 
 
 def test_equal_gains_go_to_the_lowest_threshold(spark):

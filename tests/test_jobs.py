@@ -1,4 +1,4 @@
-"""Whole jobs on real files, mostly through the command line, and what they leave in their folders."""
+"""Whole jobs on real files, mostly through the command line, and the outputs they leave."""
 
 import ast
 import statistics
@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flowtally import cli
-from flowtally.jobs import logistic_studies, prepare, tree_studies
+from flowtally.jobs import prepare, tree_studies
 from flowtally.jobs.word_totals import WordTotals
 from flowtally.models.tree import load_trees
 from flowtally.schema import FEATURES, NUMERIC_FEATURES
@@ -116,7 +116,8 @@ def test_tree_experiment(spark, run, as_files, out):
     files = as_files("coded_csv_lines")
     run("tree-experiment", 3, files, out)
     runs = written_report(out / "runs")
-    lines = sum(bool(line.strip(" ")) for f in files.iterdir() for line in f.read_text().split("\n"))
+    text = "".join(file.read_text() for file in files.iterdir())
+    lines = sum(bool(line.strip(" ")) for line in text.split("\n"))
     used = lines - spark.read.parquet(str(out / "quarantine")).count()
     assert [row["seed"] for row in runs] == ["221", "222", "223"] and used < lines
     assert {int(row["train_count"]) + int(row["test_count"]) for row in runs} == {used}
@@ -141,6 +142,24 @@ def test_loading_quarantines_or_fails(spark, run, tmp_path, out):
     assert spark.read.parquet(f"{out}/quarantine").first().line == csv_line({1: "tcp"})
 
 
+def test_loading_again_leaves_the_same_rows(spark, run, tmp_path, out):
+    path = write_lines(tmp_path / "a.csv", [csv_line(), csv_line(), "", csv_line({0: "?"})])
+    for _ in range(2):
+        run("load-typed", path, out)
+        loaded = spark.read.parquet(f"{out}/connections").collect()
+        assert Counter(row.duration for row in loaded) == {1: 2, None: 1}
+
+
+def test_labelled_load_combines_files_and_refuses_other_widths(spark, run, tmp_path, out):
+    contents = {"a": csv_line({1: "tcp"}), "b": csv_line({1: "udp"}, "probe."), "c": "1,2"}
+    paths = [write_lines(tmp_path / name, [line]) for name, line in contents.items()]
+    with pytest.raises(ValueError, match="Expected 42 columns in .*/c, but found 2"):
+        run("load-labelled", *paths, out, "--strict")
+    run("load-labelled", *paths, out)
+    loaded = spark.read.parquet(f"{out}/connections").select("f1", "label")
+    assert sorted(rows_of(loaded)) == [("tcp", 0), ("udp", 1)]
+
+
 def test_logistic_experiment_profiles_and_replaces_its_output(spark, run, as_files, out):
     files = sorted(as_files("named_csv_lines").iterdir())
     run("logistic-experiment", 2, *files, out)
@@ -185,17 +204,15 @@ def test_diagnostics(spark, run, as_files, out):
     assert set(table("quarantine").reason) == {"malformed", "label"}
     assert sorted(table("false_positive_rates").fpr) == sorted(table("roc").fpr)
     assert len(table("multinomial_coefficients")) == 2 * len(table("binomial_coefficients"))
-    assert (table("binomial_coefficients").weight != 0).sum() == int(binomial["nonzero_weights"]) + 1
+    used = table("binomial_coefficients").query("feature >= 0 and weight != 0")
+    assert len(used) == int(binomial["nonzero_weights"])
 
 
-@pytest.mark.parametrize(
-    "train, finite",
-    [(tree_studies.train_tree, FEATURES), (logistic_studies.train_logistic, NUMERIC_FEATURES)],
-    ids=["tree", "logistic"],
-)
-def test_a_saved_model_scores_records(spark, run, records, small_data_dir, output, out, train, finite):
-    train(prepare.labelled(records, finite), output)
-    run("score", output.path_of("model"), f"{small_data_dir}/connection_records.parquet", out)
+@pytest.mark.parametrize("kind, finite", [("tree", FEATURES), ("logistic", NUMERIC_FEATURES)])
+def test_a_saved_model_scores_records(spark, run, records, small_data_dir, out, kind, finite):
+    table, trained = f"{small_data_dir}/connection_records.parquet", out.with_name("trained")
+    run(f"train-{kind}", table, trained)
+    run("score", trained / "model", table, out)
     usable = brute_force.usable_records(small_data_dir, finite)
     scored = usable.merge(to_pandas(spark.read.parquet(f"{out}/predictions")), how="outer")
     assert len(scored) == len(usable) and (scored.prediction == scored.label).mean() > 0.88

@@ -44,12 +44,14 @@ def test_coefficients_reach_the_lowest_loss(spark, data_dir, records):
     terms = brute_force.one_hot_terms(records, DECLARED_ROLES)
     assert sorted(weights.index) == sorted({"intercept", *terms, *(f"{c}=*" for c in CATEGORIES)})
     assert np.isfinite(weights).all() and weights["num_outbound_cmds"] == 0
-    loss = brute_force.log_loss(terms @ weights[terms.columns] + weights["intercept"], records.label)
+    margins = terms @ weights[terms.columns] + weights["intercept"]
+    loss = brute_force.log_loss(margins, records.label)
     assert loss <= brute_force.fit_logistic(terms, records.label)[0] + 0.001
 
 
 def test_holdout_predictions_are_fitted_on_the_training_side(spark, data_dir, records):
-    scored = to_pandas(logistic.logistic_holdout_predictions(spark, data_dir)).set_index("record_id")
+    predictions = logistic.logistic_holdout_predictions(spark, data_dir)
+    scored = to_pandas(predictions).set_index("record_id")
     assert sorted(scored.index) == sorted(records.index)
     assert (scored.prediction == (scored.probability > 0.5)).all()
     train = scored[scored.side == "train"]
@@ -90,7 +92,8 @@ def test_path_reaches_each_minimum(spark, data_dir, binary):
     path = logistic.elastic_net_path(spark, data_dir).collect()
     assert [row.strength for row in path] == list(logistic.PATH_STRENGTHS)
     for row in path:
-        minimum, chances, weights = brute_force.fit_logistic(inputs, labels, row.strength, steps=3000)
+        exact = brute_force.fit_logistic(inputs, labels, row.strength, steps=3000)
+        minimum, chances, weights = exact
         accuracy = np.mean(chances.argmax(axis=1) == labels)
         assert row.objective == pytest.approx(minimum, abs=1e-6)
         assert row.nonzero_weights == pytest.approx(np.count_nonzero(weights[1:]), rel=0.02)

@@ -63,4 +63,5 @@ def test_a_resumed_experiment_equals_an_uninterrupted_one(spark, data_dir, tmp_p
     assert rows_of(report.drop("launch")) == rows_of(expected.drop("launch"))
     models = [load_trees(spark.read.parquet(f"{folder}/models")) for folder in (whole, stopped)]
     assert models[0] == models[1] and len(models[0]) == 4
-    assert spark.read.parquet(f"{stopped}/models").count() == sum(len(t.nodes) for t in models[0].values())
+    node_count = sum(len(tree.nodes) for tree in models[0].values())
+    assert spark.read.parquet(f"{stopped}/models").count() == node_count

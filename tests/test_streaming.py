@@ -94,8 +94,8 @@ def test_latest_scores(arriving, with_crash, data_dir):
 
 
 def test_accuracy_monitor(arriving, with_crash, data_dir):
-    events = AccuracyMonitorStream.events(arriving("detector_scores"), arriving("connection_records"))
-    job = with_crash(AccuracyMonitorStream, events)
+    scores, records = arriving("detector_scores"), arriving("connection_records")
+    job = with_crash(AccuracyMonitorStream, AccuracyMonitorStream.events(scores, records))
     assert_result(job, data_dir, streams.STREAM_ACCURACY_MONITOR_SQL)
 
 
@@ -123,7 +123,8 @@ def test_accuracy_monitor_matches_across_midnight_in_either_order(spark, tmp_pat
 def test_online_model_learns_from_no_batch_twice(spark, arriving, with_crash, tmp_path):
     lines = arriving("vector_lines").where("folder = 'binary'")
     uninterrupted = OnlineLogisticStream(spark, str(tmp_path / "whole")).catch_up(lines)
-    assert_same_rows(rows_of(with_crash(OnlineLogisticStream, lines).result()), rows_of(uninterrupted))
+    restarted = with_crash(OnlineLogisticStream, lines).result()
+    assert_same_rows(rows_of(restarted), rows_of(uninterrupted))
 
 
 def test_online_model_predicts_unseen_lines_after_uneven_batches(spark, data_dir, tmp_path):

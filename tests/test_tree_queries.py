@@ -26,7 +26,7 @@ def reaching(records, nodes, path):
     return records
 
 
-def test_structure_counts_the_records_that_its_splits_send(spark, data_dir, records, exact_accuracy):
+def test_structure_counts_the_records_at_each_node(spark, data_dir, records, exact_accuracy):
     nodes = to_pandas(trees.tree_structure(spark, data_dir)).set_index("node_path")
     correct = 0
     for path, node in nodes.iterrows():
@@ -63,7 +63,8 @@ def test_confusion_accounts_for_every_classified_record(spark, data_dir, records
 def test_top_splits_are_nearly_the_best_possible(spark, data_dir, records):
     tops = to_pandas(trees.tree_top_split_stability(spark, data_dir))
     assert set(tops.run) == set(range(1, 11))
-    assert (tops.runs_agreeing == tops.groupby(["node_path", "feature"]).run.transform("size")).all()
+    agreeing = tops.groupby(["node_path", "feature"]).run.transform("size")
+    assert (tops.runs_agreeing == agreeing).all()
     for _, nodes in tops.set_index("node_path").groupby("run"):
         for path, node in nodes.iterrows():
             here = reaching(records, nodes, path)

@@ -85,7 +85,8 @@ def test_degenerate_training_sets(rows):
 def test_a_value_at_the_threshold_goes_left(spark, monkeypatch, inlined):
     monkeypatch.setattr(tree_module, "MAX_INLINED_SPLITS", inlined)
     points = small_frame(spark, [(2, 9.0), (3, -0.5), (3, 0.0)], "a long, b double")
-    assert rows_of(points.select(SMALL.leaf_number(), SMALL.prediction())) == [(0, 0), (1, 1), (2, 0)]
+    routed = points.select(SMALL.leaf_number(), SMALL.prediction())
+    assert rows_of(routed) == [(0, 0), (1, 1), (2, 0)]
 
 
 def test_a_deep_tree_routes_rows_as_mllib_does(rows):

@@ -58,8 +58,8 @@ def test_patterns_mean_what_they_do_in_python(spark, patterns, in_jvm):
     effects = []
     for position, pattern in enumerate(patterns, start=1):
         found = [[match[0] for match in re.finditer(pattern, line) if match[0]] for line in texts]
-        matches = sum(found, [])
-        effects.append((position, pattern, len(matches), sum(map(bool, found)), len("".join(matches))))
+        matches, changed = sum(found, []), sum(map(bool, found))
+        effects.append((position, pattern, len(matches), changed, len("".join(matches))))
         texts = [re.sub(pattern, "", line) for line in texts]
     cleaned = skip_patterns.remove_patterns(lines, patterns)
     assert [line for _, _, line in sorted(rows_of(cleaned))] == texts
