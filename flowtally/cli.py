@@ -22,13 +22,15 @@ from flowtally.jobs.resume import continue_experiment
 from flowtally.jobs.runs import DEFAULT_RUNS
 from flowtally.jobs.word_totals import WordTotals
 from flowtally.models.tree import load_tree
-from flowtally.operators.words import count_words
+from flowtally.operators.words import count_words, most_frequent_first
 from flowtally.plans import evaluation, features, loading, logistic, streams, trees, words
 from flowtally.plans import experiments as experiment_plans
 from flowtally.schema import NUMERIC_FEATURES
 from flowtally.session import build_session
 from flowtally.sinks.reports import OutputFolder
-from flowtally.sources.lines import read_lines, read_numbered_lines
+from flowtally.sources.lines import read_lines, read_numbered_lines, stream_lines
+from flowtally.streaming.ingest import CsvIngestStream
+from flowtally.streaming.words import WordCountStream
 
 log = logging.getLogger(__name__)
 
@@ -134,6 +136,18 @@ def add_delivery(spark: SparkSession, args: Arguments) -> None:
         log.info("The delivery %s is already in the totals.", args.delivery)
 
 
+def follow_words(spark: SparkSession, args: Arguments) -> None:
+    """Update stored word totals with the text files that have arrived since the last call."""
+    totals = WordCountStream(spark, args.output).catch_up(stream_lines(spark, args.input))
+    totals.orderBy(most_frequent_first()).show()
+
+
+def follow_csv(spark: SparkSession, args: Arguments) -> None:
+    """Load the coded connection CSV files that have arrived since the last call."""
+    files = CsvIngestStream(spark, args.output).catch_up(stream_lines(spark, args.input))
+    files.show(truncate=False)
+
+
 def run_all(spark: SparkSession, args: Arguments) -> None:
     """The word count and both experiments; redoes only what is unfinished or out of date."""
     jobs = launcher.standard_jobs(args.text, args.coded, args.named, args.runs)
@@ -192,6 +206,8 @@ _COMMANDS = {
     count: ("inputs", "output", "--case-sensitive", "--skip-patterns"),
     merge_counts: ("inputs", "output"),
     add_delivery: ("delivery", "inputs", "output"),
+    follow_words: ("input", "output"),
+    follow_csv: ("input", "output"),
     run_all: ("text", "coded", "named", "output", "--runs"),
     query: ("name", "input", "--save"),
 }

@@ -1,5 +1,7 @@
 """Diagnostics of regularised logistic models on sparse-vector files."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,9 +32,9 @@ def score_binary(model: ElasticNetModel, rows: DataFrame) -> DataFrame:
     return scored.select("line_id", "side", "label", "score", "prediction")
 
 
-def training_alarms(model: ElasticNetModel) -> DataFrame:
-    """The basis of a binary model's ROC curve on its own training rows."""
-    return roc.alarm_counts(roc.score_counts(score_binary(model, model.training.rows), []), [])
+def training_roc(model: ElasticNetModel) -> DataFrame:
+    """The exact ROC curve of a binary model on its own training rows."""
+    return roc.curve(roc.alarm_counts(_training_score_counts(model), []), [])
 
 
 def run_diagnostics(lines: DataFrame, output: OutputFolder, seed: int = SPLIT_SEED) -> DataFrame:
@@ -42,30 +44,34 @@ def run_diagnostics(lines: DataFrame, output: OutputFolder, seed: int = SPLIT_SE
     training `roc`, `false_positive_rates` and a `preview` of test predictions; and the `summary`
     with one row per family, which is returned.
     """
-    parsed = parse_vectors(lines)
+    spark, parsed = output.spark, parse_vectors(lines)
     output.table("quarantine", rejected_lines(parsed, has_binary_label()))
     vectors = store_with_sides(parsed.where(has_binary_label()), seed)
     training, test = (vectors.where(F.col("side") == name) for name in ("train", "test"))
+    models = dict(zip(FAMILIES, side_by_side(spark, partial(fit_elastic_net, training), FAMILIES)))
+    binomial = models["binomial"]
 
-    def diagnose(family: str) -> tuple:
-        model = fit_elastic_net(training, family)
-        alarms = training_alarms(model)
+    def summarize(family: str) -> tuple:
+        model = models[family]
         output.table(f"{family}_coefficients", model.coefficients().coalesce(1))
-        if family == "binomial":
-            output.report("loss_history", model.loss_history())
-            points = output.table("roc", roc.curve(alarms, []))
-            output.table("false_positive_rates", points.select("fpr"))
-            output.report("preview", score_binary(model, test.rows).limit(PREVIEW_ROWS))
         tested = model.tally(test.rows)
         counts = sum(model.label_counts.values()), tested.rows
         objectives = model.entropy, model.losses[-1]
-        auc = roc.area(alarms, []).first().auc
+        auc = roc.area(_training_score_counts(model), []).first().auc
         return family, *counts, *objectives, model.nonzero_weights, auc, 1 - tested.accuracy
 
+    output.report("loss_history", binomial.loss_history())
+    points = output.table("roc", training_roc(binomial))
+    output.table("false_positive_rates", points.select("fpr"))
+    output.report("preview", score_binary(binomial, test.rows).limit(PREVIEW_ROWS))
     summary = small_frame(
-        output.spark,
-        side_by_side(output.spark, diagnose, FAMILIES),
+        spark,
+        side_by_side(spark, summarize, FAMILIES),
         "family string, train_count long, test_count long, initial_objective double,"
         " final_objective double, nonzero_weights long, train_auc double, test_error double",
     )
     return output.report("summary", summary)
+
+
+def _training_score_counts(model: ElasticNetModel) -> DataFrame:
+    return roc.score_counts(score_binary(model, model.training.rows), [])

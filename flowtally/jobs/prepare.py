@@ -57,7 +57,7 @@ def assemble_for_logistic(
 
     Records with a gap in a numeric feature are counted as `dropped_records`.
     """
-    dictionaries = encoding.Dictionaries.learn(records.where(learn_from), CATEGORIES)
+    dictionaries = encoding.Dictionaries.learn(records, CATEGORIES, learn_from)
     dropped = records.where(~encoding.has_no_gaps(records, NUMERIC_FEATURES))
     output.counters(dropped_records=dropped.count())
     return encoding.assemble_one_hot(records, "record_id", DECLARED_ROLES, dictionaries)

@@ -8,13 +8,16 @@ computed side by side without copying any row.
 
 import math
 from collections.abc import Iterator, Sequence
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowtally.operators.ranking import SLICE, sliced
+from flowtally.operators.roc import SLICE_TOTALS, area_of_slices
+
 _SCORES_AT_ONCE = 512
 
 
@@ -27,12 +30,13 @@ def auc_interval(
     group and resample, only its label totals and the wins within that range. Draws are derived
     from the seed, the group and the score, so they do not depend on the ranges.
     """
-    ranged = (
-        counts.repartitionByRange(*by, F.desc("score"))
-        .sortWithinPartitions(*by, F.desc("score"))
+    descending = [F.desc("score")]
+    ordered = (
+        sliced(counts, by, descending)
+        .sortWithinPartitions(*by, *descending)
         .select(
-            F.struct(*by, F.lit(True).alias("_all")).alias("group"),
-            F.to_json(F.struct(*by)).alias("group_text"),
+            F.struct(*by, SLICE).alias("part"),
+            F.to_json(F.struct(*by, SLICE)).alias("part_name"),
             F.xxhash64(F.lit(seed), *by, "score").alias("key"),
             "positives",
             "negatives",
@@ -40,70 +44,48 @@ def auc_interval(
     )
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group, totals in _range_totals(batches, resamples):
-            yield pa.record_batch(
-                {
-                    "group": group.take(np.zeros(resamples + 1, int)),
-                    "range": np.full(resamples + 1, TaskContext.get().partitionId()),
-                    "resample": np.arange(resamples + 1),
-                    **dict(zip(("positives", "negatives", "wins"), totals)),
-                }
-            )
-
-    schema = ranged.select("group").schema.toDDL()
-    schema += ", range long, resample long, positives double, negatives double, wins double"
-    higher = (
-        Window.partitionBy("group", "resample")
-        .orderBy("range")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    positives_above = F.coalesce(F.sum("positives").over(higher), F.lit(0.0))
-    areas = (
-        ranged.mapInArrow(summarize, schema)
-        .withColumn("wins", F.col("wins") + F.col("negatives") * positives_above)
-        .groupBy("group", "resample")
-        .agg(F.try_divide(F.sum("wins"), F.sum("positives") * F.sum("negatives")).alias("area"))
-    )
-    tail = (1 - confidence) / 2
-    resampled = F.when(F.col("resample") > 0, F.col("area"))
+        numbers = np.arange(resamples + 1)
+        for _, pieces in groupby(_pieces(batches), lambda piece: piece["part_name"][0]):
+            totals = np.zeros((len(SLICE_TOTALS), len(numbers)))
+            for piece in pieces:
+                _add_piece(totals, piece)
+            part = piece["part"].take(np.zeros_like(numbers))
+            yield pa.record_batch([part, numbers, *totals], ["part", "resample", *SLICE_TOTALS])
+
+    schema = ordered.select("part").schema.toDDL()
+    schema += ", resample long, positives double, negatives double, wins double"
+    per_slice = ordered.mapInArrow(summarize, schema).select("part.*", "resample", *SLICE_TOTALS)
+    is_original, tail = F.col("resample") == 0, (1 - confidence) / 2
+    resampled = F.when(~is_original, F.col("auc"))
     return (
-        areas.groupBy("group")
+        area_of_slices(per_slice, [*by, "resample"])
+        .groupBy(*by)
         .agg(
-            F.max(F.when(F.col("resample") == 0, F.col("area"))).alias("auc"),
+            F.max(F.when(is_original, F.col("auc"))).alias("auc"),
             F.percentile(resampled, tail).alias("low"),
             F.percentile(resampled, 1 - tail).alias("high"),
         )
         .where(F.col("auc").isNotNull())
-        .select(*(F.col("group")[name].alias(name) for name in by), "auc", "low", "high")
     )
 
 
-def _range_totals(
-    batches: Iterator[pa.RecordBatch], resamples: int
-) -> Iterator[tuple[pa.Array, np.ndarray]]:
-    """Each group of a sorted range, with its positives, negatives and wins per resample.
-
-    Resample 0 is the data itself.
-    """
-    current, group, totals = None, None, None
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches cut so that each piece is short and belongs to one group and slice."""
     for batch in batches:
-        names = batch["group_text"].to_numpy(zero_copy_only=False)
+        names = batch["part_name"].to_numpy(zero_copy_only=False)
         changes = np.flatnonzero(names[1:] != names[:-1]) + 1
         starts = np.union1d(changes, np.arange(0, len(names), _SCORES_AT_ONCE))
-        for start, end in zip(starts, [*starts[1:], len(names)]):
-            piece = batch.slice(start, end - start)
-            if names[start] != current:
-                if group is not None:
-                    yield group, totals
-                current, group = names[start], piece["group"].slice(0, 1)
-                totals = np.zeros((3, resamples + 1))
-            keys = piece["key"].to_numpy().view(np.uint64)
-            positives = _resampled(piece["positives"].to_numpy(), keys, resamples)
-            negatives = _resampled(piece["negatives"].to_numpy(), ~keys, resamples)
-            outranking = totals[0] + positives.cumsum(axis=0) - positives / 2
-            totals += [positives.sum(0), negatives.sum(0), (negatives * outranking).sum(0)]
-    if group is not None:
-        yield group, totals
+        for start, end in pairwise([*starts, len(names)]):
+            yield batch.slice(start, end - start)
+
+
+def _add_piece(totals: np.ndarray, piece: pa.RecordBatch) -> None:
+    """Add the next lower scores to the totals of the data itself and of each resample."""
+    keys, resamples = piece["key"].to_numpy().view(np.uint64), totals.shape[1] - 1
+    positives = _resampled(piece["positives"].to_numpy(), keys, resamples)
+    negatives = _resampled(piece["negatives"].to_numpy(), ~keys, resamples)
+    outranking = totals[0] + positives.cumsum(axis=0) - positives / 2
+    totals += [positives.sum(0), negatives.sum(0), (negatives * outranking).sum(0)]
 
 
 def _resampled(counts: np.ndarray, keys: np.ndarray, resamples: int) -> np.ndarray:

@@ -1,8 +1,8 @@
 """Judging detectors by the scores they gave to connections.
 
-A score row has `detector`, `record_id`, `scored_at`, the reviewed `label` and the `score`. Scores
-are always reduced per record before they meet the connection table, so a record that was scored
-over and over does not become a hot join key.
+A score row has `detector`, `record_id`, `scored_at`, the true `label` and the `score`. Repeats
+are collapsed before scores meet the connection table; if a record is still a hot key after that,
+Spark's adaptive join splits its partition.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -20,7 +20,7 @@ def has_valid_score() -> Column:
     return F.col("score").between(0.0, 1.0)
 
 
-def is_reviewed() -> Column:
+def is_usable() -> Column:
     """Whether a row has both a valid score and a label of 0 or 1."""
     return has_valid_score() & F.col("label").isin(0.0, 1.0)
 
@@ -38,10 +38,10 @@ def confusion(scores: DataFrame) -> DataFrame:
         "tn": ~is_flagged() & ~attack,
         "fn": ~is_flagged() & attack,
     }
-    used = F.count_if(is_reviewed())
-    accuracy = share(F.count_if(is_reviewed() & (is_flagged() == attack)), used)
+    used = F.count_if(is_usable())
+    accuracy = share(F.count_if(is_usable() & (is_flagged() == attack)), used)
     return scores.groupBy("detector").agg(
-        *(F.count_if(is_reviewed() & cell).alias(name) for name, cell in cells.items()),
+        *(F.count_if(is_usable() & cell).alias(name) for name, cell in cells.items()),
         (F.count("*") - used).alias("skipped"),
         accuracy.alias("accuracy"),
         (1 - accuracy).alias("error"),
@@ -50,7 +50,7 @@ def confusion(scores: DataFrame) -> DataFrame:
 
 def score_counts_by(scores: DataFrame, records: DataFrame, column: str) -> DataFrame:
     """As `roc.score_counts`, per detector and a column of the scored connection."""
-    per_record = score_counts(scores.where(is_reviewed()), ["detector", "record_id"])
+    per_record = score_counts(scores.where(is_usable()), ["detector", "record_id"])
     return (
         per_record.join(records.select("record_id", column), "record_id")
         .groupBy("detector", column, "score")
@@ -83,7 +83,7 @@ def paired_comparison(scores: DataFrame) -> DataFrame:
     pattern. Detectors are paired up only for those few distinct patterns, never per record.
     """
     latest = (
-        scores.where(is_reviewed())
+        scores.where(is_usable())
         .groupBy("record_id", "detector")
         .agg(F.max(F.struct("scored_at", "score", "label")).alias("latest"))
         .select("record_id", "detector", "latest.*")
@@ -118,7 +118,7 @@ def paired_comparison(scores: DataFrame) -> DataFrame:
 
 def worst_errors(scores: DataFrame, records: DataFrame, k: int) -> DataFrame:
     """Each detector's `k` most confident false alarms and misses, with the columns of `records`."""
-    wrong = scores.where(is_reviewed() & (is_flagged() != (F.col("label") == 1)))
+    wrong = scores.where(is_usable() & (is_flagged() != (F.col("label") == 1)))
     kind = F.when(is_flagged(), "false_alarm").otherwise("miss")
     badness = F.when(is_flagged(), F.col("score")).otherwise(-F.col("score"))
     per_record = wrong.groupBy("detector", kind.alias("kind"), "record_id").agg(

@@ -7,6 +7,7 @@ splits the partition of a hot value.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,9 @@ from flowtally.operators.ranking import with_rank
 from flowtally.schema import Roles
 from flowtally.storage import materialize
 
+_COUNTS = ("learned_count", "total_count")
+_IS_KNOWN = "code IS NOT NULL AND learned_count > 0"
+
 
 def conform(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Name and type all columns by position, or fail if the table has another width.
@@ -44,18 +48,24 @@ class Dictionaries:
     in text order, and the reserved slot k for null and unseen codes.
     """
 
-    entries: DataFrame
+    code_counts: DataFrame
+    known: DataFrame
     reserved_slots: dict[str, int]
 
     @classmethod
-    def learn(cls, rows: DataFrame, categories: Sequence[str]) -> "Dictionaries":
-        """Learn the dictionaries of categories of one type, all in one scan."""
-        counts = _code_counts(rows, categories).where(F.col("code").isNotNull())
-        ranked = with_rank(counts, ["feature"], [F.desc("count"), F.col("code").cast("string")])
-        slot = (F.col("rank") - 1).cast("int").alias("slot")
-        entries = materialize(ranked.select("feature", slot, "code"))
-        sizes = dict(entries.groupBy("feature").count().collect())
-        return cls(entries, {name: sizes.get(name, 0) for name in categories})
+    def learn(cls, rows: DataFrame, categories: Sequence[str], learn_from: Column) -> Self:
+        """Learn categories of one type from the rows that meet a condition, all in one scan."""
+        code_counts = materialize(
+            rows.select(learn_from.alias("_learned"), *categories)
+            .unpivot("_learned", list(categories), "feature", "code")
+            .groupBy("feature", "code")
+            .agg(F.count_if("_learned").alias("learned_count"), F.count("*").alias("total_count"))
+        )
+        order = [F.desc("learned_count"), F.col("code").cast("string")]
+        ranked = with_rank(code_counts.where(_IS_KNOWN), ["feature"], order)
+        known = materialize(ranked.selectExpr("feature", "int(rank - 1) AS slot", "code", *_COUNTS))
+        sizes = dict(known.groupBy("feature").count().collect())
+        return cls(code_counts, known, {name: sizes.get(name, 0) for name in categories})
 
     def width(self, category: str) -> int:
         return self.reserved_slots[category] + 1
@@ -63,35 +73,23 @@ class Dictionaries:
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add `<category>_slot`, the one position that is set in each category's one-hot block."""
         for name, reserved in self.reserved_slots.items():
-            slots = self.entries.where(F.col("feature") == name).select(
+            slots = self.known.where(F.col("feature") == name).select(
                 F.col("code").alias(name), F.col("slot").alias(f"{name}_slot")
             )
             rows = rows.join(slots, name, "left").fillna({f"{name}_slot": reserved})
         return rows
 
-    def usage(self, rows: DataFrame, learned: Column) -> DataFrame:
-        """Per slot, the reserved ones included: the rows in it, and those meeting `learned`."""
-        spark = rows.sparkSession
-        reserved = small_frame(spark, self.reserved_slots.items(), "feature string, reserved int")
-        counts = _code_counts(rows, list(self.reserved_slots), learned.alias("learned"))
-        # One row without a code keeps the reserved slot in the result even if it is never used.
-        counts = counts.unionByName(reserved.select("feature"), allowMissingColumns=True).fillna(
-            {"count": 0}
-        )
-        is_known = F.col("slot").isNotNull()
-        return (
-            counts.join(self.entries, ["feature", "code"], "left")
-            .join(reserved, "feature")
-            .groupBy(
-                "feature",
-                F.coalesce("slot", "reserved").alias("slot"),
-                F.when(is_known, F.col("code")).alias("code"),
-            )
-            .agg(
-                F.sum(F.when(F.col("learned"), F.col("count")).otherwise(0)).alias("learned_count"),
-                F.sum("count").alias("total_count"),
-            )
+    def usage(self) -> DataFrame:
+        """Every slot, even an empty reserved one, with the learning rows and all rows in it."""
+        spark = self.known.sparkSession
+        reserved = (
+            small_frame(spark, self.reserved_slots.items(), "feature string, slot int")
+            .unionByName(self.code_counts.where(f"NOT ({_IS_KNOWN})"), allowMissingColumns=True)
+            .fillna(0, _COUNTS)
+            .groupBy("feature")
+            .agg(F.max("slot").alias("slot"), *(F.sum(name).alias(name) for name in _COUNTS))
         )
+        return self.known.unionByName(reserved, allowMissingColumns=True)
 
 
 def has_no_gaps(rows: DataFrame, names: Sequence[str]) -> Column:
@@ -136,10 +134,3 @@ def nonzero_entries(vectors: DataFrame) -> DataFrame:
         entries = F.posexplode("values")
     kept = [name for name in vectors.columns if name not in ("indices", "values")]
     return vectors.select(*kept, entries.alias("position", "value")).where(F.col("value") != 0)
-
-
-def _code_counts(rows: DataFrame, categories: Sequence[str], *by: Column) -> DataFrame:
-    marked = rows.select(*by, *categories)
-    groups = marked.columns[: len(by)]
-    codes = marked.unpivot(groups, list(categories), "feature", "code")
-    return codes.groupBy(*groups, "feature", "code").count()

@@ -15,11 +15,10 @@ SLICE = "_slice"
 def sliced(rows: DataFrame, by: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """Cut rows into evenly filled ranges of (`by`, `order`), numbered in the column SLICE.
 
-    There are at most as many slices as shuffle partitions. A large group spans many of them.
-    Spark picks the boundaries anew for every execution, so the result is stored to pin them.
+    There are at most as many slices as shuffle partitions, and a large group spans many of them.
+    Spark picks the boundaries anew for every execution, so store the result to use it twice.
     """
-    ranged = rows.repartitionByRange(*by, *order)
-    return materialize(ranged.withColumn(SLICE, F.spark_partition_id()))
+    return rows.repartitionByRange(*by, *order).withColumn(SLICE, F.spark_partition_id())
 
 
 def running_sums(
@@ -31,7 +30,7 @@ def running_sums(
     rows are summed within their slice and then shifted by what the earlier slices hold. `order`
     must not have ties within a group.
     """
-    slices = sliced(rows, by, order)
+    slices = materialize(sliced(rows, by, order))
 
     group = Window.partitionBy(*by)
     earlier = group.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)

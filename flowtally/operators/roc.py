@@ -7,11 +7,12 @@ spread across tasks, which handles a group without ties.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowtally.operators.ranking import running_sums
+from flowtally.operators.ranking import SLICE, running_sums, sliced
 
+SLICE_TOTALS = ("positives", "negatives", "wins")
 PLOTTED_POINTS = 1000
 # A thinned curve keeps both ends of every stretch, and a stretch covers less than 1/RATE_STEPS of
 # fpr + tpr and less than 1/POINT_STEPS of the points. That moves the area by under 1/1500.
@@ -60,15 +61,37 @@ def thinned_curve(alarms: DataFrame, by: Sequence[str]) -> DataFrame:
     return _with_origin(kept, by)
 
 
-def area(alarms: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per group: `positives`, `negatives` and the exact `auc`, null if either label is absent."""
-    # Each negative is outranked by the positives above it and by half of those it ties with.
-    wins = F.sum(F.col("negatives") * (F.col("tp") - F.col("positives") / 2))
+def area(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group of `score_counts`: its label totals and exact `auc`, null if a label is absent.
+
+    A negative loses to each positive with a higher score, and half to each that it ties with.
+    Those wins are counted within each slice of scores first, which needs no stored table.
+    """
+    descending = [F.desc("score")]
+    so_far = Window.partitionBy(*by, SLICE).orderBy(*descending)
+    outranking = F.sum("positives").over(so_far.rowsBetween(Window.unboundedPreceding, 0))
+    per_slice = (
+        sliced(counts, by, descending)
+        .withColumn("wins", F.col("negatives") * (outranking - F.col("positives") / 2))
+        .groupBy(*by, SLICE)
+        .agg(*(F.sum(name).alias(name) for name in SLICE_TOTALS))
+    )
+    return area_of_slices(per_slice, by)
+
+
+def area_of_slices(per_slice: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Complete `area` from one row of SLICE_TOTALS per group and slice."""
+    higher = Window.partitionBy(*by).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    positives_above = F.coalesce(F.sum("positives").over(higher), F.lit(0.0))
     pairs = F.sum("positives").cast("double") * F.sum("negatives")
-    return alarms.groupBy(*by).agg(
-        F.sum("positives").alias("positives"),
-        F.sum("negatives").alias("negatives"),
-        F.try_divide(wins, pairs).alias("auc"),
+    return (
+        per_slice.withColumn("wins", F.col("wins") + F.col("negatives") * positives_above)
+        .groupBy(*by)
+        .agg(
+            F.sum("positives").alias("positives"),
+            F.sum("negatives").alias("negatives"),
+            F.try_divide(F.sum("wins"), pairs).alias("auc"),
+        )
     )
 
 

@@ -20,7 +20,7 @@ def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _score_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return roc.score_counts(_scores(spark, data_dir).where(detectors.is_reviewed()), BY_DETECTOR)
+    return roc.score_counts(_scores(spark, data_dir).where(detectors.is_usable()), BY_DETECTOR)
 
 
 def _alarm_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +31,7 @@ _RUNNING_COUNTS = f"""(
     SELECT detector, score, row_number() OVER descending AS point,
         sum(sum(label)) OVER descending AS tp, sum(sum(1 - label)) OVER descending AS fp,
         sum(sum(label)) OVER entire AS positives, sum(sum(1 - label)) OVER entire AS negatives
-    FROM {sql.REVIEWED_SCORES} GROUP BY detector, score
+    FROM {sql.USABLE_SCORES} GROUP BY detector, score
     WINDOW entire AS (PARTITION BY detector),
         descending AS (PARTITION BY detector ORDER BY score DESC)
 )"""
@@ -89,22 +89,21 @@ def approx_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact area under each detector's ROC curve."""
-    return roc.area(_alarm_counts(spark, data_dir), BY_DETECTOR)
+    return roc.area(_score_counts(spark, data_dir), BY_DETECTOR)
 
 
-ROC_AUC_SQL = _rank_sum_auc(sql.REVIEWED_SCORES, "detector")
+ROC_AUC_SQL = _rank_sum_auc(sql.USABLE_SCORES, "detector")
 
 
 def roc_auc_by_service(spark: SparkSession, data_dir: str) -> DataFrame:
     """The area per detector and network service, to find where a detector ranks poorly."""
     records = read_table(spark, data_dir, "connection_records")
     counts = detectors.score_counts_by(_scores(spark, data_dir), records, "service")
-    by = ["detector", "service"]
-    return roc.area(roc.alarm_counts(counts, by), by)
+    return roc.area(counts, ["detector", "service"])
 
 
 ROC_AUC_BY_SERVICE_SQL = _rank_sum_auc(
-    f"{sql.REVIEWED_SCORES} JOIN connection_records USING (record_id)", "detector, service"
+    f"{sql.USABLE_SCORES} JOIN connection_records USING (record_id)", "detector, service"
 )
 
 
@@ -116,7 +115,7 @@ def average_precision(spark: SparkSession, data_dir: str) -> DataFrame:
 AVERAGE_PRECISION_SQL = f"""
     SELECT detector, avg(label) AS base_rate,
         avg(tp / (tp + fp)) FILTER (label = 1) AS average_precision
-    FROM {sql.REVIEWED_SCORES} JOIN {_RUNNING_COUNTS} USING (detector, score) GROUP BY detector
+    FROM {sql.USABLE_SCORES} JOIN {_RUNNING_COUNTS} USING (detector, score) GROUP BY detector
 """
 
 
@@ -170,7 +169,7 @@ def paired_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PAIRED_MODEL_COMPARISON_SQL = f"""
     WITH verdicts AS (
-        SELECT detector, record_id, (score > 0.5) = (label = 1) AS ok FROM {sql.REVIEWED_SCORES}
+        SELECT detector, record_id, (score > 0.5) = (label = 1) AS ok FROM {sql.USABLE_SCORES}
         QUALIFY row_number() OVER (
             PARTITION BY detector, record_id
             ORDER BY scored_at DESC NULLS LAST, score DESC, label DESC
@@ -197,10 +196,10 @@ def worst_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 WORST_ERRORS_SQL = f"""
     WITH errors AS (
         SELECT detector, 'false_alarm' AS kind, record_id, max(score) AS score
-        FROM {sql.REVIEWED_SCORES} WHERE label = 0 AND score > 0.5 GROUP BY detector, record_id
+        FROM {sql.USABLE_SCORES} WHERE label = 0 AND score > 0.5 GROUP BY detector, record_id
         UNION ALL
         SELECT detector, 'miss', record_id, min(score)
-        FROM {sql.REVIEWED_SCORES} WHERE label = 1 AND score <= 0.5 GROUP BY detector, record_id
+        FROM {sql.USABLE_SCORES} WHERE label = 1 AND score <= 0.5 GROUP BY detector, record_id
     )
     SELECT detector, kind, row_number() OVER (
             PARTITION BY detector, kind ORDER BY if(kind = 'miss', score, -score), record_id

@@ -81,8 +81,7 @@ LABEL_INDEX_SQL = """
 
 def category_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category dictionaries of the early traffic, with all the traffic in each entry."""
-    records = _records(spark, data_dir)
-    return Dictionaries.learn(records.where(_is_early()), CATEGORIES).usage(records, _is_early())
+    return Dictionaries.learn(_records(spark, data_dir), CATEGORIES, _is_early()).usage()
 
 
 _SLOTS = f"""
@@ -119,7 +118,7 @@ CATEGORY_INDEX_SQL = f"""
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's slot in each category's one-hot block, by the early traffic's dictionaries."""
     records = _records(spark, data_dir)
-    dictionaries = Dictionaries.learn(records.where(_is_early()), CATEGORIES)
+    dictionaries = Dictionaries.learn(records, CATEGORIES, _is_early())
     blocks = (
         column
         for name in CATEGORIES

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from flowtally.jobs import diagnostics, logistic_studies, prepare, scoring
 from flowtally.jobs.runs import FIRST_LOGISTIC_SEED
 from flowtally.models.elastic_net import VectorSet, fit_elastic_net, penalty_path
-from flowtally.operators import roc
 from flowtally.plans import sql_fragments as sql
 from flowtally.schema import CATEGORIES, NUMERIC_FEATURES
 from flowtally.sinks.reports import OutputFolder
@@ -91,7 +90,7 @@ def elastic_net_training_roc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact ROC curve of the elastic-net model on the training side of its split."""
     vectors = _vectors(spark, data_dir, "binary", has_binary_label())
     model = fit_elastic_net(vectors.where(F.col("side") == "train"))
-    return roc.curve(diagnostics.training_alarms(model), [])
+    return diagnostics.training_roc(model)
 
 
 def elastic_net_holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

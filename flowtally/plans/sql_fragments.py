@@ -59,7 +59,7 @@ WORDS = f"(SELECT file_name, written_at, unnest({words(lower('line'))}) AS word
 
 # DuckDB may answer a range test from Parquet statistics, which say nothing about NaN.
 VALID_SCORE = "score BETWEEN 0 AND 1 AND NOT isnan(score)"
-REVIEWED_SCORES = f"(SELECT * FROM detector_scores WHERE label IN (0, 1) AND {VALID_SCORE})"
+USABLE_SCORES = f"(SELECT * FROM detector_scores WHERE label IN (0, 1) AND {VALID_SCORE})"
 
 # Every usable record at every node that it passes in every stored tree.
 TREE_VISITS = f"""(

@@ -81,8 +81,8 @@ def infer_types(lines: DataFrame, names: Sequence[str], by: Sequence[str] = ())
 
 def parse_inferred(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     """The non-blank lines as a table whose column types are inferred from all of them."""
-    columns = sorted(infer_types(lines, names).collect())
-    layout = {column.column_name: column.inferred_type for column in columns}
+    inferred = dict(infer_types(lines, names).select("column_name", "inferred_type").collect())
+    layout = {name: inferred.get(name, "string") for name in names}
     return parse_lines(lines.select("line"), layout).drop("line")
 
 

@@ -61,6 +61,13 @@ def read_numbered_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     )
 
 
+def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """`file_name` and `line` of the text files that appear in a folder, as a stream."""
+    return spark.readStream.text(folder).select(
+        F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line")
+    )
+
+
 def with_line_key(lines: DataFrame) -> DataFrame:
     """Add LINE_KEY, a key for seeded splits that survives moving or renaming the files."""
     return lines.withColumn(LINE_KEY, F.xxhash64("line_id", "line"))

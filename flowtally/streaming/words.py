@@ -42,7 +42,10 @@ class DailyTopWordsStream(StreamJob):
         super().__init__(spark, folder)
         self._k = k
         schema = "day date, rank int, word string, count long"
-        self._leaders = KeyedTable(spark, f"{self.folder}/leaders", schema, self._rerank)
+        # With `k` rows per day, the table is small enough to be replaced whole by every batch.
+        self._leaders = KeyedTable(
+            spark, f"{self.folder}/leaders", schema, self._rerank, max_folders=1
+        )
 
     def transform(self, stream: DataFrame) -> DataFrame:
         dated = stream.withColumn("day", F.to_date("written_at")).where(F.col("day").isNotNull())

@@ -16,7 +16,7 @@ def tables(request):
     return request.getfixturevalue(request.param)
 
 
-def reviewed_scores(tables):
+def usable_scores(tables):
     scores = read_pandas(tables, "detector_scores")
     usable = scores[scores.label.isin([0, 1]) & scores.score.between(0, 1)]
     return dict(list(usable.groupby("detector")))
@@ -56,7 +56,7 @@ def test_frequent_words(spark, tables):
 
 
 def test_thinned_curves_keep_exact_points_and_the_area(spark, tables):
-    scores = reviewed_scores(tables)
+    scores = usable_scores(tables)
     points = to_pandas(evaluation.approx_roc_curve(spark, tables)).sort_values("point")
     assert set(points.detector) == {name for name in scores if scores[name].label.nunique() == 2}
     for detector, curve in points.groupby("detector"):
@@ -74,7 +74,7 @@ def test_thinned_curves_keep_exact_points_and_the_area(spark, tables):
 
 
 def test_bootstrap_interval_agrees_with_plain_resampling(spark, tables):
-    scores, generator = reviewed_scores(tables), np.random.default_rng(0)
+    scores, generator = usable_scores(tables), np.random.default_rng(0)
     intervals = evaluation.auc_bootstrap_interval(spark, tables).collect()
     assert len(intervals) == sum(own.label.nunique() == 2 for own in scores.values())
     for detector, auc, low, high in intervals:
@@ -87,7 +87,7 @@ def test_bootstrap_interval_agrees_with_plain_resampling(spark, tables):
 
 
 def test_recalibration_is_at_the_likelihood_maximum(spark, tables):
-    scores = reviewed_scores(tables)
+    scores = usable_scores(tables)
     curves = evaluation.score_recalibration(spark, tables).collect()
     assert sorted(row[:2] for row in curves) == [(name, len(own)) for name, own in scores.items()]
     for detector, _, intercept, slope in curves:

@@ -27,8 +27,8 @@ def noisy(spark):
 def test_tied_scores_make_one_point(spark):
     pairs = [(1.0, 0.9), (1.0, 0.8), (0.0, 0.8), (1.0, 0.4), (0.0, 0.3), (0.0, 0.1)]
     scored = small_frame(spark, pairs, "label double, score double")
-    alarms = roc.alarm_counts(roc.score_counts(scored, []), [])
-    assert sorted(rows_of(roc.curve(alarms, []))) == [
+    counts = roc.score_counts(scored, [])
+    assert sorted(rows_of(roc.curve(roc.alarm_counts(counts, []), []))) == [
         (0, None, 0, 0),
         (1, 0.9, 0, 1 / 3),
         (2, 0.8, 1 / 3, 2 / 3),
@@ -36,18 +36,18 @@ def test_tied_scores_make_one_point(spark):
         (4, 0.3, 2 / 3, 1),
         (5, 0.1, 1, 1),
     ]
-    assert rows_of(roc.area(alarms, [])) == [(3, 3, pytest.approx(5 / 6))]
+    assert rows_of(roc.area(counts, [])) == [(3, 3, pytest.approx(5 / 6))]
 
 
 def test_area_over_many_slices_equals_mllibs(noisy, many_partitions):
     exact = BinaryClassificationEvaluator(rawPredictionCol="score", numBins=0).evaluate(noisy)
-    alarms = roc.alarm_counts(roc.score_counts(noisy, []), [])
-    assert roc.area(alarms, []).first().auc == pytest.approx(exact, abs=1e-12)
+    counts = roc.score_counts(noisy, [])
+    assert roc.area(counts, []).first().auc == pytest.approx(exact, abs=1e-12)
 
 
 def test_area_of_a_trillion_rows_does_not_overflow(spark):
     counts = small_frame(spark, [("a", 0.9, 3 * 10**12, 10**12), ("a", 0.1, 0, 10**12)], COUNTS)
-    assert roc.area(roc.alarm_counts(counts, []), []).first().auc == 0.75
+    assert roc.area(counts, []).first().auc == 0.75
 
 
 def test_thinning_keeps_enough_points_when_one_tie_dominates(spark):
@@ -56,7 +56,7 @@ def test_thinning_keeps_enough_points_when_one_tie_dominates(spark):
     alarms = roc.alarm_counts(counts, [])
     _, _, fpr, tpr = zip(*sorted(rows_of(roc.thinned_curve(alarms, []))))
     assert 100 < len(fpr) <= 2000
-    assert np.trapezoid(tpr, fpr) == pytest.approx(roc.area(alarms, []).first().auc, abs=0.001)
+    assert np.trapezoid(tpr, fpr) == pytest.approx(roc.area(counts, []).first().auc, abs=0.001)
 
 
 def test_bootstrap_depends_on_the_seed_but_not_on_the_partitioning(noisy, settings):

@@ -34,17 +34,17 @@ def test_slots_are_those_of_mllibs_indexer(spark):
     learned = small_frame(spark, zip([2, 2, 10, 10, 7, 7, 7, 1, None]), "code long")
     rows = small_frame(spark, zip([1, 2, 7, 10, 99, None]), "code long")
     indexer = StringIndexer(inputCol="code", outputCol="slot", handleInvalid="keep").fit(learned)
-    slots = dict(rows_of(encoding.Dictionaries.learn(learned, ["code"]).encode(rows)))
+    slots = dict(rows_of(encoding.Dictionaries.learn(learned, ["code"], F.lit(True)).encode(rows)))
     assert slots == dict(rows_of(indexer.transform(rows)))
     assert slots == {7: 0, 10: 1, 2: 2, 1: 3, 99: 4, None: 4}
 
 
 def test_a_category_without_known_codes_has_only_the_reserved_slot(spark):
     rows = small_frame(spark, [(1, 2.0, "x"), (2, math.nan, "x")], "id long, n double, c string")
-    dictionaries = encoding.Dictionaries.learn(rows.limit(0), ["c"])
+    dictionaries = encoding.Dictionaries.learn(rows, ["c"], F.lit(False))
     vectors = encoding.assemble_one_hot(rows, "id", Roles(("n",), ("c",)), dictionaries)
     assert rows_of(vectors) == [(1, 2, [0, 1], [2.0, 1.0])]
-    assert rows_of(dictionaries.usage(rows, F.lit(False))) == [("c", 0, None, 0, 2)]
+    assert rows_of(dictionaries.usage()) == [("c", 0, None, 0, 2)]
 
 
 def test_a_split_is_complete_and_independent_of_partitioning(spark):

@@ -14,6 +14,8 @@ from flowtally.jobs.word_totals import WordTotals
 from flowtally.models.tree import load_trees
 from flowtally.schema import FEATURES, NUMERIC_FEATURES
 from flowtally.sources.tables import read_table
+from flowtally.streaming.ingest import CsvIngestStream
+from flowtally.streaming.words import WordCountStream
 from tests import brute_force
 from tests.awkward_tables import TEXT, csv_line
 from tests.support import (
@@ -112,6 +114,19 @@ def test_a_delivery_counts_once(spark, run, tmp_path, out):
     assert dict(rows_of(WordTotals(spark, str(out)).read())) == {"a": 4, "b": 2}
 
 
+@pytest.mark.parametrize("command", ["follow-words", "follow-csv"])
+def test_following_a_folder_reads_each_file_once(spark, run, tmp_path, out, command):
+    (tmp_path / "inbox").mkdir()
+    for name in ("a", "b"):
+        write_lines(tmp_path / "inbox" / name, [csv_line(), "Stray"])
+        run(command, tmp_path / "inbox", out)
+    if command == "follow-words":
+        assert dict(rows_of(WordCountStream(spark, out).result())) == {csv_line(): 2, "stray": 2}
+    else:
+        per_file = rows_of(CsvIngestStream(spark, out).result().drop("file_name"))
+        assert per_file == [(1, 1, 0, 1)] * 2
+
+
 def test_tree_experiment(spark, run, as_files, out):
     files = as_files("coded_csv_lines")
     run("tree-experiment", 3, files, out)
@@ -244,4 +259,5 @@ def test_a_query_result_can_be_saved(spark, run, small_data_dir, out):
     saved = spark.read.parquet(str(out))
     labelled = cli.named_queries()["csv_labelled_load"](spark, small_data_dir)
     assert saved.columns == labelled.columns[:-1]
-    assert Counter(rows_of(saved["f2", "class_label"])) == Counter(rows_of(labelled["f2", "class_label"]))
+    texts = ["f2", "class_label"]
+    assert Counter(rows_of(saved[texts])) == Counter(rows_of(labelled[texts]))

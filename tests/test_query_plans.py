@@ -4,7 +4,9 @@ import re
 
 import pytest
 
-from flowtally.operators import words
+from flowtally.models.tree import load_tree
+from flowtally.models.tree_inspection import score_rows
+from flowtally.operators import detectors, words
 from flowtally.plans import evaluation, features
 from flowtally.plans import words as word_plans
 from flowtally.schema import DECLARED_TYPES
@@ -52,3 +54,24 @@ def test_lookups_are_broadcast_only_while_they_are_small(spark, small_data_dir,
     large = query(spark, small_data_dir)
     assert "Broadcast" not in plan_of(large)
     assert_same_rows(rows_of(large), expected)
+
+
+def test_a_trees_lookup_table_is_a_constant(spark, small_data_dir):
+    tree = load_tree(read_table(spark, small_data_dir, "stored_trees"), "live")
+    plan = plan_of(score_rows(read_table(spark, small_data_dir, "connection_records"), tree, []))
+    assert not re.search("from_json|Exchange|Python", plan)
+
+
+def test_a_record_with_a_third_of_all_scores_is_split_in_the_join(spark, settings):
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    settings("spark.sql.shuffle.partitions", "32")
+    settings("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    settings("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    settings("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    ids = spark.range(30_000)
+    scores = ids.selectExpr(
+        "'a' AS detector", "if(id % 3 = 0, 0, id) AS record_id", "1D AS label", "id / 1e5 AS score"
+    )
+    records = ids.selectExpr("id AS record_id", "id % 7 AS service")
+    counts = detectors.score_counts_by(scores, records, "service")
+    assert len(counts.collect()) == 30_000 and "skew=true" in plan_of(counts)
