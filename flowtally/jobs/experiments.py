@@ -38,9 +38,7 @@ def run_tree_experiment(
     )
     output.text("tree", first_tree.describe())
     output.report("preview", predictions.limit(PREVIEW_ROWS))
-    per_run = holdout.report_table(output.spark, reports).drop("elapsed_seconds")
-    output.report("summary", summarize_runs(per_run).drop("runs").orderBy(F.desc("name")))
-    return output.report("runs", per_run)
+    return _write_runs(holdout.report_table(output.spark, reports).drop("elapsed_seconds"), output)
 
 
 def run_logistic_experiment(
@@ -49,14 +47,14 @@ def run_logistic_experiment(
     """Profile schemaless files, then fit logistic regression on `runs` seeded 70/30 splits.
 
     Writes `refused_files`, the row total in `counters`, the counts per label and per class in
-    `labels` and `classes`, and the timed report `runs`, which is returned.
+    `labels` and `classes`, the `summary`, and the timed report `runs`, which is returned.
     """
     seeds = run_seeds(runs, holdout.FIRST_LOGISTIC_SEED)
     lines = screen_named_files(inputs, output, strict)
     _write_profile(lines, output)
     rows = with_line_key(parse_named_lines(lines))
     reports = holdout.logistic_runs(rows, LINE_KEY, POSITIONAL_ROLES, seeds)
-    return output.report("runs", holdout.report_table(output.spark, reports))
+    return _write_runs(holdout.report_table(output.spark, reports), output)
 
 
 def run_model_comparison(runs: int, inputs: Paths, output: OutputFolder) -> DataFrame:
@@ -79,6 +77,11 @@ def run_model_comparison(runs: int, inputs: Paths, output: OutputFolder) -> Data
     return output.report("comparison", compare_models(both).drop("gap").orderBy(F.desc("average")))
 
 
+def _write_runs(per_run: DataFrame, output: OutputFolder) -> DataFrame:
+    output.report("summary", summarize_runs(per_run).drop("runs").orderBy(F.desc("name")))
+    return output.report("runs", per_run)
+
+
 def _write_profile(lines: DataFrame, output: OutputFolder) -> None:
     rows = lines.where(~is_blank("line")).select(text_field(WIDTH).alias("class_label"))
     with cached(profile.class_counts(rows, "class_label")) as classes:

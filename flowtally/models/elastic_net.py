@@ -16,7 +16,7 @@ from flowtally.functions.numbers import literal_array
 from flowtally.models.holdout import Tally
 from flowtally.models.logistic_scoring import finite_intercept
 from flowtally.models.newton import Penalty
-from flowtally.operators.blocks import positions_among
+from flowtally.operators.blocks import renumber_lists
 from flowtally.storage import scratch_path
 
 DEFAULT_PENALTY = Penalty(strength=0.3, l1_share=0.8)
@@ -192,6 +192,6 @@ def _renumbered(vectors: DataFrame, features: np.ndarray) -> Column:
 
     @F.arrow_udf("array<int>")
     def renumber(indices: pa.Array) -> pa.Array:
-        return positions_among(shared.value, indices)
+        return renumber_lists(shared.value, indices)
 
     return renumber("indices")

@@ -12,7 +12,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -32,7 +31,7 @@ from flowtally.models.logistic_scoring import (
     weights_table,
 )
 from flowtally.models.newton import MAX_ITERATIONS, Measurement, Penalty, Search, minimize
-from flowtally.operators.blocks import Blocks, column_matrix
+from flowtally.operators.blocks import Blocks, column_matrix, places_among
 from flowtally.schema import Roles
 
 MAX_SHARED_TERMS = 512
@@ -62,7 +61,9 @@ def logistic_trainer(
     """Prepare the rows once, for any number of fits."""
     marks, categories = marks_of(conditions), map(term_of, roles.categories)
     with Blocks.of(rows, ["label", *roles.numeric], marks, *categories).cached() as blocks:
-        found = blocks.distinct(roles.categories, "string").take(max_shared_terms)
+        # Torn lines hold all sorts of scraps as categories, but never a full set of numbers.
+        usable = blocks.map(lambda batch: batch.filter(_numbers(batch, roles)[1]))
+        found = usable.distinct(roles.categories, "string").take(max_shared_terms)
         terms = list(dict.fromkeys([*fixed_terms(roles), *sorted(term for (term,) in found)]))
         if len(terms) <= max_shared_terms:
             yield _SharedPasses(blocks, roles, terms, len(conditions)).fit
@@ -142,12 +143,18 @@ class _SharedPasses:
         return list(map(as_trial, self._blocks.sum(add, (len(trials), size))))
 
 
-def _design_matrices(batch: pa.RecordBatch, roles: Roles, terms: list[str]) -> Iterator[tuple]:
-    """Slices of a batch, each with its rows' values of every term and whether they are finite."""
+def _numbers(batch: pa.RecordBatch, roles: Roles) -> tuple[np.ndarray, np.ndarray]:
+    """The numeric columns of a batch, and which of its rows are finite; the others are zeroed."""
     numbers = column_matrix(batch, roles.numeric)
     usable = np.isfinite(numbers).all(axis=0)
     numbers[:, ~usable] = 0
-    slots = [pc.index_in(batch[name], pa.array(terms)).to_numpy() for name in roles.categories]
+    return numbers, usable
+
+
+def _design_matrices(batch: pa.RecordBatch, roles: Roles, terms: list[str]) -> Iterator[tuple]:
+    """Slices of a batch, each with its rows' values of every term and whether they are finite."""
+    numbers, usable = _numbers(batch, roles)
+    slots = [places_among(terms, batch[name]) for name in roles.categories]
     for start in range(0, len(batch), _ROWS_IN_CPU_CACHE):
         part = slice(start, start + _ROWS_IN_CPU_CACHE)
         design = np.zeros((len(usable[part]), len(terms)))

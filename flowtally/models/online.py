@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowtally.frames import cached
-from flowtally.operators.blocks import Blocks, positions_among
+from flowtally.operators.blocks import Blocks, renumber_lists
 
 INTERCEPT_FEATURE = -1
 MAX_BATCH_FEATURES = 5_000_000
@@ -64,7 +64,7 @@ def _starting_point(vectors: DataFrame, model: DataFrame) -> list[np.ndarray]:
 
 
 def _renumber(features: np.ndarray, batch: pa.RecordBatch) -> pa.RecordBatch:
-    positions = positions_among(features, batch["indices"])
+    positions = renumber_lists(features, batch["indices"])
     return batch.drop_columns("indices").append_column("positions", positions)
 
 

@@ -14,7 +14,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +21,7 @@ from flowtally.frames import collect_bounded
 from flowtally.models.holdout import TEST, TRAIN, Fit, Tally, marks_in, marks_of
 from flowtally.models.tree import MAX_CLASSES, ROOT, Split, Tree, TreeLimits
 from flowtally.models.tree_bins import Membership, find_thresholds
-from flowtally.operators.blocks import Blocks, column_matrix
+from flowtally.operators.blocks import Blocks, column_matrix, places_among
 
 TREES_PER_FAMILY = 256
 # The histograms of one pass take at most 64 MB per task; a wider level takes several passes.
@@ -67,7 +66,7 @@ def fit_tree_per_group(
 
     def members(keys: list) -> Membership:
         def split_by_key(batch: pa.RecordBatch) -> list[np.ndarray]:
-            places = _places(batch["_group"], keys)
+            places = places_among(keys, batch["_group"])
             order = np.argsort(places, kind="stable")
             return np.split(order, places[order].searchsorted(range(len(keys))))[1:]
 
@@ -163,7 +162,7 @@ class _TrainingData:
         def count(total: np.ndarray, batch: pa.RecordBatch) -> None:
             tree, rows = _uses(members(batch))
             leaves = router.route(tree, column_matrix(batch, features), rows)
-            is_right = predicted[leaves] == _places(batch[label], classes)[rows]
+            is_right = predicted[leaves] == places_among(classes, batch[label])[rows]
             total += np.bincount(2 * tree + is_right, minlength=total.size).reshape(total.shape)
 
         outcomes = self._blocks.sum(count, (len(trees), 2)).astype(int).tolist()
@@ -176,7 +175,7 @@ class _TrainingData:
         def to_bins(batch: pa.RecordBatch) -> pa.RecordBatch:
             rows_by_tree = members(batch)
             tree, rows = _uses(rows_by_tree)
-            columns = {"_tree": tree, "_class": _places(batch[label], classes)[rows]}
+            columns = {"_tree": tree, "_class": places_among(classes, batch[label])[rows]}
             for place, values in enumerate(column_matrix(batch, features)):
                 cuts = zip(thresholds[:, place], rows_by_tree)
                 bins = [edges.searchsorted(values[own]) for edges, own in cuts]
@@ -249,11 +248,6 @@ def _passes(level: list[_OpenLeaf], max_classes: int) -> Iterator[list[_OpenLeaf
         yield group
 
 
-def _places(column: pa.Array, values: list) -> np.ndarray:
-    """The place of each entry among the values; -1 if it is none of them."""
-    return pc.index_in(column, pa.array(values, column.type)).fill_null(-1).to_numpy()
-
-
 def _uses(rows_by_tree: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Lists of rows per tree as two parallel arrays, of trees and of rows."""
     trees = np.arange(len(rows_by_tree), dtype=np.int32)

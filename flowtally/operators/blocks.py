@@ -11,6 +11,7 @@ from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -105,14 +106,19 @@ def column_matrix(batch: pa.RecordBatch, names: Sequence[str]) -> np.ndarray:
     return np.array([batch[name].to_numpy() for name in names]).reshape(len(names), len(batch))
 
 
-def positions_among(known: np.ndarray, lists: pa.ListArray) -> pa.ListArray:
+def places_among(values: list, column: pa.Array) -> np.ndarray:
+    """The place of each entry of a column among the values; -1 if it is none of them."""
+    return pc.index_in(column, pa.array(values, column.type)).fill_null(-1).to_numpy()
+
+
+def renumber_lists(known: np.ndarray, lists: pa.ListArray) -> pa.ListArray:
     """Lists of values as lists of their places in `known`, which is sorted and holds them all."""
     places = known.searchsorted(lists.values.to_numpy()).astype(np.int32)
     return pa.ListArray.from_arrays(lists.offsets, places)
 
 
 def _compress(batches: Batches) -> Batches:
-    options = pa.ipc.IpcWriteOptions(compression="lz4", use_threads=False)
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
     for batch in batches:
         sink = pa.BufferOutputStream()
         with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:

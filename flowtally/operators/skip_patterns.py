@@ -17,10 +17,23 @@ from flowtally.frames import small_frame
 
 MAX_CHAINED_PATTERNS = 64
 
-# Unicode character classes, and only the line feed ends a line.
-_JAVA_FLAGS = "(?Ud)"
-# Syntax that both accept with different meanings: set operations and nested sets, \v and \Z.
-_READ_DIFFERENTLY = re.compile(r"&&|(?<!\\)\[(?:\\.|[^]\\])*\[|\\[vZ]")
+# Python's shorthand character classes, spelled out for Java.
+_JAVA_CLASSES = {
+    r"\d": r"\p{Nd}",
+    r"\D": r"\P{Nd}",
+    r"\s": r"[\p{IsWhite_Space}\x1c-\x1f]",
+    r"\S": r"[^\p{IsWhite_Space}\x1c-\x1f]",
+    r"\w": r"[\p{L}\p{N}_]",
+    r"\W": r"[^\p{L}\p{N}_]",
+}
+_UNSAFE_IN_JAVA = re.compile(
+    r"""
+    && | (?<!\\) \[ (?:\\.|[^]\\])* \[   # set operations and nested sets
+    | \\[bBvZ] | \(\?[a-zA-Z]            # escapes and flags with another meaning
+    | (?<!\\) \) [*+{]                   # repeated groups overflow Java's stack on long lines
+    """,
+    re.VERBOSE,
+)
 _EFFECTS = ("matches", "lines_changed", "chars_removed")
 
 
@@ -52,26 +65,31 @@ def pattern_effects(lines: DataFrame, patterns: Sequence[str]) -> DataFrame:
 
 
 def _runs_in_jvm(spark: SparkSession, patterns: Sequence[str]) -> bool:
-    if len(patterns) > MAX_CHAINED_PATTERNS or any(map(_READ_DIFFERENTLY.search, patterns)):
+    if len(patterns) > MAX_CHAINED_PATTERNS or any(map(_UNSAFE_IN_JAVA.search, patterns)):
         return False
     compile_in_java = getattr(spark._jvm, "java.util.regex.Pattern").compile
     try:
         for pattern in patterns:
-            compile_in_java(_JAVA_FLAGS + pattern)
+            compile_in_java(_for_java(pattern))
     except IllegalArgumentException:
         return False
     return True
 
 
+def _for_java(pattern: str) -> str:
+    # With the flag d, only a line feed ends a line.
+    return "(?d)" + re.sub(r"\\.", lambda escape: _JAVA_CLASSES.get(escape[0], escape[0]), pattern)
+
+
 def _without(text: Column, pattern: str) -> Column:
-    return F.regexp_replace(text, _JAVA_FLAGS + pattern, "")
+    return F.regexp_replace(text, _for_java(pattern), "")
 
 
 def _effects_in_jvm(lines: DataFrame, patterns: Sequence[str]) -> DataFrame:
     totals = []
     for position, pattern in enumerate(patterns, start=1):
         found = f"found_{position}"
-        matches = F.regexp_extract_all("line", F.lit(_JAVA_FLAGS + pattern), 0)
+        matches = F.regexp_extract_all("line", F.lit(_for_java(pattern)), 0)
         lines = lines.withColumns(
             {found: F.array_remove(matches, ""), "line": _without(F.col("line"), pattern)}
         )

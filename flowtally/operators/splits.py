@@ -1,4 +1,4 @@
-"""Seeded holdout splits of a table with a key column."""
+"""Seeded holdout splits."""
 
 from collections.abc import Mapping
 
@@ -8,9 +8,15 @@ from flowtally.functions.sampling import TRAIN_SHARE, in_training, side
 
 
 def split(
-    rows: DataFrame, key: str, seed: int, train_share: float = TRAIN_SHARE
+    rows: DataFrame, key: str | None, seed: int, train_share: float = TRAIN_SHARE
 ) -> tuple[DataFrame, DataFrame]:
-    """Disjoint training and test sets that together hold every row."""
+    """Disjoint training and test sets that together hold every row.
+
+    Without a key this is Spark's `randomSplit`, which repeats only on the same partitioning.
+    """
+    if key is None:
+        train, test = rows.randomSplit([train_share, 1 - train_share], seed)
+        return train, test
     training = in_training(key, seed, train_share)
     return rows.where(training), rows.where(~training)
 

@@ -117,11 +117,11 @@ def count_in_documents(documents: DataFrame, text: str, by: Sequence[str] = ())
     never enter the shuffle, as they would with a distinct count.
     """
     ordered = documents.select(*by, F.sort_array(words(F.lower(text))).alias("words"))
-    position = F.col("position")
-    is_first = (position == 0) | (F.col("word") != F.get("words", position - 1))
+    neighbours = F.arrays_zip("words", F.array_prepend("words", ""))
+    is_first = F.col("word") != F.col("previous")
     return (
-        ordered.select(*by, "words", F.posexplode_outer("words").alias("position", "word"))
-        .where(position.isNotNull())
+        ordered.select(*by, F.inline(neighbours).alias("word", "previous"))
+        .where(F.col("word").isNotNull())
         .groupBy(*by, "word")
         .agg(F.count("*").alias("count"), F.count_if(is_first).alias("document_count"))
     )

@@ -54,6 +54,12 @@ def test_a_split_is_complete_and_independent_of_partitioning(spark):
     assert set(rows_of(again)) == train
 
 
+def test_a_table_without_a_key_can_be_split(spark):
+    copies = spark.range(5000).select(F.lit("same"))
+    train, test = (side.count() for side in splits.split(copies, None, 1))
+    assert train + test == 5000 and train == pytest.approx(3500, abs=2.5 * 5000**0.5)
+
+
 def test_holdout_split_is_even_within_any_group(spark, data_dir):
     records = read_pandas(data_dir, "connection_records")
     sides = records.merge(to_pandas(features.holdout_split(spark, data_dir)), validate="1:1")

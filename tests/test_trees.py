@@ -14,6 +14,7 @@ from flowtally.models.single_tree import fit_tree
 from flowtally.models.tree import Split, Tree, TreeLimits, load_tree, load_trees, trees_table
 from flowtally.models.tree_family import fit_tree_per_group, fit_trees
 from flowtally.models.tree_inspection import traffic
+from flowtally.operators.blocks import Blocks
 from tests.support import rows_of
 
 INPUTS = ["a", "b", "c"]
@@ -56,6 +57,20 @@ def test_a_tree_depends_only_on_its_own_training_rows(rows, settings, monkeypatc
     assert in_family.model == alone.model
 
 
+def test_losing_the_cache_before_every_pass_changes_nothing(spark, rows, monkeypatch):
+    shuffled, conditions = rows.repartition(3), [in_training("id", 1)]
+    expected = fit_trees(shuffled, INPUTS, conditions, limits=TreeLimits(depth=2))
+    summed, context = Blocks.sum, spark.sparkContext._jsc
+
+    def sum_after_loss(*arguments):
+        for rdd_id in context.getPersistentRDDs():
+            context.sc().env().blockManager().master().removeRdd(rdd_id, True)
+        return summed(*arguments)
+
+    monkeypatch.setattr(Blocks, "sum", sum_after_loss)
+    assert fit_trees(shuffled, INPUTS, conditions, limits=TreeLimits(depth=2)) == expected
+
+
 def test_trees_per_group_come_in_families(rows):
     limits = TreeLimits(depth=2)
     families = list(fit_tree_per_group(rows, INPUTS, "site", limits=limits, family_size=3))

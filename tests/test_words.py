@@ -12,8 +12,10 @@ from tests.support import lines_frame, plan_of, rows_of
 
 PATTERN_LISTS = {
     "order matters": ([",", "--", "ab"], True),
-    "unicode classes": ([r"\d", r"\W$", r"^\w", "x.y.z.w"], True),
-    "empty matches": (["q*", r"\b"], True),
+    "unicode classes": ([r"\d", r"\W$", r"^\w\w", r"y\sz.w", r"[^\S ]", r"[\Wa]"], True),
+    "empty matches": (["q*", "a?"], True),
+    "boundaries and flags": ([r"\be\b", "(?i)straße"], False),
+    "repeated group": (["(ab|c)+"], False),
     "python syntax": ([r"(?P<letter>\w)(?P=letter)", "a{,2}b", "{"], False),
     "read differently": (["[a[b]", r"\v"], False),
     "long list": ([chr(code) * 2 for code in range(0xC0, 0x140)] + ["a"], False),
@@ -53,7 +55,7 @@ def test_count_equals_plain_python(spark, case_sensitive, patterns):
 
 @pytest.mark.parametrize("patterns, in_jvm", PATTERN_LISTS.values(), ids=PATTERN_LISTS)
 def test_patterns_mean_what_they_do_in_python(spark, patterns, in_jvm):
-    texts = [*TEXT, "٣ {a} [b]\v"]
+    texts = [*TEXT, "٣ {a} [b]\v", "abc" * 30_000]
     lines = lines_frame(spark, texts)
     effects = []
     for position, pattern in enumerate(patterns, start=1):
