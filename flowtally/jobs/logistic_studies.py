@@ -13,6 +13,7 @@ from flowtally.frames import small_frame
 from flowtally.functions.sampling import fold, in_training, side
 from flowtally.models.holdout import Tally
 from flowtally.models.logistic import fit_logistic, logistic_trainer
+from flowtally.models.logistic_family import Request
 from flowtally.models.logistic_scoring import score_rows, weights_table
 from flowtally.models.newton import Penalty
 from flowtally.schema import DECLARED_ROLES
@@ -45,12 +46,12 @@ def tune_penalty(
     and folds share their passes, and the refit reuses the prepared rows.
     """
     outside = [fold("record_id", seed, folds) != number for number in range(folds)]
-    requests = [(number, Penalty(strength)) for strength in strengths for number in range(folds)]
+    requests = [Request(n, Penalty(strength)) for strength in strengths for n in range(folds)]
     with logistic_trainer(records, DECLARED_ROLES, [*outside, F.lit(True)]) as fit:
         tested = batched((result.test for result in fit(requests)), folds)
         held_out = dict(zip(strengths, map(Tally.total, tested)))
         best = max(strengths, key=lambda strength: (held_out[strength].correct, strength))
-        (refitted,) = fit([(folds, Penalty(best))])
+        (refitted,) = fit([Request(folds, Penalty(best))])
     output.table("model", weights_table(output.spark, refitted.model).coalesce(1))
     return small_frame(
         output.spark,

@@ -36,7 +36,8 @@ def continue_experiment(
 
     A run is finished once its marker follows its model; a half-saved run is fitted again. Splits
     and trees depend on nothing but the rows and the seed, so the outcome is that of an
-    uninterrupted experiment. `runs_per_save` runs share their passes and are at risk together.
+    uninterrupted experiment, as long as every launch is given the same records. `runs_per_save`
+    runs share their passes, and a stop loses the work on all of them.
 
     `stop_after` limits this launch to that many runs, as for a short maintenance window. The
     report `runs` is written and returned once all are finished; until then the result is None.

@@ -1,10 +1,11 @@
 """Repeated holdout runs: one model per seeded split, with all runs sharing their passes."""
 
 import time
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping
+from itertools import batched
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from flowtally.frames import small_frame
 from flowtally.functions.sampling import in_training
@@ -17,6 +18,8 @@ from flowtally.schema import FEATURES, Roles
 DEFAULT_RUNS = 10
 FIRST_TREE_SEED = 221
 FIRST_LOGISTIC_SEED = 1
+# The cache and the memory of a task grow with the runs that are fitted together.
+RUNS_PER_FAMILY = 20
 
 
 class RunReport(NamedTuple):
@@ -44,9 +47,7 @@ def tree_runs(
     rows: DataFrame, key: str, label: str, seeds: Mapping[int, int]
 ) -> tuple[list[RunReport], list[Tree]]:
     """Fit and evaluate a tree for each run in `seeds`."""
-    started = time.perf_counter()
-    fits = fit_trees(rows, FEATURES, [in_training(key, seed) for seed in seeds.values()], label)
-    return _reports(seeds, fits, started), [fit.model for fit in fits]
+    return _run(lambda conditions: fit_trees(rows, FEATURES, conditions, label), key, seeds)
 
 
 def logistic_runs(
@@ -56,14 +57,20 @@ def logistic_runs(
 
     Rows with a missing or invalid number are counted on their side, but not fitted or scored.
     """
-    started = time.perf_counter()
-    fits = fit_logistic(rows, roles, [in_training(key, seed) for seed in seeds.values()])
-    return _reports(seeds, fits, started)
-
-
-def _reports(seeds: Mapping[int, int], fits: Sequence[Fit], started: float) -> list[RunReport]:
-    seconds = (time.perf_counter() - started) / len(seeds)
-    return [
-        RunReport(run, seed, train.rows, test.rows, train.accuracy, test.accuracy, seconds)
-        for (run, seed), (_, train, test) in zip(seeds.items(), fits, strict=True)
-    ]
+    reports, _ = _run(lambda conditions: fit_logistic(rows, roles, conditions), key, seeds)
+    return reports
+
+
+def _run[Model](
+    fit: Callable[[list[Column]], list[Fit[Model]]], key: str, seeds: Mapping[int, int]
+) -> tuple[list[RunReport], list[Model]]:
+    reports, models = [], []
+    for family in batched(seeds.items(), RUNS_PER_FAMILY):
+        started = time.perf_counter()
+        fits = fit([in_training(key, seed) for _, seed in family])
+        seconds = (time.perf_counter() - started) / len(family)
+        for (run, seed), (model, train, test) in zip(family, fits, strict=True):
+            results = train.rows, test.rows, train.accuracy, test.accuracy
+            reports.append(RunReport(run, seed, *results, seconds))
+            models.append(model)
+    return reports, models

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from flowtally.frames import cached, small_frame
-from flowtally.models.newton import Measurement, Penalty, Search, minimize
+from flowtally.models.newton import NO_PENALTY, Measurement, Search, minimize
 from flowtally.storage import scratch_path, write_table
 
 GROUPS_PER_FAMILY = 10_000
@@ -52,7 +52,7 @@ def calibrate(counts: DataFrame, by: str, family_size: int = GROUPS_PER_FAMILY)
 
 def _fit_family(counts: DataFrame, by: str, groups: Sequence[Row]) -> dict[object, tuple]:
     """Fit on x, the score stretched to run from 0 to 1, and convert back to the raw score."""
-    searches = [Search(np.array([0.0, 1.0]), Penalty(), TOLERANCE) for _ in groups]
+    searches = [Search(np.array([0.0, 1.0]), NO_PENALTY, TOLERANCE) for _ in groups]
     schema = f"number int, key {dict(counts.dtypes)[by]}, low double, span double"
     schema += ", intercept double, slope double"
 

@@ -1,54 +1,34 @@
 """Fitting logistic regression of a 0/1 `label` on numeric columns and one-hot categories.
 
-Experiments need many models on overlapping rows. While the terms are few, all of them share each
-pass of Newton's method over one cached copy of the data, and the same passes tally their
-predictions. Beyond that the curvature would be too large, and each model is fitted by an MLlib
-pipeline on sparse vectors. Rows with a non-finite number are counted, but not fitted or scored.
+Experiments need many models on overlapping rows. While the terms are few, the models are fitted
+as one family in shared passes; beyond that, one by one with an MLlib pipeline on sparse vectors.
+Either way, rows with a non-finite number are counted, but not fitted or scored.
 """
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from flowtally.frames import cached
-from flowtally.functions.numbers import all_finite
-from flowtally.models.holdout import MARKS, TEST, TRAIN, Fit, Tally, marks_in, marks_of
-from flowtally.models.logistic_scoring import (
-    INTERCEPT,
-    Weights,
-    finite_intercept,
-    fixed_terms,
-    score_rows,
-    term_of,
-    weights_table,
-)
-from flowtally.models.newton import MAX_ITERATIONS, Measurement, Penalty, Search, minimize
-from flowtally.operators.blocks import Blocks, column_matrix, places_among
+from flowtally.models.holdout import Fit, marks_of
+from flowtally.models.logistic_family import LogisticFamily, Request, category_terms
+from flowtally.models.logistic_pipeline import fit_pipeline
+from flowtally.models.logistic_scoring import Weights, fixed_terms, term_of
+from flowtally.models.newton import NO_PENALTY, Penalty
+from flowtally.operators.blocks import Blocks
 from flowtally.schema import Roles
 
+# The work of a shared pass grows with the square of the terms.
 MAX_SHARED_TERMS = 512
-TOLERANCE = 1e-6
-_ROWS_IN_CPU_CACHE = 2000
-
-# The number of a training condition, and the penalty to fit it with.
-Request = tuple[int, Penalty]
-Trainer = Callable[[Sequence[Request]], list[Fit[Weights]]]
 
 
 def fit_logistic(
-    rows: DataFrame, roles: Roles, conditions: Sequence[Column], penalty: Penalty = Penalty()
+    rows: DataFrame, roles: Roles, conditions: Sequence[Column], penalty: Penalty = NO_PENALTY
 ) -> list[Fit[Weights]]:
     """Fit and test one model per training condition, with the dictionaries of its own rows."""
     with logistic_trainer(rows, roles, conditions) as fit:
-        return fit([(number, penalty) for number in range(len(conditions))])
+        return fit([Request(number, penalty) for number in range(len(conditions))])
 
 
 @contextmanager
@@ -57,152 +37,16 @@ def logistic_trainer(
     roles: Roles,
     conditions: Sequence[Column],
     max_shared_terms: int = MAX_SHARED_TERMS,
-) -> Iterator[Trainer]:
-    """Prepare the rows once, for any number of fits."""
-    marks, categories = marks_of(conditions), map(term_of, roles.categories)
-    with Blocks.of(rows, ["label", *roles.numeric], marks, *categories).cached() as blocks:
-        # Torn lines hold all sorts of scraps as categories, but never a full set of numbers.
-        usable = blocks.map(lambda batch: batch.filter(_numbers(batch, roles)[1]))
-        found = usable.distinct(roles.categories, "string").take(max_shared_terms)
-        terms = list(dict.fromkeys([*fixed_terms(roles), *sorted(term for (term,) in found)]))
+) -> Iterator[Callable[[Sequence[Request]], list[Fit[Weights]]]]:
+    """Prepare the rows once, and give a function that fits any number of requests on them."""
+    others = [marks_of(conditions), *map(term_of, roles.categories)]
+    with Blocks.of(rows, ["label", *roles.numeric], *others).cached() as blocks:
+        found = sorted(term for (term,) in category_terms(blocks, roles).take(max_shared_terms))
+        terms = list(dict.fromkeys([*fixed_terms(roles), *found]))
         if len(terms) <= max_shared_terms:
-            yield _SharedPasses(blocks, roles, terms, len(conditions)).fit
+            yield LogisticFamily(blocks, roles, terms, len(conditions)).fit
             return
-    with cached(rows.select("label", *roles.numeric, *roles.categories, marks)) as marked:
-        yield lambda requests: [_fit_alone(marked, roles, *request) for request in requests]
-
-
-@dataclass(frozen=True)
-class _Trial(Measurement):
-    train: Tally
-    test: Tally
-
-
-class _SharedPasses:
-    # A trial's sums are the loss, two tallies, the gradient and the upper half of the curvature.
-    _HEAD = 7
-
-    def __init__(self, blocks: Blocks, roles: Roles, terms: list[str], condition_count: int):
-        self._blocks, self._roles, self._terms = blocks, roles, terms
-        zeros = np.zeros((condition_count, len(terms)))
-        self._at_zero = self._measure(range(condition_count), zeros)
-
-    def fit(self, requests: Sequence[Request]) -> list[Fit[Weights]]:
-        starts = [self._at_zero[number] for number, _ in requests]
-        searches = [
-            Search(_deviations(start), penalty, TOLERANCE)
-            for start, (_, penalty) in zip(starts, requests)
+    with cached(rows):
+        yield lambda requests: [
+            fit_pipeline(rows, roles, conditions[number], penalty) for number, penalty in requests
         ]
-        for search, start in zip(searches, starts):
-            search.advance(start)
-
-        def measure(active: list[int]) -> list[_Trial]:
-            trials = np.array([searches[model].trial for model in active])
-            return self._measure([requests[model][0] for model in active], trials)
-
-        minimize(searches, measure)
-        always = set(fixed_terms(self._roles))
-
-        def result(search: Search, start: _Trial) -> Fit[Weights]:
-            entries = zip(self._terms, search.weights.tolist(), start.curvature[0])
-            model = {term: weight for term, weight, occurs in entries if occurs or term in always}
-            return Fit(model, search.at_weights.train, search.at_weights.test)
-
-        return list(map(result, searches, starts))
-
-    def _measure(self, conditions: Sequence[int], trials: np.ndarray) -> list[_Trial]:
-        roles, terms, head, width = self._roles, self._terms, self._HEAD, len(self._terms)
-        upper = np.triu(np.ones((width, width), bool))
-
-        def add(total: np.ndarray, batch: pa.RecordBatch) -> None:
-            all_labels, all_marks = batch["label"].to_numpy(), marks_in(batch)[list(conditions)]
-            for part, design, usable in _design_matrices(batch, roles, terms):
-                labels = all_labels[part]
-                for sums, marks, margins in zip(total, all_marks[:, part], trials @ design.T):
-                    is_right = usable & ((margins > 0) == labels)
-                    sides = marks == TRAIN, marks == TEST
-                    tallied = (side & kind for side in sides for kind in (True, usable, is_right))
-                    sums[1:head] += list(map(np.count_nonzero, tallied))
-
-                    fitted = np.flatnonzero(sides[0] & usable)
-                    inputs, margin, label = design[fitted], margins[fitted], labels[fitted]
-                    softplus = np.logaddexp(0, margin)
-                    sums[0] += (softplus - label * margin).sum()
-                    sums[head : head + width] += (np.exp(margin - softplus) - label) @ inputs
-                    inputs *= np.exp(margin / 2 - softplus)[:, None]
-                    sums[head + width :] += (inputs.T @ inputs)[upper]
-
-        def as_trial(sums: np.ndarray) -> _Trial:
-            train, test = Tally(*map(int, sums[1:4])), Tally(*map(int, sums[4:head]))
-            means = sums / max(train.scored, 1)
-            curvature = np.empty((width, width))
-            curvature[upper] = curvature.T[upper] = means[head + width :]
-            return _Trial(means[0], means[head : head + width], curvature, train, test)
-
-        size = head + width + np.count_nonzero(upper)
-        return list(map(as_trial, self._blocks.sum(add, (len(trials), size))))
-
-
-def _numbers(batch: pa.RecordBatch, roles: Roles) -> tuple[np.ndarray, np.ndarray]:
-    """The numeric columns of a batch, and which of its rows are finite; the others are zeroed."""
-    numbers = column_matrix(batch, roles.numeric)
-    usable = np.isfinite(numbers).all(axis=0)
-    numbers[:, ~usable] = 0
-    return numbers, usable
-
-
-def _design_matrices(batch: pa.RecordBatch, roles: Roles, terms: list[str]) -> Iterator[tuple]:
-    """Slices of a batch, each with its rows' values of every term and whether they are finite."""
-    numbers, usable = _numbers(batch, roles)
-    slots = [places_among(terms, batch[name]) for name in roles.categories]
-    for start in range(0, len(batch), _ROWS_IN_CPU_CACHE):
-        part = slice(start, start + _ROWS_IN_CPU_CACHE)
-        design = np.zeros((len(usable[part]), len(terms)))
-        design[:, 0] = 1
-        design[:, 1 : 1 + len(numbers)] = numbers[:, part].T
-        for places in slots:
-            design[np.arange(len(design)), places[part]] = 1
-        yield part, design, usable[part]
-
-
-def _deviations(at_zero: _Trial) -> np.ndarray:
-    """Sample deviations. At zero weights, the curvature is a quarter of the mean cross products."""
-    count, products = at_zero.train.scored, 4 * at_zero.curvature
-    variances = products.diagonal() - products[0] ** 2
-    varies = variances > 1e-12 * products.diagonal()
-    return np.sqrt(np.where(varies, variances, 0) * count / max(count - 1, 1))
-
-
-def _fit_alone(rows: DataFrame, roles: Roles, condition: int, penalty: Penalty) -> Fit[Weights]:
-    rows = rows.withColumn("mark", F.col(MARKS)[condition])
-    training = rows.where((F.col("mark") == TRAIN) & all_finite(rows, roles.numeric))
-    model = _fit_pipeline(training, roles, penalty)
-    scored = score_rows(rows, roles, weights_table(rows.sparkSession, model), ["mark", "label"])
-    outcomes = scored.groupBy("mark").agg(F.count("*"), F.count_if(F.expr("prediction = label")))
-    results = {mark: counts for mark, *counts in outcomes.collect()}
-    totals = dict(rows.groupBy("mark").count().collect())
-    return Fit(model, *(Tally(totals.get(m, 0), *results.get(m, (0, 0))) for m in (TRAIN, TEST)))
-
-
-def _fit_pipeline(rows: DataFrame, roles: Roles, penalty: Penalty) -> Weights:
-    weights = dict.fromkeys(fixed_terms(roles), 0.0)
-    if rows.isEmpty():
-        return weights
-    categories = list(roles.categories)
-    indices, blocks = ([f"{name}_{kind}" for name in categories] for kind in ("index", "block"))
-    stages = [
-        StringIndexer(inputCols=categories, outputCols=indices, handleInvalid="keep"),
-        OneHotEncoder(inputCols=indices, outputCols=blocks),
-        VectorAssembler(inputCols=[*roles.numeric, *blocks], outputCol="features"),
-        LogisticRegression(
-            family="binomial",
-            maxIter=MAX_ITERATIONS,
-            regParam=penalty.strength,
-            elasticNetParam=penalty.l1_share,
-        ),
-    ]
-    named = rows.select("label", *roles.numeric, *map(term_of, categories))
-    indexer, *_, model = Pipeline(stages=stages).fit(named).stages
-    terms = [*roles.numeric, *(term for known in indexer.labelsArray for term in known)]
-    fitted = zip(terms, model.coefficients.toArray().tolist(), strict=True)
-    return weights | dict(fitted) | {INTERCEPT: finite_intercept(model.intercept)}

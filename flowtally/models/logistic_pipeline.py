@@ -1,0 +1,59 @@
+"""One logistic model of numeric columns and one-hot categories, by an MLlib pipeline."""
+
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from flowtally.functions.numbers import all_finite
+from flowtally.models.holdout import Fit, Tally
+from flowtally.models.logistic_scoring import (
+    INTERCEPT,
+    Weights,
+    finite_intercept,
+    fixed_terms,
+    score_rows,
+    term_of,
+    weights_table,
+)
+from flowtally.models.newton import MAX_ITERATIONS, Penalty
+from flowtally.schema import Roles
+
+
+def fit_pipeline(rows: DataFrame, roles: Roles, trains: Column, penalty: Penalty) -> Fit[Weights]:
+    """Learn dictionaries and weights where `trains` is true, and test where it is false."""
+    sided = rows.withColumn("_trains", trains)
+    model = _learn(rows.where(trains & all_finite(rows, roles.numeric)), roles, penalty)
+    scored = score_rows(sided, roles, weights_table(rows.sparkSession, model), ["_trains", "label"])
+    is_right = F.col("prediction") == F.col("label")
+    outcomes = scored.groupBy("_trains").agg(F.count("*"), F.count_if(is_right))
+    results = {side: counts for side, *counts in outcomes.collect()}
+    totals = dict(sided.groupBy("_trains").count().collect())
+    train, test = (Tally(totals.get(side, 0), *results.get(side, (0, 0))) for side in (True, False))
+    return Fit(model, train, test)
+
+
+def _learn(rows: DataFrame, roles: Roles, penalty: Penalty) -> Weights:
+    weights = dict.fromkeys(fixed_terms(roles), 0.0)
+    if rows.isEmpty():
+        return weights
+    categories = list(roles.categories)
+    indices, blocks = ([f"{name}_{kind}" for name in categories] for kind in ("index", "block"))
+    stages = [
+        # The encoder drops the last index, which is the indexer's spare one and never occurs here.
+        StringIndexer(inputCols=categories, outputCols=indices, handleInvalid="keep"),
+        OneHotEncoder(inputCols=indices, outputCols=blocks),
+        VectorAssembler(inputCols=[*roles.numeric, *blocks], outputCol="features"),
+        LogisticRegression(
+            family="binomial",
+            maxIter=MAX_ITERATIONS,
+            regParam=penalty.strength,
+            elasticNetParam=penalty.l1_share,
+        ),
+    ]
+    named = rows.select("label", *roles.numeric, *map(term_of, categories))
+    indexer, *_, model = Pipeline(stages=stages).fit(named).stages
+    terms = [*roles.numeric, *(term for known in indexer.labelsArray for term in known)]
+    fitted = zip(terms, model.coefficients.toArray().tolist(), strict=True)
+    return weights | dict(fitted) | {INTERCEPT: finite_intercept(model.intercept)}

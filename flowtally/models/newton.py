@@ -12,6 +12,8 @@ MAX_ITERATIONS = 100
 # One-hot blocks add up to the intercept, so the curvature is singular without a little damping.
 _DAMPING = 1e-10
 _ROUNDING = 1e-12
+_MAX_SHRINKAGE_STEPS = 2000
+_SHRINKAGE_TOLERANCE = 1e-7
 
 
 @dataclass(frozen=True)
@@ -25,6 +27,9 @@ class Penalty:
     l1_share: float = 0.8
 
 
+NO_PENALTY = Penalty()
+
+
 @dataclass(frozen=True)
 class Measurement:
     """The mean log loss at some weights, and its first and second derivatives there."""
@@ -64,15 +69,10 @@ class Search:
         free = self._free
         gradient = (at_trial.gradient + self._l2 * trial)[free]
         curvature = (at_trial.curvature + np.diag(self._l2))[np.ix_(free, free)]
-        unit = 1 / np.sqrt(np.maximum(curvature.diagonal(), np.finfo(float).tiny))
-        step, expected_gain = _best_step(
-            trial[free] / unit,
-            gradient * unit,
-            curvature * unit * unit[:, None] + _DAMPING * np.eye(len(free)),
-            self._l1[free] * unit,
-        )
         self._step = np.zeros(len(trial))
-        self._step[free] = step * unit
+        self._step[free] = step = _best_step(trial[free], gradient, curvature, self._l1[free])
+        l1_change = self._l1 @ (np.abs(self.trial) - np.abs(trial))
+        expected_gain = -(gradient @ step + step @ curvature @ step / 2 + l1_change)
         self.converged = expected_gain < self._tolerance
 
 
@@ -92,26 +92,36 @@ def minimize(
 
 def _best_step(
     weights: np.ndarray, gradient: np.ndarray, curvature: np.ndarray, l1: np.ndarray
-) -> tuple[np.ndarray, float]:
-    """The step that minimises the quadratic model plus the L1 term, and what it would gain."""
+) -> np.ndarray:
+    """The step that minimises the quadratic model plus the L1 term.
+
+    It is found for centred features of unit size, and the intercept then follows from the rest.
+    """
+    damping = _DAMPING * curvature.diagonal() + np.finfo(float).tiny
+    pivot = curvature[0, 0] + damping[0]
+    centre = curvature[0, 1:] / pivot
+    centred = curvature[1:, 1:] + np.diag(damping[1:]) - pivot * np.outer(centre, centre)
+    unit = 1 / np.sqrt(centred.diagonal())
+    slope, centred = (gradient[1:] - gradient[0] * centre) * unit, centred * unit * unit[:, None]
     if l1.any():
-        step = _shrinkage_steps(weights, gradient, curvature, l1) - weights
+        target = _shrinkage_steps(weights[1:] / unit, slope, centred, l1[1:] * unit)
+        step = target * unit - weights[1:]
     else:
-        step = -np.linalg.solve(curvature, gradient)
-    l1_change = l1 @ (np.abs(weights + step) - np.abs(weights))
-    return step, -(gradient @ step + step @ curvature @ step / 2 + l1_change)
+        step = -np.linalg.solve(centred, slope) * unit
+    return np.append(-gradient[0] / pivot - centre @ step, step)
 
 
 def _shrinkage_steps(
     start: np.ndarray, gradient: np.ndarray, curvature: np.ndarray, l1: np.ndarray
 ) -> np.ndarray:
-    """Accelerated proximal gradient descent (Beck and Teboulle, 2009) on the quadratic model."""
+    """Accelerated proximal gradient descent, restarted as by O'Donoghue and Candes (2015)."""
     rate = 1 / np.abs(curvature).sum(axis=1).max()
-    current = ahead = start
-    for iteration in range(2000):
+    current, ahead, streak = start, start, 0
+    for _ in range(_MAX_SHRINKAGE_STEPS):
         moved = ahead - rate * (gradient + curvature @ (ahead - start))
-        previous, current = current, moved - np.clip(moved, -rate * l1, rate * l1)
-        if np.abs(current - ahead).max() < 1e-7:
+        previous, current = current, moved - moved.clip(-rate * l1, rate * l1)
+        if np.abs(current - ahead).max() < _SHRINKAGE_TOLERANCE:
             break
-        ahead = current + iteration / (iteration + 3) * (current - previous)
+        streak = streak + 1 if (current - ahead) @ (current - previous) > 0 else 0
+        ahead = current + streak / (streak + 3) * (current - previous)
     return current

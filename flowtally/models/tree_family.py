@@ -103,6 +103,7 @@ class _Router:
     def __init__(self, trees: Sequence[Tree | _Sapling], features: Sequence[str]):
         self.nodes = [(number, ROOT) for number in range(len(trees))]
         steps = []
+        # The list grows as it is walked, level by level. A leaf sends every row back to itself.
         for place, (number, path) in enumerate(self.nodes):
             if split := trees[number].splits.get(path):
                 steps.append((features.index(split.feature), split.threshold, len(self.nodes)))
@@ -120,6 +121,8 @@ class _Router:
 
 
 class _TrainingData:
+    """The cached rows of a family, and the passes over them."""
+
     def __init__(self, blocks: Blocks, features: Sequence[str], label: str, class_type: str):
         self._blocks, self._features, self._label = blocks, list(features), label
         found = collect_bounded(blocks.distinct([label], class_type), MAX_CLASSES, "classes")

@@ -109,12 +109,16 @@ def fit_logistic(inputs, labels, strength=0.0, multinomial=False, steps=1500):
     rate = 2 * len(design) / np.linalg.eigvalsh(design.T @ design)[-1]
     free_classes = np.ones(truth.shape[1]) if multinomial else np.array([0, 1])
     weights = ahead = np.zeros((design.shape[1], truth.shape[1]))
-    for step in range(steps):
+    streak = 0
+    for _ in range(steps):
         gradient = design.T @ (softmax(design @ ahead) - truth) / len(design) * free_classes
         moved = ahead - rate * gradient
         shrunk = np.maximum(np.abs(moved[1:]) - rate * strength * 0.8, 0)
         moved[1:] = np.sign(moved[1:]) * shrunk / (1 + rate * strength * 0.2)
-        weights, ahead = moved, moved + step / (step + 3) * (moved - weights)
+        if np.abs(moved - ahead).max() < 1e-10:
+            break
+        streak = streak + 1 if ((moved - ahead) * (moved - weights)).sum() > 0 else 0
+        weights, ahead = moved, moved + streak / (streak + 3) * (moved - weights)
     chances = softmax(design @ weights)
     loss = -np.log((chances * truth).sum(axis=1)).mean()
     return loss + elastic_penalty(weights[1:], strength), chances, weights

@@ -10,6 +10,7 @@ from flowtally.functions.sampling import in_training
 from flowtally.models.elastic_net import VectorSet, fit_elastic_net
 from flowtally.models.holdout import Tally
 from flowtally.models.logistic import fit_logistic, logistic_trainer
+from flowtally.models.logistic_family import Request
 from flowtally.models.logistic_scoring import score_rows, weights_table
 from flowtally.models.newton import Measurement, Penalty, Search, minimize
 from flowtally.schema import Roles
@@ -44,7 +45,7 @@ def stored_vectors(spark, lines):
 def test_shared_passes_and_the_mllib_pipeline_agree(rows, penalty):
     def fit(max_shared_terms):
         with logistic_trainer(rows, ROLES, [in_training("id", 1)], max_shared_terms) as trainer:
-            return trainer([(0, penalty)])[0]
+            return trainer([Request(0, penalty)])[0]
 
     shared, alone = fit(100), fit(3)
     assert shared.model.keys() == alone.model.keys() and shared.model["flat"] == 0
@@ -66,6 +67,8 @@ def test_values_unseen_in_training_share_the_slot_of_null(rows):
     assert "kind=c" not in fit.model and fit.model["kind=*"] < fit.model["kind=b"]
     unseen = rows.where("kind = 'c'")
     assert chances(unseen, fit.model) == chances(unseen.withColumn("kind", F.lit(None)), fit.model)
+    scored = score_rows(unseen, ROLES, weights_table(rows.sparkSession, fit.model), ["label"])
+    assert fit.test.correct == scored.where("prediction = label").count()
 
 
 def test_degenerate_training_sets_give_finite_weights(rows):

@@ -2,9 +2,15 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from flowtally.jobs.prepare import labelled
+from flowtally.models.logistic import logistic_trainer
+from flowtally.models.logistic_family import Request
+from flowtally.models.newton import Penalty
 from flowtally.plans import logistic, streams
 from flowtally.schema import CATEGORIES, DECLARED_ROLES, NUMERIC_FEATURES
+from flowtally.sources.tables import read_table
 from tests import brute_force
 from tests.support import to_pandas
 
@@ -60,6 +66,20 @@ def test_holdout_predictions_are_fitted_on_the_training_side(spark, data_dir, re
     assert loss == pytest.approx(brute_force.fit_logistic(terms, train.label)[0], abs=0.001)
 
 
+def test_penalised_fits_reach_the_minimum(spark, data_dir, records):
+    rows = labelled(read_table(spark, data_dir, "connection_records"), NUMERIC_FEATURES)
+    terms, strengths = brute_force.one_hot_terms(records, DECLARED_ROLES), (0.001, 0.1)
+    with logistic_trainer(rows, DECLARED_ROLES, [F.lit(True)]) as fit:
+        fits = fit([Request(0, Penalty(strength)) for strength in strengths])
+    for strength, (model, _, _) in zip(strengths, fits):
+        weights = np.array([model[term] for term in terms])
+        loss = brute_force.log_loss(terms @ weights + model["intercept"], records.label)
+        objective = loss + brute_force.elastic_penalty(weights * terms.std(), strength)
+        minimum, _, exact = brute_force.fit_logistic(terms, records.label, strength)
+        assert objective == pytest.approx(minimum, abs=2e-6)
+        assert np.count_nonzero(weights) == pytest.approx(np.count_nonzero(exact[1:]), rel=0.05)
+
+
 def test_penalty_tuning(spark, data_dir, records):
     results = logistic.logistic_penalty_tuning(spark, data_dir).collect()
     assert [row.strength for row in results] == list(logistic.TUNED_STRENGTHS)
