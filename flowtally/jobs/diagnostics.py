@@ -45,7 +45,7 @@ def run_diagnostics(lines: DataFrame, output: OutputFolder, seed: int = SPLIT_SE
     with one row per family, which is returned.
     """
     spark, parsed = output.spark, parse_vectors(lines)
-    output.table("quarantine", rejected_lines(parsed, has_binary_label()))
+    output.quarantine(rejected_lines(parsed, has_binary_label()))
     vectors = store_with_sides(parsed.where(has_binary_label()), seed)
     training, test = (vectors.where(F.col("side") == name) for name in ("train", "test"))
     models = dict(zip(FAMILIES, side_by_side(spark, partial(fit_elastic_net, training), FAMILIES)))

@@ -30,7 +30,7 @@ def screen_coded_files(
     faulty = csv_records.faulty_lines(lines, DECLARED_TYPES)
     if strict:
         csv_records.refuse_faulty_lines(faulty)
-    return csv_records.complete_rows(lines, DECLARED_TYPES), output.table("quarantine", faulty)
+    return csv_records.complete_rows(lines, DECLARED_TYPES), output.quarantine(faulty)
 
 
 def load_complete(inputs: Paths, output: OutputFolder, strict: bool = False) -> DataFrame:
@@ -66,5 +66,5 @@ def load_vectors(lines: DataFrame, output: OutputFolder) -> DataFrame:
     """Write well-formed lines to `vectors`, which is returned, and the others to `quarantine`."""
     well_formed = F.col("well_formed")
     with cached(parse_vectors(lines)) as parsed:
-        output.table("quarantine", rejected_lines(parsed, well_formed))
+        output.quarantine(rejected_lines(parsed, well_formed))
         return output.table("vectors", parsed.where(well_formed).drop("line", "well_formed"))

@@ -65,6 +65,6 @@ def assemble_for_logistic(
 
 def _set_aside(unusable: DataFrame, fault: str, output: OutputFolder, strict: bool) -> None:
     if not strict:
-        output.table("quarantine", unusable)
+        output.quarantine(unusable)
     elif record := unusable.select("record_id").first():
         raise ValueError(f"Record {record.record_id} {fault}.")

@@ -63,7 +63,10 @@ class VectorSet:
         others = vectors.drop("indices", "values")
         path = scratch_path(spark, "vectors")
         stored = vectors.select(*others.columns, sparse.alias("features"))
-        stored.hint("rebalance").write.parquet(path)
+        if vectors.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism:
+            # A small set iterates much faster in a few full files than in a sliver per core.
+            stored = stored.hint("rebalance")
+        stored.write.parquet(path)
         schema = others.schema[:].add("features", VectorUDT())
         return cls(spark.read.schema(schema).parquet(path), features, positions)
 

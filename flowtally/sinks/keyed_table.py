@@ -1,11 +1,11 @@
 """A Parquet table with one row per key that takes numbered batches of upserts.
 
 Parquet cannot be updated in place, and rewriting a large table for every small batch would cost
-far more than the batch. So each batch is written on its own and merged on reading, and every so
-often the merged state is written out whole.
+far more than the batch. So each batch is written on its own and merged on reading. Whenever several
+folders cover equally many batches they are merged into one, which keeps the folders few and
+rewrites a row only a handful of times in its life.
 
-    <path>/changes/<version>-*  the rows of one batch
-    <path>/merged/<version>-*   the whole table as of that batch
+    <path>/rows/<version>-*     the rows of one batch, or of several up to this one
     <path>/commits/<version>    a marker, written last, naming the folders that make up the table
 
 A batch becomes visible with its marker, all at once, and a version that has a marker is never
@@ -14,7 +14,7 @@ does not name are only history, and can be left to a retention policy.
 """
 
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,14 +47,12 @@ def keeping_greatest(keys: Sequence[str]) -> Merge:
 
 
 class KeyedTable:
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, merge: Merge, max_folders: int = 16
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: str, merge: Merge, fan_in: int = 8):
         self._spark = spark
         self._path = str(path).rstrip("/")
         self._schema = schema
         self._merge = merge
-        self._max_folders = max_folders
+        self._fan_in = fan_in
 
     def commits(self) -> Iterator[dict]:
         """The markers of all committed batches, newest first."""
@@ -75,9 +73,12 @@ class KeyedTable:
         """
         if self._commit(version):
             return False
-        folders = [*self._folders(version - 1), self._write(f"changes/{version}", changes)]
-        if len(folders) > self._max_folders:
-            folders = [self._write(f"merged/{version}", self._merged(folders))]
+        folders = self._folders(version - 1) | {self._write(version, changes): 1}
+        batches = 1
+        while len(alike := [name for name in folders if folders[name] == batches]) >= self._fan_in:
+            batches *= self._fan_in
+            folders = {name: count for name, count in folders.items() if name not in alike}
+            folders[self._write(version, self._merged(alike))] = batches
         commit = {"version": version, "source": source, "folders": folders}
         storage.write_marker(self._spark, f"{self._path}/commits/{version}", commit)
         return True
@@ -85,21 +86,22 @@ class KeyedTable:
     def _commit(self, version: int) -> dict | None:
         return storage.read_marker(self._spark, f"{self._path}/commits/{version}")
 
-    def _folders(self, version: int | None) -> list[str]:
+    def _folders(self, version: int | None) -> dict[str, int]:
+        """The folders of the table as of a version, with the number of batches in each."""
         if version is not None and (commit := self._commit(version)):
             return commit["folders"]
         earlier = (c for c in self.commits() if version is None or c["version"] <= version)
-        return next(earlier, {"folders": []})["folders"]
+        return next(earlier, {"folders": {}})["folders"]
 
-    def _merged(self, folders: Sequence[str]) -> DataFrame:
+    def _merged(self, folders: Collection[str]) -> DataFrame:
         if not folders:
             return small_frame(self._spark, [], self._schema)
         paths = (f"{self._path}/{folder}" for folder in folders)
         rows = self._spark.read.schema(self._schema).parquet(*paths)
         return rows if len(folders) == 1 else self._merge(rows)
 
-    def _write(self, prefix: str, rows: DataFrame) -> str:
+    def _write(self, version: int, rows: DataFrame) -> str:
         # Each attempt has its own folder, so one that never committed is simply never named.
-        folder = f"{prefix}-{uuid.uuid4().hex[:8]}"
+        folder = f"rows/{version}-{uuid.uuid4().hex[:8]}"
         rows.write.parquet(f"{self._path}/{folder}")
         return folder

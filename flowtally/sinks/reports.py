@@ -72,6 +72,10 @@ class OutputFolder:
         self._written(name)
         return stored
 
+    def quarantine(self, rows: DataFrame) -> DataFrame:
+        """Write the table `quarantine`. Its rows are few per task, so they are gathered first."""
+        return self.table("quarantine", rows.hint("rebalance"))
+
     def report(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a summary whose size does not grow with the input as one CSV file; return it."""
         collected = collect_bounded(rows, MAX_SUMMARY_ROWS, f"rows in the summary {name}")

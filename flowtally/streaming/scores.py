@@ -5,10 +5,12 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowtally import storage
+from flowtally.frames import cached
 from flowtally.functions.labels import attack_label
 from flowtally.operators.detectors import has_valid_score, is_flagged
 from flowtally.sinks.keyed_table import KeyedTable, adding, keeping_greatest
-from flowtally.streaming.base import BatchLog, StreamJob
+from flowtally.streaming.base import StreamJob
 
 MATCH_WINDOW = timedelta(hours=1)
 
@@ -41,18 +43,13 @@ class AccuracyMonitorStream(StreamJob):
     A distinct score matches its record if it was given within MATCH_WINDOW of the capture. Either
     may arrive first and arbitrarily late, so a stream-stream join would hold both streams in its
     state for ever, with all copies of a hot key in one task. Instead, arrivals are logged to the
-    table `events`, sorted by day. A batch looks up only its own records on the days it touches,
-    and adds the matches that it completes.
+    table `events`, partitioned by day. A batch looks up only its own records on the days that it
+    touches, and adds the matches that it completes.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._events = BatchLog(
-            spark,
-            f"{self.folder}/events",
-            "record_id long, day date, time timestamp_ntz, detector string, score double,"
-            " is_attack boolean",
-        )
+        self._log = f"{self.folder}/events"
         schema = "detector string, day date, matched long, correct long"
         self._daily = KeyedTable(spark, f"{self.folder}/daily", schema, adding(["detector", "day"]))
 
@@ -71,17 +68,33 @@ class AccuracyMonitorStream(StreamJob):
         return both.where(F.col("time").isNotNull()).withColumn("day", F.to_date("time"))
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
-        arrived = self._events.append(number, batch.sortWithinPartitions("day"))
-        related = arrived.withColumn("batch", F.lit(number))
-        if number > 0:
-            in_reach = (F.col("batch") < number) & F.col("day").isin(_days_in_reach(arrived))
-            earlier = self._events.read().where(in_reach).join(arrived, "record_id", "left_semi")
-            related = related.unionByName(earlier)
-        self._daily.upsert(number, _matches_completed(related, number))
+        with cached(batch.withColumn("batch", F.lit(number))) as arrived:
+            related = self._with_history(arrived, number)
+            self._daily.upsert(number, _matches_completed(related, number))
+            (
+                arrived.hint("rebalance", "day")
+                .write.option("partitionOverwriteMode", "dynamic")
+                .parquet(self._log, mode="overwrite", partitionBy=["day", "batch"])
+            )
 
     def result(self) -> DataFrame:
         return self._daily.read().withColumn("accuracy", F.col("correct") / F.col("matched"))
 
+    def _with_history(self, arrived: DataFrame, number: int) -> DataFrame:
+        """Add the events of earlier batches that could be partners or repeats of the new ones."""
+        logged = set(storage.list_names(self.spark, self._log))
+        partitions = logged and logged & {f"day={day}" for day in _days_in_reach(arrived)}
+        if not partitions:
+            return arrived
+        earlier = (
+            self.spark.read.schema(arrived.schema)
+            .option("basePath", self._log)
+            .parquet(*(f"{self._log}/{name}" for name in partitions))
+            .where(F.col("batch") < number)
+        )
+        touched = arrived.select("record_id", "day").distinct()
+        return arrived.unionByName(earlier.join(touched, "record_id", "left_semi"))
+
 
 def _days_in_reach(events: DataFrame) -> list[date]:
     ends = F.array(*(F.to_date(F.col("time") + shift) for shift in (-MATCH_WINDOW, MATCH_WINDOW)))

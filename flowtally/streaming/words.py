@@ -41,28 +41,24 @@ class DailyTopWordsStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, k: int):
         super().__init__(spark, folder)
         self._k = k
-        schema = "day date, rank int, word string, count long"
-        # With `k` rows per day, the table is small enough to be replaced whole by every batch.
-        self._leaders = KeyedTable(
-            spark, f"{self.folder}/leaders", schema, self._rerank, max_folders=1
-        )
+        schema = "day date, rank int, batch long, word string, count long"
+        latest = keeping_greatest(["day", "rank"])
+        self._leaders = KeyedTable(spark, f"{self.folder}/leaders", schema, latest)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         dated = stream.withColumn("day", F.to_date("written_at")).where(F.col("day").isNotNull())
         return count_words(dated, ["day"])
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
-        _store(self._leaders, number, self._rank(batch))
+        contenders = self._rank(batch).unionByName(self._leaders.read(number - 1).drop("batch"))
+        rankings = self._rank(contenders.groupBy("day", "word").agg(F.max("count").alias("count")))
+        _store(self._leaders, number, rankings.withColumn("batch", F.lit(number).cast("long")))
 
     def result(self) -> DataFrame:
-        return self._leaders.read()
+        return self._leaders.read().drop("batch")
 
     def _rank(self, counts: DataFrame) -> DataFrame:
-        ranked = top_k(counts, ["day"], most_frequent_first(), self._k)
-        return ranked.select("day", "rank", "word", "count")
-
-    def _rerank(self, leaders: DataFrame) -> DataFrame:
-        return self._rank(keeping_greatest(["day", "word"])(leaders.drop("rank")))
+        return top_k(counts, ["day"], most_frequent_first(), self._k)
 
 
 def _store(table: KeyedTable, number: int, changes: DataFrame) -> None:

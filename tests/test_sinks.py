@@ -56,7 +56,7 @@ def test_replacing_results_leaves_other_files_alone(spark, tmp_path):
 class TestKeyedTable:
     @pytest.fixture
     def table(self, spark, tmp_path):
-        return KeyedTable(spark, str(tmp_path), COUNTS, adding(["word"]), max_folders=2)
+        return KeyedTable(spark, str(tmp_path), COUNTS, adding(["word"]), fan_in=2)
 
     def test_batches_are_merged_and_compacted(self, spark, table):
         assert rows_of(table.read()) == []
@@ -64,7 +64,7 @@ class TestKeyedTable:
             assert table.upsert(version, small_frame(spark, [("a", 1), (f"w{version}", 2)], COUNTS))
         assert dict(rows_of(table.read())) == {"a": 5, **{f"w{n}": 2 for n in range(5)}}
         assert dict(rows_of(table.read(1))) == {"a": 2, "w0": 2, "w1": 2}
-        assert all("/merged/4-" in path for path in table.read().inputFiles())
+        assert list(next(table.commits())["folders"].values()) == [4, 1]
 
     def test_a_replayed_batch_changes_nothing(self, spark, table):
         batch = small_frame(spark, [("a", 1)], COUNTS)

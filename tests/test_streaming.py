@@ -18,7 +18,7 @@ from flowtally.streaming.learning import OnlineLogisticStream
 from flowtally.streaming.scores import AccuracyMonitorStream, LatestScoresStream
 from flowtally.streaming.words import DailyTopWordsStream, WordCountStream
 from tests import brute_force
-from tests.support import assert_same_rows, lines_frame, rows_of, run_sql
+from tests.support import assert_same_rows, lines_frame, plan_of, rows_of, run_sql
 
 BATCHES = 3
 
@@ -99,6 +99,19 @@ def test_accuracy_monitor(arriving, with_crash, data_dir):
     assert_result(job, data_dir, streams.STREAM_ACCURACY_MONITOR_SQL)
 
 
+def test_the_monitors_joins_can_split_hot_keys(spark, small_data_dir, tmp_path):
+    adaptive = []
+
+    class Observed(AccuracyMonitorStream):
+        def write_batch(self, batch, number):
+            adaptive.append("AdaptiveSparkPlan" in plan_of(batch.join(batch, "record_id")))
+
+    names = ("detector_scores", "connection_records")
+    tables = (stream_table(spark, small_data_dir, name) for name in names)
+    Observed(spark, str(tmp_path)).catch_up(AccuracyMonitorStream.events(*tables))
+    assert adaptive == [True]
+
+
 def test_accuracy_monitor_matches_across_midnight_in_either_order(spark, tmp_path):
     late = datetime(2025, 3, 1, 23, 30)
     scores = [(record_id, "a", late + timedelta(hours=1), 0.9) for record_id in (1, 2)]
