@@ -19,7 +19,7 @@ from flowtally.frames import cached
 from flowtally.functions.numbers import array_of
 
 # Up to this many cells from all tasks together are simply collected; more are added by a shuffle.
-COLLECTED_CELLS = 32_000_000
+COLLECTED_CELLS = 4_000_000
 
 Batches = Iterable[pa.RecordBatch]
 

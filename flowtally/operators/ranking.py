@@ -31,24 +31,8 @@ def running_sums(
     must not have ties within a group.
     """
     slices = materialize(sliced(rows, by, order))
-
-    group = Window.partitionBy(*by)
-    earlier = group.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    # Only groups that cross a boundary need a shift. That is at most two per slice, whatever the
-    # size of the data, so these rows are safe to broadcast.
-    shifts = (
-        slices.groupBy(*by, SLICE)
-        .agg(*(F.sum(value).alias(f"_{name}") for name, value in sums.items()))
-        .select(
-            *(F.col(key).alias(f"_of_{key}") for key in (*by, SLICE)),
-            *(F.sum(f"_{name}").over(earlier).alias(f"_{name}_before") for name in sums),
-            *(F.sum(f"_{name}").over(group).alias(f"_{name}_total") for name in sums),
-            F.count("*").over(group).alias("_slices"),
-        )
-        .where(F.col("_slices") > 1)
-    )
+    shifts = F.broadcast(_shifts(slices, by, sums))
     same_slice = reduce(and_, (F.col(key).eqNullSafe(F.col(f"_of_{key}")) for key in (*by, SLICE)))
-
     local = Window.partitionBy(*by, SLICE).orderBy(*order)
     so_far = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     entire = local.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -57,7 +41,7 @@ def running_sums(
         before = F.coalesce(f"_{name}_before", F.lit(0))
         added.append((before + F.sum(value).over(so_far)).alias(name))
         added.append(F.coalesce(f"_{name}_total", F.sum(value).over(entire)).alias(f"{name}_total"))
-    return slices.join(F.broadcast(shifts), same_slice, "left").select(*rows.columns, *added)
+    return slices.join(shifts, same_slice, "left").select(*rows.columns, *added)
 
 
 def with_rank(rows: DataFrame, by: Sequence[str], order: Sequence[Column]) -> DataFrame:
@@ -79,3 +63,27 @@ def top_k(rows: DataFrame, by: Sequence[str], order: Sequence[Column], k: int) -
     else:
         ranked = with_rank(rows, by, order).drop("rank_total")
     return ranked.where(F.col("rank") <= k).withColumn("rank", F.col("rank").cast("int"))
+
+
+def _shifts(slices: DataFrame, by: Sequence[str], sums: Mapping[str, Column]) -> DataFrame:
+    """Per slice of each group that spans several: the sums before that slice, and over all.
+
+    Only a slice's first and last group can do so. That makes at most two rows per shuffle
+    partition, whatever the size of the data, so the result is safe to broadcast.
+    """
+    if len(slices.inputFiles()) == 1:
+        # One file is one slice. Spark drops a join with a table that is known to be empty.
+        slices = slices.limit(0)
+    group = Window.partitionBy(*by)
+    earlier = group.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        slices.groupBy(*by, SLICE)
+        .agg(*(F.sum(value).alias(f"_{name}") for name, value in sums.items()))
+        .select(
+            *(F.col(key).alias(f"_of_{key}") for key in (*by, SLICE)),
+            *(F.sum(f"_{name}").over(earlier).alias(f"_{name}_before") for name in sums),
+            *(F.sum(f"_{name}").over(group).alias(f"_{name}_total") for name in sums),
+            F.count("*").over(group).alias("_slices"),
+        )
+        .where(F.col("_slices") > 1)
+    )

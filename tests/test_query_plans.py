@@ -36,6 +36,7 @@ def test_splits_need_neither_sort_nor_shuffle(spark, small_data_dir):
     assert "ReadSchema: struct<record_id:bigint>" in plan and not re.search("Sort|Exchange", plan)
 
 
+@pytest.mark.usefixtures("many_partitions")
 @pytest.mark.parametrize("query", [evaluation.roc_curve, word_plans.word_rank_coverage])
 def test_windows_over_all_rows_are_cut_into_slices(spark, small_data_dir, query):
     over_rows, _ = plan_of(query(spark, small_data_dir)).split("BroadcastExchange")

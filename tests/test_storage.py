@@ -22,6 +22,15 @@ def test_a_cluster_never_falls_back_to_a_local_folder(master):
         storage.shared_root(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_a_local_session_without_a_checkpoint_folder_gets_its_own():
+    context = SimpleNamespace(master="local[2]", folder=None)
+    context.getCheckpointDir = lambda: context.folder
+    context.setCheckpointDir = lambda folder: setattr(context, "folder", folder)
+    session = SimpleNamespace(conf={}, sparkContext=context)
+    assert storage.shared_root(session) == storage.shared_root(session) == context.folder
+    assert Path(context.folder).is_dir()
+
+
 def test_a_torn_marker_reads_as_absent(spark, tmp_path):
     storage.write_marker(spark, f"{tmp_path}/whole", {"wörd": 1})
     Path(tmp_path, "torn").write_text('{"run": ')
