@@ -6,7 +6,7 @@ A node is named by its path: 'T' for the root, plus 'L' or 'R' for each step dow
 
 import logging
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
 from typing import NamedTuple
@@ -22,8 +22,9 @@ log = logging.getLogger(__name__)
 ROOT = "T"
 MAX_CLASSES = 10_000
 MAX_STORED_NODES = 1_000_000
-# Nested conditions are fastest, but more than this many make the generated code too large.
-MAX_INLINED_SPLITS = 63
+# Nested conditions are fastest, as long as the generated code stays small and shallow.
+MAX_INLINED_SPLITS = 127
+MAX_INLINED_DEPTH = 30
 
 
 @dataclass(frozen=True)
@@ -97,18 +98,7 @@ class Tree:
 
     def leaf_number(self) -> Column:
         """The place in `leaves` of the leaf that a row with finite features reaches."""
-        if len(self.splits) > MAX_INLINED_SPLITS:
-            return self._walk_arrays()
-        numbers = {leaf: number for number, leaf in enumerate(self.leaves)}
-
-        def descend(path: str) -> str:
-            if path in numbers:
-                return str(numbers[path])
-            feature, threshold = self.splits[path]
-            test = "false" if threshold is None else f"{quoted(feature)} <= {threshold!r}D"
-            return f"if({test}, {descend(path + 'L')}, {descend(path + 'R')})"
-
-        return F.expr(descend(ROOT))
+        return leaf_numbers([self])[0]
 
     def prediction(self, class_type: str = "double") -> Column:
         classes = literal_array((self.predictions[leaf] for leaf in self.leaves), class_type)
@@ -129,25 +119,58 @@ class Tree:
         heading = f"Decision tree of depth {self.depth} with {len(self.nodes)} nodes"
         return "\n".join([heading, *(line for path in self.nodes for line in lines(path))])
 
-    def _walk_arrays(self) -> Column:
-        """Route through constant arrays, in which the leaves come first, for trees of any size."""
-        inner = sorted(self.splits)
-        number = {path: place for place, path in enumerate([*self.leaves, *inner])}
-        features = sorted({split.feature for split in self.splits.values()})
-        tested = literal_array((features.index(self.splits[path].feature) for path in inner), "int")
-        thresholds = literal_array((self.splits[path].threshold for path in inner), "double")
-        left = literal_array((number[path + "L"] for path in inner), "int")
-        right = literal_array((number[path + "R"] for path in inner), "int")
-
-        def walk(values: Column) -> Column:
-            def step(node: Column, _: Column) -> Column:
-                at = node - len(self.leaves)
-                goes_left = values[tested[at]] <= thresholds[at]
-                return F.when(at < 0, node).when(goes_left, left[at]).otherwise(right[at])
-
-            return F.aggregate(F.array_repeat(F.lit(0), self.depth), F.lit(number[ROOT]), step)
-
-        return F.transform(F.array(array_of(features)), walk)[0]
+
+def leaf_numbers(trees: Sequence[Tree]) -> Column:
+    """The array of a row's `leaf_number` in each of the trees."""
+    too_many = sum(len(tree.splits) for tree in trees) > MAX_INLINED_SPLITS
+    if too_many or any(tree.depth > MAX_INLINED_DEPTH for tree in trees):
+        return _walk_arrays(trees)
+    return F.expr(f"array({', '.join(_nested_conditions(tree, ROOT) for tree in trees)})")
+
+
+def _nested_conditions(tree: Tree, path: str) -> str:
+    if path not in tree.splits:
+        return str(tree.leaves.index(path))
+    feature, threshold = tree.splits[path]
+    test = "false" if threshold is None else f"{quoted(feature)} <= {threshold!r}D"
+    left, right = (_nested_conditions(tree, path + step) for step in "LR")
+    return f"if({test}, {left}, {right})"
+
+
+def _walk_arrays(trees: Sequence[Tree]) -> Column:
+    """Route through one constant array of splits, for trees of any size and number.
+
+    A node is a leaf number, or the negative place of a split, counted from the array's end.
+    """
+    inner = [(number, path) for number, tree in enumerate(trees) for path in tree.splits]
+    code = {node: place - len(inner) for place, node in enumerate(inner)}
+    for number, tree in enumerate(trees):
+        code.update({(number, leaf): place for place, leaf in enumerate(tree.leaves)})
+    features = sorted({split.feature for tree in trees for split in tree.splits.values()})
+    splits = literal_array(
+        (
+            {
+                "feature": features.index(trees[number].splits[path].feature),
+                "threshold": trees[number].splits[path].threshold,
+                "left": code[number, path + "L"],
+                "right": code[number, path + "R"],
+            }
+            for number, path in inner
+        ),
+        "struct<feature:int,threshold:double,left:int,right:int>",
+    )
+    roots = literal_array((code[number, ROOT] for number in range(len(trees))), "int")
+    levels = F.array_repeat(F.lit(0), max(tree.depth for tree in trees))
+
+    def walk(values: Column) -> Column:
+        def step(node: Column, _: Column) -> Column:
+            split = F.element_at(splits, node)
+            goes_left = values[split["feature"]] <= split["threshold"]
+            return F.when(node >= 0, node).when(goes_left, split["left"]).otherwise(split["right"])
+
+        return F.transform(roots, lambda root: F.aggregate(levels, root, step))
+
+    return F.transform(F.array(array_of(features)), walk)[0]
 
 
 def majority(counts: Counter) -> object:

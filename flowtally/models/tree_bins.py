@@ -15,6 +15,7 @@ from flowtally.operators.blocks import Batches, Blocks, column_matrix
 # A grid cell holds the doubles that agree in sign, exponent and this many of the 52 fraction
 # bits. That keeps all whole numbers up to 2048 apart, and otherwise three significant digits.
 GRID_BITS = 10
+SERIES_PER_GROUP = 16
 
 # For a batch: the numbers of the rows that train each tree of the family.
 Membership = Callable[[pa.RecordBatch], Sequence[np.ndarray]]
@@ -33,16 +34,19 @@ def find_thresholds(
                 yield _grid_cells(values.take(rows, axis=1), tree * len(features))
 
     def choose(cells: pa.Table) -> pa.Table:
-        cuts = _cuts(cells.sort_by("low"), max_bins)
-        return pa.table({"series": cells["series"][:1], "cuts": [cuts]})
+        ordered = cells.sort_by([("series", "ascending"), ("low", "ascending")])
+        series, starts = np.unique(ordered["series"], return_index=True)
+        columns = (np.split(ordered[c].to_numpy(), starts[1:]) for c in ("rows", "low", "high"))
+        cuts = [_cuts(rows, low, high, max_bins) for rows, low, high in zip(*columns)]
+        return pa.table({"series": series, "cuts": cuts})
 
-    # A series is one feature of one tree. Its group holds grid cells, not rows: about a thousand
-    # for each doubling of the feature's range, and never more than 2^22.
+    # A series is one feature of one tree. It holds grid cells, not rows: about a thousand for
+    # each doubling of the feature's range, and never more than 2^22.
     chosen = (
         blocks.flat_map(count_cells, "series long, cell long, rows long, low double, high double")
         .groupBy("series", "cell")
         .agg(F.sum("rows").alias("rows"), F.min("low").alias("low"), F.max("high").alias("high"))
-        .groupBy("series")
+        .groupBy(F.floor(F.col("series") / SERIES_PER_GROUP))
         .applyInArrow(choose, "series long, cuts array<double>")
     )
     thresholds = np.full((tree_count * len(features), max_bins - 1), np.inf)
@@ -70,9 +74,8 @@ def _grid_cells(series_values: np.ndarray, first_series: int) -> pa.RecordBatch:
     )
 
 
-def _cuts(cells: pa.Table, max_bins: int) -> np.ndarray:
+def _cuts(rows: np.ndarray, low: np.ndarray, high: np.ndarray, max_bins: int) -> np.ndarray:
     """Midpoints between neighbouring values that leave about equally filled bins."""
-    rows, low, high = (cells[name].to_numpy() for name in ("rows", "low", "high"))
     midpoints = high[:-1] / 2 + low[1:] / 2
     if len(rows) <= max_bins:
         return midpoints

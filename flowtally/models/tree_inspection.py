@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from flowtally.frames import small_frame
 from flowtally.functions.numbers import literal_array
-from flowtally.models.tree import Tree, majority, node_counts
+from flowtally.models.tree import Tree, leaf_numbers, majority, node_counts
 
 
 def score_rows(rows: DataFrame, tree: Tree, keep: Sequence[str]) -> DataFrame:
@@ -30,7 +30,7 @@ def score_rows(rows: DataFrame, tree: Tree, keep: Sequence[str]) -> DataFrame:
 
 def traffic(rows: DataFrame, trees: Sequence[Tree], label: str) -> list[dict[str, Counter]]:
     """For each tree, the class counts of the rows that reach each of its nodes. One scan."""
-    reached = F.posexplode(F.array(*(tree.leaf_number() for tree in trees))).alias("tree", "leaf")
+    reached = F.posexplode(leaf_numbers(trees)).alias("tree", "leaf")
     leaf_counts = [defaultdict(Counter) for _ in trees]
     for tree, leaf, name, count in (
         rows.select(reached, label).groupBy("tree", "leaf", label).count().collect()

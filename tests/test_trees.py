@@ -104,6 +104,19 @@ def test_a_value_at_the_threshold_goes_left(spark, monkeypatch, inlined):
     assert rows_of(routed) == [(0, 0), (1, 1), (2, 0)]
 
 
+@pytest.mark.parametrize("depth", [tree_module.MAX_INLINED_DEPTH, 125, 1500])
+def test_trees_of_any_depth_share_one_scan(spark, depth):
+    paths = ["T" + "R" * level for level in range(depth + 1)]
+    splits = {path: Split("a", float(level)) for level, path in enumerate(paths[:-1])}
+    chain = Tree(splits, {paths[-1]: 1.0, **{path + "L": 0.0 for path in splits}})
+    values = [(3, 0.0, "x"), (10**6, -1.0, "y")]
+    points = small_frame(spark, values, "a long, b double, label string")
+    in_chain, in_stump, in_small = traffic(points, [chain, Tree({}, {"T": 0.0}), SMALL], "label")
+    assert in_chain["TRRRL"] == in_small["TRR"] == {"x": 1}
+    assert in_chain[paths[-1]] == in_small["TRL"] == {"y": 1}
+    assert in_stump == {"T": {"x": 1, "y": 1}}
+
+
 def test_a_deep_tree_routes_rows_as_mllib_does(rows):
     tree = fit_tree(rows, [*INPUTS, "wide"], limits=TreeLimits(depth=12))
     assert len(tree.splits) > tree_module.MAX_INLINED_SPLITS
