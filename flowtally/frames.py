@@ -41,10 +41,10 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores)
 
 
-def side_by_side[T, R](spark: SparkSession, work: Callable[[T], R], items: Sequence[T]) -> list[R]:
+def side_by_side(spark: SparkSession, chains: Iterable[Callable[[], object]]) -> list:
     """Run a few independent chains of jobs at once, so that each fills the others' pauses."""
     with ThreadPoolExecutor(MAX_CONCURRENT_CHAINS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        futures = [pool.submit(inheritable_thread_target(spark)(chain)) for chain in chains]
         return [future.result() for future in futures]
 
 

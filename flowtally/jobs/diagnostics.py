@@ -48,29 +48,32 @@ def run_diagnostics(lines: DataFrame, output: OutputFolder, seed: int = SPLIT_SE
     output.quarantine(rejected_lines(parsed, has_binary_label()))
     vectors = store_with_sides(parsed.where(has_binary_label()), seed)
     training, test = (vectors.where(F.col("side") == name) for name in ("train", "test"))
-    models = dict(zip(FAMILIES, side_by_side(spark, partial(fit_elastic_net, training), FAMILIES)))
-    binomial = models["binomial"]
-
-    def summarize(family: str) -> tuple:
-        model = models[family]
-        output.table(f"{family}_coefficients", model.coefficients().coalesce(1))
-        tested = model.tally(test.rows)
-        counts = sum(model.label_counts.values()), tested.rows
-        objectives = model.entropy, model.losses[-1]
-        auc = roc.area(_training_score_counts(model), []).first().auc
-        return family, *counts, *objectives, model.nonzero_weights, auc, 1 - tested.accuracy
-
-    output.report("loss_history", binomial.loss_history())
-    points = output.table("roc", training_roc(binomial))
-    output.table("false_positive_rates", points.select("fpr"))
-    output.report("preview", score_binary(binomial, test.rows).limit(PREVIEW_ROWS))
-    summary = small_frame(
-        spark,
-        side_by_side(spark, summarize, FAMILIES),
+    models = side_by_side(spark, [partial(fit_elastic_net, training, name) for name in FAMILIES])
+    details = partial(_write_details, models[0], test, output)
+    summaries = [partial(_publish, model, test, output) for model in models]
+    _, *rows = side_by_side(spark, [details, *summaries])
+    schema = (
         "family string, train_count long, test_count long, initial_objective double,"
-        " final_objective double, nonzero_weights long, train_auc double, test_error double",
+        " final_objective double, nonzero_weights long, train_auc double, test_error double"
     )
-    return output.report("summary", summary)
+    return output.report("summary", small_frame(spark, rows, schema))
+
+
+def _write_details(model: ElasticNetModel, test: VectorSet, output: OutputFolder) -> None:
+    output.report("loss_history", model.loss_history())
+    points = output.table("roc", training_roc(model))
+    output.table("false_positive_rates", points.select("fpr"))
+    output.report("preview", score_binary(model, test.rows).limit(PREVIEW_ROWS))
+
+
+def _publish(model: ElasticNetModel, test: VectorSet, output: OutputFolder) -> tuple:
+    """Write a model's coefficients, and return its row of the summary."""
+    output.table(f"{model.family}_coefficients", model.coefficients().coalesce(1))
+    tested = model.tally(test.rows)
+    counts = sum(model.label_counts.values()), tested.rows
+    objectives = model.entropy, model.losses[-1]
+    auc = roc.area(_training_score_counts(model), []).first().auc
+    return model.family, *counts, *objectives, model.nonzero_weights, auc, 1 - tested.accuracy
 
 
 def _training_score_counts(model: ElasticNetModel) -> DataFrame:

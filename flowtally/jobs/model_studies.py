@@ -66,8 +66,7 @@ def _fit_both(records: DataFrame, conditions: Sequence[Column]) -> dict[str, lis
         "tree": lambda: fit_trees(records, FEATURES, conditions),
         "logistic": lambda: fit_logistic(records, DECLARED_ROLES, conditions),
     }
-    fits = side_by_side(records.sparkSession, lambda train: train(), list(trainers.values()))
-    return dict(zip(trainers, fits))
+    return dict(zip(trainers, side_by_side(records.sparkSession, trainers.values())))
 
 
 def _holdout_table(records: DataFrame, conditions: Mapping[object, Column], key: str) -> DataFrame:

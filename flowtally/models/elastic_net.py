@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -78,6 +79,7 @@ class VectorSet:
 class ElasticNetModel:
     """A fitted model with its training set and that set's rows per label."""
 
+    family: str
     training: VectorSet
     label_counts: dict[float, int]
     classes: list[float]
@@ -119,7 +121,7 @@ class ElasticNetModel:
             "feature": np.tile(features, len(intercepts)),
             "weight": np.column_stack([intercepts, self.weights]).ravel(),
         }
-        if self.fitted.getFamily() == "multinomial":
+        if self.family == "multinomial":
             classes = np.repeat(self.classes, len(features)).astype(np.int32)
             columns = {"class_index": classes, **columns}
         return self.training.rows.sparkSession.createDataFrame(pa.table(columns))
@@ -173,7 +175,7 @@ def fit_elastic_net(
         tol=tolerance,
     )
     fitted = learner.fit(training.rows.select(class_number.alias("label"), "features"))
-    return ElasticNetModel(training, label_counts, classes, fitted)
+    return ElasticNetModel(family, training, label_counts, classes, fitted)
 
 
 def penalty_path(training: VectorSet, strengths: Sequence[float]) -> DataFrame:
@@ -186,7 +188,8 @@ def penalty_path(training: VectorSet, strengths: Sequence[float]) -> DataFrame:
         return strength, model.losses[-1], model.nonzero_weights, accuracy
 
     schema = "strength double, objective double, nonzero_weights long, train_accuracy double"
-    return small_frame(spark, side_by_side(spark, summarize, strengths), schema)
+    path = side_by_side(spark, [partial(summarize, strength) for strength in strengths])
+    return small_frame(spark, path, schema)
 
 
 def _renumbered(vectors: DataFrame, features: np.ndarray) -> Column:

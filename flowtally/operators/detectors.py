@@ -1,4 +1,4 @@
-"""Judging detectors by the scores they gave to connections.
+"""Evaluating detectors by the scores they gave to connections.
 
 A score row has `detector`, `record_id`, `scored_at`, the true `label` and the `score`. Repeats
 are collapsed before scores meet the connection table; if a record is still a hot key after that,

@@ -1,4 +1,4 @@
-"""Queries that judge outside detectors by their scores."""
+"""Queries that evaluate outside detectors by their scores."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

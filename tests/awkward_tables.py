@@ -21,8 +21,8 @@ BAD_FIELDS = [
 CLASSES = ["normal", "normal.", " normal ", "normal\t", "Normal", 'a"b', "\\N", "null", "\0x", "#"]
 
 TEXT = [
-    *("", " ", "\t", "A a  b ", "a\tB", "x\xa0y\x1fz\x85w v　u", "zero​width"),
-    *("İstanbul ΟΔΟΣ ΟΔΟΣ. Σ STRAßE", "é é É", "it's \"so\" 'a\"b' back\\slash \x07"),
+    *("", " ", "\t", "A a  b ", "a\tB", "x\xa0y\x1fz\x85w\u2028v\u3000u", "zero\u200bwidth"),
+    *("İstanbul ΟΔΟΣ ΟΔΟΣ. Σ STRAßE", "e\u0301 é É", "it's \"so\" 'a\"b' back\\slash \x07"),
     *("> NOTE: a,b c.", "  >> quoted", "null NaN", "\U0001f331 Ｚ \U000e0001", "-,- aab"),
 ]
 
@@ -35,7 +35,7 @@ VECTORS = [
 COUNTS = [
     *("a\t1", "a\t2", " a\t +4 ", "a \t007", "A\t1", "b\tx", "c\t-1", "d\t1\t2", "e\t1.0", "f"),
     *("\t5", "g\t", "", "z\t1", "z\t-1", "two words\t\t3", "big\t3000000000", "big\t1_0"),
-    *("huge\t9223372036854775808", "\xa0h\t2　"),
+    *("huge\t9223372036854775808", "\xa0h\t2\u3000"),
 ]
 
 
@@ -49,7 +49,7 @@ def csv_line(changes=(), class_name="normal"):
 def csv_lines():
     damaged = [csv_line({position: text}) for text in BAD_FIELDS for position in (0, 2, 24, 40)]
     ragged = ["", "  ", "\t", ",", "1,2,3", csv_line() + ",extra", ",".join([csv_line()] * 600)]
-    classes = [csv_line(class_name=name) for name in [*CLASSES, "", "￿"]]
+    classes = [csv_line(class_name=name) for name in [*CLASSES, "", "\uffff"]]
     return [csv_line(), ",".join([*FEATURES, "attack"]), *damaged, *ragged, *classes]
 
 
