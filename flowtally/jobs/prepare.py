@@ -21,12 +21,13 @@ def labelled(records: DataFrame, finite: tuple[str, ...] = FEATURES) -> DataFram
     return records.where(all_finite(records, finite)).withColumn("label", attack_label("attack"))
 
 
-def as_positional(table: DataFrame) -> DataFrame:
+def as_positional(table: DataFrame, strict: bool = False) -> DataFrame:
     """Any 42-column table of connections in the shape of loaded schemaless files.
 
     Columns are named by position, numbers become doubles, categories text, and `label` is added.
+    Text that is no number becomes null, or is an error in strict mode.
     """
-    renamed = encoding.conform(table, POSITIONAL_TYPES)
+    renamed = encoding.conform(table, POSITIONAL_TYPES, strict)
     return renamed.withColumn("label", attack_label("class_label"))
 
 

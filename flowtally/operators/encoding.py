@@ -22,15 +22,23 @@ _COUNTS = ("learned_count", "total_count")
 _IS_KNOWN = "code IS NOT NULL AND learned_count > 0"
 
 
-def conform(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
+def conform(rows: DataFrame, types: Mapping[str, str], strict: bool = False) -> DataFrame:
     """Name and type all columns by position, or fail if the table has another width.
 
-    A value that does not fit its type becomes null, whether or not ANSI mode is on.
+    A value that does not fit its type becomes null, or is an error in strict mode, whether or not
+    ANSI mode is on.
     """
     if len(rows.columns) != len(types):
         raise ValueError(f"Expected {len(types)} columns, but found {len(rows.columns)}.")
-    casts = (f"try_cast({quoted(name)} AS {types[name]}) AS {quoted(name)}" for name in types)
-    return rows.toDF(*types).selectExpr(*casts)
+
+    def cast(name: str) -> Column:
+        value, typed = F.col(name), F.col(name).try_cast(types[name])
+        if strict:
+            error = F.raise_error(f"A value of {name} is no {types[name]}.")
+            typed = F.when(value.isNotNull(), F.coalesce(typed, error))
+        return typed.alias(name)
+
+    return rows.toDF(*types).select(*map(cast, types))
 
 
 def class_list(rows: DataFrame, column: str) -> DataFrame:

@@ -3,6 +3,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.ml.feature import StringIndexer
 from pyspark.sql import functions as F
 
@@ -30,6 +31,14 @@ def test_conform_checks_the_width_and_casting_forgives(spark):
         encoding.conform(rows, dict.fromkeys(["f0", "f1", "f2"], "double"))
 
 
+def test_strict_casting_fails_on_bad_text_but_not_on_null(spark):
+    rows = small_frame(spark, [("1.5",), (None,), ("?",)], "a string")
+    valid = encoding.conform(rows.limit(2), {"f0": "double"}, strict=True)
+    assert rows_of(valid) == [(1.5,), (None,)]
+    with pytest.raises(SparkRuntimeException, match="A value of f0 is no double"):
+        encoding.conform(rows, {"f0": "double"}, strict=True).collect()
+
+
 def test_slots_are_those_of_mllibs_indexer(spark):
     learned = small_frame(spark, zip([2, 2, 10, 10, 7, 7, 7, 1, None]), "code long")
     rows = small_frame(spark, zip([1, 2, 7, 10, 99, None]), "code long")
