@@ -6,6 +6,8 @@ Paths go through Hadoop's file-system layer, so they can be anything that Spark
 import json
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,6 +32,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder unless it exists, and return its full path, file system included."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    return file_system.makeQualified(location).toString()
+
+
 def write_marker(spark: SparkSession, path: str, content: dict) -> None:
     """Write a small JSON file that records the state of some larger output."""
     file_system, location = _locate(spark, path)
@@ -71,11 +80,26 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
     It lies in a folder that this call creates, and only that folder is removed at exit.
     """
-    folder = f"{shared_root(spark)}/flowtally-{uuid.uuid4().hex}"
+    return f"{_new_scratch_folder(spark)}/{name}"
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new folder on shared storage, which is removed when the block ends."""
+    folder = _new_scratch_folder(spark)
+    try:
+        yield folder
+    finally:
+        file_system, location = _locate(spark, folder)
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)
+
+
+def _new_scratch_folder(spark: SparkSession) -> str:
+    folder = make_folder(spark, f"{shared_root(spark)}/flowtally-{uuid.uuid4().hex}")
     file_system, location = _locate(spark, folder)
-    file_system.mkdirs(location)
     file_system.deleteOnExit(location)
-    return f"{folder}/{name}"
+    return folder
 
 
 def write_table(rows: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
