@@ -3,7 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowtally.llm import mixing, quality, warc
+from flowtally.llm import decontamination, mixing, quality, repeats, warc
+from flowtally.llm.embedding_dedup import near_duplicate_vectors
+from flowtally.llm.extraction import extract_main_text
+from flowtally.llm.jaccard_join import similar_documents
 from flowtally.llm.license_templates import COMMON_NAMES, TEMPLATES
 from flowtally.llm.licenses import scan_licenses
 from flowtally.llm.staging import keep
@@ -17,6 +20,7 @@ URL_RULES = (
     Rule(BLOCK, "example.com", "/de/"),
     Rule(ALLOW, "org", "/fr/"),
 )
+REPEAT_BYTES = 200
 QUALITY_THRESHOLD = 0.3
 SOURCE_WEIGHTS = (5, 2, 1)
 
@@ -60,6 +64,29 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document once every 200-byte string that repeats is removed."""
+    marked = repeats.repeated_spans(read_spread(spark, data_dir, "documents"), REPEAT_BYTES)
+    n_bytes = F.coalesce(F.octet_length("document.text"), F.lit(0)).cast("long")
+    return repeats.kept_bytes(marked).select(
+        "document.doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page as plain text."""
+    return extract_main_text(read_spread(spark, data_dir, "pages"))
+
+
+def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose four-word shingles have a Jaccard similarity of 0.85 or more."""
+    return similar_documents(read_spread(spark, data_dir, "documents"), words=4, threshold=0.85)
+
+
 def held_out() -> Column:
     """Whether a document is in the fifth whose labels are kept for testing. A null id is not."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
@@ -85,6 +112,18 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds an item of the benchmark, and which one most closely."""
+    documents = read_spread(spark, data_dir, "documents")
+    leaks = decontamination.find_leaks(documents, read_table(spark, data_dir, "benchmark"))
+    return decontamination.leak_report(documents, leaks)
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the embeddings whose cosine is 0.9 or more, and keep the first of each group."""
+    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), threshold=0.9)
+
+
 def planned_mix(documents: DataFrame) -> mixing.Mix:
     """A mix as large as the corpus, with SOURCE_WEIGHTS in turn and at most three passes."""
     sizes = mixing.measure(documents)
