@@ -1,7 +1,8 @@
 """Repeated holdout runs: one model per seeded split, with all runs sharing their passes."""
 
 import time
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
+from functools import partial
 from itertools import batched
 from typing import NamedTuple
 
@@ -18,12 +19,12 @@ from flowtally.schema import FEATURES, Roles
 DEFAULT_RUNS = 10
 FIRST_TREE_SEED = 221
 FIRST_LOGISTIC_SEED = 1
-# The cache and the memory of a task grow with the runs that are fitted together.
+# The memory of a task grows with the runs that are fitted together.
 RUNS_PER_FAMILY = 20
 
 
 class RunReport(NamedTuple):
-    """Runs are fitted and evaluated together, so each reports an equal share of that time."""
+    """`elapsed_seconds` adds up the run's share of each pass that fitted or evaluated it."""
 
     run: int
     seed: int
@@ -47,7 +48,7 @@ def tree_runs(
     rows: DataFrame, key: str, label: str, seeds: Mapping[int, int]
 ) -> tuple[list[RunReport], list[Tree]]:
     """Fit and evaluate a tree for each run in `seeds`."""
-    return _run(lambda conditions: fit_trees(rows, FEATURES, conditions, label), key, seeds)
+    return _run(partial(fit_trees, rows, FEATURES, label=label), key, seeds)
 
 
 def logistic_runs(
@@ -57,19 +58,30 @@ def logistic_runs(
 
     Rows with a missing or invalid number are counted on their side, but not fitted or scored.
     """
-    reports, _ = _run(lambda conditions: fit_logistic(rows, roles, conditions), key, seeds)
+    reports, _ = _run(partial(fit_logistic, rows, roles), key, seeds)
     return reports
 
 
+class _Stopwatch:
+    """Charges the time since the last pass, in equal parts, to the runs that a pass served."""
+
+    def __init__(self, runs: int):
+        self.seconds, self._last = [0.0] * runs, time.perf_counter()
+
+    def charge(self, runs: Collection[int]) -> None:
+        started, self._last = self._last, time.perf_counter()
+        for run in runs:
+            self.seconds[run] += (self._last - started) / len(runs)
+
+
 def _run[Model](
-    fit: Callable[[list[Column]], list[Fit[Model]]], key: str, seeds: Mapping[int, int]
+    fit: Callable[..., list[Fit[Model]]], key: str, seeds: Mapping[int, int]
 ) -> tuple[list[RunReport], list[Model]]:
     reports, models = [], []
     for family in batched(seeds.items(), RUNS_PER_FAMILY):
-        started = time.perf_counter()
-        fits = fit([in_training(key, seed) for _, seed in family])
-        seconds = (time.perf_counter() - started) / len(family)
-        for (run, seed), (model, train, test) in zip(family, fits, strict=True):
+        watch = _Stopwatch(len(family))
+        fits = fit([in_training(key, seed) for _, seed in family], on_pass=watch.charge)
+        for (run, seed), (model, train, test), seconds in zip(family, fits, watch.seconds):
             results = train.rows, test.rows, train.accuracy, test.accuracy
             reports.append(RunReport(run, seed, *results, seconds))
             models.append(model)

@@ -14,11 +14,13 @@ from flowtally.frames import small_frame
 from flowtally.functions.sampling import in_training, side
 from flowtally.models.single_tree import fit_tree
 from flowtally.models.tree import ROOT, TreeLimits, trees_table
-from flowtally.models.tree_family import fit_tree_per_group, fit_trees
+from flowtally.models.tree_family import fit_trees
+from flowtally.models.tree_groups import fit_tree_per_group
 from flowtally.models.tree_inspection import score_rows, structure_table, traffic
 from flowtally.operators.splits import split
 from flowtally.schema import FEATURES
 from flowtally.sinks.reports import OutputFolder
+from flowtally.storage import materialize
 
 TOP_NODES = (ROOT, ROOT + "L", ROOT + "R")
 
@@ -42,11 +44,11 @@ def holdout_predictions(records: DataFrame, seed: int) -> DataFrame:
 def class_confusion(records: DataFrame, column: str, seed: int) -> DataFrame:
     """Fit the verbatim classes on one split; count records by side, actual and predicted class."""
     classified = records.where(F.col(column).isNotNull())
-    training, _ = split(classified, "record_id", seed)
+    (fit,) = fit_trees(classified, FEATURES, [in_training("record_id", seed)], column)
     return classified.groupBy(
         side("record_id", seed).alias("side"),
         F.col(column).alias("actual"),
-        fit_tree(training, FEATURES, column).prediction("string").alias("predicted"),
+        fit.model.prediction("string").alias("predicted"),
     ).count()
 
 
@@ -107,27 +109,17 @@ def compare_feature_subsets(
 def train_tree_per_group(records: DataFrame, group: str, output: OutputFolder) -> DataFrame:
     """Fit a tree per value of `group`, and write `trees`, named like 'service=12', and `summary`.
 
-    Each family of trees is written as soon as it is fitted, so their number is not limited.
+    All trees are fitted, written and summarised as tables, so their number is not limited.
     """
-    spark = output.spark
-    schema = (
-        f"{group} {dict(records.dtypes)[group]}, row_count long, attack_count long, leaves int,"
-        " root_feature string, train_accuracy double"
+    nodes = materialize(fit_tree_per_group(records, FEATURES, group))
+    name = F.concat_ws("=", F.lit(group), F.col(group).cast("string")).alias("tree_name")
+    output.table("trees", nodes.select(name, "node_path", "feature", "threshold", "prediction"))
+    normal, attacks = (F.coalesce(F.col("counts")[label], F.lit(0)) for label in (0.0, 1.0))
+    summary = nodes.groupBy(group).agg(
+        F.max(normal + attacks).alias("row_count"),
+        F.max(attacks).alias("attack_count"),
+        F.count("prediction").cast("int").alias("leaves"),
+        F.min_by("feature", "node_path").alias("root_feature"),
+        (F.sum(F.col("counts")[F.col("prediction")]) / F.max(normal + attacks)).alias("train_accuracy"),
     )
-    summary = small_frame(spark, [], schema)
-    for number, family in enumerate(fit_tree_per_group(records, FEATURES, group)):
-        named = {f"{group}={key}": tree for key, tree in family.items()}
-        rows = (
-            (
-                key,
-                tree.counts[ROOT].total(),
-                tree.counts[ROOT][1.0],
-                len(tree.leaves),
-                tree.splits[ROOT].feature if tree.splits else None,
-                tree.accuracy(),
-            )
-            for key, tree in family.items()
-        )
-        output.table("trees", trees_table(spark, named).coalesce(1), append=number > 0)
-        summary = output.table("summary", small_frame(spark, rows, schema).coalesce(1), number > 0)
-    return summary
+    return output.table("summary", summary)

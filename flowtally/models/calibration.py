@@ -1,85 +1,87 @@
-"""Platt scaling: one logistic curve per group that turns raw scores into probabilities."""
+"""Platt scaling: one logistic curve per group that turns raw scores into probabilities.
 
-from collections.abc import Sequence
-from itertools import batched
+The parameters of all groups are a table. Each Newton step joins it to the counts, sums per group,
+and solves the two equations in column expressions. So the passes do not depend on the number of
+groups, and no group's rows are ever gathered.
+"""
 
-import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowtally.frames import cached, small_frame
-from flowtally.models.newton import NO_PENALTY, Measurement, Search, minimize
-from flowtally.storage import scratch_path, write_table
+from flowtally.models.newton import MAX_ITERATIONS
+from flowtally.storage import materialize
 
-GROUPS_PER_FAMILY = 10_000
 TOLERANCE = 1e-20
 
+# Curves are fitted as a + b * x, where x is the score stretched to run from 0 to 1.
+_AT_TRIAL = (
+    "positives + negatives AS rows",
+    "(score - low) / span AS x",
+    "a + step_a + (b + step_b) * x AS margin",
+    "rows / (1 + exp(-margin)) - positives AS residual",
+    "rows / (2 + 2 * cosh(margin)) AS variance",
+)
 _SUMS = (
-    "sum(rows * (greatest(margin, 0) + log1p(exp(-abs(margin)))) - positives * margin)",
-    "sum(residual)",
-    "sum(residual * x)",
-    "sum(variance)",
-    "sum(variance * x)",
-    "sum(variance * x * x)",
+    "sum(rows * (greatest(margin, 0) + log1p(exp(-abs(margin)))) - positives * margin) AS tried",
+    "sum(residual) AS g0",
+    "sum(residual * x) AS g1",
+    "sum(variance) AS h00",
+    "sum(variance * x) AS h01",
+    "sum(variance * x * x) * (1 + 1e-12) AS h11",
+)
+_NEWTON_STEP = (
+    "tried <= loss + 1e-12 * row_count AS better",
+    "try_divide(h01, h00) AS centre",
+    "try_divide(g0 * centre - g1, h11 - h01 * centre) AS next_b",
+    "try_divide(-g0, h00) - centre * next_b AS next_a",
+)
+# Accept the trial and plan the next step, or shorten a step that overshot.
+_ADVANCE = (
+    "if(better, a + step_a, a) AS a",
+    "if(better, b + step_b, b) AS b",
+    "if(better, next_a, step_a / 4) AS step_a",
+    "if(better, next_b, step_b / 4) AS step_b",
+    "if(better, tried, loss) AS loss",
+    f"NOT better OR -(g0 * next_a + g1 * next_b) / 2 > {TOLERANCE} * row_count AS active",
 )
 
 
-def calibrate(counts: DataFrame, by: str, family_size: int = GROUPS_PER_FAMILY) -> DataFrame:
+def calibrate(counts: DataFrame, by: str) -> DataFrame:
     """Per group: `row_count` and the maximum-likelihood `intercept` and `slope`.
 
     `counts` comes from `roc.score_counts`. Both parameters are null where the labels do not
-    overlap in score, as no finite maximum exists then. Each Newton step is one aggregate for a
-    whole family of groups, so no group's rows are ever gathered.
+    overlap in score, as no finite maximum exists then.
     """
-    spark = counts.sparkSession
-    schema = f"{by} {dict(counts.dtypes)[by]}, row_count long, intercept double, slope double"
+    counts = materialize(counts.select(F.struct(by).alias("key"), "score", "positives", "negatives"))
     positive, negative = (F.when(F.col(c) > 0, F.col("score")) for c in ("positives", "negatives"))
     overlap = (F.max(positive) > F.min(negative)) & (F.max(negative) > F.min(positive))
-    curves, path = small_frame(spark, [], schema), scratch_path(spark, "curves")
-    with cached(counts):
-        groups = counts.groupBy(F.col(by).alias("key")).agg(
-            F.sum(F.col("positives") + F.col("negatives")).alias("rows"),
+    curves = materialize(
+        counts.groupBy("key").agg(
+            F.sum(F.col("positives") + F.col("negatives")).alias("row_count"),
             F.min("score").alias("low"),
             (F.max("score") - F.min("score")).alias("span"),
-            overlap.alias("mixed"),
+            *(F.when(overlap, 0.0).alias(name) for name in ("a", "b", "step_a", "step_b")),
+            F.lit(float("inf")).alias("loss"),
+            overlap.alias("active"),
         )
-        for family in batched(groups.toLocalIterator(), family_size):
-            fitted = _fit_family(counts, by, [group for group in family if group.mixed])
-            rows = ((g.key, g.rows, *fitted.get(g.key, (None, None))) for g in family)
-            curves = write_table(small_frame(spark, rows, schema).coalesce(1), path, "append")
-    return curves
+    )
+    for _ in range(MAX_ITERATIONS):
+        if curves.where("active").isEmpty():
+            break
+        finished = curves.where("active IS NOT TRUE")
+        curves = materialize(finished.unionByName(_advanced(curves.where("active"), counts)))
+    slope = F.try_divide("b", "span")
+    return curves.select(
+        "key.*", "row_count", (F.col("a") - slope * F.col("low")).alias("intercept"), slope.alias("slope")
+    )
 
 
-def _fit_family(counts: DataFrame, by: str, groups: Sequence[Row]) -> dict[object, tuple]:
-    """Fit on x, the score stretched to run from 0 to 1, and convert back to the raw score."""
-    searches = [Search(np.array([0.0, 1.0]), NO_PENALTY, TOLERANCE) for _ in groups]
-    schema = f"number int, key {dict(counts.dtypes)[by]}, low double, span double"
-    schema += ", intercept double, slope double"
-
-    def measure(active: list[int]) -> list[Measurement]:
-        ranges = {n: (groups[n].key, groups[n].low, groups[n].span) for n in active}
-        trials = ((n, *ranges[n], *searches[n].trial) for n in active)
-        at_trials = F.broadcast(small_frame(counts.sparkSession, trials, schema))
-        sums = (
-            counts.join(at_trials, F.col(by).eqNullSafe(F.col("key")))
-            .selectExpr(
-                "number",
-                "positives",
-                "positives + negatives AS rows",
-                "(score - low) / span AS x",
-                "intercept + slope * x AS margin",
-                "rows / (1 + exp(-margin)) - positives AS residual",
-                "rows / (2 + 2 * cosh(margin)) AS variance",
-            )
-            .groupBy("number")
-            .agg(*map(F.expr, _SUMS))
-        )
-        means = (np.array(totals) / groups[n].rows for n, *totals in sorted(sums.collect()))
-        return [Measurement(m[0], m[1:3], np.array([m[3:5], m[4:6]])) for m in means]
-
-    minimize(searches, measure)
-    fitted = {}
-    for group, search in zip(groups, searches):
-        slope = search.weights[1] / group.span
-        fitted[group.key] = (search.weights[0] - slope * group.low, slope)
-    return fitted
+def _advanced(curves: DataFrame, counts: DataFrame) -> DataFrame:
+    return (
+        counts.join(curves, "key")
+        .selectExpr("*", *_AT_TRIAL)
+        .groupBy(*curves.columns)
+        .agg(*map(F.expr, _SUMS))
+        .selectExpr("*", *_NEWTON_STEP)
+        .selectExpr("key", "row_count", "low", "span", *_ADVANCE)
+    )

@@ -4,7 +4,7 @@ They take one *training condition* per model: a boolean column that is true on i
 false on its test rows, and null on rows that play no part for it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +15,13 @@ from pyspark.sql import functions as F
 MARKS = "_marks"
 TRAIN, TEST = 1, 0
 
+# Called after each pass over the rows, with the numbers of the conditions that it served.
+OnPass = Callable[[Collection[int]], None]
+
+
+def no_timing(_: Collection[int]) -> None:
+    pass
+
 
 class Tally(NamedTuple):
     """How a model did on some rows. Those it could not score count in `rows` only."""

@@ -1,8 +1,8 @@
 """Fitting logistic regression of a 0/1 `label` on numeric columns and one-hot categories.
 
-Experiments need many models on overlapping rows. While the terms are few, the models are fitted
-as one family in shared passes; beyond that, one by one with an MLlib pipeline on sparse vectors.
-Either way, rows with a non-finite number are counted, but not fitted or scored.
+Experiments need many models on overlapping rows, so models are fitted as one family in shared
+passes, however many terms they have. Rows with a non-finite number are counted, but not fitted or
+scored.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -10,43 +10,31 @@ from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 
-from flowtally.frames import cached
-from flowtally.models.holdout import Fit, marks_of
-from flowtally.models.logistic_family import LogisticFamily, Request, category_terms
-from flowtally.models.logistic_pipeline import fit_pipeline
-from flowtally.models.logistic_scoring import Weights, fixed_terms, term_of
+from flowtally.models.holdout import Fit, OnPass, marks_of, no_timing
+from flowtally.models.logistic_family import LogisticFamily, Request
+from flowtally.models.logistic_scoring import Weights, term_of
 from flowtally.models.newton import NO_PENALTY, Penalty
 from flowtally.operators.blocks import Blocks
 from flowtally.schema import Roles
 
-# The work of a shared pass grows with the square of the terms.
-MAX_SHARED_TERMS = 512
-
 
 def fit_logistic(
-    rows: DataFrame, roles: Roles, conditions: Sequence[Column], penalty: Penalty = NO_PENALTY
+    rows: DataFrame,
+    roles: Roles,
+    conditions: Sequence[Column],
+    penalty: Penalty = NO_PENALTY,
+    on_pass: OnPass = no_timing,
 ) -> list[Fit[Weights]]:
     """Fit and test one model per training condition, with the dictionaries of its own rows."""
-    with logistic_trainer(rows, roles, conditions) as fit:
+    with logistic_trainer(rows, roles, conditions, on_pass) as fit:
         return fit([Request(number, penalty) for number in range(len(conditions))])
 
 
 @contextmanager
 def logistic_trainer(
-    rows: DataFrame,
-    roles: Roles,
-    conditions: Sequence[Column],
-    max_shared_terms: int = MAX_SHARED_TERMS,
+    rows: DataFrame, roles: Roles, conditions: Sequence[Column], on_pass: OnPass = no_timing
 ) -> Iterator[Callable[[Sequence[Request]], list[Fit[Weights]]]]:
     """Prepare the rows once, and give a function that fits any number of requests on them."""
     others = [marks_of(conditions), *map(term_of, roles.categories)]
     with Blocks.of(rows, ["label", *roles.numeric], *others).cached() as blocks:
-        found = sorted(term for (term,) in category_terms(blocks, roles).take(max_shared_terms))
-        terms = list(dict.fromkeys([*fixed_terms(roles), *found]))
-        if len(terms) <= max_shared_terms:
-            yield LogisticFamily(blocks, roles, terms, len(conditions)).fit
-            return
-    with cached(rows):
-        yield lambda requests: [
-            fit_pipeline(rows, roles, conditions[number], penalty) for number, penalty in requests
-        ]
+        yield LogisticFamily(blocks, roles, len(conditions), on_pass).fit

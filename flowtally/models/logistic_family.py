@@ -3,26 +3,31 @@
 In each pass, tasks sum every unfinished model's loss, gradient and curvature over its own training
 rows, and Spark adds those sums. The same pass tallies the model's predictions on both sides, so
 testing needs no pass of its own.
+
+Categories stay sparse: a row costs the same however many values they have. The curvature between
+two rare values is not kept but added to the own curvature of both. That can only shorten a step,
+leaves the minimum where it is, and makes the sums linear in the terms.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import combinations
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
-from flowtally.models.holdout import TEST, TRAIN, Fit, Tally, marks_in
+from flowtally.models.holdout import TEST, TRAIN, Fit, OnPass, Tally, marks_in
 from flowtally.models.logistic_scoring import OTHER, Weights, fixed_terms
-from flowtally.models.newton import Measurement, Penalty, Search, minimize
-from flowtally.operators.blocks import Blocks, column_matrix, places_among
+from flowtally.models.newton import Curvature, Measurement, Penalty, Search, minimize
+from flowtally.operators.blocks import Batches, Blocks, column_matrix, places_among
 from flowtally.schema import Roles
 
 # A model is finished once another step would lower its objective by less than this.
 TOLERANCE = 1e-6
-_ROWS_IN_CPU_CACHE = 2000
+# This many of the commonest category values have their curvature with every other term kept.
+COMMON_VALUES = 32
 
 
 class Request(NamedTuple):
@@ -38,28 +43,21 @@ class _Trial(Measurement):
     test: Tally
 
 
-def category_terms(blocks: Blocks, roles: Roles) -> DataFrame:
-    """The distinct category terms of the usable rows. Torn lines would add all sorts of scraps."""
-    usable = blocks.map(lambda batch: batch.filter(_numbers(batch, roles)[1]))
-    return usable.distinct(roles.categories, "string")
-
-
 class LogisticFamily:
-    """`blocks` hold the label, the numbers, the marks of the conditions and the category terms.
+    """`blocks` hold the label, the numbers, the marks of the conditions and the category terms."""
 
-    `terms` start with the intercept and the numeric columns.
-    """
-
-    def __init__(self, blocks: Blocks, roles: Roles, terms: list[str], condition_count: int):
-        self._blocks, self._roles, self._terms = blocks, roles, terms
-        zeros = np.zeros((condition_count, len(terms)))
+    def __init__(self, blocks: Blocks, roles: Roles, condition_count: int, on_pass: OnPass):
+        self._blocks, self._roles, self._on_pass = blocks, roles, on_pass
+        self._terms = list(dict.fromkeys([*fixed_terms(roles), *_category_terms(blocks, roles)]))
+        self._height = min(len(fixed_terms(roles)) + COMMON_VALUES, len(self._terms))
+        zeros = np.zeros((condition_count, len(self._terms)))
         self._at_zero = self._measure(list(range(condition_count)), zeros)
         self._stand_ins = [self._stand_ins_for(at_zero) for at_zero in self._at_zero]
 
     def fit(self, requests: Sequence[Request]) -> list[Fit[Weights]]:
         searches = []
         for condition, penalty in requests:
-            searches.append(Search(_deviations(self._at_zero[condition]), penalty, TOLERANCE))
+            searches.append(Search(self._deviations(self._at_zero[condition]), penalty, TOLERANCE))
             searches[-1].advance(self._at_zero[condition])
 
         def measure(active: list[int]) -> list[_Trial]:
@@ -78,94 +76,132 @@ class LogisticFamily:
         fixed = {term: self._terms.index(term) for term in fixed_terms(self._roles)}
         return [
             place if term in fixed or occurs else fixed[f"{term.partition('=')[0]}={OTHER}"]
-            for place, (term, occurs) in enumerate(zip(self._terms, at_zero.curvature[0] > 0))
+            for place, (term, occurs) in enumerate(zip(self._terms, at_zero.curvature.head[0] > 0))
         ]
 
+    def _deviations(self, at_zero: _Trial) -> np.ndarray:
+        """Sample deviations. At zero weights, the curvature is a quarter of the mean products."""
+        count, dense = at_zero.train.scored, 1 + len(self._roles.numeric)
+        means = 4 * at_zero.curvature.head[0]
+        squares = np.append(4 * at_zero.curvature.diagonal()[:dense], means[dense:])
+        variances = squares - means**2
+        varies = variances > 1e-12 * squares
+        return np.sqrt(np.where(varies, variances, 0) * count / max(count - 1, 1))
+
     def _result(self, request: Request, search: Search) -> Fit[Weights]:
         own = sorted(set(self._stand_ins[request.condition]))
         model = {self._terms[place]: float(search.weights[place]) for place in own}
         return Fit(model, search.at_weights.train, search.at_weights.test)
 
     def _measure(self, conditions: list[int], trials: np.ndarray) -> list[_Trial]:
-        width = len(self._terms)
-        add = partial(_add_batch, self._roles, self._terms, conditions, trials)
-        totals = self._blocks.sum(add, (len(trials), _Sums.size(width)))
-        return [_Sums(cells, width).as_trial() for cells in totals]
+        shape = self._height, len(self._terms)
+        add = partial(_add_batch, self._roles, self._terms, shape, conditions, trials)
+        totals = self._blocks.sum(add, (len(trials), _Sums.size(*shape)))
+        self._on_pass(conditions)
+        return [_Sums(cells, *shape).as_trial() for cells in totals]
+
+
+class _Category:
+    """One category in a batch: each row's term, and the rows ordered by term to sum over them."""
+
+    def __init__(self, places: np.ndarray, dense: np.ndarray):
+        self.places, self._order = places, np.argsort(places)
+        self.terms, self._firsts = np.unique(places[self._order], return_index=True)
+        self._dense = dense.take(self._order, axis=1)
+
+    def sums(self, values: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(values[self._order], self._firsts)
+
+    def dense_sums(self, weights: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(self._dense * weights[self._order], self._firsts, axis=1)
 
 
 class _Sums:
-    """Named views on the cells in which one model's sums travel."""
+    """Named views on the cells in which one model's sums travel. `head` is an upper triangle."""
 
-    def __init__(self, cells: np.ndarray, width: int):
-        self.loss, self.train, self.test, self.gradient, self.upper_curvature = np.split(
-            cells, [1, 4, 7, 7 + width]
+    def __init__(self, cells: np.ndarray, height: int, width: int):
+        self.loss, self.train, self.test, self.gradient, self.diagonal, head = np.split(
+            cells, [1, 4, 7, 7 + width, 7 + 2 * width]
         )
-        self.upper = ~np.tri(width, k=-1, dtype=bool)
+        self.head = head.reshape(height, width)
 
     @staticmethod
-    def size(width: int) -> int:
-        return 7 + width + width * (width + 1) // 2
-
-    def add_rows(self, inputs: np.ndarray, margins: np.ndarray, labels: np.ndarray) -> None:
-        softplus = np.logaddexp(0, margins)
-        chances = np.exp(margins - softplus)
-        weighted = inputs * np.exp(margins / 2 - softplus)[:, None]
-        self.loss += (softplus - labels * margins).sum()
-        self.gradient += (chances - labels) @ inputs
-        self.upper_curvature += (weighted.T @ weighted)[self.upper]
+    def size(height: int, width: int) -> int:
+        return 7 + (2 + height) * width
+
+    def add_rows(
+        self,
+        dense: np.ndarray,
+        categories: list[_Category],
+        residuals: np.ndarray,
+        variances: np.ndarray,
+    ) -> None:
+        numeric = len(dense)
+        self.gradient[:numeric] += dense @ residuals
+        self.head[:numeric, :numeric] += np.triu(dense * variances @ dense.T)
+        for category in categories:
+            with_numbers = category.dense_sums(variances)
+            self.gradient[category.terms] += category.sums(residuals)
+            self.head[:numeric, category.terms] += with_numbers
+            self.diagonal[category.terms] += with_numbers[0]
+        for one, other in combinations(categories, 2):
+            first, second = np.minimum(one.places, other.places), np.maximum(one.places, other.places)
+            kept = first < len(self.head)
+            np.add.at(self.head, (first[kept], second[kept]), variances[kept])
+            for rare in (first, second):
+                np.add.at(self.diagonal, rare[~kept], variances[~kept])
 
     def as_trial(self) -> _Trial:
         train, test = Tally(*map(int, self.train)), Tally(*map(int, self.test))
-        count, curvature = max(train.scored, 1), np.empty(self.upper.shape)
-        curvature[self.upper] = curvature.T[self.upper] = self.upper_curvature
-        return _Trial(self.loss[0] / count, self.gradient / count, curvature / count, train, test)
+        count, (height, width) = max(train.scored, 1), self.head.shape
+        head = self.head / count
+        head[:, :height] += np.triu(head[:, :height], 1).T
+        curvature = Curvature(head, np.zeros(width - height)).plus_diagonal(self.diagonal / count)
+        return _Trial(self.loss[0] / count, self.gradient / count, curvature, train, test)
+
+
+def _category_terms(blocks: Blocks, roles: Roles) -> list[str]:
+    """The category terms of the usable rows, the commonest first. Torn lines would add scraps."""
+
+    def count(batch: pa.RecordBatch) -> Batches:
+        usable = batch.filter(_dense_inputs(batch, roles)[1])
+        for name in roles.categories:
+            yield pa.record_batch(usable[name].value_counts().flatten(), ["term", "rows"])
+
+    counted = blocks.flat_map(count, "term string, rows long").groupBy("term").sum("rows").collect()
+    return [term for term, _ in sorted(counted, key=lambda entry: (-entry[1], entry[0]))]
 
 
 def _add_batch(
     roles: Roles,
     terms: list[str],
+    shape: tuple[int, int],
     conditions: list[int],
     trials: np.ndarray,
     total: np.ndarray,
     batch: pa.RecordBatch,
 ) -> None:
-    models = [_Sums(cells, len(terms)) for cells in total]
-    all_labels, all_marks = batch["label"].to_numpy(), marks_in(batch)[conditions]
-    for part, design, usable in _design_matrices(batch, roles, terms):
-        labels = all_labels[part]
-        for sums, marks, margins in zip(models, all_marks[:, part], trials @ design.T):
-            is_right = usable & ((margins > 0) == labels)
-            for tally, side in ((sums.train, marks == TRAIN), (sums.test, marks == TEST)):
-                tally += side.sum(), (side & usable).sum(), (side & is_right).sum()
-            fitted = np.flatnonzero((marks == TRAIN) & usable)
-            sums.add_rows(design[fitted], margins[fitted], labels[fitted])
-
-
-def _numbers(batch: pa.RecordBatch, roles: Roles) -> tuple[np.ndarray, np.ndarray]:
-    """The numeric columns of a batch, and which of its rows are finite; the others are zeroed."""
-    numbers = column_matrix(batch, roles.numeric)
-    usable = np.isfinite(numbers).all(axis=0)
-    numbers[:, ~usable] = 0
-    return numbers, usable
-
-
-def _design_matrices(batch: pa.RecordBatch, roles: Roles, terms: list[str]) -> Iterator[tuple]:
-    """Slices of a batch, each with its rows' values of every term and whether they are finite."""
-    numbers, usable = _numbers(batch, roles)
-    slots = [places_among(terms, batch[name]) for name in roles.categories]
-    for start in range(0, len(batch), _ROWS_IN_CPU_CACHE):
-        part = slice(start, start + _ROWS_IN_CPU_CACHE)
-        design = np.zeros((len(usable[part]), len(terms)))
-        design[:, 0] = 1
-        design[:, 1 : 1 + len(numbers)] = numbers[:, part].T
-        for places in slots:
-            design[np.arange(len(design)), places[part]] = 1
-        yield part, design, usable[part]
-
-
-def _deviations(at_zero: _Trial) -> np.ndarray:
-    """Sample deviations. At zero weights, the curvature is a quarter of the mean cross products."""
-    count, products = at_zero.train.scored, 4 * at_zero.curvature
-    variances = products.diagonal() - products[0] ** 2
-    varies = variances > 1e-12 * products.diagonal()
-    return np.sqrt(np.where(varies, variances, 0) * count / max(count - 1, 1))
+    dense, usable = _dense_inputs(batch, roles)
+    # Only rows that are not usable have unknown terms, and those rows weigh nothing.
+    places = [places_among(terms, batch[name]).clip(0) for name in roles.categories]
+    categories, labels = [_Category(own, dense) for own in places], batch["label"].to_numpy()
+    for cells, marks, trial in zip(total, marks_in(batch)[conditions], trials):
+        sums = _Sums(cells, *shape)
+        margins = trial[: len(dense)] @ dense + sum(trial[own] for own in places)
+        is_right = usable & ((margins > 0) == labels)
+        for tally, side in ((sums.train, marks == TRAIN), (sums.test, marks == TEST)):
+            tally += side.sum(), (side & usable).sum(), (side & is_right).sum()
+        fitted = (marks == TRAIN) & usable
+        margins = np.where(fitted, margins, 0)
+        softplus = np.logaddexp(0, margins)
+        sums.loss += (softplus - labels * margins) @ fitted
+        residuals, variances = np.exp(margins - softplus) - labels, np.exp(margins - 2 * softplus)
+        sums.add_rows(dense, categories, residuals * fitted, variances * fitted)
+
+
+def _dense_inputs(batch: pa.RecordBatch, roles: Roles) -> tuple[np.ndarray, np.ndarray]:
+    """Ones and the numeric columns of a batch, and which rows are finite; the others are zeroed."""
+    dense = np.vstack([np.ones(len(batch)), column_matrix(batch, roles.numeric)])
+    usable = np.isfinite(dense).all(axis=0)
+    dense[:, ~usable] = 0
+    return dense, usable

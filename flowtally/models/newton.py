@@ -14,6 +14,7 @@ _DAMPING = 1e-10
 _ROUNDING = 1e-12
 _MAX_SHRINKAGE_STEPS = 2000
 _SHRINKAGE_TOLERANCE = 1e-7
+_POWER_STEPS = 50
 
 
 @dataclass(frozen=True)
@@ -30,13 +31,53 @@ class Penalty:
 NO_PENALTY = Penalty()
 
 
+@dataclass(frozen=True)
+class Curvature:
+    """A symmetric matrix of which the first rows, `head`, are full and the rest is the diagonal `tail`.
+
+    With a head of bounded height, its size and the cost of solving with it are linear in the terms.
+    """
+
+    head: np.ndarray
+    tail: np.ndarray
+
+    def diagonal(self) -> np.ndarray:
+        return np.append(self.head.diagonal(), self.tail)
+
+    def plus_diagonal(self, added: np.ndarray) -> "Curvature":
+        height, head = len(self.head), self.head.copy()
+        head[range(height), range(height)] += added[:height]
+        return Curvature(head, self.tail + added[height:])
+
+    def restricted(self, terms: np.ndarray) -> "Curvature":
+        """The rows and columns of some terms, given in ascending order."""
+        in_head = terms < len(self.head)
+        return Curvature(
+            self.head[np.ix_(terms[in_head], terms)], self.tail[terms[~in_head] - len(self.head)]
+        )
+
+    def __matmul__(self, vector: np.ndarray) -> np.ndarray:
+        height = len(self.head)
+        below = vector[:height] @ self.head[:, height:] + self.tail * vector[height:]
+        return np.concatenate([self.head @ vector, below])
+
+    def solve(self, target: np.ndarray) -> np.ndarray:
+        """Eliminate the tail, and solve for the head with its terms scaled to unit size."""
+        height = len(self.head)
+        square, border = self.head[:, :height], self.head[:, height:]
+        ratios, unit = border / self.tail, 1 / np.sqrt(square.diagonal())
+        reduced = (square - ratios @ border.T) * unit * unit[:, None]
+        first = np.linalg.solve(reduced, (target[:height] - ratios @ target[height:]) * unit) * unit
+        return np.append(first, (target[height:] - first @ border) / self.tail)
+
+
 @dataclass(frozen=True)
 class Measurement:
-    """The mean log loss at some weights, and its first and second derivatives there."""
+    """The mean log loss at some weights, its gradient, and its curvature or an upper bound of that."""
 
     loss: float
     gradient: np.ndarray
-    curvature: np.ndarray
+    curvature: Curvature
 
 
 class Search:
@@ -68,11 +109,11 @@ class Search:
         self.weights, self.at_weights, self._objective = trial, at_trial, objective
         free = self._free
         gradient = (at_trial.gradient + self._l2 * trial)[free]
-        curvature = (at_trial.curvature + np.diag(self._l2))[np.ix_(free, free)]
+        curvature = at_trial.curvature.restricted(free).plus_diagonal(self._l2[free])
         self._step = np.zeros(len(trial))
         self._step[free] = step = _best_step(trial[free], gradient, curvature, self._l1[free])
         l1_change = self._l1 @ (np.abs(self.trial) - np.abs(trial))
-        expected_gain = -(gradient @ step + step @ curvature @ step / 2 + l1_change)
+        expected_gain = -(gradient @ step + step @ (curvature @ step) / 2 + l1_change)
         self.converged = expected_gain < self._tolerance
 
 
@@ -91,34 +132,45 @@ def minimize(
 
 
 def _best_step(
-    weights: np.ndarray, gradient: np.ndarray, curvature: np.ndarray, l1: np.ndarray
+    weights: np.ndarray, gradient: np.ndarray, curvature: Curvature, l1: np.ndarray
 ) -> np.ndarray:
     """The step that minimises the quadratic model plus the L1 term.
 
-    It is found for centred features of unit size, and the intercept then follows from the rest.
+    With such a term it is found for centred features of unit size, and the intercept then follows.
     """
-    damping = _DAMPING * curvature.diagonal() + np.finfo(float).tiny
-    pivot = curvature[0, 0] + damping[0]
-    centre = curvature[0, 1:] / pivot
-    centred = curvature[1:, 1:] + np.diag(damping[1:]) - pivot * np.outer(centre, centre)
-    unit = 1 / np.sqrt(centred.diagonal())
-    slope, centred = (gradient[1:] - gradient[0] * centre) * unit, centred * unit * unit[:, None]
-    if l1.any():
-        target = _shrinkage_steps(weights[1:] / unit, slope, centred, l1[1:] * unit)
-        step = target * unit - weights[1:]
-    else:
-        step = -np.linalg.solve(centred, slope) * unit
+    damped = curvature.plus_diagonal(_DAMPING * curvature.diagonal() + np.finfo(float).tiny)
+    if not l1.any():
+        return -damped.solve(gradient)
+    pivot = damped.head[0, 0]
+    centre = damped.head[0, 1:] / pivot
+    unit = 1 / np.sqrt(damped.diagonal()[1:] - pivot * centre**2)
+
+    def bend(direction: np.ndarray) -> np.ndarray:
+        raw = direction * unit
+        return (damped @ np.concatenate([[-centre @ raw], raw]))[1:] * unit
+
+    slope = (gradient[1:] - gradient[0] * centre) * unit
+    step = _shrinkage_steps(weights[1:] / unit, slope, bend, l1[1:] * unit) * unit - weights[1:]
     return np.append(-gradient[0] / pivot - centre @ step, step)
 
 
 def _shrinkage_steps(
-    start: np.ndarray, gradient: np.ndarray, curvature: np.ndarray, l1: np.ndarray
+    start: np.ndarray,
+    gradient: np.ndarray,
+    bend: Callable[[np.ndarray], np.ndarray],
+    l1: np.ndarray,
 ) -> np.ndarray:
-    """Accelerated proximal gradient descent, restarted as by O'Donoghue and Candes (2015)."""
-    rate = 1 / np.abs(curvature).sum(axis=1).max()
+    """Accelerated proximal gradient descent, restarted as by O'Donoghue and Candes (2015).
+
+    `bend` multiplies by the curvature, whose largest eigenvalue sets the rate.
+    """
+    steepest = np.random.default_rng(0).normal(size=len(start))
+    for _ in range(_POWER_STEPS):
+        steepest = bend(steepest / np.linalg.norm(steepest))
+    rate = 0.9 / np.linalg.norm(steepest)
     current, ahead, streak = start, start, 0
     for _ in range(_MAX_SHRINKAGE_STEPS):
-        moved = ahead - rate * (gradient + curvature @ (ahead - start))
+        moved = ahead - rate * (gradient + bend(ahead - start))
         previous, current = current, moved - moved.clip(-rate * l1, rate * l1)
         if np.abs(current - ahead).max() < _SHRINKAGE_TOLERANCE:
             break

@@ -1,4 +1,4 @@
-"""Fitting one decision tree with MLlib. For several at a time, see `tree_family`."""
+"""Fitting one decision tree with MLlib. For several, or for many classes, see `tree_family`."""
 
 import re
 from collections import Counter
@@ -11,9 +11,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowtally.frames import cached, collect_bounded
+from flowtally.frames import cached
 from flowtally.functions.numbers import array_of
-from flowtally.models.tree import MAX_CLASSES, ROOT, Split, Tree, TreeLimits
+from flowtally.models.tree import ROOT, Split, Tree, TreeLimits
 
 _NODE = re.compile(r"^ *(?:If \(feature (\d+) <= (\S+)\)|Predict: \S+)$", re.MULTILINE)
 
@@ -32,7 +32,7 @@ def fit_tree(
         array_to_vector(array_of(features)).alias("features"),
     )
     with cached(vectors):
-        classes = collect_bounded(vectors.groupBy("name", "class").count(), MAX_CLASSES, "classes")
+        classes = vectors.groupBy("name", "class").count().collect()
         if len(classes) < 2:
             return Tree.fitted({}, {ROOT: Counter({value: count for _, value, count in classes})})
         indexer = StringIndexerModel.from_labels(sorted(c.name for c in classes), "name", "label")

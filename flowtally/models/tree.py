@@ -20,7 +20,6 @@ from flowtally.functions.numbers import array_of, literal_array, quoted
 log = logging.getLogger(__name__)
 
 ROOT = "T"
-MAX_CLASSES = 10_000
 MAX_STORED_NODES = 1_000_000
 # Nested conditions are fastest, as long as the generated code stays small and shallow.
 MAX_INLINED_SPLITS = 127

@@ -1,71 +1,111 @@
 """Candidate thresholds for a family of trees, each from its own training rows.
 
-Values are counted on a fixed grid instead of being sampled or sketched. Such counts merge exactly,
-so the thresholds, and with them the trees, are the same however the rows are partitioned.
+Values are counted on a grid instead of being sampled or sketched. Such counts merge exactly, so the
+thresholds, and with them the trees, are the same however the rows are partitioned. A cell that is
+crowded with several values is counted again on a finer grid, down to single values if need be. So
+thresholds follow the ranks of the values, whatever their scale or offset.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowtally.operators.blocks import Batches, Blocks, column_matrix
 
-# A grid cell holds the doubles that agree in sign, exponent and this many of the 52 fraction
-# bits. That keeps all whole numbers up to 2048 apart, and otherwise three significant digits.
-GRID_BITS = 10
+# The first grid has 2^10 cells per doubling of the values; a crowded cell is cut into up to 2^11.
+FIRST_SHIFT = 42
+ZOOM_BITS = 11
+CELLS_PER_BIN = 4
 SERIES_PER_GROUP = 16
 
 # For a batch: the numbers of the rows that train each tree of the family.
 Membership = Callable[[pa.RecordBatch], Sequence[np.ndarray]]
+# By series, which is one feature of one tree: the ranges to cut finer, the widest first.
+Zooms = Mapping[int, list[tuple[float, float]]]
 
 
 def find_thresholds(
     blocks: Blocks, features: Sequence[str], members: Membership, tree_count: int, max_bins: int
 ) -> np.ndarray:
-    """Ascending thresholds by tree and feature, padded with infinity to `max_bins` - 1."""
+    """Ascending thresholds by tree and feature, padded with infinity to `max_bins` - 1.
+
+    That takes one pass if no cell is crowded, and never more than five.
+    """
+    thresholds = np.full((tree_count * len(features), max_bins - 1), np.inf)
+    zooms = {series: [] for series in range(len(thresholds))}
+    while zooms:
+        finer = {}
+        for series, cuts, lows, highs in _choose(blocks, features, members, zooms, max_bins).collect():
+            if lows:
+                finer[series] = [*zooms[series], *zip(lows, highs)]
+            else:
+                thresholds[series, : len(cuts)] = cuts
+        zooms = finer
+    return thresholds.reshape(tree_count, len(features), max_bins - 1)
+
+
+def _choose(
+    blocks: Blocks, features: Sequence[str], members: Membership, zooms: Zooms, max_bins: int
+) -> DataFrame:
+    """For each series in `zooms`: its thresholds, and the ends of its crowded cells."""
 
     def count_cells(batch: pa.RecordBatch) -> Batches:
         # Adding zero turns -0.0, which has a cell of its own, into 0.0.
         values = column_matrix(batch, features) + 0.0
+        trees, places = np.divmod(list(zooms), len(features))
         for tree, rows in enumerate(members(batch)):
-            if len(rows):
-                yield _grid_cells(values.take(rows, axis=1), tree * len(features))
+            if len(rows) and len(own := places[trees == tree]):
+                yield _grid_cells(values[own].take(rows, axis=1), tree * len(features) + own, zooms)
 
     def choose(cells: pa.Table) -> pa.Table:
         ordered = cells.sort_by([("series", "ascending"), ("low", "ascending")])
         series, starts = np.unique(ordered["series"], return_index=True)
         columns = (np.split(ordered[c].to_numpy(), starts[1:]) for c in ("rows", "low", "high"))
-        cuts = [_cuts(rows, low, high, max_bins) for rows, low, high in zip(*columns)]
-        return pa.table({"series": series, "cuts": cuts})
+        chosen = []
+        for rows, low, high in zip(*columns):
+            overfull = rows * max_bins * CELLS_PER_BIN > rows.sum()
+            crowded = (low < high) & (overfull | (len(rows) < max_bins))
+            chosen.append((_cuts(rows, low, high, max_bins), low[crowded], high[crowded]))
+        return pa.table([series, *map(list, zip(*chosen))], ["series", "cuts", "lows", "highs"])
 
-    # A series is one feature of one tree. It holds grid cells, not rows: about a thousand for
-    # each doubling of the feature's range, and never more than 2^22.
-    chosen = (
+    # A series holds grid cells, not rows: about a thousand for each doubling of the feature's range.
+    return (
         blocks.flat_map(count_cells, "series long, cell long, rows long, low double, high double")
         .groupBy("series", "cell")
         .agg(F.sum("rows").alias("rows"), F.min("low").alias("low"), F.max("high").alias("high"))
         .groupBy(F.floor(F.col("series") / SERIES_PER_GROUP))
-        .applyInArrow(choose, "series long, cuts array<double>")
+        .applyInArrow(
+            choose, "series long, cuts array<double>, lows array<double>, highs array<double>"
+        )
     )
-    thresholds = np.full((tree_count * len(features), max_bins - 1), np.inf)
-    for series, cuts in chosen.collect():
-        thresholds[series, : len(cuts)] = cuts
-    return thresholds.reshape(tree_count, len(features), max_bins - 1)
 
 
-def _grid_cells(series_values: np.ndarray, first_series: int) -> pa.RecordBatch:
-    length = series_values.shape[1]
-    values = np.sort(series_values).ravel()
-    cells = values.view(np.int64) >> (52 - GRID_BITS)
+def _ordered_codes(values: np.ndarray) -> np.ndarray:
+    """Integers in the order of the doubles, neighbouring doubles one apart."""
+    bits = values.view(np.int64)
+    return bits ^ (bits >> 63 & np.iinfo(np.int64).max)
+
+
+def _grid_cells(series_values: np.ndarray, series: np.ndarray, zooms: Zooms) -> pa.RecordBatch:
+    values = np.sort(series_values)
+    cells = _ordered_codes(values) >> FIRST_SHIFT << FIRST_SHIFT
+    for number, own_values, own_cells in zip(series.tolist(), values, cells):
+        for low, high in zooms[number]:
+            width = np.diff(_ordered_codes(np.array([low, high]))).item()
+            shift = max(width.bit_length() - ZOOM_BITS, 0)
+            inside = slice(own_values.searchsorted(low), own_values.searchsorted(high, "right"))
+            own_cells[inside] = _ordered_codes(own_values[inside]) >> shift << shift
+    length, values, cells = values.shape[1], values.ravel(), cells.ravel()
     is_first = np.append(True, cells[1:] != cells[:-1])
     is_first[::length] = True
     starts = np.flatnonzero(is_first)
     ends = np.append(starts[1:], len(values))
     return pa.record_batch(
         {
-            "series": first_series + starts // length,
+            "series": series[starts // length],
             "cell": cells[starts],
             "rows": ends - starts,
             "low": values[starts],
@@ -77,6 +117,7 @@ def _grid_cells(series_values: np.ndarray, first_series: int) -> pa.RecordBatch:
 def _cuts(rows: np.ndarray, low: np.ndarray, high: np.ndarray, max_bins: int) -> np.ndarray:
     """Midpoints between neighbouring values that leave about equally filled bins."""
     midpoints = high[:-1] / 2 + low[1:] / 2
+    midpoints = np.where(midpoints < low[1:], midpoints, high[:-1])
     if len(rows) <= max_bins:
         return midpoints
     # A dominant value weighs no more than one full bin, or it would use up the others' thresholds.

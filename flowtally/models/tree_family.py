@@ -1,31 +1,32 @@
-"""Fitting many Gini trees on different rows of one table, in shared passes.
+"""Fitting several Gini trees on overlapping rows of one table, in shared passes.
 
-MLlib fits one training set at a time, so ten seeded runs, or a tree for each of seventy services,
-would cost that many times the scans and caches. Here the input is read once, and one pass per
-level serves all trees: tasks count classes per node, feature and bin, and Spark adds the counts.
-No tree's rows are ever brought together, so a group with a third of all rows is like any other.
+MLlib fits one training set at a time, so ten seeded runs would cost ten times the scans and caches.
+Here the input is read and cached once, and one pass per level serves all trees: tasks count rows by
+node, feature, class and bin, and Spark adds the counts and picks each node's split from them.
 """
 
-from collections import Counter
-from collections.abc import Collection, Iterator, Sequence
-from dataclasses import dataclass, field
-from itertools import batched
-from typing import NamedTuple
+from collections import Counter, defaultdict
+from collections.abc import Collection, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowtally.frames import collect_bounded
-from flowtally.models.holdout import TEST, TRAIN, Fit, Tally, marks_in, marks_of
-from flowtally.models.tree import MAX_CLASSES, ROOT, Split, Tree, TreeLimits
-from flowtally.models.tree_bins import Membership, find_thresholds
-from flowtally.operators.blocks import Blocks, column_matrix, places_among
+from flowtally.models.holdout import TEST, TRAIN, Fit, OnPass, Tally, marks_in, marks_of, no_timing
+from flowtally.models.tree import ROOT, Split, Tree, TreeLimits
+from flowtally.models.tree_bins import find_thresholds
+from flowtally.models.tree_splits import NO_FEATURE, best_splits, counts_schema, splits_schema
+from flowtally.operators.blocks import (
+    COLLECTED_CELLS,
+    Batches,
+    Blocks,
+    column_matrix,
+    places_among,
+)
 
-TREES_PER_FAMILY = 256
-# The histograms of one pass take at most 64 MB per task; a wider level takes several passes.
-HISTOGRAM_CELLS = 8_000_000
+# A task counts this many rows at a time, so that it sends far fewer counts than it has rows.
+ROWS_PER_COUNT = 50_000
 
 
 def fit_trees(
@@ -35,77 +36,41 @@ def fit_trees(
     label: str = "label",
     feature_subsets: Sequence[Collection[str]] | None = None,
     limits: TreeLimits = TreeLimits(),
+    on_pass: OnPass = no_timing,
 ) -> list[Fit[Tree]]:
     """Fit and test one tree per training condition; a class it never saw counts as wrong.
 
-    Rows need finite features and a non-null class. `feature_subsets` can restrict each tree to
-    some of the features.
+    Rows need finite features and a non-null class, of which there may be any number.
+    `feature_subsets` can restrict each tree to some of the features.
     """
-    subsets = feature_subsets or [features] * len(conditions)
-
-    def side(mark: int) -> Membership:
-        return lambda batch: [np.flatnonzero(marks == mark) for marks in marks_in(batch)]
-
-    with Blocks.of(rows, features, label, marks_of(conditions)).cached() as blocks:
-        data = _TrainingData(blocks, features, label, dict(rows.dtypes)[label])
-        trees = data.grow(side(TRAIN), subsets, limits)
-        tested = data.tally(trees, side(TEST))
+    features, everyone = list(features), range(len(conditions))
+    with Blocks.of(rows, features, F.col(label).alias("_class"), marks_of(conditions)).cached() as kept:
+        blocks = kept.merged(ROWS_PER_COUNT)
+        thresholds = find_thresholds(blocks, features, _training_rows, len(conditions), limits.bins)
+        for own, subset in zip(thresholds, feature_subsets or ()):
+            own[[name not in subset for name in features]] = np.inf
+        on_pass(everyone)
+        growth = _Growth(blocks, features, dict(rows.dtypes)[label], thresholds)
+        for _ in range(limits.depth):
+            if growing := {tree for tree, _ in growth.open_leaves}:
+                growth.split_open_leaves()
+                on_pass(growing)
+        trees = list(map(Tree.fitted, growth.splits, growth.leaves))
+        tested = _test(blocks, features, trees)
+        on_pass(everyone)
     trained = (Tally(tree.row_count, tree.row_count, tree.correct()) for tree in trees)
     return list(map(Fit, trees, trained, tested))
 
 
-def fit_tree_per_group(
-    rows: DataFrame,
-    features: Sequence[str],
-    group: str,
-    label: str = "label",
-    limits: TreeLimits = TreeLimits(),
-    family_size: int = TREES_PER_FAMILY,
-) -> Iterator[dict[object, Tree]]:
-    """One tree per value of `group`, yielded in families of bounded size."""
-
-    def members(keys: list) -> Membership:
-        def split_by_key(batch: pa.RecordBatch) -> list[np.ndarray]:
-            places = places_among(keys, batch["_group"])
-            order = np.argsort(places, kind="stable")
-            return np.split(order, places[order].searchsorted(range(len(keys))))[1:]
-
-        return split_by_key
-
-    types = dict(rows.dtypes)
-    with Blocks.of(rows, features, label, F.col(group).alias("_group")).cached() as blocks:
-        data = _TrainingData(blocks, features, label, types[label])
-        groups = blocks.distinct(["_group"], types[group]).toLocalIterator()
-        for keys in batched((key for (key,) in groups), family_size):
-            yield dict(zip(keys, data.grow(members(list(keys)), [features] * len(keys), limits)))
-
-
-@dataclass
-class _Sapling:
-    """A tree under construction. Its splits compare bin numbers, not yet values."""
-
-    allowed: np.ndarray
-    splits: dict[str, Split] = field(default_factory=dict)
-    leaves: dict[str, Counter] = field(default_factory=dict)
-
-
-class _OpenLeaf(NamedTuple):
-    """A leaf that may still be split, with the classes that can occur in it."""
-
-    tree: int
-    path: str
-    classes: list
-
-
 class _Router:
     """The splits of several trees as arrays, to send the rows of a batch down all of them."""
 
-    def __init__(self, trees: Sequence[Tree | _Sapling], features: Sequence[str]):
-        self.nodes = [(number, ROOT) for number in range(len(trees))]
+    def __init__(self, splits: Sequence[Mapping[str, Split]], features: list[str]):
+        self.nodes = [(number, ROOT) for number in range(len(splits))]
         steps = []
         # The list grows as it is walked, level by level. A leaf sends every row back to itself.
         for place, (number, path) in enumerate(self.nodes):
-            if split := trees[number].splits.get(path):
+            if split := splits[number].get(path):
                 steps.append((features.index(split.feature), split.threshold, len(self.nodes)))
                 self.nodes += [(number, path + "L"), (number, path + "R")]
             else:
@@ -120,138 +85,97 @@ class _Router:
         return node
 
 
-class _TrainingData:
-    """The cached rows of a family, and the passes over them."""
-
-    def __init__(self, blocks: Blocks, features: Sequence[str], label: str, class_type: str):
-        self._blocks, self._features, self._label = blocks, list(features), label
-        found = collect_bounded(blocks.distinct([label], class_type), MAX_CLASSES, "classes")
-        self._classes = sorted(name for (name,) in found)
-        self._numbers = {name: number for number, name in enumerate(self._classes)}
-
-    def grow(
-        self, members: Membership, subsets: Sequence[Collection[str]], limits: TreeLimits
-    ) -> list[Tree]:
-        features = self._features
-        saplings = [_Sapling(np.array([name in subset for name in features])) for subset in subsets]
-        if not self._classes:
-            return [Tree.fitted({}, {})] * len(saplings)
-        thresholds = find_thresholds(self._blocks, features, members, len(subsets), limits.bins)
-        level = [_OpenLeaf(number, ROOT, self._classes) for number in range(len(saplings))]
-        with self._binned(members, thresholds).cached() as binned:
-            for _ in range(limits.depth):
-                children = []
-                for leaves in _passes(level, HISTOGRAM_CELLS // (len(features) * limits.bins)):
-                    histograms = self._histograms(binned, saplings, leaves, limits.bins)
-                    for leaf, histogram in zip(leaves, histograms):
-                        children += self._split(saplings[leaf.tree], leaf, histogram)
-                level = [child for child in children if len(child.classes) > 1]
-
-        def finished(sapling: _Sapling, cuts: np.ndarray) -> Tree:
-            splits = {
-                path: Split(name, float(cuts[features.index(name), last_left_bin]))
-                for path, (name, last_left_bin) in sapling.splits.items()
-            }
-            return Tree.fitted(splits, sapling.leaves)
-
-        return list(map(finished, saplings, thresholds))
-
-    def tally(self, trees: Sequence[Tree], members: Membership) -> list[Tally]:
-        features, label, classes = self._features, self._label, self._classes
-        router = _Router(trees, features)
-        answers = (trees[number].predictions.get(path) for number, path in router.nodes)
-        predicted = np.array([self._numbers.get(answer, -1) for answer in answers])
-
-        def count(total: np.ndarray, batch: pa.RecordBatch) -> None:
-            tree, rows = _uses(members(batch))
-            leaves = router.route(tree, column_matrix(batch, features), rows)
-            is_right = predicted[leaves] == places_among(classes, batch[label])[rows]
-            total += np.bincount(2 * tree + is_right, minlength=total.size).reshape(total.shape)
-
-        outcomes = self._blocks.sum(count, (len(trees), 2)).astype(int).tolist()
-        return [Tally(wrong + right, wrong + right, right) for wrong, right in outcomes]
-
-    def _binned(self, members: Membership, thresholds: np.ndarray) -> Blocks:
-        """Each use of a row by a tree: the tree, the class and a one-byte bin per feature."""
-        features, label, classes = self._features, self._label, self._classes
-
-        def to_bins(batch: pa.RecordBatch) -> pa.RecordBatch:
-            rows_by_tree = members(batch)
-            tree, rows = _uses(rows_by_tree)
-            columns = {"_tree": tree, "_class": places_among(classes, batch[label])[rows]}
-            for place, values in enumerate(column_matrix(batch, features)):
-                cuts = zip(thresholds[:, place], rows_by_tree)
-                bins = [edges.searchsorted(values[own]) for edges, own in cuts]
-                columns[features[place]] = np.concatenate(bins).astype(np.uint8)
-            return pa.record_batch(columns)
-
-        return self._blocks.map(to_bins)
-
-    def _histograms(
-        self, binned: Blocks, saplings: list[_Sapling], leaves: list[_OpenLeaf], max_bins: int
-    ) -> list[np.ndarray]:
-        """For each of the leaves: row counts by feature, by each of its own classes and by bin."""
-        features, router = self._features, _Router(saplings, self._features)
-        places = {node: place for place, node in enumerate(router.nodes)}
-        slots, ends = np.full((len(places), len(self._classes)), -1, np.int32), [0]
-        for tree, path, classes in leaves:
-            ends.append(ends[-1] + len(classes))
-            slots[places[tree, path], [self._numbers[name] for name in classes]] = range(*ends[-2:])
-
-        def count(total: np.ndarray, batch: pa.RecordBatch) -> None:
-            bins = column_matrix(batch, features)
-            node = router.route(batch["_tree"].to_numpy(), bins, np.arange(len(batch)))
-            slot = slots[node, batch["_class"].to_numpy()]
-            rows = np.flatnonzero(slot >= 0)
-            first_cell = slot[rows].astype(np.intp) * max_bins
-            for counts, feature_bins in zip(total, bins.take(rows, axis=1)):
-                counts += np.bincount(first_cell + feature_bins, minlength=len(counts))
-
-        total = binned.sum(count, (len(features), ends[-1] * max_bins))
-        return np.split(total.reshape(len(features), -1, max_bins), ends[1:-1], axis=1)
-
-    def _split(self, sapling: _Sapling, leaf: _OpenLeaf, histogram: np.ndarray) -> list[_OpenLeaf]:
-        """Split a leaf if that lowers its Gini impurity, and return its children."""
-
-        def named(counts: np.ndarray) -> Counter:
-            return Counter({leaf.classes[n]: int(counts[n]) for n in np.flatnonzero(counts)})
-
-        def purity(counts: np.ndarray) -> np.ndarray:
-            return np.square(counts).sum(axis=1) / np.maximum(counts.sum(axis=1), 1)
-
-        left = histogram.cumsum(axis=2)
-        right = left[:, :, -1:] - left
-        purities = purity(left) + purity(right)
-        candidates = purities * sapling.allowed[:, None]
-        feature, last_left_bin = np.unravel_index(candidates.argmax(), candidates.shape)
-        # The last bin sends every row left, which makes its entry the purity without a split.
-        if candidates.max() <= purities[0, -1] * (1 + 1e-14):
-            sapling.leaves[leaf.path] = named(left[0, :, -1])
-            return []
-        children = {
-            leaf.path + "L": named(left[feature, :, last_left_bin]),
-            leaf.path + "R": named(right[feature, :, last_left_bin]),
-        }
-        sapling.splits[leaf.path] = Split(self._features[feature], last_left_bin)
-        sapling.leaves.pop(leaf.path, None)
-        sapling.leaves.update(children)
-        return [_OpenLeaf(leaf.tree, path, list(counts)) for path, counts in children.items()]
-
-
-def _passes(level: list[_OpenLeaf], max_classes: int) -> Iterator[list[_OpenLeaf]]:
-    """Cut a level into groups of leaves whose histograms fit in one pass."""
-    group, classes = [], 0
-    for leaf in level:
-        if group and classes + len(leaf.classes) > max_classes:
-            yield group
-            group, classes = [], 0
-        group.append(leaf)
-        classes += len(leaf.classes)
-    if group:
-        yield group
-
-
-def _uses(rows_by_tree: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Lists of rows per tree as two parallel arrays, of trees and of rows."""
-    trees = np.arange(len(rows_by_tree), dtype=np.int32)
-    return trees.repeat([len(rows) for rows in rows_by_tree]), np.concatenate(rows_by_tree)
+class _Growth:
+    """Trees under construction: their `splits`, and the class counts of their `leaves`."""
+
+    def __init__(self, blocks: Blocks, features: list[str], class_type: str, thresholds: np.ndarray):
+        self._blocks, self._features = blocks, features
+        self._class_type, self._thresholds = class_type, thresholds
+        self._batches = int(blocks.sum(lambda total, _: np.add(total, 1, out=total), (1,))[0])
+        self.splits = [{} for _ in thresholds]
+        self.leaves = [defaultdict(Counter) for _ in thresholds]
+        self.open_leaves = [(tree, ROOT) for tree in range(len(thresholds))]
+
+    def split_open_leaves(self) -> None:
+        children = set()
+        for choice in self._choices():
+            tree, path = self.open_leaves[choice["node"]]
+            name, feature = choice["class"], choice["feature"]
+            if feature == NO_FEATURE:
+                self.leaves[tree][path][name] = choice["left"] + choice["right"]
+                continue
+            threshold = float(self._thresholds[tree, feature, choice["bin"]])
+            self.splits[tree][path] = Split(self._features[feature], threshold)
+            self.leaves[tree].pop(path, None)
+            for child, rows in ((path + "L", choice["left"]), (path + "R", choice["right"])):
+                if rows:
+                    self.leaves[tree][child][name] = rows
+                    children.add((tree, child))
+        self.open_leaves = sorted(leaf for leaf in children if self._class_count(*leaf) > 1)
+
+    def _class_count(self, tree: int, path: str) -> int:
+        return len(self.leaves[tree].get(path, ()))
+
+    def _choices(self) -> list[dict]:
+        """The `best_splits` of the open leaves. Counts known to be few are spared the shuffles."""
+        counts = self._counts()
+        classes = sum(self._class_count(*leaf) for leaf in self.open_leaves)
+        _, features, cuts = self._thresholds.shape
+        if 0 < classes * features * (cuts + 1) * self._batches <= COLLECTED_CELLS:
+            return best_splits(counts.toArrow()).to_pylist()
+        summed = counts.groupBy("node", "feature", "class", "bin").agg(F.sum("rows").alias("rows"))
+        chosen = summed.groupBy("node").applyInArrow(best_splits, splits_schema(self._class_type))
+        return chosen.toArrow().to_pylist()
+
+    def _counts(self) -> DataFrame:
+        features, router = self._features, _Router(self.splits, self._features)
+        numbers = {leaf: number for number, leaf in enumerate(self.open_leaves)}
+        open_number = np.array([numbers.get(node, -1) for node in router.nodes])
+        max_bins = self._thresholds.shape[2] + 1
+        # A value is looked up once, among the thresholds of all trees, and then mapped to each one's.
+        by_feature = self._thresholds.swapaxes(0, 1)
+        edges = [np.union1d(cuts, [np.inf]) for cuts in by_feature]
+        bins_at = [
+            np.array([own.searchsorted(shared) for own in cuts], np.uint8)
+            for cuts, shared in zip(by_feature, edges)
+        ]
+
+        def count(batch: pa.RecordBatch) -> Batches:
+            values, classes = column_matrix(batch, features), batch["_class"].dictionary_encode()
+            tree, rows = np.nonzero(marks_in(batch) == TRAIN)
+            node = open_number[router.route(tree, values, rows)]
+            tree, rows, node = tree[node >= 0], rows[node >= 0], node[node >= 0]
+            pairs = node * len(classes.dictionary) + classes.indices.to_numpy()[rows]
+            pairs, pair = np.unique(pairs, return_inverse=True)
+            first_cell, columns = pair * max_bins, []
+            for feature, own_values in enumerate(values):
+                bins = bins_at[feature][tree, edges[feature].searchsorted(own_values)[rows]]
+                counted = np.bincount(first_cell + bins)
+                cells = np.flatnonzero(counted)
+                columns.append((np.full(len(cells), feature), cells, counted[cells]))
+            feature, cells, counted = map(np.concatenate, zip(*columns))
+            node, name = np.divmod(pairs[cells // max_bins], len(classes.dictionary))
+            keys = {"node": node, "feature": feature, "class": classes.dictionary.take(name)}
+            yield pa.record_batch({**keys, "bin": cells % max_bins, "rows": counted})
+
+        return self._blocks.flat_map(count, counts_schema(self._class_type))
+
+
+def _training_rows(batch: pa.RecordBatch) -> list[np.ndarray]:
+    return [np.flatnonzero(marks == TRAIN) for marks in marks_in(batch)]
+
+
+def _test(blocks: Blocks, features: list[str], trees: Sequence[Tree]) -> list[Tally]:
+    router = _Router([tree.splits for tree in trees], features)
+    answers = [trees[number].predictions.get(path) for number, path in router.nodes]
+    classes = list(dict.fromkeys(answers))
+    predicted = np.array([classes.index(answer) for answer in answers])
+
+    def count(total: np.ndarray, batch: pa.RecordBatch) -> None:
+        tree, rows = np.nonzero(marks_in(batch) == TEST)
+        leaves = router.route(tree, column_matrix(batch, features), rows)
+        is_right = predicted[leaves] == places_among(classes, batch["_class"])[rows]
+        total += np.bincount(2 * tree + is_right, minlength=total.size).reshape(total.shape)
+
+    outcomes = blocks.sum(count, (len(trees), 2)).astype(int).tolist()
+    return [Tally(wrong + right, wrong + right, right) for wrong, right in outcomes]

@@ -54,13 +54,21 @@ class Blocks:
         """The DataFrame of all that `function` yields for each batch."""
         return self._per_task(lambda batches: (b for a in batches for b in function(a)), schema)
 
-    def distinct(self, columns: Sequence[str], data_type: str) -> DataFrame:
-        """The distinct values that occur in any of some columns of one type."""
-
-        def values_of(batch: pa.RecordBatch) -> Batches:
-            return (pa.record_batch({"value": batch[name].unique()}) for name in columns)
+    def merged(self, rows: int) -> "Blocks":
+        """The same rows, with neighbouring batches joined until each has at least `rows`."""
+        decode = self._decode
 
-        return self.flat_map(values_of, f"value {data_type}").distinct()
+        def merge(batches: Batches) -> Batches:
+            held = []
+            for batch in decode(batches):
+                held.append(batch)
+                if sum(map(len, held)) >= rows:
+                    yield pa.concat_batches(held)
+                    held = []
+            if held:
+                yield pa.concat_batches(held)
+
+        return Blocks(self._frame, merge)
 
     def sum(
         self,

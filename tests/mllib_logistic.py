@@ -1,4 +1,4 @@
-"""One logistic model of numeric columns and one-hot categories, by an MLlib pipeline."""
+"""One logistic model of numeric columns and one-hot categories, by MLlib, to check ours against."""
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression

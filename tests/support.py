@@ -4,10 +4,13 @@ import contextlib
 import csv
 import io
 import math
+import uuid
 from pathlib import Path
 
 import duckdb
 import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
 
 from flowtally.frames import small_frame
 
@@ -62,6 +65,13 @@ def write_lines(path, lines):
     return str(path)
 
 
+def write_tables(folder, **tables):
+    """Write each table, given as its columns, where the queries look for it."""
+    for name, columns in tables.items():
+        pq.write_table(pa.table(columns), f"{folder}/{name}.parquet")
+    return str(folder)
+
+
 def part_files(folder):
     return sorted(Path(folder).glob("part-*"))
 
@@ -78,6 +88,18 @@ def written_report(folder):
         return list(csv.DictReader(file))
 
 
+@contextlib.contextmanager
+def counted_jobs(spark):
+    """Gives a list that, after the block, holds the Spark jobs that ran in it."""
+    context, group, jobs = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield jobs
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    jobs += context.statusTracker().getJobIdsForGroup(group)
+
+
 def plan_of(frame):
     with contextlib.redirect_stdout(io.StringIO()) as text:
         frame.explain()

@@ -9,7 +9,7 @@ from flowtally.frames import small_frame
 from flowtally.functions.sampling import uniform
 from flowtally.models.calibration import calibrate
 from flowtally.operators import bootstrap, roc, run_reports
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, counted_jobs, rows_of
 
 COUNTS = "detector string, score double, positives long, negatives long"
 
@@ -92,7 +92,7 @@ def test_calibration_has_no_answer_without_overlap(spark):
     ]
     slope = math.log(27) / (0.5000001 - 0.5)
     assert_same_rows(
-        rows_of(calibrate(small_frame(spark, counts, COUNTS), "detector", family_size=3)),
+        rows_of(calibrate(small_frame(spark, counts, COUNTS), "detector")),
         [
             ("two values", 14, math.log(1 / 3) - slope / 2, slope),
             (None, 6, math.log(2), -math.log(4)),
@@ -116,3 +116,20 @@ def test_summary_uses_the_population_deviation_and_comparison_the_sample_one(spa
     assert_same_rows(
         rows_of(run_reports.compare_models(runs)), [("tree", 2, 0.7, 0.02**0.5, 0.6, 0.8, 0.2, 4.0)]
     )
+
+
+def test_calibrating_thousands_of_groups_takes_no_more_passes_than_a_few(spark):
+    def passes(groups):
+        # At score 0 the odds are 1 to 3, and at score 1 they are 2 to 1. Group 0 has most rows.
+        counts = spark.range(2 * groups).selectExpr(
+            "id div 2 AS detector",
+            "double(id % 2) AS score",
+            "if(id < 2, 1000000, 1) * (1 + id % 2) AS positives",
+            "if(id < 2, 1000000, 1) * (3 - 2 * (id % 2)) AS negatives",
+        )
+        with counted_jobs(spark) as jobs:
+            curves = rows_of(calibrate(counts, "detector").select("intercept", "slope"))
+        assert curves == [pytest.approx((math.log(1 / 3), math.log(6)))] * groups
+        return len(jobs)
+
+    assert passes(20_000) <= passes(3) + 5

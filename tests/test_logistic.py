@@ -1,4 +1,6 @@
+import itertools
 import math
+from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
@@ -7,14 +9,15 @@ from pyspark.sql import functions as F
 
 from flowtally.frames import small_frame
 from flowtally.functions.sampling import in_training
+from flowtally.jobs import runs
 from flowtally.models.elastic_net import VectorSet, fit_elastic_net
 from flowtally.models.holdout import Tally
-from flowtally.models.logistic import fit_logistic, logistic_trainer
-from flowtally.models.logistic_family import Request
+from flowtally.models.logistic import fit_logistic
 from flowtally.models.logistic_scoring import score_rows, weights_table
-from flowtally.models.newton import Measurement, Penalty, Search, minimize
+from flowtally.models.newton import Curvature, Measurement, Penalty, Search, minimize
 from flowtally.schema import Roles
 from flowtally.sources.sparse_vectors import parse_vectors
+from tests.mllib_logistic import fit_pipeline
 from tests.support import lines_frame, rows_of
 
 ROLES = Roles(("small", "large", "flat"), ("kind",))
@@ -43,11 +46,8 @@ def stored_vectors(spark, lines):
 
 @pytest.mark.parametrize("penalty", [Penalty(), Penalty(0.03), Penalty(0.1, l1_share=0)], ids=str)
 def test_shared_passes_and_the_mllib_pipeline_agree(rows, penalty):
-    def fit(max_shared_terms):
-        with logistic_trainer(rows, ROLES, [in_training("id", 1)], max_shared_terms) as trainer:
-            return trainer([Request(0, penalty)])[0]
-
-    shared, alone = fit(100), fit(3)
+    (shared,) = fit_logistic(rows, ROLES, [in_training("id", 1)], penalty)
+    alone = fit_pipeline(rows, ROLES, in_training("id", 1), penalty)
     assert shared.model.keys() == alone.model.keys() and shared.model["flat"] == 0
     assert chances(rows, shared.model) == pytest.approx(chances(rows, alone.model), abs=0.002)
     for ours, theirs in zip(shared[1:], alone[1:]):
@@ -55,6 +55,34 @@ def test_shared_passes_and_the_mllib_pipeline_agree(rows, penalty):
     assert Tally.total([shared.train, shared.test])[:2] == (2000, 1960)
 
 
+@pytest.mark.parametrize("values", [50, 2500])
+def test_few_and_many_category_values_reach_the_least_loss(spark, values):
+    generator = np.random.default_rng(2)
+    table = pd.DataFrame(generator.integers(0, values, (40_000, 2)), columns=["host", "port"])
+    table["x"], effects = generator.normal(size=len(table)), generator.normal(size=(2, values))
+    margins = table.x + effects[0, table.host] + effects[1, table.port]
+    table["label"] = 1.0 * (generator.logistic(size=len(table)) < margins)
+
+    def loss(model):
+        hosts, ports = ((f"{name}=" + table[name].astype(str)).map(model) for name in ("host", "port"))
+        margins = model["intercept"] + model["x"] * table.x + hosts + ports
+        return np.mean(np.logaddexp(0, margins) - table.label * margins)
+
+    rows, roles, passes = spark.createDataFrame(table), Roles(("x",), ("host", "port")), []
+    (fit,) = fit_logistic(rows, roles, [F.lit(True)], on_pass=passes.append)
+    assert len(fit.model) == 2 * values + 4 and len(passes) < 40
+    assert loss(fit.model) < loss(fit_pipeline(rows, roles, F.lit(True), Penalty()).model) + 1e-4
+
+
+def test_a_run_that_needs_more_passes_reports_more_time(rows, monkeypatch):
+    separable = F.when((F.col("large") > 0) == (F.col("label") == 1), True)
+    monkeypatch.setattr(runs, "in_training", lambda _, seed: [F.lit(True), separable][seed])
+    monkeypatch.setattr(runs, "time", SimpleNamespace(perf_counter=itertools.count().__next__))
+    quick, slow = runs.logistic_runs(rows, "id", ROLES, {1: 0, 2: 1})
+    assert 0 < quick.elapsed_seconds < slow.elapsed_seconds - 3
+    assert quick.elapsed_seconds + slow.elapsed_seconds == runs.time.perf_counter() - 1
+
+
 def test_one_binary_feature_gives_the_log_odds(spark):
     values = [(0, 1.0), *[(0, 0.0)] * 3, *[(1, 1.0)] * 4, *[(1, 0.0)] * 2]
     rows = small_frame(spark, values, "x long, label double")
@@ -93,7 +121,8 @@ def test_a_step_that_overshoots_is_shortened():
     def measure(_):
         distance = search.trial - 5
         length = np.hypot(1, distance)
-        return [Measurement(length[0], distance / length, np.diag(length**-3))]
+        curvature = Curvature(np.diag(length**-3), np.zeros(0))
+        return [Measurement(length[0], distance / length, curvature)]
 
     minimize([search], measure)
     assert search.converged and search.weights == pytest.approx([5])

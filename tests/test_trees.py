@@ -12,10 +12,11 @@ from flowtally.models import tree_family
 from flowtally.models.holdout import Tally
 from flowtally.models.single_tree import fit_tree
 from flowtally.models.tree import Split, Tree, TreeLimits, load_tree, load_trees, trees_table
-from flowtally.models.tree_family import fit_tree_per_group, fit_trees
+from flowtally.models.tree_family import fit_trees
+from flowtally.models.tree_groups import fit_tree_per_group
 from flowtally.models.tree_inspection import traffic
 from flowtally.operators.blocks import Blocks
-from tests.support import rows_of
+from tests.support import counted_jobs, rows_of
 
 INPUTS = ["a", "b", "c"]
 SMALL = Tree({"T": Split("a", 2.0), "TR": Split("b", -0.5)}, {"TL": 0.0, "TRL": 1.0, "TRR": 0.0})
@@ -52,7 +53,8 @@ def test_a_tree_depends_only_on_its_own_training_rows(rows, settings, monkeypatc
     features, condition = [*INPUTS, "wide"], in_training("id", 1)
     (alone,) = fit_trees(rows.where(condition).coalesce(1), features, [F.lit(True)])
     settings("spark.sql.execution.arrow.maxRecordsPerBatch", "300")
-    monkeypatch.setattr(tree_family, "HISTOGRAM_CELLS", 4000)
+    monkeypatch.setattr(tree_family, "ROWS_PER_COUNT", 500)
+    monkeypatch.setattr(tree_family, "COLLECTED_CELLS", 0)
     _, in_family = fit_trees(rows.repartition(5), features, [in_training("id", 9), condition])
     assert in_family.model == alone.model
 
@@ -60,23 +62,67 @@ def test_a_tree_depends_only_on_its_own_training_rows(rows, settings, monkeypatc
 def test_losing_the_cache_before_every_pass_changes_nothing(spark, rows, monkeypatch):
     shuffled, conditions = rows.repartition(3), [in_training("id", 1)]
     expected = fit_trees(shuffled, INPUTS, conditions, limits=TreeLimits(depth=2))
-    summed, context = Blocks.sum, spark.sparkContext._jsc
+    one_pass, context = Blocks.flat_map, spark.sparkContext._jsc
 
-    def sum_after_loss(*arguments):
+    def pass_after_loss(*arguments):
         for rdd_id in context.getPersistentRDDs():
             context.sc().env().blockManager().master().removeRdd(rdd_id, True)
-        return summed(*arguments)
+        return one_pass(*arguments)
 
-    monkeypatch.setattr(Blocks, "sum", sum_after_loss)
+    monkeypatch.setattr(Blocks, "flat_map", pass_after_loss)
     assert fit_trees(shuffled, INPUTS, conditions, limits=TreeLimits(depth=2)) == expected
 
 
-def test_trees_per_group_come_in_families(rows):
-    limits = TreeLimits(depth=2)
-    families = list(fit_tree_per_group(rows, INPUTS, "site", limits=limits, family_size=3))
+def test_trees_per_group_are_those_of_each_group_alone(rows):
+    limits = TreeLimits(depth=3, bins=8)
+    with_null = rows.withColumn("site", F.nullif("site", F.lit(5)))
+    nodes = fit_tree_per_group(with_null, INPUTS, "site", limits=limits).collect()
     expected = fit_trees(rows, INPUTS, [F.col("site") == s for s in range(2, 6)], limits=limits)
-    assert [len(family) for family in families] == [3, 1]
-    assert families[0] | families[1] == {s: fit.model for s, fit in enumerate(expected, start=2)}
+    for site, (tree, _, _) in zip((2, 3, 4, None), expected):
+        own = {node.node_path: node for node in nodes if node.site == site}
+        assert {path: (n.feature, n.threshold) for path, n in own.items() if n.feature} == tree.splits
+        assert {path: n.prediction for path, n in own.items() if not n.feature} == tree.predictions
+        assert {path: n.counts for path, n in own.items()} == tree.counts
+
+
+def test_thousands_of_groups_take_no_more_passes_than_a_few(spark):
+    def fit(groups):
+        site = F.when(F.col("id") >= 4 * groups, -1).otherwise(F.floor(F.col("id") / 4))
+        rows = spark.range(6 * groups).select(site.alias("site"), (F.col("id") % 4).alias("a"))
+        rows = rows.withColumn("label", F.col("a") > F.pmod("site", F.lit(3)))
+        with counted_jobs(spark) as jobs:
+            nodes = fit_tree_per_group(rows, ["a"], "site", limits=TreeLimits(depth=1))
+            roots = dict(rows_of(nodes.where("node_path = 'T'").select("site", "threshold")))
+        assert roots == {site: site % 3 + 0.5 for site in range(-1, groups)}
+        return len(jobs)
+
+    assert fit(3000) <= fit(3) + 3
+
+
+@pytest.mark.parametrize("offset, step", [(54_530, 1), (1e9, 1), (-1e15, 1), (1.0, 2.0**-52)])
+def test_close_values_can_be_separated(spark, offset, step):
+    place = F.col("id") % 20
+    value = F.when(F.col("id") < 40, F.col("id") * 1e17).otherwise(offset + place * step)
+    label = place.between(7, 12) & (F.col("id") >= 40)
+    rows = spark.range(6000).select("id", value.alias("a"), label.alias("label"))
+    (fit,) = fit_trees(rows, ["a"], [in_training("id", 1)])
+    assert fit.test.accuracy == 1
+
+
+def test_shifting_a_feature_leaves_the_accuracy_unchanged(rows):
+    shifted = rows.withColumn("a", F.col("a") + 1e9)
+    plain, moved = (fit_trees(each, INPUTS, [in_training("id", 1)])[0] for each in (rows, shifted))
+    assert (moved.train, moved.test) == (plain.train, plain.test)
+
+
+def test_any_number_of_classes(spark):
+    rare = F.col("id") < 10_001
+    name = F.when(rare, F.concat(F.lit("rare"), "id")).otherwise(F.concat(F.lit("c"), F.col("id") % 4))
+    rows = spark.range(30_000).select(
+        F.when(rare, 4).otherwise(F.col("id") % 4).alias("a"), name.alias("label")
+    )
+    ((tree, train, _),) = fit_trees(rows, ["a"], [F.lit(True)])
+    assert len(tree.counts["T"]) == 10_005 and train.correct == 20_000
 
 
 def test_limits_and_feature_subsets_are_kept(rows):
