@@ -1,121 +1,134 @@
 """Deleting the matches of a list of regular expressions from lines, one pattern after the other.
 
-Patterns have the meaning that Python's `re` gives them. A short list that Java reads the same way
-becomes a chain of built-in replacements; any other list runs in Python, on Arrow batches.
+Patterns are Perl-style, and what one means never depends on the others. Each runs as a built-in
+replacement unless Java cannot run it: it repeats a group, which overflows Java's stack on long
+lines, or has syntax that Java lacks. Only those patterns go to Python, on Arrow batches.
 """
 
-import re
-from collections.abc import Iterator, Sequence
-from functools import reduce
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial, reduce
+from itertools import batched, groupby
 
-import pandas as pd
+import pyarrow as pa
+import regex
 from pyspark.errors import IllegalArgumentException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowtally.frames import small_frame
+from flowtally.functions.patterns import portable, repeats_a_group
+from flowtally.storage import materialize
+
+# Long lists run in blocks, and the lines are stored now and then, to keep the plan shallow.
+PATTERNS_PER_BLOCK = 16
+BLOCKS_PER_PLAN = 8
 
-MAX_CHAINED_PATTERNS = 64
-
-# Python's shorthand character classes, spelled out for Java.
-_JAVA_CLASSES = {
-    r"\d": r"\p{Nd}",
-    r"\D": r"\P{Nd}",
-    r"\s": r"[\p{IsWhite_Space}\x1c-\x1f]",
-    r"\S": r"[^\p{IsWhite_Space}\x1c-\x1f]",
-    r"\w": r"[\p{L}\p{N}_]",
-    r"\W": r"[^\p{L}\p{N}_]",
-}
-_UNSAFE_IN_JAVA = re.compile(
-    r"""
-    && | (?<!\\) \[ (?:\\.|[^]\\])* \[   # set operations and nested sets
-    | \\[bBvZ] | \(\?[a-zA-Z]            # escapes and flags with another meaning
-    | (?<!\\) \) [*+{]                   # repeated groups overflow Java's stack on long lines
-    """,
-    re.VERBOSE,
-)
 _EFFECTS = ("matches", "lines_changed", "chars_removed")
+_CHANGES = "array<struct<position: int, matches: int, chars: int>>"
+
+# Patterns with their positions in the list, counted from 1.
+Block = Sequence[tuple[int, str]]
+Step = Callable[[DataFrame, Block], DataFrame]
 
 
 def remove_patterns(lines: DataFrame, patterns: Sequence[str], column: str = "line") -> DataFrame:
     """For each pattern in turn, delete all its non-overlapping matches from the column."""
-    if _runs_in_jvm(lines.sparkSession, patterns):
-        return lines.withColumn(column, reduce(_without, patterns, F.col(column)))
-    compiled = [re.compile(pattern) for pattern in patterns]
 
-    @F.pandas_udf("string")
-    def remove(texts: pd.Series) -> pd.Series:
-        for pattern in compiled:
-            texts = texts.str.replace(pattern, "", regex=True)
-        return texts
+    def in_jvm(rows: DataFrame, block: Block) -> DataFrame:
+        left = reduce(_without, (pattern for _, pattern in block), F.col(column))
+        # Exploding an array of one keeps Spark from fusing all blocks into one deep expression.
+        return rows.withColumn(column, F.explode(F.array(left)))
+
+    def in_python(rows: DataFrame, block: Block) -> DataFrame:
+        return rows.withColumn(column, _removed_in_python(block)(column)["line"])
 
-    return lines.withColumn(column, remove(column))
+    return _in_turn(lines, patterns, in_jvm, in_python)
 
 
 def pattern_effects(lines: DataFrame, patterns: Sequence[str]) -> DataFrame:
     """Per pattern: its non-empty matches, the lines it changes and the characters it deletes.
 
-    Each pattern sees what the earlier ones left. All are measured in one scan of `line`.
+    Each pattern sees what the earlier ones left of `line`.
     """
-    spark = lines.sparkSession
-    listed = small_frame(spark, enumerate(patterns, start=1), "position int, pattern string")
-    measure = _effects_in_jvm if patterns and _runs_in_jvm(spark, patterns) else _effects_in_python
-    effects = measure(lines.select("line"), patterns)
+
+    def in_jvm(rows: DataFrame, block: Block) -> DataFrame:
+        changes = []
+        for position, pattern in block:
+            found = F.regexp_extract_all("line", F.lit(_for_java(pattern)), 0)
+            rows = rows.withColumns(
+                {f"found{position}": F.array_remove(found, ""), "line": _without(F.col("line"), pattern)}
+            )
+            chars = f"length(concat_ws('', found{position}))"
+            changes.append(f"struct({position}, size(found{position}), {chars})")
+        made = F.expr(f"array({', '.join(changes)})").cast(_CHANGES)
+        real = F.filter(made, lambda change: change["matches"] > 0)
+        return rows.select("line", F.explode(F.array(F.concat("changes", real))).alias("changes"))
+
+    def in_python(rows: DataFrame, block: Block) -> DataFrame:
+        result = _removed_in_python(block)("line")
+        return rows.withColumns({"line": result["line"], "changes": F.concat("changes", result["changes"])})
+
+    unchanged = lines.select("line", F.array().cast(_CHANGES).alias("changes"))
+    effects = (
+        _in_turn(unchanged, patterns, in_jvm, in_python)
+        .select(F.inline("changes"))
+        .groupBy("position")
+        .agg(F.sum("matches"), F.count("*"), F.sum("chars"))
+        .toDF("position", *_EFFECTS)
+    )
+    listed = small_frame(lines.sparkSession, enumerate(patterns, 1), "position int, pattern string")
     return listed.join(effects, "position", "left").fillna(0, subset=_EFFECTS)
 
 
-def _runs_in_jvm(spark: SparkSession, patterns: Sequence[str]) -> bool:
-    if len(patterns) > MAX_CHAINED_PATTERNS or any(map(_UNSAFE_IN_JAVA.search, patterns)):
-        return False
-    compile_in_java = getattr(spark._jvm, "java.util.regex.Pattern").compile
+def _in_turn(rows: DataFrame, patterns: Sequence[str], in_jvm: Step, in_python: Step) -> DataFrame:
+    for number, (suits_java, block) in enumerate(_blocks(rows.sparkSession, patterns)):
+        if number and number % BLOCKS_PER_PLAN == 0 and not rows.isStreaming:
+            rows = materialize(rows)
+        rows = (in_jvm if suits_java else in_python)(rows, block)
+    return rows
+
+
+def _blocks(spark: SparkSession, patterns: Sequence[str]) -> Iterator[tuple[bool, Block]]:
+    for suits_java, run in groupby(enumerate(patterns, 1), partial(_suits_java, spark)):
+        yield from ((suits_java, block) for block in batched(run, PATTERNS_PER_BLOCK))
+
+
+def _suits_java(spark: SparkSession, entry: tuple[int, str]) -> bool:
+    _, pattern = entry
     try:
-        for pattern in patterns:
-            compile_in_java(_for_java(pattern))
+        getattr(spark._jvm, "java.util.regex.Pattern").compile(_for_java(pattern))
     except IllegalArgumentException:
         return False
-    return True
+    return not repeats_a_group(pattern)
 
 
 def _for_java(pattern: str) -> str:
-    # With the flag d, only a line feed ends a line.
-    return "(?d)" + re.sub(r"\\.", lambda escape: _JAVA_CLASSES.get(escape[0], escape[0]), pattern)
+    # With these flags, only a line feed ends a line, and case and properties follow Unicode.
+    return "(?dU)" + portable(pattern)
 
 
 def _without(text: Column, pattern: str) -> Column:
     return F.regexp_replace(text, _for_java(pattern), "")
 
 
-def _effects_in_jvm(lines: DataFrame, patterns: Sequence[str]) -> DataFrame:
-    totals = []
-    for position, pattern in enumerate(patterns, start=1):
-        found = f"found_{position}"
-        matches = F.regexp_extract_all("line", F.lit(_for_java(pattern)), 0)
-        lines = lines.withColumns(
-            {found: F.array_remove(matches, ""), "line": _without(F.col("line"), pattern)}
-        )
-        totals.append(
-            f"struct({position} AS position, sum(size({found})) AS matches,"
-            f" count_if(size({found}) > 0) AS lines_changed,"
-            f" sum(length(concat_ws('', {found}))) AS chars_removed)"
-        )
-    return lines.selectExpr(f"inline(array({', '.join(totals)}))")
-
-
-def _effects_in_python(lines: DataFrame, patterns: Sequence[str]) -> DataFrame:
-    compiled = [re.compile(pattern) for pattern in patterns]
-
-    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            texts, effects = batch["line"].dropna(), []
-            for position, pattern in enumerate(compiled, start=1):
-                left = texts.str.replace(pattern, "", regex=True)
-                changed = texts[left != texts]
-                matches = sum(bool(m[0]) for text in changed for m in pattern.finditer(text))
-                removed = texts.str.len().sum() - left.str.len().sum()
-                effects.append((position, matches, len(changed), removed))
-                texts = left
-            yield pd.DataFrame(effects, columns=["position", *_EFFECTS])
-
-    schema = "position int, " + ", ".join(f"{name} long" for name in _EFFECTS)
-    totals = (F.sum(name).alias(name) for name in _EFFECTS)
-    return lines.mapInPandas(measure, schema).groupBy("position").agg(*totals)
+def _removed_in_python(block: Block):
+    """A column function that gives what is left of a `line`, and the `changes` made to it."""
+    # Nested sets need version 1 of the syntax, whose full case folding Java does not have.
+    compiled = [(position, regex.compile(f"(?V1-f){portable(text)}")) for position, text in block]
+    change = pa.struct(dict.fromkeys(("position", "matches", "chars"), pa.int32()))
+
+    def remove_from(line: str | None) -> tuple[str | None, list[tuple[int, int, int]]]:
+        changes = []
+        for position, pattern in compiled if line else ():
+            if len(left := pattern.sub("", line)) < len(line):
+                matches = sum(match.end() > match.start() for match in pattern.finditer(line))
+                changes.append((position, matches, len(line) - len(left)))
+                line = left
+        return line, changes
+
+    @F.arrow_udf(f"line string, changes {_CHANGES}")
+    def remove(lines: pa.Array) -> pa.Array:
+        kind = pa.struct({"line": pa.string(), "changes": pa.list_(change)})
+        return pa.array([remove_from(line) for line in lines.to_pylist()], kind)
+
+    return remove

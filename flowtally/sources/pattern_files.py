@@ -2,32 +2,55 @@
 
 import logging
 
-from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
+from flowtally import storage
 from flowtally.frames import collect_bounded
-from flowtally.sources.lines import is_line_table, read_numbered_lines
+from flowtally.sources.lines import is_line_table
 
 log = logging.getLogger(__name__)
 
 MAX_PATTERN_LINES = 100_000
+MAX_PATTERN_BYTES = 64 << 20
+
+
+class UnreadablePatterns(Exception):
+    """The pattern file itself cannot be opened or read."""
 
 
 def read_patterns(spark: SparkSession, path: str) -> list[str]:
     """The stripped lines in file order, without empty ones and later repeats."""
-    lines = spark.read.parquet(path) if is_line_table(path) else read_numbered_lines(spark, path)
-    numbered = collect_bounded(lines.select("line_id", "line"), MAX_PATTERN_LINES, "skip patterns")
-    stripped = (line.strip() for _, line in sorted(numbered))
-    return list(dict.fromkeys(pattern for pattern in stripped if pattern))
+    lines = _table_lines(spark, path) if is_line_table(path) else _file_lines(spark, path)
+    return list(dict.fromkeys(filter(None, ((line or "").strip() for line in lines))))
 
 
 def read_optional_patterns(spark: SparkSession, path: str | None) -> list[str]:
-    """As `read_patterns`, but without a readable file there is a warning and nothing to skip."""
+    """As `read_patterns`, but without a readable file there is a warning and nothing to skip.
+
+    Any other failure is raised, so that a job never publishes unfiltered counts by accident.
+    """
     if not path:
         return []
     try:
         return read_patterns(spark, path)
-    except (AnalysisException, Py4JJavaError) as error:
+    except UnreadablePatterns as error:
         log.warning("Nothing is skipped, because %s cannot be read: %s", path, error)
         return []
+
+
+def _file_lines(spark: SparkSession, path: str) -> list[str]:
+    try:
+        content = storage.read_small_file(spark, path, MAX_PATTERN_BYTES)
+    except OSError as error:
+        raise UnreadablePatterns(error) from error
+    return [line.decode("utf-8-sig", errors="replace") for line in content.splitlines()]
+
+
+def _table_lines(spark: SparkSession, path: str) -> list[str | None]:
+    try:
+        table = spark.read.parquet(path).select("line_id", "line")
+    except AnalysisException as error:
+        raise UnreadablePatterns(error) from error
+    rows = collect_bounded(table, MAX_PATTERN_LINES, "skip patterns")
+    return [row.line for row in sorted(rows, key=lambda row: row.line_id)]

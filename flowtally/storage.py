@@ -9,6 +9,8 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from py4j.java_gateway import is_instance_of
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -39,6 +41,24 @@ def make_folder(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def read_small_file(spark: SparkSession, path: str, max_bytes: int) -> bytes:
+    """The content of a side file. OSError means that this very file cannot be opened or read."""
+    try:
+        file_system, location = _locate(spark, path)
+        stream = file_system.open(location)
+        try:
+            content = bytes(stream.readNBytes(max_bytes + 1))
+        finally:
+            stream.close()
+    except Py4JJavaError as error:
+        if is_instance_of(spark.sparkContext._gateway, error.java_exception, "java.io.IOException"):
+            raise OSError(error.java_exception.getMessage()) from error
+        raise
+    if len(content) > max_bytes:
+        raise ValueError(f"Expected at most {max_bytes:,} bytes in {path}, but found more.")
+    return content
+
+
 def write_marker(spark: SparkSession, path: str, content: dict) -> None:
     """Write a small JSON file that records the state of some larger output."""
     file_system, location = _locate(spark, path)

@@ -5,20 +5,23 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from flowtally import storage
 from flowtally.functions import text
 from flowtally.operators import skip_patterns, words
+from flowtally.plans import words as word_queries
+from flowtally.sources.pattern_files import read_optional_patterns
 from tests.awkward_tables import TEXT
-from tests.support import lines_frame, plan_of, rows_of
+from tests.support import lines_frame, plan_of, rows_of, write_lines, write_tables
 
 PATTERN_LISTS = {
     "order matters": ([",", "--", "ab"], True),
     "unicode classes": ([r"\d", r"\W$", r"^\w\w", r"y\sz.w", r"[^\S ]", r"[\Wa]"], True),
     "empty matches": (["q*", "a?"], True),
-    "boundaries and flags": ([r"\be\b", "(?i)straße"], False),
+    "boundaries and flags": ([r"\be\b", "(?i)straße"], True),
     "repeated group": (["(ab|c)+"], False),
     "python syntax": ([r"(?P<letter>\w)(?P=letter)", "a{,2}b", "{"], False),
-    "read differently": (["[a[b]", r"\v"], False),
-    "long list": ([chr(code) * 2 for code in range(0xC0, 0x140)] + ["a"], False),
+    "loose syntax": (["[a[b]", "[]&,-]", "c{,2}b", "{"], True),
+    "long list": ([chr(code) * 2 for code in range(0xC0, 0x140)] + ["a"], True),
 }
 
 
@@ -69,6 +72,56 @@ def test_patterns_mean_what_they_do_in_python(spark, patterns, in_jvm):
     assert sorted(rows_of(skip_patterns.pattern_effects(lines, patterns))) == effects
 
 
+# Each pattern with a line, and what Perl leaves of that line.
+PERL_CASES = [
+    (r"\p{P}", "¡hi, $there!", "hi $there"),
+    ("[[:punct:]]", "¡hi, $there!", "hi there"),
+    ("[^[:alpha:][:^ascii:]]", "a1 é€", "aé€"),
+    (r"b\z", "bob", "bo"),
+    (r"\bthe\b", "the théthe other", " théthe other"),
+    ("(?i)HÍ", "híHÍ hi", " hi"),
+    (r"\Q.*\E|\x{e9}", "a.*bé", "ab"),
+    (r"[\d-x]\h", "1\xa0-\tx w ", "w "),
+]
+
+
+def test_perl_syntax_means_the_same_in_both_engines(spark):
+    for pattern, line, left in PERL_CASES:
+        for spelling, in_python in ((pattern, False), (f"{pattern}(?:§§)*", True)):
+            cleaned = skip_patterns.remove_patterns(lines_frame(spark, [line]), [spelling])
+            assert (cleaned.first().line, "Python" in plan_of(cleaned)) == (left, in_python)
+
+
+@pytest.mark.parametrize("fillers", [0, 195])
+def test_a_pattern_means_the_same_in_any_list(spark, tmp_path, fillers):
+    patterns = [r"\p{P}", r"\bthe\b", *(f"q{n}" for n in range(fillers)), "(?i)(HI)+", "[[:punct:]]", r"b\z"]
+    tables = write_tables(
+        tmp_path,
+        skip_patterns={"line_id": range(len(patterns)), "line": patterns},
+        text_lines={"line_id": [1], "file_name": ["a"], "line": ["Hi, The other: the $5 cab!"]},
+    )
+    counts = {"other": 1, "5": 1, "ca": 1}
+    assert dict(rows_of(word_queries.word_count_skip_patterns(spark, tables))) == counts
+    assert dict(rows_of(word_queries.word_count_case_sensitive(spark, tables))) == counts | {"The": 1}
+    assert rows_of(word_queries.input_words_counter(spark, tables)) == [("a", 1, 6, 3)]
+    effects = sorted(rows_of(word_queries.skip_pattern_effects(spark, tables)))
+    expected = [(3, 1, 3), (2, 1, 6), *[(0, 0, 0)] * fillers, (1, 1, 2), (1, 1, 1), (1, 1, 1)]
+    assert [effect[2:] for effect in effects] == expected
+
+
+def test_only_an_unreadable_pattern_file_is_forgiven(spark, tmp_path, monkeypatch):
+    path = write_lines(tmp_path / "patterns.txt", [" b ", "", "a", "b"])
+    assert read_optional_patterns(spark, path) == ["b", "a"]
+    assert read_optional_patterns(spark, str(tmp_path / "missing.txt")) == []
+
+    def failing(*_):
+        spark._jvm.java.util.Objects.requireNonNull(None)
+
+    monkeypatch.setattr(storage, "_locate", failing)
+    with pytest.raises(Exception, match="NullPointerException"):
+        read_optional_patterns(spark, path)
+
+
 def test_frequent_words_with_far_more_words_than_the_sketch_tracks(spark):
     word = (
         F.when(F.col("id") % 3 == 0, "hot")
