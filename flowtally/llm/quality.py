@@ -5,6 +5,7 @@ the pooled one and towards a diagonal, so that rare classes and constant statist
 Spark sums the moments over all labelled rows; only two small matrices leave the executors.
 """
 
+import operator
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -25,16 +26,19 @@ BYTE_CLASSES = {
     "symbols": "#$%&*+=@^_~`\\",
     "dividers": "|/<>[]{}",
 }
-STATISTICS = (*BYTE_CLASSES, "repeated_words", "repeated_lines", "word_length", "line_length", "size")
+STATISTICS = (
+    *BYTE_CLASSES,
+    *("doubled_words", "repeated_words", "repeated_lines", "word_length", "line_length", "size"),
+)
 
-# Added to the denominators of shares, so that one odd byte does not make a short text look extreme.
-PADDING_BYTES, PADDING_WORDS, PADDING_LINES = 200, 20, 5
+# Added to the denominators of shares, so that one odd byte cannot make a short text look extreme.
+PADDING_BYTES, PADDING_WORDS, PADDING_LINES = 30, 4, 5
 
 
 def text_statistics(text: Column | str) -> Column:
     """The STATISTICS of a whole text as an array: roots of shares, and logarithms of lengths.
 
-    A null text has those of the empty text, which are all zero.
+    A null text has those of the empty text.
     """
 
     @F.arrow_udf("array<double>")
@@ -120,18 +124,20 @@ def _statistics_of(texts: pa.Array) -> np.ndarray:
     for column, members in enumerate(BYTE_CLASSES.values()):
         membership[list(members.encode()), column] = 1
     in_class = np.zeros((len(texts), len(BYTE_CLASSES)))
-    counts = np.zeros((len(texts), 5))
+    counts = np.zeros((len(texts), 6))
     for row, text in enumerate(each_as_bytes(texts)):
         in_class[row] = np.bincount(np.frombuffer(text, np.uint8), minlength=256) @ membership
         words, lines = text.split(), list(filter(None, text.splitlines()))
-        counts[row] = len(text), len(words), len(set(words)), len(lines), len(set(lines))
-    size, words, distinct_words, lines, distinct_lines = counts.T
+        doubled = sum(map(operator.eq, words, words[1:]))
+        counts[row] = len(text), len(words), doubled, len(set(words)), len(lines), len(set(lines))
+    size, words, doubled, distinct_words, lines, distinct_lines = counts.T
     return np.column_stack(
         [
             np.sqrt(in_class / (size + PADDING_BYTES)[:, None]),
+            np.sqrt(doubled / (words + PADDING_WORDS)),
             np.log((words + PADDING_WORDS) / (distinct_words + PADDING_WORDS)),
             np.sqrt((lines - distinct_lines) / (lines + PADDING_LINES)),
-            np.log1p(size / (words + PADDING_WORDS)),
+            np.log((size + PADDING_BYTES) / (words + PADDING_WORDS)),
             np.log1p(words / (lines + PADDING_LINES)),
             np.log1p(size / PADDING_BYTES),
         ]
