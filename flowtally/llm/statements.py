@@ -7,6 +7,11 @@ WITH payloads AS (
     FROM pages
 )
 SELECT page_id, strlen(payload) AS payload_bytes,
+       array_to_string([
+           'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[
+               1 + (('0x' || substr(sha1(payload), 1 + place // 8 * 10, 10))::BIGINT
+                    >> (35 - place % 8 * 5)) % 32]
+           FOR place IN range(32)], '') AS payload_digest,
        CASE WHEN page_id IS DISTINCT FROM original THEN 'revisit' ELSE 'response' END AS record_type,
        CASE WHEN page_id IS DISTINCT FROM original THEN original END AS refers_to
 FROM payloads
