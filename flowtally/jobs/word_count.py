@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from flowtally.operators import words
 from flowtally.sinks.count_lines import tab_lines, tuple_lines
-from flowtally.sinks.reports import OutputFolder, as_single_file
+from flowtally.sinks.reports import OutputFolder
 from flowtally.sources.count_lines import parse_counts
 from flowtally.sources.lines import Paths, read_lines
 from flowtally.sources.pattern_files import read_optional_patterns
@@ -14,10 +14,10 @@ from flowtally.storage import materialize
 COUNTS = "counts"
 
 
-def count_verbatim(inputs: Paths, output: OutputFolder) -> DataFrame:
-    """Count space-separated words exactly as written, into one file of `('word', 3)` lines."""
+def count_verbatim(inputs: Paths, output: OutputFolder, parts: int = 1) -> DataFrame:
+    """Count space-separated words exactly as written, into `parts` files of `('word', 3)` lines."""
     counts = materialize(words.count_verbatim(read_lines(output.spark, inputs)))
-    output.lines(COUNTS, as_single_file(tuple_lines(counts), counts.count()))
+    output.lines(COUNTS, tuple_lines(counts).repartition(parts))
     return counts
 
 

@@ -103,9 +103,11 @@ def run_report_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish run reports to one CSV folder under each save mode, and show it after every stage."""
     reports = read_table(spark, data_dir, "run_reports").withColumnRenamed("split_no", "seed")
     folder, model = scratch_path(spark, "published"), F.col("model")
+    line_breaks = not reports.where(model.rlike("[\r\n]")).isEmpty()
 
     def folder_after(stage: str) -> DataFrame:
-        return read_report(spark, folder, reports.schema).select(F.lit(stage).alias("stage"), "*")
+        stored = read_report(spark, folder, reports.schema, line_breaks)
+        return stored.select(F.lit(stage).alias("stage"), "*")
 
     write_report(reports.where(model == "tree"), folder)
     stages = [folder_after("create")]

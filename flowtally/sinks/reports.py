@@ -12,28 +12,29 @@ from flowtally.frames import collect_bounded, small_frame
 
 log = logging.getLogger(__name__)
 
-# Output that is meant to be one file is cut into parts of this many rows if it outgrows that,
-# so that no single task ever has to write a large table.
-SINGLE_FILE_ROWS = 50_000_000
 MAX_SUMMARY_ROWS = 100_000
 
 
-def as_single_file(rows: DataFrame, row_count: int, limit: int = SINGLE_FILE_ROWS) -> DataFrame:
-    """Arrange rows to be written as one file, or as few as `limit` rows per file allow."""
-    return rows.repartition(max(1, -(-row_count // limit)))
+def write_report(rows: DataFrame, path: str, mode: str = "errorifexists", parts: int = 1) -> None:
+    """Write one CSV file with header, in mode 'errorifexists', 'append' or 'overwrite'.
 
-
-def write_report(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write one CSV file with header, in mode 'errorifexists', 'append' or 'overwrite'."""
+    Rows are computed in parallel, but one task writes a file; ask for more `parts` if that is slow.
+    """
     if mode == "errorifexists" and storage.exists(rows.sparkSession, path):
         raise FileExistsError(f"The report {path} already exists.")
-    _write_csv(as_single_file(rows, rows.count()), path, mode)
+    _write_csv(rows.repartition(parts), path, mode)
 
 
-def read_report(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read what `write_report` wrote, with nulls, NaN, padding and line breaks unchanged."""
+def read_report(
+    spark: SparkSession, path: str, schema: StructType | str, line_breaks: bool = True
+) -> DataFrame:
+    """Read what `write_report` wrote, with nulls, NaN, padding and line breaks unchanged.
+
+    If its values hold no `line_breaks`, say so: only then can several tasks share a file.
+    """
     # A null marker that never occurs keeps a quoted empty text apart from an absent value.
-    return spark.read.csv(path, schema, header=True, escape='"', multiLine=True, nullValue="\0")
+    options = {"header": True, "escape": '"', "nullValue": "\0"}
+    return spark.read.csv(path, schema, multiLine=line_breaks, **options)
 
 
 class OutputFolder:

@@ -6,7 +6,7 @@ from flowtally import storage
 from flowtally.frames import small_frame
 from flowtally.sinks.count_lines import tab_lines, tuple_lines
 from flowtally.sinks.keyed_table import KeyedTable, adding
-from flowtally.sinks.reports import OutputFolder, as_single_file, write_report
+from flowtally.sinks.reports import OutputFolder, write_report
 from tests.support import part_files, rows_of, written_report
 
 COUNTS = "word string, count long"
@@ -38,9 +38,12 @@ def test_each_save_mode_writes_one_file_with_header(spark, tmp_path):
     assert written_report(path) == [{"id": "7"}]
 
 
-def test_output_too_large_for_one_task_is_cut_into_parts(spark):
-    parts = as_single_file(spark.range(25), row_count=25, limit=10)
-    assert parts.rdd.getNumPartitions() == 3 and parts.count() == 25
+def test_the_number_of_files_is_the_one_asked_for_whatever_the_rows(spark, tmp_path):
+    for rows in (0, 300_000):
+        write_report(spark.range(rows, numPartitions=4), str(tmp_path / f"{rows}"))
+        assert len(written_report(tmp_path / f"{rows}")) == rows
+    write_report(spark.range(25), str(tmp_path / "parts"), parts=3)
+    assert len(part_files(tmp_path / "parts")) == 3
 
 
 def test_replacing_results_leaves_other_files_alone(spark, tmp_path):
