@@ -17,8 +17,6 @@ from flowtally.frames import cached
 from flowtally.operators.blocks import Blocks, renumber_lists
 
 INTERCEPT_FEATURE = -1
-MAX_BATCH_FEATURES = 5_000_000
-PASSES_PER_BATCH = 6
 # Every pass tries all these fractions of its step and keeps the best.
 _STEP_SIZES = np.array([1, 1 / 2, 1 / 4, 1 / 16, 1 / 256])
 _TOLERANCE = 1e-3
@@ -55,11 +53,8 @@ def _starting_point(vectors: DataFrame, model: DataFrame) -> list[np.ndarray]:
             F.coalesce("weight", F.lit(0.0)).alias("weight"),
             F.greatest("precision", "mean_square", F.lit(0.0)).alias("precision"),
         )
-        .limit(MAX_BATCH_FEATURES + 1)
         .toArrow()
     )
-    if len(start) > MAX_BATCH_FEATURES:
-        raise ValueError(f"A batch can touch at most {MAX_BATCH_FEATURES:,} features.")
     return [column.to_numpy() for column in start.sort_by("feature").columns]
 
 
@@ -71,10 +66,13 @@ def _renumber(features: np.ndarray, batch: pa.RecordBatch) -> pa.RecordBatch:
 def _descend(
     blocks: Blocks, prior: np.ndarray, precision: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Diagonal Newton steps from the prior. Returns the weights and the batch's curvature."""
+    """Diagonal Newton steps from the prior, until they gain next to nothing.
+
+    Returns the weights and the batch's curvature.
+    """
     weights, curvature, objective = prior, np.zeros(len(prior)), np.inf
     trials = prior[None, :]
-    for _ in range(PASSES_PER_BATCH if len(prior) else 0):
+    while len(prior):
         losses, gradients, curvatures = _sum_losses(blocks, trials)
         objectives = losses + (trials - prior) ** 2 @ precision / 2
         best = np.argmin(objectives)

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flowtally.frames import spread
 
+BATCH_BYTES_PER_CORE = 128 << 20
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
@@ -18,8 +20,17 @@ def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spread(read_table(spark, data_dir, name))
 
 
+def bounded_batches(spark: SparkSession, **options: object) -> dict[str, object]:
+    """Options for Spark's file source that cut a backlog into batches, unless `options` do."""
+    if options.keys() & {"maxFilesPerTrigger", "maxBytesPerTrigger"}:
+        return options
+    cores = spark.sparkContext.defaultParallelism
+    return {**options, "maxBytesPerTrigger": BATCH_BYTES_PER_CORE * cores}
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, **options: object) -> DataFrame:
     """Read a table as a stream of its files. `options` are those of Spark's file source."""
+    options = bounded_batches(spark, **options)
     schema = read_table(spark, data_dir, name).schema
     # The file source takes a folder or a pattern; as a pattern, the table may also be one file.
     pattern = table_path(data_dir, "{" + name + "}")

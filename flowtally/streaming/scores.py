@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowtally import storage
@@ -13,6 +13,7 @@ from flowtally.sinks.keyed_table import KeyedTable, adding, keeping_greatest
 from flowtally.streaming.base import StreamJob
 
 MATCH_WINDOW = timedelta(hours=1)
+ID_RANGE_BITS = 6
 
 
 class LatestScoresStream(StreamJob):
@@ -43,8 +44,8 @@ class AccuracyMonitorStream(StreamJob):
     A distinct score matches its record if it was given within MATCH_WINDOW of the capture. Either
     may arrive first and arbitrarily late, so a stream-stream join would hold both streams in its
     state for ever, with all copies of a hot key in one task. Instead, arrivals are logged to the
-    table `events`, partitioned by day. A batch looks up only its own records on the days that it
-    touches, and adds the matches that it completes.
+    table `events`, partitioned by day and sorted by record. A batch reads only the days and the
+    ranges of records that it touches, and adds the matches that it completes.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -72,7 +73,8 @@ class AccuracyMonitorStream(StreamJob):
             related = self._with_history(arrived, number)
             self._daily.upsert(number, _matches_completed(related, number))
             (
-                arrived.hint("rebalance", "day")
+                arrived.repartitionByRange("day", "record_id", "time", "score")
+                .sortWithinPartitions("day", "batch", "record_id")
                 .write.option("partitionOverwriteMode", "dynamic")
                 .parquet(self._log, mode="overwrite", partitionBy=["day", "batch"])
             )
@@ -90,12 +92,22 @@ class AccuracyMonitorStream(StreamJob):
             self.spark.read.schema(arrived.schema)
             .option("basePath", self._log)
             .parquet(*(f"{self._log}/{name}" for name in partitions))
-            .where(F.col("batch") < number)
+            .where((F.col("batch") < number) & near_records_of(arrived))
         )
         touched = arrived.select("record_id", "day").distinct()
         return arrived.unionByName(earlier.join(touched, "record_id", "left_semi"))
 
 
+def near_records_of(events: DataFrame) -> Column:
+    """A few tight ranges that hold all `record_id`s of the events, which Parquet can skip by."""
+    low, high = events.agg(F.min("record_id"), F.max("record_id")).first()
+    if low is None:
+        return F.lit(False)
+    cell = F.shiftright("record_id", max((high - low).bit_length() - ID_RANGE_BITS, 0))
+    ranges = events.groupBy(cell).agg(F.min("record_id"), F.max("record_id")).dropna().collect()
+    return F.expr(" OR ".join(f"record_id >= {a}L AND record_id <= {b}L" for _, a, b in ranges))
+
+
 def _days_in_reach(events: DataFrame) -> list[date]:
     ends = F.array(*(F.to_date(F.col("time") + shift) for shift in (-MATCH_WINDOW, MATCH_WINDOW)))
     return [day for (day,) in events.select(F.explode(ends)).distinct().collect()]

@@ -6,6 +6,7 @@ The running counts live in Spark's state store, and each batch hands on only tho
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowtally.frames import cached
 from flowtally.operators.ranking import top_k
 from flowtally.operators.words import count_words, most_frequent_first
 from flowtally.sinks.keyed_table import KeyedTable, keeping_greatest
@@ -35,7 +36,8 @@ class DailyTopWordsStream(StreamJob):
     """Keeps the table `leaders` with the `k` most frequent words of each day of `written_at`.
 
     Counts only grow, so a word can enter a day's ranking only in a batch that changes its count.
-    A late line therefore corrects its day from the stored leaders and the batch alone.
+    A late line therefore corrects its day from the stored leaders and the batch alone, and a batch
+    rewrites only the days that it touches.
     """
 
     def __init__(self, spark: SparkSession, folder: str, k: int):
@@ -50,9 +52,11 @@ class DailyTopWordsStream(StreamJob):
         return count_words(dated, ["day"])
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
-        contenders = self._rank(batch).unionByName(self._leaders.read(number - 1).drop("batch"))
-        rankings = self._rank(contenders.groupBy("day", "word").agg(F.max("count").alias("count")))
-        _store(self._leaders, number, rankings.withColumn("batch", F.lit(number).cast("long")))
+        with cached(self._rank(batch)) as changed:
+            stored = self._leaders.read(number - 1).join(changed, "day", "left_semi").drop("batch")
+            counts = changed.unionByName(stored).groupBy("day", "word").agg(F.max("count").alias("count"))
+            rankings = self._rank(counts).withColumn("batch", F.lit(number).cast("long"))
+            _store(self._leaders, number, rankings)
 
     def result(self) -> DataFrame:
         return self._leaders.read().drop("batch")

@@ -3,6 +3,7 @@
 from datetime import datetime, timedelta
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,12 +11,13 @@ from pyspark.errors import StreamingQueryException
 from flowtally.frames import small_frame
 from flowtally.models.tree import load_tree
 from flowtally.plans import streams
+from flowtally.sources import tables as table_sources
 from flowtally.sources.tables import read_table, stream_table
 from flowtally.streaming.alerts import TreeAlertStream
 from flowtally.streaming.base import STATE_SETTINGS
 from flowtally.streaming.ingest import CsvIngestStream
 from flowtally.streaming.learning import OnlineLogisticStream
-from flowtally.streaming.scores import AccuracyMonitorStream, LatestScoresStream
+from flowtally.streaming.scores import AccuracyMonitorStream, LatestScoresStream, near_records_of
 from flowtally.streaming.words import DailyTopWordsStream, WordCountStream
 from tests import brute_force
 from tests.support import assert_same_rows, lines_frame, plan_of, rows_of, run_sql
@@ -150,3 +152,23 @@ def test_online_model_predicts_unseen_lines_after_uneven_batches(spark, data_dir
     weights = dict(rows_of(job.result()))
     margins = inputs.loc[unseen] @ [weights.get(name, 0.0) for name in inputs] + weights[-1]
     assert np.mean((margins > 0) == labels[unseen]) > 0.85
+
+
+def test_a_backlog_comes_in_batches_that_rewrite_only_their_own_days(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(table_sources, "BATCH_BYTES_PER_CORE", 1)
+    (folder := tmp_path / "text_lines.parquet").mkdir()
+    for day in (1, 2, 3):
+        lines = {"written_at": [datetime(2025, 3, day)], "line": ["a b a"]}
+        pq.write_table(pa.table(lines), folder / f"{day}.parquet")
+    job = DailyTopWordsStream(spark, str(tmp_path / "job"), 10)
+    assert job.catch_up(stream_table(spark, str(tmp_path), "text_lines")).count() == 6
+    written = (tmp_path / "job" / "leaders" / "rows").iterdir()
+    assert [len(pq.read_table(batch)["day"].unique()) for batch in written] == [1, 1, 1]
+
+
+def test_the_monitor_asks_its_log_only_for_the_records_of_the_batch(spark, tmp_path):
+    spark.range(100_000).toDF("record_id").write.parquet(str(tmp_path / "log"))
+    arrived = small_frame(spark, [(5,), (7,), (50_000,), (99_000,), (None,)], "record_id long")
+    lookup = spark.read.parquet(str(tmp_path / "log")).where(near_records_of(arrived))
+    assert sorted(rows_of(lookup)) == [(5,), (6,), (7,), (50_000,), (99_000,)]
+    assert "PushedFilters: [Or(" in plan_of(lookup)
