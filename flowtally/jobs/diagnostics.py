@@ -1,8 +1,9 @@
 """Diagnostics of regularised logistic models on sparse-vector files."""
 
+import logging
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowtally.frames import cached, side_by_side, small_frame
@@ -12,18 +13,27 @@ from flowtally.operators import roc
 from flowtally.sinks.reports import OutputFolder
 from flowtally.sources.lines import LINE_KEY, with_line_key
 from flowtally.sources.sparse_vectors import has_binary_label, parse_vectors, rejected_lines
+from flowtally.storage import materialize
+
+log = logging.getLogger(__name__)
 
 SPLIT_SEED = 123
 PREVIEW_ROWS = 5
 FAMILIES = ("binomial", "multinomial")
 
 
-def store_with_sides(parsed: DataFrame, seed: int = SPLIT_SEED) -> VectorSet:
-    """Store parsed, numbered lines for training, each with its `side` in a seeded 70/30 split."""
-    sides = side(LINE_KEY, seed).alias("side")
-    vectors = with_line_key(parsed).select("line_id", sides, "label", "indices", "values")
-    with cached(vectors):
-        return VectorSet.store(vectors)
+def store_with_sides(
+    lines: DataFrame, usable: Column, output: OutputFolder, seed: int = SPLIT_SEED
+) -> VectorSet:
+    """Parse numbered lines once, and store the `usable` ones with their `side` in a 70/30 split.
+
+    The others, but for blanks and comments, are written to `quarantine` and their number is logged.
+    """
+    with cached(parse_vectors(lines)) as parsed:
+        if rejected := output.quarantine(rejected_lines(parsed, usable)).count():
+            log.warning("%d lines are left out; see %s.", rejected, output.path_of("quarantine"))
+        sided = with_line_key(parsed.where(usable)).withColumn("side", side(LINE_KEY, seed))
+        return VectorSet.store(sided.select("line_id", "side", "label", "indices", "values"))
 
 
 def score_binary(model: ElasticNetModel, rows: DataFrame) -> DataFrame:
@@ -44,14 +54,9 @@ def run_diagnostics(lines: DataFrame, output: OutputFolder, seed: int = SPLIT_SE
     training `roc`, `false_positive_rates` and a `preview` of test predictions; and the `summary`
     with one row per family, which is returned.
     """
-    spark, parsed = output.spark, parse_vectors(lines)
-    output.quarantine(rejected_lines(parsed, has_binary_label()))
-    vectors = store_with_sides(parsed.where(has_binary_label()), seed)
+    spark, vectors = output.spark, store_with_sides(lines, has_binary_label(), output, seed)
     training, test = (vectors.where(F.col("side") == name) for name in ("train", "test"))
-    models = side_by_side(spark, [partial(fit_elastic_net, training, name) for name in FAMILIES])
-    details = partial(_write_details, models[0], test, output)
-    summaries = [partial(_publish, model, test, output) for model in models]
-    _, *rows = side_by_side(spark, [details, *summaries])
+    rows = side_by_side(spark, [partial(_study, name, training, test, output) for name in FAMILIES])
     schema = (
         "family string, train_count long, test_count long, initial_objective double,"
         " final_objective double, nonzero_weights long, train_auc double, test_error double"
@@ -59,21 +64,32 @@ def run_diagnostics(lines: DataFrame, output: OutputFolder, seed: int = SPLIT_SE
     return output.report("summary", small_frame(spark, rows, schema))
 
 
-def _write_details(model: ElasticNetModel, test: VectorSet, output: OutputFolder) -> None:
-    output.report("loss_history", model.loss_history())
-    points = output.table("roc", training_roc(model))
+def _study(family: str, training: VectorSet, test: VectorSet, output: OutputFolder) -> tuple:
+    """Fit one family, write its results, and return its row of the summary."""
+    model = fit_elastic_net(training, family)
+    score_counts = materialize(_training_score_counts(model))
+    chains = [
+        lambda: model.tally(test.rows),
+        lambda: roc.area(score_counts, []).first().auc,
+        lambda: output.table(f"{family}_coefficients", model.coefficients().coalesce(1)),
+    ]
+    if family == "binomial":
+        chains += [partial(_write_roc, score_counts, output), partial(_write_details, model, test, output)]
+    tested, auc, *_ = side_by_side(output.spark, chains)
+    counts = sum(model.label_counts.values()), tested.rows
+    # Without any weights the model is the one it started from, whatever the solver's rounding says.
+    objectives = model.entropy, model.losses[-1] if model.nonzero_weights else model.entropy
+    return family, *counts, *objectives, model.nonzero_weights, auc, 1 - tested.accuracy
+
+
+def _write_roc(score_counts: DataFrame, output: OutputFolder) -> None:
+    points = output.table("roc", roc.curve(roc.alarm_counts(score_counts, []), []))
     output.table("false_positive_rates", points.select("fpr"))
-    output.report("preview", score_binary(model, test.rows).limit(PREVIEW_ROWS))
 
 
-def _publish(model: ElasticNetModel, test: VectorSet, output: OutputFolder) -> tuple:
-    """Write a model's coefficients, and return its row of the summary."""
-    output.table(f"{model.family}_coefficients", model.coefficients().coalesce(1))
-    tested = model.tally(test.rows)
-    counts = sum(model.label_counts.values()), tested.rows
-    objectives = model.entropy, model.losses[-1]
-    auc = roc.area(_training_score_counts(model), []).first().auc
-    return model.family, *counts, *objectives, model.nonzero_weights, auc, 1 - tested.accuracy
+def _write_details(model: ElasticNetModel, test: VectorSet, output: OutputFolder) -> None:
+    output.report("loss_history", model.loss_history())
+    output.report("preview", score_binary(model, test.rows).limit(PREVIEW_ROWS))
 
 
 def _training_score_counts(model: ElasticNetModel) -> DataFrame:

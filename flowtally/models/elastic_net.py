@@ -6,6 +6,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
@@ -24,7 +25,6 @@ DEFAULT_PENALTY = Penalty(strength=0.3, l1_share=0.8)
 DEFAULT_ITERATIONS = 10
 # MLlib holds all weights in one array and sends it to every executor at each iteration.
 MAX_WEIGHTS = 50_000_000
-MAX_CLASSES = 10_000
 
 
 def distinct_features(vectors: DataFrame) -> np.ndarray:
@@ -51,9 +51,10 @@ class VectorSet:
         """Store parsed vectors on shared storage, so that no iteration goes back to the text."""
         spark = vectors.sparkSession
         features = distinct_features(vectors)
-        positions, indices = features, F.col("indices")
+        positions, indices, shared = features, F.col("indices"), None
         if features.max(initial=0) > 2 * len(features) + 10_000:
-            positions, indices = np.arange(len(features)), _renumbered(vectors, features)
+            shared = spark.sparkContext.broadcast(features)
+            positions, indices = np.arange(len(features)), _renumbered(shared)
         # This is how Parquet holds an MLlib sparse vector, so the column reads back as one.
         sparse = F.struct(
             F.lit(0).cast("byte").alias("type"),
@@ -68,6 +69,8 @@ class VectorSet:
             # A small set iterates much faster in a few full files than in a sliver per core.
             stored = stored.hint("rebalance")
         stored.write.parquet(path)
+        if shared:
+            shared.destroy()
         schema = others.schema[:].add("features", VectorUDT())
         return cls(spark.read.schema(schema).parquet(path), features, positions)
 
@@ -93,12 +96,11 @@ class ElasticNetModel:
 
     @property
     def losses(self) -> list[float]:
-        """The objective before training and after each iteration.
+        """The solver's objective before training and after each iteration.
 
         MLlib starts a softmax model from smoothed class shares, a hair above the entropy.
         """
-        later = self.fitted.summary.objectiveHistory[1:]
-        return [self.entropy, *(min(loss, self.entropy) for loss in later)]
+        return list(self.fitted.summary.objectiveHistory)
 
     @property
     def weights(self) -> np.ndarray:
@@ -160,7 +162,7 @@ def fit_elastic_net(
 ) -> ElasticNetModel:
     """Fit labels 0 and 1 ('binomial'), or any whole-numbered classes ('multinomial')."""
     per_label = training.rows.groupBy("label").count()
-    label_counts = dict(collect_bounded(per_label, MAX_CLASSES, "classes"))
+    label_counts = dict(collect_bounded(per_label, MAX_WEIGHTS, "classes"))
     if not label_counts:
         raise ValueError("There are no vectors to train on.")
     classes = sorted(label_counts) if family == "multinomial" else [0.0, 1.0]
@@ -192,12 +194,11 @@ def penalty_path(training: VectorSet, strengths: Sequence[float]) -> DataFrame:
     return small_frame(spark, path, schema)
 
 
-def _renumbered(vectors: DataFrame, features: np.ndarray) -> Column:
+def _renumbered(features: Broadcast) -> Column:
     """`indices` as places in `features`, so that hashed numbers do not blow up the model."""
-    shared = vectors.sparkSession.sparkContext.broadcast(features)
 
     @F.arrow_udf("array<int>")
     def renumber(indices: pa.Array) -> pa.Array:
-        return renumber_lists(shared.value, indices)
+        return renumber_lists(features.value, indices)
 
     return renumber("indices")

@@ -9,7 +9,7 @@ from flowtally.models.elastic_net import VectorSet, fit_elastic_net, penalty_pat
 from flowtally.plans import sql_fragments as sql
 from flowtally.schema import CATEGORIES, NUMERIC_FEATURES
 from flowtally.sinks.reports import OutputFolder
-from flowtally.sources.sparse_vectors import has_binary_label, has_class_label, parse_vectors
+from flowtally.sources.sparse_vectors import has_binary_label, has_class_label
 from flowtally.sources.tables import read_spread, read_table
 
 TUNED_STRENGTHS = (0.0, 0.001, 0.01, 0.1, 0.3)
@@ -23,7 +23,7 @@ def _training_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _vectors(spark: SparkSession, data_dir: str, folder: str, usable: Column) -> VectorSet:
     lines = read_spread(spark, data_dir, "vector_lines").where(F.col("folder") == folder)
-    return diagnostics.store_with_sides(parse_vectors(lines).where(usable))
+    return diagnostics.store_with_sides(lines, usable, OutputFolder.scratch(spark))
 
 
 def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
