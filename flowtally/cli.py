@@ -50,18 +50,19 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 def tree_experiment(spark: SparkSession, args: Arguments) -> None:
     """Seeded decision-tree runs on coded connection CSV files."""
     output = OutputFolder(spark, args.output)
-    experiments.run_tree_experiment(args.runs, args.input, output, args.strict)
+    experiments.run_tree_experiment(args.runs, args.input, output, args.strict, args.quotes)
 
 
 def logistic_experiment(spark: SparkSession, args: Arguments) -> None:
     """Seeded logistic-regression runs on schemaless connection CSV files; replaces old results."""
     output = OutputFolder(spark, args.output, replace=True)
-    experiments.run_logistic_experiment(args.runs, args.inputs, output, args.strict)
+    experiments.run_logistic_experiment(args.runs, args.inputs, output, args.strict, args.quotes)
 
 
 def compare_models(spark: SparkSession, args: Arguments) -> None:
     """Both experiments on the same coded files, and their comparison."""
-    experiments.run_model_comparison(args.runs, args.input, OutputFolder(spark, args.output))
+    output = OutputFolder(spark, args.output)
+    experiments.run_model_comparison(args.runs, args.input, output, args.quotes)
 
 
 def resume_experiment(spark: SparkSession, args: Arguments) -> None:
@@ -78,17 +79,17 @@ def diagnose(spark: SparkSession, args: Arguments) -> None:
 
 def load_csv(spark: SparkSession, args: Arguments) -> None:
     """Load coded connection CSV files into a typed table and a quarantine."""
-    ingest.load_complete(args.inputs, OutputFolder(spark, args.output), args.strict)
+    ingest.load_complete(args.inputs, OutputFolder(spark, args.output), args.strict, args.quotes)
 
 
 def load_typed(spark: SparkSession, args: Arguments) -> None:
     """Load all coded connection CSV lines, with damaged fields as nulls; can be run again."""
-    ingest.load_typed(args.inputs, OutputFolder(spark, args.output, replace=True))
+    ingest.load_typed(args.inputs, OutputFolder(spark, args.output, replace=True), args.quotes)
 
 
 def load_labelled(spark: SparkSession, args: Arguments) -> None:
     """Load schemaless connection CSV files of the right width into one labelled table."""
-    ingest.load_labelled(args.inputs, OutputFolder(spark, args.output), args.strict)
+    ingest.load_labelled(args.inputs, OutputFolder(spark, args.output), args.strict, args.quotes)
 
 
 def train_tree(spark: SparkSession, args: Arguments) -> None:
@@ -115,7 +116,7 @@ def score(spark: SparkSession, args: Arguments) -> None:
 
 def count_verbatim(spark: SparkSession, args: Arguments) -> None:
     """Count space-separated words exactly as written, into one file of tuple lines."""
-    word_count.count_verbatim(args.input, OutputFolder(spark, args.output))
+    word_count.count_verbatim(args.input, OutputFolder(spark, args.output), args.parts)
 
 
 def count(spark: SparkSession, args: Arguments) -> None:
@@ -183,6 +184,8 @@ _ARGUMENTS = {
     "name": {"choices": sorted(named_queries()), "metavar": "name", "help": "%(choices)s"},
     "--runs": {"type": positive_integer, "default": DEFAULT_RUNS},
     "--strict": {"action": "store_true", "help": "fail on bad input instead of setting it aside"},
+    "--quotes": {"action": "store_true", "help": "fields may be enclosed in double quotes"},
+    "--parts": {"type": positive_integer, "default": 1, "help": "write this many files"},
     "--stop-after": {"type": positive_integer, "help": "fit at most this many runs now"},
     "--tree": {"default": trees.LIVE_TREE, "help": "the name of the tree in its table"},
     "--case-sensitive": {"default": "false", "help": "'true' keeps letter case"},
@@ -191,18 +194,18 @@ _ARGUMENTS = {
 }
 
 _COMMANDS = {
-    tree_experiment: ("runs", "input", "output", "--strict"),
-    logistic_experiment: ("runs", "inputs", "output", "--strict"),
-    compare_models: ("runs", "input", "output"),
+    tree_experiment: ("runs", "input", "output", "--strict", "--quotes"),
+    logistic_experiment: ("runs", "inputs", "output", "--strict", "--quotes"),
+    compare_models: ("runs", "input", "output", "--quotes"),
     resume_experiment: ("runs", "input", "output", "--stop-after"),
     diagnose: ("inputs", "output"),
-    load_csv: ("inputs", "output", "--strict"),
-    load_typed: ("inputs", "output"),
-    load_labelled: ("inputs", "output", "--strict"),
+    load_csv: ("inputs", "output", "--strict", "--quotes"),
+    load_typed: ("inputs", "output", "--quotes"),
+    load_labelled: ("inputs", "output", "--strict", "--quotes"),
     train_tree: ("input", "output", "--tree"),
     train_logistic: ("input", "output"),
     score: ("model", "input", "output", "--tree"),
-    count_verbatim: ("input", "output"),
+    count_verbatim: ("input", "output", "--parts"),
     count: ("inputs", "output", "--case-sensitive", "--skip-patterns"),
     merge_counts: ("inputs", "output"),
     add_delivery: ("delivery", "inputs", "output"),

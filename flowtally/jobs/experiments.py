@@ -21,7 +21,7 @@ LISTED_CLASSES = 100
 
 
 def run_tree_experiment(
-    runs: int, inputs: Paths, output: OutputFolder, strict: bool = False
+    runs: int, inputs: Paths, output: OutputFolder, strict: bool = False, quotes: bool = False
 ) -> DataFrame:
     """Fit a decision tree of the verbatim classes on each of `runs` seeded 70/30 splits.
 
@@ -29,7 +29,7 @@ def run_tree_experiment(
     `summary` of the accuracies, and the report `runs`, which is returned.
     """
     seeds = run_seeds(runs, holdout.FIRST_TREE_SEED)
-    complete, _ = screen_coded_files(inputs, output, strict)
+    complete, _ = screen_coded_files(inputs, output, strict, quotes)
     rows = with_line_key(complete)
     reports, (first_tree, *_) = holdout.tree_runs(rows, LINE_KEY, "attack", seeds)
     _, test_rows = split(rows, LINE_KEY, seeds[1])
@@ -42,7 +42,7 @@ def run_tree_experiment(
 
 
 def run_logistic_experiment(
-    runs: int, inputs: Paths, output: OutputFolder, strict: bool = False
+    runs: int, inputs: Paths, output: OutputFolder, strict: bool = False, quotes: bool = False
 ) -> DataFrame:
     """Profile schemaless files, then fit logistic regression on `runs` seeded 70/30 splits.
 
@@ -50,19 +50,21 @@ def run_logistic_experiment(
     `labels` and `classes`, the `summary`, and the timed report `runs`, which is returned.
     """
     seeds = run_seeds(runs, holdout.FIRST_LOGISTIC_SEED)
-    lines = screen_named_files(inputs, output, strict)
-    _write_profile(lines, output)
-    rows = with_line_key(parse_named_lines(lines))
+    lines = screen_named_files(inputs, output, strict, quotes)
+    _write_profile(lines, output, quotes)
+    rows = with_line_key(parse_named_lines(lines, quotes))
     reports = holdout.logistic_runs(rows, LINE_KEY, POSITIONAL_ROLES, seeds)
     return _write_runs(holdout.report_table(output.spark, reports), output)
 
 
-def run_model_comparison(runs: int, inputs: Paths, output: OutputFolder) -> DataFrame:
+def run_model_comparison(
+    runs: int, inputs: Paths, output: OutputFolder, quotes: bool = False
+) -> DataFrame:
     """Run both experiments on the same coded files; each one's time includes reading them.
 
     Writes `tree_runs`, `logistic_runs` and their `comparison`, which is returned.
     """
-    complete, _ = screen_coded_files(inputs, output)
+    complete, _ = screen_coded_files(inputs, output, quotes=quotes)
     rows = with_line_key(complete).withColumn("label", attack_label("attack"))
     tree_seeds = run_seeds(runs, holdout.FIRST_TREE_SEED)
     logistic_seeds = run_seeds(runs, holdout.FIRST_LOGISTIC_SEED)
@@ -82,8 +84,8 @@ def _write_runs(per_run: DataFrame, output: OutputFolder) -> DataFrame:
     return output.report("runs", per_run)
 
 
-def _write_profile(lines: DataFrame, output: OutputFolder) -> None:
-    rows = lines.where(~is_blank("line")).select(text_field(WIDTH).alias("class_label"))
+def _write_profile(lines: DataFrame, output: OutputFolder, quotes: bool) -> None:
+    rows = lines.where(~is_blank("line")).select(text_field(WIDTH, quotes).alias("class_label"))
     with cached(profile.class_counts(rows, "class_label")) as classes:
         labels = output.report("labels", profile.label_counts(classes).orderBy("label"))
         total = sum(count for _, count in labels.collect())

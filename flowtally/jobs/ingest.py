@@ -13,52 +13,60 @@ from flowtally.sources.lines import Paths, read_lines, read_numbered_lines
 from flowtally.sources.sparse_vectors import parse_vectors, rejected_lines
 
 
-def load_typed(inputs: Paths, output: OutputFolder) -> DataFrame:
+def load_typed(inputs: Paths, output: OutputFolder, quotes: bool = False) -> DataFrame:
     """Write every non-blank line to the table `connections`; damaged fields become null."""
     lines = read_lines(output.spark, inputs).select("line")
-    return output.table("connections", csv_records.parse_lines(lines, DECLARED_TYPES).drop("line"))
+    rows = csv_records.parse_lines(lines, DECLARED_TYPES, quotes)
+    return output.table("connections", rows.drop("line"))
 
 
 def screen_coded_files(
-    inputs: Paths, output: OutputFolder, strict: bool = False
+    inputs: Paths, output: OutputFolder, strict: bool = False, quotes: bool = False
 ) -> tuple[DataFrame, DataFrame]:
     """Return the complete lines, parsed by the declared schema, and the written `quarantine`.
 
     In strict mode an incomplete line is an error, raised before anything is written.
     """
     lines = read_numbered_lines(output.spark, inputs)
-    faulty = csv_records.faulty_lines(lines, DECLARED_TYPES)
+    faulty = csv_records.faulty_lines(lines, DECLARED_TYPES, quotes)
     if strict:
         csv_records.refuse_faulty_lines(faulty)
-    return csv_records.complete_rows(lines, DECLARED_TYPES), output.quarantine(faulty)
+    return csv_records.complete_rows(lines, DECLARED_TYPES, quotes), output.quarantine(faulty)
 
 
-def load_complete(inputs: Paths, output: OutputFolder, strict: bool = False) -> DataFrame:
+def load_complete(
+    inputs: Paths, output: OutputFolder, strict: bool = False, quotes: bool = False
+) -> DataFrame:
     """Write complete lines to `connections` and the others to `quarantine`, which is returned."""
-    complete, quarantine = screen_coded_files(inputs, output, strict)
+    complete, quarantine = screen_coded_files(inputs, output, strict, quotes)
     output.table("connections", complete.drop("line"))
     return quarantine
 
 
-def screen_named_files(inputs: Paths, output: OutputFolder, strict: bool = False) -> DataFrame:
+def screen_named_files(
+    inputs: Paths, output: OutputFolder, strict: bool = False, quotes: bool = False
+) -> DataFrame:
     """The numbered lines of those schemaless files that have the width of a connection record.
 
     The other files are listed in `refused_files`, or are an error in strict mode.
     """
-    accepted, refused = guard_width(read_numbered_lines(output.spark, inputs), WIDTH, strict)
+    lines = read_numbered_lines(output.spark, inputs)
+    accepted, refused = guard_width(lines, WIDTH, strict, quotes)
     output.table("refused_files", refused)
     return accepted
 
 
-def parse_named_lines(lines: DataFrame) -> DataFrame:
+def parse_named_lines(lines: DataFrame, quotes: bool = False) -> DataFrame:
     """Schemaless lines with their positional columns and the binary `label`."""
-    parsed = csv_records.parse_lines(lines, POSITIONAL_TYPES)
+    parsed = csv_records.parse_lines(lines, POSITIONAL_TYPES, quotes)
     return parsed.withColumn("label", attack_label("class_label"))
 
 
-def load_labelled(inputs: Paths, output: OutputFolder, strict: bool = False) -> DataFrame:
+def load_labelled(
+    inputs: Paths, output: OutputFolder, strict: bool = False, quotes: bool = False
+) -> DataFrame:
     """Write the rows of all accepted schemaless files to the one table `connections`."""
-    rows = parse_named_lines(screen_named_files(inputs, output, strict))
+    rows = parse_named_lines(screen_named_files(inputs, output, strict, quotes), quotes)
     return output.table("connections", rows.select(*POSITIONAL_TYPES, "label"))
 
 

@@ -48,7 +48,7 @@ def assemble_for_trees(records: DataFrame, output: OutputFolder, strict: bool =
     """
     with_gaps = records.where(~encoding.has_no_gaps(records, FEATURES))
     _set_aside(with_gaps, "has a null or NaN feature", output, strict)
-    return encoding.assemble_dense(records, "record_id", FEATURES)
+    return encoding.assemble_dense(records, ["record_id"], FEATURES)
 
 
 def assemble_for_logistic(
@@ -61,7 +61,7 @@ def assemble_for_logistic(
     dictionaries = encoding.Dictionaries.learn(records, CATEGORIES, learn_from)
     dropped = records.where(~encoding.has_no_gaps(records, NUMERIC_FEATURES))
     output.counters(dropped_records=dropped.count())
-    return encoding.assemble_one_hot(records, "record_id", DECLARED_ROLES, dictionaries)
+    return encoding.assemble_one_hot(records, ["record_id"], DECLARED_ROLES, dictionaries)
 
 
 def _set_aside(unusable: DataFrame, fault: str, output: OutputFolder, strict: bool) -> None:

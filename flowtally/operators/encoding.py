@@ -9,6 +9,8 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Self
 
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -108,15 +110,15 @@ def has_no_gaps(rows: DataFrame, names: Sequence[str]) -> Column:
     return F.expr(" AND ".join(checks))
 
 
-def assemble_dense(rows: DataFrame, key: str, features: Sequence[str]) -> DataFrame:
-    """The key and the array `values` of the features, for each row that has no gaps in them."""
-    return rows.where(has_no_gaps(rows, features)).select(key, array_of(features).alias("values"))
+def assemble_dense(rows: DataFrame, keep: Sequence[str], features: Sequence[str]) -> DataFrame:
+    """The `keep` columns and the array `values` of the features, for each row without gaps in them."""
+    return rows.where(has_no_gaps(rows, features)).select(*keep, array_of(features).alias("values"))
 
 
 def assemble_one_hot(
-    rows: DataFrame, key: str, roles: Roles, dictionaries: Dictionaries
+    rows: DataFrame, keep: Sequence[str], roles: Roles, dictionaries: Dictionaries
 ) -> DataFrame:
-    """The key and a sparse vector (`size`, `indices`, `values`) of numbers, then one-hot blocks.
+    """The `keep` columns and a sparse vector (`size`, `indices`, `values`): numbers, then one-hots.
 
     Rows with a gap in a numeric column are dropped; a null category is just the reserved slot.
     """
@@ -127,13 +129,24 @@ def assemble_one_hot(
         size += dictionaries.width(name)
     ones = F.array_repeat(F.lit(1.0), len(roles.categories))
     numbers = rows.where(has_no_gaps(rows, roles.numeric)).select(
-        key, *roles.categories, F.concat(array_of(roles.numeric), ones).alias("values")
+        *keep, *roles.categories, F.concat(array_of(roles.numeric), ones).alias("values")
     )
     return dictionaries.encode(numbers).selectExpr(
-        quoted(key), f"{size} AS size", f"array({', '.join(indices)}) AS indices", "values"
+        *map(quoted, keep), f"{size} AS size", f"array({', '.join(indices)}) AS indices", "values"
     )
 
 
+def with_features(vectors: DataFrame) -> DataFrame:
+    """Assembled vectors, dense or sparse, as the one column `features` that MLlib's learners take."""
+    if "indices" not in vectors.columns:
+        return vectors.withColumn("features", array_to_vector("values")).drop("values")
+    # This is how MLlib holds a sparse vector, so batches need only pass through to change type.
+    sparse = F.struct(F.lit(0).cast("byte").alias("type"), "size", "indices", "values")
+    others = vectors.drop("size", "indices", "values")
+    laid_out = vectors.select(*map(quoted, others.columns), sparse.alias("features"))
+    return laid_out.mapInArrow(lambda batches: batches, others.schema[:].add("features", VectorUDT()))
+
+
 def nonzero_entries(vectors: DataFrame) -> DataFrame:
     """Dense or sparse vectors as one row per non-zero entry, with `position` and `value`."""
     if "indices" in vectors.columns:

@@ -22,7 +22,7 @@ INFERRED_TYPES = ("int", "bigint", "double", "string")
 LOGGED_REFUSALS = 20
 
 
-def file_widths(lines: DataFrame, expected: int) -> DataFrame:
+def file_widths(lines: DataFrame, expected: int, quotes: bool = False) -> DataFrame:
     """Per file: its width, whether that is the expected one, and its ragged lines.
 
     The width is the field count of the first non-blank line, which is all that a CSV reader looks
@@ -32,7 +32,7 @@ def file_widths(lines: DataFrame, expected: int) -> DataFrame:
     measured = lines.select(
         "file_name",
         F.when(is_data, F.col("line_id")).alias("line_id"),
-        F.when(is_data, field_count()).alias("fields"),
+        F.when(is_data, field_count(quotes=quotes)).alias("fields"),
     )
     width = F.min_by("fields", "line_id")
     return measured.groupBy("file_name").agg(
@@ -45,18 +45,21 @@ def file_widths(lines: DataFrame, expected: int) -> DataFrame:
 
 
 def guard_width(
-    lines: DataFrame, expected: int, strict: bool = False
+    lines: DataFrame, expected: int, strict: bool = False, quotes: bool = False
 ) -> tuple[DataFrame, DataFrame]:
     """Return the lines of the files of the expected width, and the refused files.
 
-    Refusals are logged; in strict mode the first one is an error.
+    The first refusals are logged, and their total; in strict mode the first one is an error.
     """
-    refused = materialize(file_widths(lines, expected).where(~F.col("accepted")).drop("accepted"))
-    for file in refused.take(LOGGED_REFUSALS):
+    widths = file_widths(lines, expected, quotes)
+    refused = materialize(widths.where(~F.col("accepted")).drop("accepted"))
+    for file in (listed := refused.take(LOGGED_REFUSALS)):
         message = f"Expected {expected} columns in {file.file_name}, but found {file.width or 0}."
         if strict:
             raise ValueError(message)
         log.warning("%s The file is left out.", message)
+    if len(listed) == LOGGED_REFUSALS:
+        log.warning("In all, %d files are left out.", refused.count())
     return lines.join(refused, "file_name", "left_anti"), refused
 
 

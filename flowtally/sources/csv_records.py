@@ -1,8 +1,11 @@
-"""Headerless, unquoted CSV lines as typed rows.
+"""Headerless CSV lines as typed rows.
 
 A layout maps column names, in field order, to 'int', 'bigint', 'double' or 'string'. Missing,
 empty and unparsable fields become null without harm to their neighbours, 'NaN' is NaN in a double
 column, text is verbatim, and extra fields are dropped. Everything here also works on streams.
+
+Double quotes are ordinary characters unless `quotes` is set. Then they may enclose a field, commas
+and all, and within them a backslash protects a quote or a backslash.
 """
 
 from collections.abc import Mapping
@@ -21,25 +24,31 @@ _PLAIN_FIELD = {
     "int": r"[0-9]{1,9}+",
     "bigint": r"[0-9]{1,18}+",
     "double": r"[0-9]{1,18}+\.?+[0-9]{0,18}+",
-    "string": r"[^,\x{0}\x{ffff}]++",
+    "string": r'[^,"\\\x{0}\x{ffff}]++',
 }
+_ENCLOSED = r'"(?:[^"\\]++|\\(?s:.))*+"'
+_NEXT_FIELD = rf"\G({_ENCLOSED}|[^,]*+),"
 
 
 def layout_schema(layout: Layout) -> str:
     return ", ".join(f"{quoted(name)} {kind}" for name, kind in layout.items())
 
 
-def field_count(line: Column | str = "line") -> Column:
-    """The number of commas plus one."""
+def field_count(line: Column | str = "line", quotes: bool = False) -> Column:
+    """The number of commas that separate fields, plus one."""
+    if quotes:
+        return F.size(_fields_as_written(line))
     return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(","))) + 1
 
 
-def text_field(place: int) -> Column:
+def text_field(place: int, quotes: bool = False) -> Column:
     """One field, counted from 1, without parsing the rest of the line; null if missing or empty."""
+    if quotes:
+        return F.nullif(F.get(_first_fields(place, quotes), place - 1), F.lit(""))
     return F.expr(f"nullif(split_part(line, ',', {place}), '')")
 
 
-def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
+def parse_lines(lines: DataFrame, layout: Layout, quotes: bool = False) -> DataFrame:
     """The non-blank lines, each with the typed columns of the layout beside its own.
 
     Nearly all lines are plain and go straight to Spark's CSV parser, which is several times
@@ -47,11 +56,12 @@ def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     pieces, and the parser sees just their valid numbers.
     """
     width = len(layout)
-    pieces = F.when(~_is_plain(layout), F.slice(F.split("line", ",", width + 1), 1, width))
+    pieces = F.when(~_is_plain(layout, quotes), _first_fields(width, quotes))
+    plain = """replace(line, '"')""" if quotes else "line"
     is_number = f"p RLIKE r'{whole(NUMBER)}' AND abs(try_cast(p AS double)) < double('inf')"
     numbers_only = f"array_join(transform(_pieces, p -> if(p = 'NaN' OR {is_number}, p, '')), ',')"
     record = F.from_csv(
-        F.expr(f"coalesce({numbers_only}, line)"), layout_schema(layout), {"quote": ""}
+        F.expr(f"coalesce({numbers_only}, {plain})"), layout_schema(layout), {"quote": ""}
     )
     columns = [
         f"if(_pieces IS NULL, {name}, nullif(get(_pieces, {position}), '')) AS {name}"
@@ -74,12 +84,12 @@ def is_complete(layout: Layout) -> Column:
     return ~F.expr(" OR ".join(_fault_tests(layout)))
 
 
-def complete_rows(lines: DataFrame, layout: Layout) -> DataFrame:
+def complete_rows(lines: DataFrame, layout: Layout, quotes: bool = False) -> DataFrame:
     """The parsed lines that are fit for strict training."""
-    return parse_lines(lines, layout).where(is_complete(layout))
+    return parse_lines(lines, layout, quotes).where(is_complete(layout))
 
 
-def faulty_lines(lines: DataFrame, layout: Layout) -> DataFrame:
+def faulty_lines(lines: DataFrame, layout: Layout, quotes: bool = False) -> DataFrame:
     """The non-blank lines that are not complete, unchanged, with where and why they fail.
 
     Adds `field_count`, `bad_fields`, `first_bad_column` and that column's `reason`: 'missing',
@@ -87,7 +97,7 @@ def faulty_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     """
     faults = F.expr(f"array({', '.join(_fault_tests(layout))})")
     place = F.array_position("_faults", True).cast("int")
-    text = F.split_part("line", F.lit(","), place)
+    text = F.coalesce(F.try_element_at(_first_fields(len(layout), quotes), place), F.lit(""))
     in_double_column = F.element_at(literal_array(layout.values(), "string"), place) == "double"
     reason = (
         F.when(text == "", "missing")
@@ -95,12 +105,12 @@ def faulty_lines(lines: DataFrame, layout: Layout) -> DataFrame:
         .otherwise("unparsable")
     )
     return (
-        parse_lines(lines.where(~_is_plain(layout)), layout)
+        parse_lines(lines.where(~_is_plain(layout, quotes)), layout, quotes)
         .where(~is_complete(layout))
         .select(*lines.columns, faults.alias("_faults"))
         .select(
             *lines.columns,
-            field_count().alias("field_count"),
+            field_count(quotes=quotes).alias("field_count"),
             F.size(F.array_remove("_faults", False)).alias("bad_fields"),
             F.element_at(literal_array(layout, "string"), place).alias("first_bad_column"),
             reason.alias("reason"),
@@ -117,8 +127,27 @@ def refuse_faulty_lines(faulty: DataFrame) -> None:
         )
 
 
-def _is_plain(layout: Layout) -> Column:
-    return F.col("line").rlike(whole(",".join(_PLAIN_FIELD[kind] for kind in layout.values())))
+def _is_plain(layout: Layout, quotes: bool) -> Column:
+    fields = [_PLAIN_FIELD[kind] for kind in layout.values()]
+    if quotes:
+        fields = [f'(?:{field}|"{field}")' for field in fields]
+    return F.col("line").rlike(whole(",".join(fields)))
+
+
+def _fields_as_written(line: Column | str) -> Column:
+    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_NEXT_FIELD))
+
+
+def _first_fields(width: int, quotes: bool) -> Column:
+    """The text of up to `width` fields. Quotes that do not enclose a whole field are kept."""
+
+    def content(field: Column) -> Column:
+        inside = F.regexp_replace(field.substr(F.lit(2), F.length(field) - 2), r'\\(["\\])', "$1")
+        return F.when(field.rlike(whole(_ENCLOSED)), inside).otherwise(field)
+
+    if quotes:
+        return F.transform(F.slice(_fields_as_written("line"), 1, width), content)
+    return F.slice(F.split("line", ",", width + 1), 1, width)
 
 
 def _fault_tests(layout: Layout) -> list[str]:

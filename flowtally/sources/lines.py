@@ -5,14 +5,21 @@ ending in `.parquet`, that has the columns `line_id`, `file_name` and `line`.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowtally.frames import spread
+from flowtally.operators.ranking import running_sums
+from flowtally.sources.tables import bounded_batches
 from flowtally.storage import materialize
 
 LINE_KEY = "line_key"
+FILE_NUMBER = "file_number"
+SPLIT_COUNT_SETTING = "spark.sql.files.minPartitionNum"
+# A block's offsets take about 60 bytes, and this many blocks hold some 500 TB.
+MAX_BROADCAST_BLOCKS = 4_000_000
 
 Paths = str | Sequence[str]
 
@@ -32,45 +39,51 @@ def read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     """`file_name` and `line` for every line of the input, blank ones included."""
     if is_line_table(paths):
         return spread(spark.read.parquet(*path_list(paths)))
-    return spread(_text_files(spark, paths).drop("block"))
+    return spread(_text_files(spark, paths).select("file_name", "line"))
 
 
 def read_numbered_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     """As `read_lines`, with a `line_id` that ascends in line order within each file.
 
-    For text files it is the line number, however the files were split among tasks.
+    For text files it is the line number, however the files were split among tasks. Unless the input
+    is a single line table, ids start anew in each file or table, whose place among the sorted paths
+    is added as FILE_NUMBER. The input is not copied: one scan counts the lines of each block, and
+    later scans add each block's offset.
     """
     if is_line_table(paths):
-        return read_lines(spark, paths)
-    # Positions run without gaps inside a block of a file but depend on the tasks, so they are
-    # fixed first. The window then sees one row per block, and no task sees a whole file.
-    scanned = materialize(
-        _text_files(spark, paths).withColumn("position", F.monotonically_increasing_id())
+        tables = [spark.read.parquet(path) for path in sorted(path_list(paths))]
+        numbered = (table.withColumn(FILE_NUMBER, F.lit(n)) for n, table in enumerate(tables, 1))
+        return spread(tables[0] if len(tables) == 1 else reduce(DataFrame.unionByName, numbered))
+    if spark.conf.get(SPLIT_COUNT_SETTING, None) is None:
+        # Otherwise the splits follow the number of cores, which can change between two scans.
+        spark.conf.set(SPLIT_COUNT_SETTING, spark.sparkContext.defaultParallelism)
+    scanned = _text_files(spark, paths).withColumns(
+        {
+            "position": F.monotonically_increasing_id(),
+            "block_key": F.xxhash64("file_name", "block", F.spark_partition_id()),
+        }
     )
-    blocks = scanned.groupBy("file_name", "block").agg(
-        F.max("position").alias("last"), F.count("*").alias("lines")
-    )
-    last_line = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block"))
-    shifts = materialize(
-        blocks.select("file_name", "block", (last_line - F.col("last")).alias("shift"))
-    )
-    return (
-        spread(scanned)
-        .join(shifts, ["file_name", "block"])
-        .select((F.col("position") + F.col("shift")).alias("line_id"), "file_name", "line")
+    position = F.col("position")
+    moved = F.raise_error("The input files, or how they are split, changed during the job.")
+    line_id = F.when(position.between(F.col("first"), F.col("last")), position + F.col("shift"))
+    return spread(scanned).join(_block_offsets(scanned), "block_key", "left").select(
+        line_id.otherwise(moved).alias("line_id"), "file_name", "line", FILE_NUMBER
     )
 
 
 def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
     """`file_name` and `line` of the text files that appear in a folder, as a stream."""
-    return spark.readStream.text(folder).select(
-        F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line")
-    )
+    files = spark.readStream.options(**bounded_batches(spark)).text(folder)
+    return files.select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line"))
 
 
 def with_line_key(lines: DataFrame) -> DataFrame:
-    """Add LINE_KEY, a key for seeded splits that survives moving or renaming the files."""
-    return lines.withColumn(LINE_KEY, F.xxhash64("line_id", "line"))
+    """Add LINE_KEY, a key for seeded splits that gives equal lines of two files draws of their own.
+
+    It survives moving the files, and any renaming that keeps their order.
+    """
+    file_number = [FILE_NUMBER] if FILE_NUMBER in lines.columns else []
+    return lines.withColumn(LINE_KEY, F.xxhash64(*file_number, "line_id", "line"))
 
 
 def _text_files(spark: SparkSession, paths: Paths) -> DataFrame:
@@ -79,3 +92,21 @@ def _text_files(spark: SparkSession, paths: Paths) -> DataFrame:
         F.col("_metadata.file_block_start").alias("block"),
         F.col("value").alias("line"),
     )
+
+
+def _block_offsets(scanned: DataFrame) -> DataFrame:
+    """Per block of a file: its `first` and `last` position, and their `shift` to line numbers."""
+    blocks = materialize(
+        scanned.groupBy("block_key", "file_name", "block").agg(
+            F.min("position").alias("first"), F.max("position").alias("last")
+        )
+    )
+    in_file = Window.partitionBy("file_name").orderBy("block", "first")
+    last_line = F.sum(F.col("last") - F.col("first") + 1).over(in_file)
+    shifted = blocks.withColumns(
+        {"shift": last_line - F.col("last"), "opens": (F.row_number().over(in_file) == 1).cast("int")}
+    )
+    order = [F.col(name) for name in ("file_name", "block", "first")]
+    numbered = running_sums(shifted, [], order, {FILE_NUMBER: F.col("opens")})
+    offsets = materialize(numbered.select("block_key", "first", "last", "shift", FILE_NUMBER))
+    return F.broadcast(offsets) if offsets.count() <= MAX_BROADCAST_BLOCKS else offsets

@@ -4,6 +4,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
 from pyspark.ml.feature import StringIndexer
 from pyspark.sql import functions as F
 
@@ -51,7 +52,7 @@ def test_slots_are_those_of_mllibs_indexer(spark):
 def test_a_category_without_known_codes_has_only_the_reserved_slot(spark):
     rows = small_frame(spark, [(1, 2.0, "x"), (2, math.nan, "x")], "id long, n double, c string")
     dictionaries = encoding.Dictionaries.learn(rows, ["c"], F.lit(False))
-    vectors = encoding.assemble_one_hot(rows, "id", Roles(("n",), ("c",)), dictionaries)
+    vectors = encoding.assemble_one_hot(rows, ["id"], Roles(("n",), ("c",)), dictionaries)
     assert rows_of(vectors) == [(1, 2, [0, 1], [2.0, 1.0])]
     assert rows_of(dictionaries.usage()) == [("c", 0, None, 0, 2)]
 
@@ -122,3 +123,13 @@ def test_block_sums(spark, settings, collected_cells):
 
     with Blocks(spark.range(1000, numPartitions=5)).cached() as blocks:
         assert blocks.sum(add, (2, 2), collected_cells).tolist() == [[334, 333], [333, 0]]
+
+
+def test_assembled_vectors_fit_mllib_learners(spark):
+    rows = spark.range(40).selectExpr("id % 4 AS c", "id % 5 AS n", "double(id % 4 = 1) AS label")
+    dictionaries = encoding.Dictionaries.learn(rows, ["c"], F.lit(True))
+    dense = encoding.assemble_dense(rows, ["label"], ["n", "c"])
+    sparse = encoding.assemble_one_hot(rows, ["label"], Roles(("n",), ("c",)), dictionaries)
+    for assembled, learner in ((dense, DecisionTreeClassifier()), (sparse, LogisticRegression(maxIter=5))):
+        vectors = encoding.with_features(assembled)
+        assert learner.fit(vectors).transform(vectors).where("prediction = label").count() == 40

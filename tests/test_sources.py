@@ -1,12 +1,16 @@
 import gzip
 import math
+import random
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
+from flowtally.functions.sampling import in_training
 from flowtally.schema import DECLARED_TYPES
 from flowtally.sources import csv_files, csv_records
 from flowtally.sources.count_lines import parse_counts
-from flowtally.sources.lines import read_lines, read_numbered_lines
+from flowtally.sources.lines import LINE_KEY, read_lines, read_numbered_lines, with_line_key
 from flowtally.sources.pattern_files import read_optional_patterns, read_patterns
 from flowtally.sources.sparse_vectors import (
     has_binary_label,
@@ -14,6 +18,7 @@ from flowtally.sources.sparse_vectors import (
     parse_vectors,
     rejected_lines,
 )
+from flowtally.storage import shared_root
 from tests.awkward_tables import csv_line
 from tests.support import assert_same_rows, lines_frame, rows_of, write_lines
 
@@ -31,6 +36,47 @@ def test_line_numbers_do_not_depend_on_how_files_are_split(spark, settings, tmp_
     assert found == packed + [("plain.txt", *line) for line in enumerate(lines, start=1)]
 
 
+def test_numbering_lines_writes_no_copy_of_them(spark, tmp_path):
+    def stored_bytes():
+        files = Path(shared_root(spark).removeprefix("file:")).rglob("*")
+        return sum(file.stat().st_size for file in files if file.is_file())
+
+    path = write_lines(tmp_path / "a.txt", (random.randbytes(500).hex() for _ in range(2000)))
+    before = stored_bytes()
+    assert read_numbered_lines(spark, path).agg(F.max("line_id")).first()[0] == 2000
+    assert stored_bytes() - before < 50_000
+
+
+def test_numbering_fails_rather_than_errs_if_the_splits_change(spark, settings, tmp_path):
+    numbered = read_numbered_lines(spark, write_lines(tmp_path / "a.txt", range(400)))
+    settings("spark.sql.files.maxPartitionBytes", "300")
+    with pytest.raises(Exception, match="changed during the job"):
+        numbered.collect()
+
+
+def test_equal_files_are_split_independently(spark, tmp_path):
+    for number in range(200):
+        write_lines(tmp_path / f"{number}.txt", range(25))
+    keyed = with_line_key(read_numbered_lines(spark, str(tmp_path)))
+    sizes = keyed.agg(*(F.count_if(in_training(LINE_KEY, seed)) for seed in range(221, 231))).first()
+    assert all(abs(size - 3500) <= 2.5 * math.sqrt(5000) for size in sizes)
+
+
+def test_quoted_files_load_as_with_sparks_reader(spark, tmp_path):
+    lines = ['"1","2.5","normal"', '1,2.5,"a, b"', r'"","x"," say \"hi\" \\ "', '"3",,', '7,"1,5",n"o,"more"']
+    path = write_lines(tmp_path / "quoted.csv", lines)
+    parsed = csv_records.parse_lines(read_lines(spark, path), LAYOUT, quotes=True).select(*LAYOUT)
+    assert_same_rows(rows_of(parsed), rows_of(spark.read.csv(path, csv_records.layout_schema(LAYOUT))))
+    faulty = csv_records.faulty_lines(lines_frame(spark, lines), LAYOUT, quotes=True)
+    assert [row[3:] for row in sorted(rows_of(faulty))] == [
+        (3, 2, "n", "missing"),
+        (3, 2, "x", "missing"),
+        (4, 1, "x", "unparsable"),
+    ]
+    unquoted = csv_records.parse_lines(lines_frame(spark, lines[:1]), LAYOUT)
+    assert rows_of(unquoted.select(*LAYOUT)) == [(None, None, '"normal"')]
+
+
 def test_several_paths_are_concatenated_with_repeats_kept(spark, tmp_path):
     paths = [write_lines(tmp_path / name, ["same", "", "same"]) for name in ("a", "b")]
     assert sorted(row.line for row in read_lines(spark, paths).collect()) == [""] * 2 + ["same"] * 4
