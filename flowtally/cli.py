@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from flowtally.jobs import (
     diagnostics,
     experiments,
+    file_scoring,
     ingest,
     launcher,
     logistic_studies,
@@ -114,6 +115,17 @@ def score(spark: SparkSession, args: Arguments) -> None:
         scoring.score_with_weights(records, model, output)
 
 
+def train_on_files(spark: SparkSession, args: Arguments) -> None:
+    """Fit and save a logistic model on the schemaless connection files that have a class."""
+    file_scoring.train_on_files(args.inputs, OutputFolder(spark, args.output))
+
+
+def score_files(spark: SparkSession, args: Arguments) -> None:
+    """Classify the schemaless connection files that have no class; can be run again."""
+    output = OutputFolder(spark, args.output, replace=True)
+    file_scoring.score_files(spark.read.parquet(args.model), args.inputs, output)
+
+
 def count_verbatim(spark: SparkSession, args: Arguments) -> None:
     """Count space-separated words exactly as written, into one file of tuple lines."""
     word_count.count_verbatim(args.input, OutputFolder(spark, args.output), args.parts)
@@ -205,6 +217,8 @@ _COMMANDS = {
     train_tree: ("input", "output", "--tree"),
     train_logistic: ("input", "output"),
     score: ("model", "input", "output", "--tree"),
+    train_on_files: ("inputs", "output"),
+    score_files: ("model", "inputs", "output"),
     count_verbatim: ("input", "output", "--parts"),
     count: ("inputs", "output", "--case-sensitive", "--skip-patterns"),
     merge_counts: ("inputs", "output"),

@@ -3,7 +3,7 @@
 All take records with finite numeric features, a `record_id` to split by and a binary `label`.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import batched
 
 from pyspark.sql import DataFrame
@@ -16,7 +16,8 @@ from flowtally.models.logistic import fit_logistic, logistic_trainer
 from flowtally.models.logistic_family import Request
 from flowtally.models.logistic_scoring import score_rows, weights_table
 from flowtally.models.newton import Penalty
-from flowtally.schema import DECLARED_ROLES
+from flowtally.models.tree import Tree
+from flowtally.schema import DECLARED_ROLES, Roles
 from flowtally.sinks.reports import OutputFolder
 
 
@@ -58,3 +59,30 @@ def tune_penalty(
         ((s, tally.scored, tally.accuracy, s == best) for s, tally in held_out.items()),
         "strength double, scored_count long, accuracy double, best boolean",
     )
+
+
+def interaction_study(
+    records: DataFrame, tree: Tree, seeds: Mapping[int, int], output: OutputFolder
+) -> DataFrame:
+    """Measure what logistic regression gains from each record's leaf in a tree as a category.
+
+    Records need all their features finite. Writes the mean and deviation of the `gains` in test
+    accuracy, and the report `runs`, which is returned.
+    """
+    with_leaf = records.withColumn("leaf", tree.leaf_number())
+    models = {
+        "plain": DECLARED_ROLES,
+        "with_leaves": Roles(DECLARED_ROLES.numeric, (*DECLARED_ROLES.categories, "leaf")),
+    }
+    conditions = [in_training("record_id", seed) for seed in seeds.values()]
+    rows = [
+        (run, name, fit.train.rows, fit.test.rows, fit.model.loss, fit.test.accuracy)
+        for name, roles in models.items()
+        for run, fit in zip(seeds, fit_logistic(with_leaf, roles, conditions))
+    ]
+    schema = "run long, model string, train_count long, test_count long"
+    runs = small_frame(output.spark, sorted(rows), f"{schema}, train_loss double, test_accuracy double")
+    paired = runs.groupBy("run").pivot("model", list(models)).max("test_accuracy")
+    gain = F.col("with_leaves") - F.col("plain")
+    output.report("gains", paired.agg(F.avg(gain).alias("mean"), F.stddev_samp(gain).alias("stddev")))
+    return output.report("runs", runs)

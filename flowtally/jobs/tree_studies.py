@@ -5,13 +5,16 @@ class column, a binary `label`; see `prepare.labelled`.
 """
 
 from collections import Counter
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowtally.frames import small_frame
 from flowtally.functions.sampling import in_training, side
+from flowtally.functions.text import WHITE_SPACE
+from flowtally.jobs.runs import RUNS_PER_FAMILY
 from flowtally.models.single_tree import fit_tree
 from flowtally.models.tree import ROOT, TreeLimits, trees_table
 from flowtally.models.tree_family import fit_trees
@@ -19,7 +22,7 @@ from flowtally.models.tree_groups import fit_tree_per_group
 from flowtally.models.tree_inspection import score_rows, structure_table, traffic
 from flowtally.operators.splits import split
 from flowtally.schema import FEATURES
-from flowtally.sinks.reports import OutputFolder
+from flowtally.sinks.reports import OutputFolder, write_report
 from flowtally.storage import materialize
 
 TOP_NODES = (ROOT, ROOT + "L", ROOT + "R")
@@ -123,3 +126,38 @@ def train_tree_per_group(records: DataFrame, group: str, output: OutputFolder) -
         (F.sum(F.col("counts")[F.col("prediction")]) / F.max(normal + attacks)).alias("train_accuracy"),
     )
     return output.table("summary", summary)
+
+
+def leave_each_kind_out(records: DataFrame, output: OutputFolder) -> DataFrame:
+    """For each kind of attack, fit a tree without it and count how much of it is still flagged.
+
+    A kind is the lower-cased class without outer white space and dots. Writes each kind's share as
+    `detection`, and the trees' `nodes`, which are returned. Trees are written family by family.
+    """
+    kind = F.btrim(F.lower("attack"), F.lit(WHITE_SPACE + "."))
+    records = records.withColumn("kind", kind)
+    kinds = materialize(records.where(F.col("kind") != "normal").select("kind").distinct())
+    schema = (
+        "kind string, node_path string, feature string, threshold double, train_count long,"
+        " attack_count long, unseen_count long, detected_count long"
+    )
+    nodes = output.table("nodes", small_frame(output.spark, [], schema))
+    for family in batched((name for (name,) in kinds.toLocalIterator()), RUNS_PER_FAMILY):
+        rows = small_frame(output.spark, _nodes_without(records, family), schema)
+        nodes = output.table("nodes", rows.coalesce(1), append=True)
+    share = (F.col("detected_count") / F.col("unseen_count")).alias("detected_share")
+    roots = nodes.where(F.col("node_path") == ROOT)
+    write_report(roots.select("kind", "unseen_count", share), output.path_of("detection"))
+    return nodes
+
+
+def _nodes_without(records: DataFrame, kinds: Sequence[str]) -> Iterator[tuple]:
+    fits = fit_trees(records, FEATURES, [~F.col("kind").eqNullSafe(kind) for kind in kinds])
+    trees = [fit.model for fit in fits]
+    left_out = traffic(records.where(F.col("kind").isin(*kinds)), trees, "kind")
+    for kind, tree, unseen in zip(kinds, trees, left_out):
+        flagging = [leaf for leaf in tree.leaves if tree.predictions[leaf] == 1]
+        for path in tree.nodes if tree.row_count else ():
+            detected = sum(unseen[leaf][kind] for leaf in flagging if leaf.startswith(path))
+            trained = tree.counts[path].total(), tree.counts[path][1.0]
+            yield kind, path, *tree.splits.get(path, (None, None)), *trained, unseen[path][kind], detected

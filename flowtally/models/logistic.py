@@ -11,8 +11,8 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame
 
 from flowtally.models.holdout import Fit, OnPass, marks_of, no_timing
-from flowtally.models.logistic_family import LogisticFamily, Request
-from flowtally.models.logistic_scoring import Weights, term_of
+from flowtally.models.logistic_family import FittedWeights, LogisticFamily, Request
+from flowtally.models.logistic_scoring import term_of
 from flowtally.models.newton import NO_PENALTY, Penalty
 from flowtally.operators.blocks import Blocks
 from flowtally.schema import Roles
@@ -24,7 +24,7 @@ def fit_logistic(
     conditions: Sequence[Column],
     penalty: Penalty = NO_PENALTY,
     on_pass: OnPass = no_timing,
-) -> list[Fit[Weights]]:
+) -> list[Fit[FittedWeights]]:
     """Fit and test one model per training condition, with the dictionaries of its own rows."""
     with logistic_trainer(rows, roles, conditions, on_pass) as fit:
         return fit([Request(number, penalty) for number in range(len(conditions))])
@@ -33,7 +33,7 @@ def fit_logistic(
 @contextmanager
 def logistic_trainer(
     rows: DataFrame, roles: Roles, conditions: Sequence[Column], on_pass: OnPass = no_timing
-) -> Iterator[Callable[[Sequence[Request]], list[Fit[Weights]]]]:
+) -> Iterator[Callable[[Sequence[Request]], list[Fit[FittedWeights]]]]:
     """Prepare the rows once, and give a function that fits any number of requests on them."""
     others = [marks_of(conditions), *map(term_of, roles.categories)]
     with Blocks.of(rows, ["label", *roles.numeric], *others).cached() as blocks:

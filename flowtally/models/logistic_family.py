@@ -37,6 +37,12 @@ class Request(NamedTuple):
     penalty: Penalty
 
 
+class FittedWeights(Weights):
+    """The weights by term, which also know their mean log `loss` on the training rows."""
+
+    loss: float
+
+
 @dataclass(frozen=True)
 class _Trial(Measurement):
     train: Tally
@@ -54,7 +60,7 @@ class LogisticFamily:
         self._at_zero = self._measure(list(range(condition_count)), zeros)
         self._stand_ins = [self._stand_ins_for(at_zero) for at_zero in self._at_zero]
 
-    def fit(self, requests: Sequence[Request]) -> list[Fit[Weights]]:
+    def fit(self, requests: Sequence[Request]) -> list[Fit[FittedWeights]]:
         searches = []
         for condition, penalty in requests:
             searches.append(Search(self._deviations(self._at_zero[condition]), penalty, TOLERANCE))
@@ -88,9 +94,10 @@ class LogisticFamily:
         varies = variances > 1e-12 * squares
         return np.sqrt(np.where(varies, variances, 0) * count / max(count - 1, 1))
 
-    def _result(self, request: Request, search: Search) -> Fit[Weights]:
+    def _result(self, request: Request, search: Search) -> Fit[FittedWeights]:
         own = sorted(set(self._stand_ins[request.condition]))
-        model = {self._terms[place]: float(search.weights[place]) for place in own}
+        model = FittedWeights({self._terms[place]: float(search.weights[place]) for place in own})
+        model.loss = float(search.at_weights.loss)
         return Fit(model, search.at_weights.train, search.at_weights.test)
 
     def _measure(self, conditions: list[int], trials: np.ndarray) -> list[_Trial]:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowtally.frames import small_frame
-from flowtally.functions.numbers import all_finite, quoted, sigmoid
+from flowtally.functions.numbers import all_finite, literal_array, quoted, sigmoid
 from flowtally.schema import Roles
 
 INTERCEPT = "intercept"
@@ -49,8 +49,7 @@ def score_rows(rows: DataFrame, roles: Roles, weights: DataFrame, keep: Sequence
     The few weights that apply to every row become constants, and an absent one counts 0. Those of
     category values are joined, which Spark does by broadcast only if the table is small.
     """
-    fixed = dict.fromkeys(fixed_terms(roles), 0.0)
-    fixed.update(weights.where(F.col("term").isin(*fixed)).select("term", "weight").collect())
+    fixed = _fixed_weights(roles, weights)
     margin = _weighted_sum({name: fixed[name] for name in roles.numeric}) + fixed[INTERCEPT]
     terms = [term_of(name).alias(f"_{name}") for name in roles.categories]
     usable = rows.where(all_finite(rows, roles.numeric))
@@ -67,6 +66,53 @@ def score_rows(rows: DataFrame, roles: Roles, weights: DataFrame, keep: Sequence
     )
 
 
+def alert_reasons(
+    rows: DataFrame, roles: Roles, weights: DataFrame, key: str, reasons: int = 3
+) -> DataFrame:
+    """For each row that the model flags, the features that push it furthest towards label 1.
+
+    A feature's `contribution` is its effect on the margin less its mean effect over all rows with
+    finite numbers. Ties go to the feature that comes first among the columns.
+    """
+    fixed = _fixed_weights(roles, weights)
+    features = [name for name in rows.columns if name in (*roles.numeric, *roles.categories)]
+    usable = rows.where(all_finite(rows, roles.numeric)).select(key, *features)
+    for name in roles.categories:
+        usable = _with_weight_of(usable.withColumn(name, term_of(name)), name, weights, fixed)
+    factors = (f"{quoted(name)} * {fixed.get(name, 1.0)!r}D" for name in features)
+    effects = usable.selectExpr(quoted(key), f"array({', '.join(factors)}) AS effects")
+    # The mean of a constant feature must be exactly its value, or it would win or lose ties.
+    mean = F.least(F.greatest(F.avg("col"), F.min("col")), F.max("col"))
+    means = sorted(effects.select(F.posexplode("effects")).groupBy("pos").agg(mean).collect())
+    usual = literal_array((value for _, value in means), "double")
+    shortfalls = F.transform(
+        "effects", lambda effect, i: F.struct((usual[i] - effect).alias("shortfall"), i.alias("place"))
+    )
+    margin = F.aggregate("effects", F.lit(0.0), lambda total, effect: total + effect)
+    return (
+        effects.where(margin + fixed[INTERCEPT] > 0)
+        .select(key, F.posexplode(F.slice(F.sort_array(shortfalls), 1, reasons)))
+        .select(
+            key,
+            (F.col("pos") + 1).alias("rank"),
+            F.get(literal_array(features, "string"), "col.place").alias("feature"),
+            (0.0 - F.col("col.shortfall")).alias("contribution"),
+        )
+    )
+
+
+def _fixed_weights(roles: Roles, weights: DataFrame) -> Weights:
+    fixed = dict.fromkeys(fixed_terms(roles), 0.0)
+    return fixed | dict(weights.where(F.col("term").isin(*fixed)).select("term", "weight").collect())
+
+
+def _with_weight_of(rows: DataFrame, category: str, weights: DataFrame, fixed: Weights) -> DataFrame:
+    """Replace the terms in the column of a category by their weights."""
+    listed = weights.select(F.col("term").alias(category), F.col("weight").alias("_weight"))
+    weight = F.coalesce("_weight", F.lit(fixed[f"{category}={OTHER}"]))
+    return rows.join(listed, category, "left").withColumn(category, weight).drop("_weight")
+
+
 def _weighted_sum(weights: Weights) -> Column:
     # Summing at a power of two below the true size changes no digit, but it keeps two overflowing
     # products from meeting as infinity minus infinity.

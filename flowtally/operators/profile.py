@@ -14,6 +14,7 @@ from flowtally.functions.numbers import array_of, is_finite, literal_array
 from flowtally.functions.sketches import merge_group
 from flowtally.operators.blocks import Blocks, column_matrix
 from flowtally.operators.ranking import running_sums
+from flowtally.schema import Roles
 from flowtally.storage import materialize
 
 # A KLL sketch of this size places a quantile within 0.0004 of its rank, with 99% confidence.
@@ -155,6 +156,48 @@ def best_splits(rows: DataFrame, features: Sequence[str], label: str = "label")
     )
 
 
+def drift(rows: DataFrame, roles: Roles, is_later: Column) -> DataFrame:
+    """Per feature: how far its later values lie from its earlier ones, and how many are unseen.
+
+    `distance` is the Kolmogorov-Smirnov statistic of a numeric feature and the total variation
+    distance of a category. A value is unseen if it is outside the earlier range, or a new code.
+    Both are null unless both periods have a finite value. Rows of neither period are left out.
+    """
+    features = [*roles.numeric, *roles.categories]
+    dated = rows.withColumn("_later", is_later).where(F.col("_later").isNotNull())
+    value, earlier, later = map(F.col, ("value", "earlier", "later"))
+    counts = (
+        _long_form(dated, features, "_later")
+        .groupBy("position", F.when(is_finite(value), value).alias("value"))
+        .agg(F.count_if(~F.col("_later")).alias("earlier"), F.count_if("_later").alias("later"))
+    )
+    periods, is_known = ("earlier", "later"), value.isNotNull().cast("int")
+    sums = {f"{period}_so_far": F.col(period) * is_known for period in periods}
+    earlier_so_far, earlier_total = F.col("earlier_so_far"), F.col("earlier_so_far_total")
+
+    def gap(before: Column, after: Column) -> Column:
+        return F.abs(F.try_divide(before, earlier_total) - F.try_divide(after, "later_so_far_total"))
+
+    is_category = F.col("position") >= len(roles.numeric)
+    is_unseen = (earlier == 0) & (is_category | earlier_so_far.isin(0, earlier_total))
+    distance = F.when(is_category, F.sum(gap(earlier, later) * is_known) / 2).otherwise(
+        F.max(gap(earlier_so_far, F.col("later_so_far")))
+    )
+    tallies = {
+        **{f"{period}_count": F.sum(F.col(period) * is_known) for period in periods},
+        **{f"{period}_missing": F.sum(F.col(period) * (1 - is_known)) for period in periods},
+    }
+    unseen = F.when(distance.isNotNull(), F.sum(later * is_known * is_unseen.cast("int")))
+    measured = (
+        running_sums(counts, ["position"], [value], sums)
+        .groupBy("position")
+        .agg(*tallies.values(), distance, unseen)
+        .toDF("position", *tallies, "distance", "unseen_count")
+    )
+    listed = small_frame(rows.sparkSession, enumerate(features), "position int, feature string")
+    return listed.join(measured, "position", "left").fillna(0, list(tallies)).drop("position")
+
+
 def _long_form(rows: DataFrame, features: Sequence[str], *keep: str) -> DataFrame:
     return rows.select(*keep, F.posexplode(array_of(features)).alias("position", "value"))
 

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from flowtally.functions.labels import attack_label
 from flowtally.jobs import prepare
 from flowtally.jobs.runs import DEFAULT_RUNS, FIRST_TREE_SEED
+from flowtally.jobs.vector_training import store_vectors, train_on_vectors
 from flowtally.operators import profile, splits
 from flowtally.operators.encoding import Dictionaries, nonzero_entries
 from flowtally.plans import sql_fragments as sql
 from flowtally.schema import (
     CATEGORIES,
+    DECLARED_ROLES,
     DECLARED_TYPES,
     FEATURES,
     NUMERIC_FEATURES,
@@ -260,3 +262,47 @@ FEATURE_BEST_SPLITS_SQL = f"""
 def approx_bin_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edges of 32 equally filled bins for every feature."""
     return profile.bin_edges(read_spread(spark, data_dir, "connection_records"), FEATURES, BINS)
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature has shifted since the early traffic, to tell when to retrain."""
+    records = read_spread(spark, data_dir, "connection_records")
+    return profile.drift(records, DECLARED_ROLES, F.col("captured_at") >= DICTIONARY_CUTOFF)
+
+
+FEATURE_DRIFT_SQL = f"""
+    WITH cells AS (
+        SELECT captured_at >= '{DICTIONARY_CUTOFF}' AS later, unnest({sql.texts()}) AS feature,
+            unnest({sql.values()}) AS value
+        FROM connection_records
+    ), totals AS (
+        SELECT feature, count(*) FILTER (NOT later AND isfinite(value)) AS earlier_count,
+            count(*) FILTER (later AND isfinite(value)) AS later_count,
+            count(*) FILTER (NOT later) - earlier_count AS earlier_missing,
+            count(*) FILTER (later) - later_count AS later_missing
+        FROM cells GROUP BY feature
+    ), shares AS (
+        SELECT feature, value, count(*) FILTER (NOT later) AS before, count(*) FILTER (later) AS after,
+            before / any_value(earlier_count) - after / any_value(later_count) AS gap
+        FROM cells JOIN totals USING (feature)
+        WHERE isfinite(value) AND earlier_count > 0 AND later_count > 0 GROUP BY feature, value
+    ), placed AS (
+        SELECT *, sum(gap) OVER (own ORDER BY value) AS running_gap,
+            value NOT BETWEEN min(value) FILTER (before > 0) OVER own
+                AND max(value) FILTER (before > 0) OVER own AS outside
+        FROM shares WINDOW own AS (PARTITION BY feature)
+    )
+    SELECT * FROM totals LEFT JOIN (
+        SELECT feature,
+            if(feature IN {CATEGORIES}, sum(abs(gap)) / 2, max(abs(running_gap))) AS distance,
+            sum(after * if(feature IN {CATEGORIES}, before = 0, outside)::INT)::BIGINT AS unseen_count
+        FROM placed GROUP BY feature
+    ) USING (feature)
+"""
+
+
+def stored_vector_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode the records once into stored vectors, then fit and apply both models from those."""
+    records = read_spread(spark, data_dir, "connection_records")
+    is_early = F.col("captured_at") < DICTIONARY_CUTOFF
+    return train_on_vectors(store_vectors(records, is_early, OutputFolder.scratch(spark)))

@@ -3,14 +3,18 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowtally.jobs import diagnostics, logistic_studies, prepare, scoring
-from flowtally.jobs.runs import FIRST_LOGISTIC_SEED
+from flowtally.jobs import diagnostics, file_scoring, logistic_studies, prepare, scoring
+from flowtally.jobs.runs import DEFAULT_RUNS, FIRST_LOGISTIC_SEED
 from flowtally.models.elastic_net import VectorSet, fit_elastic_net, penalty_path
+from flowtally.models.logistic_scoring import alert_reasons
+from flowtally.models.tree import load_tree
+from flowtally.operators.splits import run_seeds
 from flowtally.plans import sql_fragments as sql
-from flowtally.schema import CATEGORIES, NUMERIC_FEATURES
+from flowtally.plans.trees import LIVE_TREE
+from flowtally.schema import CATEGORIES, DECLARED_ROLES, FEATURES, NUMERIC_FEATURES
 from flowtally.sinks.reports import OutputFolder
 from flowtally.sources.sparse_vectors import has_binary_label, has_class_label
-from flowtally.sources.tables import read_spread, read_table
+from flowtally.sources.tables import read_spread, read_table, table_path
 
 TUNED_STRENGTHS = (0.0, 0.001, 0.01, 0.1, 0.3)
 TUNING_FOLDS = 3
@@ -71,6 +75,47 @@ LOGISTIC_BATCH_SCORING_SQL = f"""
 """
 
 
+def logistic_alert_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain each alert of the stored weights by the three features that push it furthest."""
+    records = read_spread(spark, data_dir, "connection_records")
+    weights = read_table(spark, data_dir, "stored_weights")
+    return alert_reasons(records, DECLARED_ROLES, weights, "record_id")
+
+
+_EFFECTS = dict(zip((*NUMERIC_FEATURES, *CATEGORIES), _MARGIN_TERMS[1:]))
+LOGISTIC_ALERT_REASONS_SQL = f"""
+    WITH effects AS (
+        SELECT record_id, {" + ".join(_MARGIN_TERMS)} > 0 AS alerts,
+            unnest(range({len(FEATURES)})) AS place, unnest({sql.texts()}) AS feature,
+            unnest([{", ".join(_EFFECTS[name] for name in FEATURES)}]) AS effect
+        FROM connection_records, (SELECT map(list(term), list(weight)) AS w FROM stored_weights)
+        WHERE {sql.finite(NUMERIC_FEATURES)}
+    )
+    SELECT record_id,
+        row_number() OVER (PARTITION BY record_id ORDER BY contribution DESC, place)::INT AS rank,
+        feature, contribution
+    FROM (SELECT *, effect - avg(effect) OVER (PARTITION BY place) AS contribution FROM effects)
+    WHERE alerts QUALIFY rank <= 3
+"""
+
+
+def unlabelled_file_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn from the schemaless files that have a class, then classify those that have none."""
+    files = table_path(data_dir, "named_csv_lines")
+    saved_model = file_scoring.train_on_files(files, OutputFolder.scratch(spark))
+    return file_scoring.score_files(saved_model, files, OutputFolder.scratch(spark))
+
+
+def feature_interaction_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test whether interactions explain the tree's lead, by giving its leaves to the regression."""
+    return logistic_studies.interaction_study(
+        prepare.labelled(read_spread(spark, data_dir, "connection_records")),
+        load_tree(read_table(spark, data_dir, "stored_trees"), LIVE_TREE),
+        run_seeds(DEFAULT_RUNS, FIRST_LOGISTIC_SEED),
+        OutputFolder.scratch(spark),
+    )
+
+
 def elastic_net_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights of a sparse elastic-net model of the binary vectors; -1 is the intercept."""
     return fit_elastic_net(_vectors(spark, data_dir, "binary", has_binary_label())).coefficients()

@@ -1,16 +1,20 @@
 """Queries that fit decision trees on the connection records, or apply the stored ones."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flowtally.jobs import prepare, scoring, tree_studies
+from flowtally.jobs.promotion import TreeStore, retrain_and_promote
 from flowtally.jobs.runs import DEFAULT_RUNS, FIRST_TREE_SEED
 from flowtally.models import tree_inspection
 from flowtally.models.tree import load_tree, load_trees
 from flowtally.operators.splits import run_seeds
 from flowtally.plans import sql_fragments as sql
+from flowtally.plans.features import DICTIONARY_CUTOFF
 from flowtally.schema import FEATURES
 from flowtally.sinks.reports import OutputFolder
 from flowtally.sources.tables import read_spread, read_table
+from flowtally.storage import scratch_path
 
 LIVE_TREE = "live"
 DEEPEST_SWEPT = 10
@@ -66,6 +70,20 @@ def tree_per_service(spark: SparkSession, data_dir: str) -> DataFrame:
     return tree_studies.train_tree_per_group(records, "service", OutputFolder.scratch(spark))
 
 
+def unseen_attack_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Would the tree catch a new kind of attack? Leave each kind out of training in turn."""
+    records = _training_records(spark, data_dir)
+    return tree_studies.leave_each_kind_out(records, OutputFolder.scratch(spark))
+
+
+def tree_retrain_promotion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retrain on the early traffic, test against the live tree on the rest, and use the better."""
+    store = TreeStore(spark, scratch_path(spark, "models"), LIVE_TREE)
+    store.switch_to(store.add(load_tree(read_table(spark, data_dir, "stored_trees"), LIVE_TREE)))
+    is_early = F.col("captured_at") < DICTIONARY_CUTOFF
+    return retrain_and_promote(_training_records(spark, data_dir), is_early, store)
+
+
 def tree_batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify all connections with the live tree, and save the predictions."""
     tree = load_tree(read_table(spark, data_dir, "stored_trees"), LIVE_TREE)

@@ -53,6 +53,11 @@ def guard_width(
     """
     widths = file_widths(lines, expected, quotes)
     refused = materialize(widths.where(~F.col("accepted")).drop("accepted"))
+    report_refusals(refused, str(expected), strict)
+    return lines.join(refused, "file_name", "left_anti"), refused
+
+
+def report_refusals(refused: DataFrame, expected: str, strict: bool = False) -> None:
     for file in (listed := refused.take(LOGGED_REFUSALS)):
         message = f"Expected {expected} columns in {file.file_name}, but found {file.width or 0}."
         if strict:
@@ -60,7 +65,6 @@ def guard_width(
         log.warning("%s The file is left out.", message)
     if len(listed) == LOGGED_REFUSALS:
         log.warning("In all, %d files are left out.", refused.count())
-    return lines.join(refused, "file_name", "left_anti"), refused
 
 
 def infer_types(lines: DataFrame, names: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
