@@ -14,12 +14,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowtally.functions.numbers import is_finite
 from flowtally.llm.columns import ceil_div, find_all, floor_div, numbers_below
 from flowtally.llm.staging import keep, keyed_texts, row_key
 from flowtally.operators.ranking import running_sums, top_k, with_rank
 
-WORD = r"[^\x20\x09-\x0D]+"
-WORD_WITH_SPACE = WORD + r"[\x20\x09-\x0D]*"
+# To Java, white space is the space and the characters from tab to carriage return.
+WORD, WORD_WITH_SPACE = r"\S+", r"\S+\s*"
 GOLDEN_SECTION = (math.sqrt(5) - 1) / 2
 POINTS_PER_CELL = 4096
 
@@ -134,7 +135,7 @@ def _with_targets(sizes: DataFrame, weights: DataFrame, share: float, max_epochs
     are full yields a level that is never too high, and the right supposition yields the highest.
     """
     given = (
-        weights.where(F.col("weight").between(0, float("inf")))
+        weights.where(is_finite(F.col("weight")) & (F.col("weight") > 0))
         .groupBy(F.struct("source").alias("group"))
         .agg(F.sum("weight").cast("double").alias("weight"))
     )

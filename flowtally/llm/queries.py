@@ -9,7 +9,7 @@ from flowtally.llm.extraction import extract_main_text
 from flowtally.llm.jaccard_join import similar_documents
 from flowtally.llm.license_templates import COMMON_NAMES, TEMPLATES
 from flowtally.llm.licenses import scan_licenses
-from flowtally.llm.staging import keep
+from flowtally.llm.staging import broadcast_if_small, keep
 from flowtally.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
 from flowtally.sources.tables import read_spread, read_table
 from flowtally.storage import scratch_folder
@@ -22,6 +22,7 @@ URL_RULES = (
 )
 REPEAT_BYTES = 200
 QUALITY_THRESHOLD = 0.3
+MAX_BROADCAST_LABELS = 1_000_000
 SOURCE_WEIGHTS = (5, 2, 1)
 
 
@@ -92,24 +93,21 @@ def held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
 
 
-def train_quality_model(statistics: DataFrame, data_dir: str) -> quality.QualityModel:
-    """Fit to the rows of (`doc_id`, `statistics`) that have a label and are not held out."""
-    labels = read_table(statistics.sparkSession, data_dir, "labels")
-    training = labels.where(~held_out()).select("doc_id", "quality").distinct()
-    return quality.fit_quality_model(statistics.join(training, "doc_id"))
-
-
-def document_statistics(documents: DataFrame) -> DataFrame:
-    return documents.select("doc_id", quality.text_statistics("text").alias("statistics"))
+def with_training_labels(rows: DataFrame, data_dir: str) -> DataFrame:
+    """The rows whose `doc_id` has a label that is not held out, with that label as `quality`."""
+    labels = read_table(rows.sparkSession, data_dir, "labels")
+    training = keep(labels.where(~held_out()).select("doc_id", "quality").distinct())
+    return rows.join(broadcast_if_small(training, training.count(), MAX_BROADCAST_LABELS), "doc_id")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn what the labels call good from four fifths of them, and score every document."""
-    statistics = keep(document_statistics(read_spread(spark, data_dir, "documents")))
-    score = train_quality_model(statistics, data_dir).score("statistics")
-    return statistics.select("doc_id", held_out().alias("held_out"), score.alias("score")).withColumn(
-        "predicted", (F.col("score") >= QUALITY_THRESHOLD).cast("int")
-    )
+    documents = read_spread(spark, data_dir, "documents")
+    measured = keep(documents.select("doc_id", quality.text_statistics("text").alias("statistics")))
+    model = quality.fit_quality_model(with_training_labels(measured, data_dir))
+    return measured.select(
+        "doc_id", held_out().alias("held_out"), model.score("statistics").alias("score")
+    ).withColumn("predicted", (F.col("score") >= QUALITY_THRESHOLD).cast("int"))
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,9 +30,8 @@ def row_key() -> Column:
     Only rows with the same id and the same text share a key. Keys are never null, and Spark takes
     the null fields of two keys for equal.
     """
-    return F.struct(
-        F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash")
-    )
+    # The cast gives the key its stored type, so that a join can reuse a partitioning by key.
+    return F.struct("doc_id", F.xxhash64("text")).cast(ROW_KEY_TYPE)
 
 
 def keyed_texts(documents: DataFrame) -> DataFrame:
