@@ -12,16 +12,17 @@ from flowtally.frames import spread
 from flowtally.llm import queries
 from flowtally.llm.decontamination import find_leaks, without_leaks
 from flowtally.llm.jaccard_join import drop_near_copies
-from flowtally.llm.quality import keep_good
+from flowtally.llm.quality import fit_quality_model, keep_good, text_statistics
 from flowtally.llm.repeats import remove_repeats
-from flowtally.llm.staging import keep
+from flowtally.llm.staging import keep, workspace
 from flowtally.session import build_session
 from flowtally.sources.tables import read_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Train the quality model on the labelled documents, and drop all that it rejects."""
-    model = queries.train_quality_model(queries.document_statistics(docs), sf_dir)
+    labelled = queries.with_training_labels(docs.select("doc_id", "text"), sf_dir)
+    model = fit_quality_model(labelled.withColumn("statistics", text_statistics("text")))
     return keep_good(docs, model, queries.QUALITY_THRESHOLD)
 
 
@@ -62,9 +63,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for no rows. All but the last keep the columns of their input, extra ones included.
     """
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = keep(stage(spark, spread(docs), sf_dir))
-    return docs
+    *earlier, (_, last) = STAGES
+    with workspace(spark) as store:
+        for _, stage in earlier:
+            docs = store(stage(spark, spread(docs), sf_dir))
+        return keep(last(spark, spread(docs), sf_dir))
 
 
 if __name__ == "__main__":
