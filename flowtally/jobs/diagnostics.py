@@ -74,7 +74,10 @@ def _study(family: str, training: VectorSet, test: VectorSet, output: OutputFold
         lambda: output.table(f"{family}_coefficients", model.coefficients().coalesce(1)),
     ]
     if family == "binomial":
-        chains += [partial(_write_roc, score_counts, output), partial(_write_details, model, test, output)]
+        chains += [
+            partial(_write_roc, score_counts, output),
+            partial(_write_details, model, test, output),
+        ]
     tested, auc, *_ = side_by_side(output.spark, chains)
     counts = sum(model.label_counts.values()), tested.rows
     # Without any weights the model is the one it started from, whatever the solver's rounding says.

@@ -81,8 +81,12 @@ def interaction_study(
         for run, fit in zip(seeds, fit_logistic(with_leaf, roles, conditions))
     ]
     schema = "run long, model string, train_count long, test_count long"
-    runs = small_frame(output.spark, sorted(rows), f"{schema}, train_loss double, test_accuracy double")
+    runs = small_frame(
+        output.spark, sorted(rows), f"{schema}, train_loss double, test_accuracy double"
+    )
     paired = runs.groupBy("run").pivot("model", list(models)).max("test_accuracy")
     gain = F.col("with_leaves") - F.col("plain")
-    output.report("gains", paired.agg(F.avg(gain).alias("mean"), F.stddev_samp(gain).alias("stddev")))
+    output.report(
+        "gains", paired.agg(F.avg(gain).alias("mean"), F.stddev_samp(gain).alias("stddev"))
+    )
     return output.report("runs", runs)

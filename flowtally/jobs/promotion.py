@@ -28,7 +28,8 @@ class TreeStore:
     def add(self, tree: Tree) -> int:
         """Write a tree as the next version, which is returned and not yet in use."""
         version = max(self._numbers("versions"), default=0) + 1
-        trees_table(self._spark, {self._name: tree}).coalesce(1).write.parquet(self.path_of(version))
+        nodes = trees_table(self._spark, {self._name: tree})
+        nodes.coalesce(1).write.parquet(self.path_of(version))
         return version
 
     def load(self, version: int) -> Tree:

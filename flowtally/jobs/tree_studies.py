@@ -118,12 +118,13 @@ def train_tree_per_group(records: DataFrame, group: str, output: OutputFolder) -
     name = F.concat_ws("=", F.lit(group), F.col(group).cast("string")).alias("tree_name")
     output.table("trees", nodes.select(name, "node_path", "feature", "threshold", "prediction"))
     normal, attacks = (F.coalesce(F.col("counts")[label], F.lit(0)) for label in (0.0, 1.0))
+    correct = F.sum(F.col("counts")[F.col("prediction")])
     summary = nodes.groupBy(group).agg(
         F.max(normal + attacks).alias("row_count"),
         F.max(attacks).alias("attack_count"),
         F.count("prediction").cast("int").alias("leaves"),
         F.min_by("feature", "node_path").alias("root_feature"),
-        (F.sum(F.col("counts")[F.col("prediction")]) / F.max(normal + attacks)).alias("train_accuracy"),
+        (correct / F.max(normal + attacks)).alias("train_accuracy"),
     )
     return output.table("summary", summary)
 
@@ -160,4 +161,5 @@ def _nodes_without(records: DataFrame, kinds: Sequence[str]) -> Iterator[tuple]:
         for path in tree.nodes if tree.row_count else ():
             detected = sum(unseen[leaf][kind] for leaf in flagging if leaf.startswith(path))
             trained = tree.counts[path].total(), tree.counts[path][1.0]
-            yield kind, path, *tree.splits.get(path, (None, None)), *trained, unseen[path][kind], detected
+            rule = tree.splits.get(path, (None, None))
+            yield kind, path, *rule, *trained, unseen[path][kind], detected

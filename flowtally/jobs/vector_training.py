@@ -16,7 +16,9 @@ from flowtally.sinks.reports import OutputFolder
 
 KEPT = ("record_id", "side", "label")
 LEARNERS = {
-    "tree": partial(DecisionTreeClassifier, maxDepth=TreeLimits.depth, maxBins=TreeLimits.bins, seed=0),
+    "tree": partial(
+        DecisionTreeClassifier, maxDepth=TreeLimits.depth, maxBins=TreeLimits.bins, seed=0
+    ),
     "logistic": partial(LogisticRegression, family="binomial", maxIter=MAX_ITERATIONS),
 }
 
@@ -40,7 +42,9 @@ def store_vectors(records: DataFrame, trains: Column, output: OutputFolder) -> d
         for model, vectors in assembled.items()
     }
     total = records.count()
-    output.counters(**{f"{model}_dropped": total - table.count() for model, table in stored.items()})
+    output.counters(
+        **{f"{model}_dropped": total - table.count() for model, table in stored.items()}
+    )
     return stored
 
 

@@ -52,7 +52,9 @@ def calibrate(counts: DataFrame, by: str) -> DataFrame:
     `counts` comes from `roc.score_counts`. Both parameters are null where the labels do not
     overlap in score, as no finite maximum exists then.
     """
-    counts = materialize(counts.select(F.struct(by).alias("key"), "score", "positives", "negatives"))
+    counts = materialize(
+        counts.select(F.struct(by).alias("key"), "score", "positives", "negatives")
+    )
     positive, negative = (F.when(F.col(c) > 0, F.col("score")) for c in ("positives", "negatives"))
     overlap = (F.max(positive) > F.min(negative)) & (F.max(negative) > F.min(positive))
     curves = materialize(
@@ -71,9 +73,8 @@ def calibrate(counts: DataFrame, by: str) -> DataFrame:
         finished = curves.where("active IS NOT TRUE")
         curves = materialize(finished.unionByName(_advanced(curves.where("active"), counts)))
     slope = F.try_divide("b", "span")
-    return curves.select(
-        "key.*", "row_count", (F.col("a") - slope * F.col("low")).alias("intercept"), slope.alias("slope")
-    )
+    intercept = F.col("a") - slope * F.col("low")
+    return curves.select("key.*", "row_count", intercept.alias("intercept"), slope.alias("slope"))
 
 
 def _advanced(curves: DataFrame, counts: DataFrame) -> DataFrame:

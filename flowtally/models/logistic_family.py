@@ -152,7 +152,8 @@ class _Sums:
             self.head[:numeric, category.terms] += with_numbers
             self.diagonal[category.terms] += with_numbers[0]
         for one, other in combinations(categories, 2):
-            first, second = np.minimum(one.places, other.places), np.maximum(one.places, other.places)
+            first = np.minimum(one.places, other.places)
+            second = np.maximum(one.places, other.places)
             kept = first < len(self.head)
             np.add.at(self.head, (first[kept], second[kept]), variances[kept])
             for rare in (first, second):

@@ -55,10 +55,8 @@ def score_rows(rows: DataFrame, roles: Roles, weights: DataFrame, keep: Sequence
     usable = rows.where(all_finite(rows, roles.numeric))
     scored = usable.select(*keep, *terms, margin.alias("margin"))
     for name in roles.categories:
-        listed = weights.select(F.col("term").alias(f"_{name}"), F.col("weight").alias("_weight"))
-        margin = F.col("margin") + F.coalesce("_weight", F.lit(fixed[f"{name}={OTHER}"]))
-        joined = scored.join(listed, f"_{name}", "left")
-        scored = joined.withColumn("margin", margin).drop("_weight")
+        weighted = _with_weight_of(scored, name, f"_{name}", weights, fixed)
+        scored = weighted.withColumn("margin", F.col("margin") + F.col(f"_{name}"))
     return scored.select(
         *keep,
         sigmoid(F.col("margin")).alias("probability"),
@@ -78,7 +76,7 @@ def alert_reasons(
     features = [name for name in rows.columns if name in (*roles.numeric, *roles.categories)]
     usable = rows.where(all_finite(rows, roles.numeric)).select(key, *features)
     for name in roles.categories:
-        usable = _with_weight_of(usable.withColumn(name, term_of(name)), name, weights, fixed)
+        usable = _with_weight_of(usable.withColumn(name, term_of(name)), name, name, weights, fixed)
     factors = (f"{quoted(name)} * {fixed.get(name, 1.0)!r}D" for name in features)
     effects = usable.selectExpr(quoted(key), f"array({', '.join(factors)}) AS effects")
     # The mean of a constant feature must be exactly its value, or it would win or lose ties.
@@ -86,7 +84,8 @@ def alert_reasons(
     means = sorted(effects.select(F.posexplode("effects")).groupBy("pos").agg(mean).collect())
     usual = literal_array((value for _, value in means), "double")
     shortfalls = F.transform(
-        "effects", lambda effect, i: F.struct((usual[i] - effect).alias("shortfall"), i.alias("place"))
+        "effects",
+        lambda effect, i: F.struct((usual[i] - effect).alias("shortfall"), i.alias("place")),
     )
     margin = F.aggregate("effects", F.lit(0.0), lambda total, effect: total + effect)
     return (
@@ -103,14 +102,17 @@ def alert_reasons(
 
 def _fixed_weights(roles: Roles, weights: DataFrame) -> Weights:
     fixed = dict.fromkeys(fixed_terms(roles), 0.0)
-    return fixed | dict(weights.where(F.col("term").isin(*fixed)).select("term", "weight").collect())
+    listed = weights.where(F.col("term").isin(*fixed)).select("term", "weight")
+    return fixed | dict(listed.collect())
 
 
-def _with_weight_of(rows: DataFrame, category: str, weights: DataFrame, fixed: Weights) -> DataFrame:
-    """Replace the terms in the column of a category by their weights."""
-    listed = weights.select(F.col("term").alias(category), F.col("weight").alias("_weight"))
+def _with_weight_of(
+    rows: DataFrame, category: str, column: str, weights: DataFrame, fixed: Weights
+) -> DataFrame:
+    """Replace a category's terms in a column by their weights."""
+    listed = weights.select(F.col("term").alias(column), F.col("weight").alias("_weight"))
     weight = F.coalesce("_weight", F.lit(fixed[f"{category}={OTHER}"]))
-    return rows.join(listed, category, "left").withColumn(category, weight).drop("_weight")
+    return rows.join(listed, column, "left").withColumn(column, weight).drop("_weight")
 
 
 def _weighted_sum(weights: Weights) -> Column:

@@ -33,7 +33,7 @@ NO_PENALTY = Penalty()
 
 @dataclass(frozen=True)
 class Curvature:
-    """A symmetric matrix of which the first rows, `head`, are full and the rest is the diagonal `tail`.
+    """A symmetric matrix with full first rows, the `head`, and below them a diagonal `tail`.
 
     With a head of bounded height, its size and the cost of solving with it are linear in the terms.
     """
@@ -73,7 +73,7 @@ class Curvature:
 
 @dataclass(frozen=True)
 class Measurement:
-    """The mean log loss at some weights, its gradient, and its curvature or an upper bound of that."""
+    """The mean log loss at some weights, its gradient, and a bound on its curvature."""
 
     loss: float
     gradient: np.ndarray

@@ -37,8 +37,8 @@ def find_thresholds(
     thresholds = np.full((tree_count * len(features), max_bins - 1), np.inf)
     zooms = {series: [] for series in range(len(thresholds))}
     while zooms:
-        finer = {}
-        for series, cuts, lows, highs in _choose(blocks, features, members, zooms, max_bins).collect():
+        chosen, finer = _choose(blocks, features, members, zooms, max_bins), {}
+        for series, cuts, lows, highs in chosen.collect():
             if lows:
                 finer[series] = [*zooms[series], *zip(lows, highs)]
             else:
@@ -71,7 +71,7 @@ def _choose(
             chosen.append((_cuts(rows, low, high, max_bins), low[crowded], high[crowded]))
         return pa.table([series, *map(list, zip(*chosen))], ["series", "cuts", "lows", "highs"])
 
-    # A series holds grid cells, not rows: about a thousand for each doubling of the feature's range.
+    # A series holds grid cells, not rows: about a thousand per doubling of the feature's range.
     return (
         blocks.flat_map(count_cells, "series long, cell long, rows long, low double, high double")
         .groupBy("series", "cell")

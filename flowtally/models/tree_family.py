@@ -44,7 +44,8 @@ def fit_trees(
     `feature_subsets` can restrict each tree to some of the features.
     """
     features, everyone = list(features), range(len(conditions))
-    with Blocks.of(rows, features, F.col(label).alias("_class"), marks_of(conditions)).cached() as kept:
+    others = F.col(label).alias("_class"), marks_of(conditions)
+    with Blocks.of(rows, features, *others).cached() as kept:
         blocks = kept.merged(ROWS_PER_COUNT)
         thresholds = find_thresholds(blocks, features, _training_rows, len(conditions), limits.bins)
         for own, subset in zip(thresholds, feature_subsets or ()):
@@ -88,7 +89,9 @@ class _Router:
 class _Growth:
     """Trees under construction: their `splits`, and the class counts of their `leaves`."""
 
-    def __init__(self, blocks: Blocks, features: list[str], class_type: str, thresholds: np.ndarray):
+    def __init__(
+        self, blocks: Blocks, features: list[str], class_type: str, thresholds: np.ndarray
+    ):
         self._blocks, self._features = blocks, features
         self._class_type, self._thresholds = class_type, thresholds
         self._batches = int(blocks.sum(lambda total, _: np.add(total, 1, out=total), (1,))[0])
@@ -132,7 +135,7 @@ class _Growth:
         numbers = {leaf: number for number, leaf in enumerate(self.open_leaves)}
         open_number = np.array([numbers.get(node, -1) for node in router.nodes])
         max_bins = self._thresholds.shape[2] + 1
-        # A value is looked up once, among the thresholds of all trees, and then mapped to each one's.
+        # A value is looked up once among all trees' thresholds, and then mapped to each one's bins.
         by_feature = self._thresholds.swapaxes(0, 1)
         edges = [np.union1d(cuts, [np.inf]) for cuts in by_feature]
         bins_at = [

@@ -43,7 +43,9 @@ def fit_tree_per_group(
         array_of(features).alias("values"),
     )
     thresholds = materialize(_thresholds(keyed, limits.bins))
-    bins = F.zip_with("values", "cuts", lambda value, cuts: F.size(F.filter(cuts, lambda c: c < value)))
+    bins = F.zip_with(
+        "values", "cuts", lambda value, cuts: F.size(F.filter(cuts, lambda c: c < value))
+    )
     binned = materialize(keyed.join(thresholds, "key").select("key", "class", bins.alias("bins")))
 
     def choose(counts: pa.Table) -> pa.Table:
@@ -72,12 +74,13 @@ def fit_tree_per_group(
         .drop("cuts")
         .groupBy("key")
         .applyInArrow(lambda own: _nodes(own, features), schema)
-        .select(F.col("key.value").alias(group), "node_path", "feature", "threshold", "prediction", "counts")
+        .select(F.col("key.value").alias(group), "*")
+        .drop("key")
     )
 
 
 def _thresholds(keyed: DataFrame, max_bins: int) -> DataFrame:
-    """Per `key`, the `cuts` of each feature: midpoints between values that fill bins about equally."""
+    """Per `key`, the `cuts` of each feature: midpoints that fill bins about equally."""
     sizes = materialize(keyed.groupBy("key").agg(F.count("*").alias("size")))
     values = (
         keyed.select("key", F.posexplode("values").alias("feature", "value"))
@@ -87,7 +90,9 @@ def _thresholds(keyed: DataFrame, max_bins: int) -> DataFrame:
     )
     # A dominant value weighs no more than one full bin, or it would use up the others' thresholds.
     weight = F.least(F.col("count") * max_bins, F.col("size"))
-    ranked = running_sums(values, ["key", "feature"], [F.col("value")], {"rank": F.lit(1), "filled": weight})
+    ranked = running_sums(
+        values, ["key", "feature"], [F.col("value")], {"rank": F.lit(1), "filled": weight}
+    )
     by_weight = F.floor((F.col("filled") - weight / 2) / F.col("filled_total") * max_bins)
     own_bin = F.when(F.col("rank_total") <= max_bins, F.col("rank")).otherwise(by_weight)
     above = F.lead("low").over(Window.partitionBy("key", "feature").orderBy("low"))
@@ -134,6 +139,7 @@ def _nodes(choices: pa.Table, features: Sequence[str]) -> pa.Table:
             counts[path + "L"][name], counts[path + "R"][name] = choice["left"], choice["right"]
     tree = Tree.fitted(splits, {path: own for path, own in counts.items() if path not in splits})
     names, thresholds = zip(*(tree.splits.get(path, (None, None)) for path in tree.nodes))
+    by_class = [list(tree.counts[path].items()) for path in tree.nodes]
     class_type = choices["class"].type
     return pa.table(
         {
@@ -142,8 +148,6 @@ def _nodes(choices: pa.Table, features: Sequence[str]) -> pa.Table:
             "feature": pa.array(names, pa.string()),
             "threshold": pa.array(thresholds, pa.float64()),
             "prediction": pa.array(map(tree.predictions.get, tree.nodes), class_type),
-            "counts": pa.array(
-                (list(tree.counts[path].items()) for path in tree.nodes), pa.map_(class_type, pa.int64())
-            ),
+            "counts": pa.array(by_class, pa.map_(class_type, pa.int64())),
         }
     )

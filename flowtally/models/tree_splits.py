@@ -16,7 +16,7 @@ def splits_schema(class_type: str) -> str:
 
 
 def best_splits(counts: pa.Table) -> pa.Table:
-    """From `rows` by node, feature, class and bin, to the rows of each class that go left and right.
+    """From `rows` by node, feature, class and bin, to each class's rows on the left and right.
 
     `bin` is then the last bin on the left, and `feature` is NO_FEATURE if no split lowers the
     node's impurity. Ties go to the first feature and bin. The work grows with the counts that are
@@ -24,7 +24,8 @@ def best_splits(counts: pa.Table) -> pa.Table:
     """
     classes = counts["class"].unique().sort()
     nodes, node = np.unique(counts["node"], return_inverse=True)
-    keys = node, *map(np.asarray, (counts["feature"], pc.index_in(counts["class"], classes), counts["bin"]))
+    class_numbers = pc.index_in(counts["class"], classes).to_numpy()
+    keys = node, counts["feature"].to_numpy(), class_numbers, counts["bin"].to_numpy()
     shape = [int(key.max()) + 1 for key in keys]
     cells, cell = np.unique(np.ravel_multi_index(keys, shape), return_inverse=True)
     rows = np.zeros(len(cells), np.int64)

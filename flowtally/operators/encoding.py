@@ -111,7 +111,7 @@ def has_no_gaps(rows: DataFrame, names: Sequence[str]) -> Column:
 
 
 def assemble_dense(rows: DataFrame, keep: Sequence[str], features: Sequence[str]) -> DataFrame:
-    """The `keep` columns and the array `values` of the features, for each row without gaps in them."""
+    """The `keep` columns and the array `values` of the features, for each row without gaps."""
     return rows.where(has_no_gaps(rows, features)).select(*keep, array_of(features).alias("values"))
 
 
@@ -137,14 +137,16 @@ def assemble_one_hot(
 
 
 def with_features(vectors: DataFrame) -> DataFrame:
-    """Assembled vectors, dense or sparse, as the one column `features` that MLlib's learners take."""
+    """Assembled vectors, dense or sparse, as the column `features` that MLlib's learners take."""
     if "indices" not in vectors.columns:
         return vectors.withColumn("features", array_to_vector("values")).drop("values")
     # This is how MLlib holds a sparse vector, so batches need only pass through to change type.
     sparse = F.struct(F.lit(0).cast("byte").alias("type"), "size", "indices", "values")
     others = vectors.drop("size", "indices", "values")
     laid_out = vectors.select(*map(quoted, others.columns), sparse.alias("features"))
-    return laid_out.mapInArrow(lambda batches: batches, others.schema[:].add("features", VectorUDT()))
+    return laid_out.mapInArrow(
+        lambda batches: batches, others.schema[:].add("features", VectorUDT())
+    )
 
 
 def nonzero_entries(vectors: DataFrame) -> DataFrame:

@@ -176,7 +176,9 @@ def drift(rows: DataFrame, roles: Roles, is_later: Column) -> DataFrame:
     earlier_so_far, earlier_total = F.col("earlier_so_far"), F.col("earlier_so_far_total")
 
     def gap(before: Column, after: Column) -> Column:
-        return F.abs(F.try_divide(before, earlier_total) - F.try_divide(after, "later_so_far_total"))
+        return F.abs(
+            F.try_divide(before, earlier_total) - F.try_divide(after, "later_so_far_total")
+        )
 
     is_category = F.col("position") >= len(roles.numeric)
     is_unseen = (earlier == 0) & (is_category | earlier_so_far.isin(0, earlier_total))

@@ -56,7 +56,10 @@ def pattern_effects(lines: DataFrame, patterns: Sequence[str]) -> DataFrame:
         for position, pattern in block:
             found = F.regexp_extract_all("line", F.lit(_for_java(pattern)), 0)
             rows = rows.withColumns(
-                {f"found{position}": F.array_remove(found, ""), "line": _without(F.col("line"), pattern)}
+                {
+                    f"found{position}": F.array_remove(found, ""),
+                    "line": _without(F.col("line"), pattern),
+                }
             )
             chars = f"length(concat_ws('', found{position}))"
             changes.append(f"struct({position}, size(found{position}), {chars})")
@@ -66,7 +69,9 @@ def pattern_effects(lines: DataFrame, patterns: Sequence[str]) -> DataFrame:
 
     def in_python(rows: DataFrame, block: Block) -> DataFrame:
         result = _removed_in_python(block)("line")
-        return rows.withColumns({"line": result["line"], "changes": F.concat("changes", result["changes"])})
+        return rows.withColumns(
+            {"line": result["line"], "changes": F.concat("changes", result["changes"])}
+        )
 
     unchanged = lines.select("line", F.array().cast(_CHANGES).alias("changes"))
     effects = (

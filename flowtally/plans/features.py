@@ -282,7 +282,8 @@ FEATURE_DRIFT_SQL = f"""
             count(*) FILTER (later) - later_count AS later_missing
         FROM cells GROUP BY feature
     ), shares AS (
-        SELECT feature, value, count(*) FILTER (NOT later) AS before, count(*) FILTER (later) AS after,
+        SELECT feature, value, count(*) FILTER (NOT later) AS before,
+            count(*) FILTER (later) AS after,
             before / any_value(earlier_count) - after / any_value(later_count) AS gap
         FROM cells JOIN totals USING (feature)
         WHERE isfinite(value) AND earlier_count > 0 AND later_count > 0 GROUP BY feature, value
@@ -295,7 +296,8 @@ FEATURE_DRIFT_SQL = f"""
     SELECT * FROM totals LEFT JOIN (
         SELECT feature,
             if(feature IN {CATEGORIES}, sum(abs(gap)) / 2, max(abs(running_gap))) AS distance,
-            sum(after * if(feature IN {CATEGORIES}, before = 0, outside)::INT)::BIGINT AS unseen_count
+            sum(after * if(feature IN {CATEGORIES}, before = 0, outside)::INT)::BIGINT
+                AS unseen_count
         FROM placed GROUP BY feature
     ) USING (feature)
 """

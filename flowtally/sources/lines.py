@@ -74,7 +74,9 @@ def read_numbered_lines(spark: SparkSession, paths: Paths) -> DataFrame:
 def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
     """`file_name` and `line` of the text files that appear in a folder, as a stream."""
     files = spark.readStream.options(**bounded_batches(spark)).text(folder)
-    return files.select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line"))
+    return files.select(
+        F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line")
+    )
 
 
 def with_line_key(lines: DataFrame) -> DataFrame:
@@ -104,7 +106,10 @@ def _block_offsets(scanned: DataFrame) -> DataFrame:
     in_file = Window.partitionBy("file_name").orderBy("block", "first")
     last_line = F.sum(F.col("last") - F.col("first") + 1).over(in_file)
     shifted = blocks.withColumns(
-        {"shift": last_line - F.col("last"), "opens": (F.row_number().over(in_file) == 1).cast("int")}
+        {
+            "shift": last_line - F.col("last"),
+            "opens": (F.row_number().over(in_file) == 1).cast("int"),
+        }
     )
     order = [F.col(name) for name in ("file_name", "block", "first")]
     numbered = running_sums(shifted, [], order, {FILE_NUMBER: F.col("opens")})

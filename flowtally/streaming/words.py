@@ -54,7 +54,8 @@ class DailyTopWordsStream(StreamJob):
     def write_batch(self, batch: DataFrame, number: int) -> None:
         with cached(self._rank(batch)) as changed:
             stored = self._leaders.read(number - 1).join(changed, "day", "left_semi").drop("batch")
-            counts = changed.unionByName(stored).groupBy("day", "word").agg(F.max("count").alias("count"))
+            contenders = changed.unionByName(stored)
+            counts = contenders.groupBy("day", "word").agg(F.max("count").alias("count"))
             rankings = self._rank(counts).withColumn("batch", F.lit(number).cast("long"))
             _store(self._leaders, number, rankings)
 

@@ -130,6 +130,9 @@ def test_assembled_vectors_fit_mllib_learners(spark):
     dictionaries = encoding.Dictionaries.learn(rows, ["c"], F.lit(True))
     dense = encoding.assemble_dense(rows, ["label"], ["n", "c"])
     sparse = encoding.assemble_one_hot(rows, ["label"], Roles(("n",), ("c",)), dictionaries)
-    for assembled, learner in ((dense, DecisionTreeClassifier()), (sparse, LogisticRegression(maxIter=5))):
+    for assembled, learner in (
+        (dense, DecisionTreeClassifier()),
+        (sparse, LogisticRegression(maxIter=5)),
+    ):
         vectors = encoding.with_features(assembled)
         assert learner.fit(vectors).transform(vectors).where("prediction = label").count() == 40

@@ -64,7 +64,9 @@ def test_few_and_many_category_values_reach_the_least_loss(spark, values):
     table["label"] = 1.0 * (generator.logistic(size=len(table)) < margins)
 
     def loss(model):
-        hosts, ports = ((f"{name}=" + table[name].astype(str)).map(model) for name in ("host", "port"))
+        hosts, ports = (
+            (f"{name}=" + table[name].astype(str)).map(model) for name in ("host", "port")
+        )
         margins = model["intercept"] + model["x"] * table.x + hosts + ports
         return np.mean(np.logaddexp(0, margins) - table.label * margins)
 

@@ -23,9 +23,14 @@ def test_models_of_stored_vectors_are_as_good_as_exact_ones(spark, data_dir):
     result = to_pandas(features.stored_vector_training(spark, data_dir))
     everything = read_pandas(data_dir, "connection_records")
     slots = everything[everything.captured_at < CUTOFF][list(CATEGORIES)].nunique().sum() + 3
-    for model, numeric, size in (("tree", FEATURES, 41), ("logistic", NUMERIC_FEATURES, 38 + slots)):
+    for model, numeric, size in (
+        ("tree", FEATURES, 41),
+        ("logistic", NUMERIC_FEATURES, 38 + slots),
+    ):
         records = brute_force.usable_records(data_dir, numeric).sort_values("record_id")
-        own, early = result[result.model == model].sort_values("record_id"), records.captured_at < CUTOFF
+        own, early = (
+            result[result.model == model].sort_values("record_id"), records.captured_at < CUTOFF
+        )
         nonzeros = (records[list(numeric)] != 0).sum(axis=1) + len(FEATURES) - len(numeric)
         assert own.nonzeros.tolist() == nonzeros.tolist() and set(own["size"]) == {size}
         assert (own.side == "train").tolist() == early.tolist()
@@ -33,10 +38,14 @@ def test_models_of_stored_vectors_are_as_good_as_exact_ones(spark, data_dir):
             best = brute_force.tree_accuracy(records[early])
         else:
             best = brute_force.logistic_accuracy(records[early], DECLARED_ROLES)
-        assert (own.prediction == own.label)[own.side == "train"].mean() == pytest.approx(best, abs=0.02)
+        assert (own.prediction == own.label)[own.side == "train"].mean() == pytest.approx(
+            best, abs=0.02
+        )
 
 
-def test_a_better_tree_goes_into_use_and_a_torn_switch_keeps_the_old(spark, small_data_dir, tmp_path):
+def test_a_better_tree_goes_into_use_and_a_torn_switch_keeps_the_old(
+    spark, small_data_dir, tmp_path
+):
     store = TreeStore(spark, tmp_path, "live")
     store.switch_to(store.add(Tree({}, {"T": 0.0})))
     # This marker is torn on purpose.
@@ -69,7 +78,9 @@ def test_files_without_a_class_are_scored_by_a_saved_model(spark, tmp_path, outp
 
 
 def test_leaves_can_only_lower_the_training_loss(spark, data_dir):
-    runs = to_pandas(logistic.feature_interaction_study(spark, data_dir)).pivot(index="run", columns="model")
+    runs = to_pandas(logistic.feature_interaction_study(spark, data_dir)).pivot(
+        index="run", columns="model"
+    )
     records = brute_force.usable_records(data_dir)
     assert len(runs) == 10 and (runs.train_count + runs.test_count == len(records)).all(axis=None)
     assert (runs.train_loss.with_leaves < runs.train_loss.plain).all()
@@ -78,7 +89,9 @@ def test_leaves_can_only_lower_the_training_loss(spark, data_dir):
 
 
 def test_each_kind_is_left_out_of_its_own_tree(spark, data_dir):
-    nodes, records = to_pandas(trees.unseen_attack_detection(spark, data_dir)), brute_force.usable_records(data_dir)
+    nodes, records = to_pandas(
+        trees.unseen_attack_detection(spark, data_dir)
+    ), brute_force.usable_records(data_dir)
     kinds = records.attack.str.lower().str.replace(r"^[\s.]+|[\s.]+$", "", regex=True)
     assert set(nodes.kind) == set(kinds.dropna()) - {"normal"}
     for kind, own in nodes.groupby("kind"):

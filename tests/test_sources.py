@@ -58,15 +58,25 @@ def test_equal_files_are_split_independently(spark, tmp_path):
     for number in range(200):
         write_lines(tmp_path / f"{number}.txt", range(25))
     keyed = with_line_key(read_numbered_lines(spark, str(tmp_path)))
-    sizes = keyed.agg(*(F.count_if(in_training(LINE_KEY, seed)) for seed in range(221, 231))).first()
+    sizes = keyed.agg(
+        *(F.count_if(in_training(LINE_KEY, seed)) for seed in range(221, 231))
+    ).first()
     assert all(abs(size - 3500) <= 2.5 * math.sqrt(5000) for size in sizes)
 
 
 def test_quoted_files_load_as_with_sparks_reader(spark, tmp_path):
-    lines = ['"1","2.5","normal"', '1,2.5,"a, b"', r'"","x"," say \"hi\" \\ "', '"3",,', '7,"1,5",n"o,"more"']
+    lines = [
+        '"1","2.5","normal"',
+        '1,2.5,"a, b"',
+        r'"","x"," say \"hi\" \\ "',
+        '"3",,',
+        '7,"1,5",n"o,"more"',
+    ]
     path = write_lines(tmp_path / "quoted.csv", lines)
     parsed = csv_records.parse_lines(read_lines(spark, path), LAYOUT, quotes=True).select(*LAYOUT)
-    assert_same_rows(rows_of(parsed), rows_of(spark.read.csv(path, csv_records.layout_schema(LAYOUT))))
+    assert_same_rows(
+        rows_of(parsed), rows_of(spark.read.csv(path, csv_records.layout_schema(LAYOUT)))
+    )
     faulty = csv_records.faulty_lines(lines_frame(spark, lines), LAYOUT, quotes=True)
     assert [row[3:] for row in sorted(rows_of(faulty))] == [
         (3, 2, "n", "missing"),

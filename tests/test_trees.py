@@ -80,7 +80,9 @@ def test_trees_per_group_are_those_of_each_group_alone(rows):
     expected = fit_trees(rows, INPUTS, [F.col("site") == s for s in range(2, 6)], limits=limits)
     for site, (tree, _, _) in zip((2, 3, 4, None), expected):
         own = {node.node_path: node for node in nodes if node.site == site}
-        assert {path: (n.feature, n.threshold) for path, n in own.items() if n.feature} == tree.splits
+        assert (
+            {path: (n.feature, n.threshold) for path, n in own.items() if n.feature} == tree.splits
+        )
         assert {path: n.prediction for path, n in own.items() if not n.feature} == tree.predictions
         assert {path: n.counts for path, n in own.items()} == tree.counts
 
@@ -117,7 +119,9 @@ def test_shifting_a_feature_leaves_the_accuracy_unchanged(rows):
 
 def test_any_number_of_classes(spark):
     rare = F.col("id") < 10_001
-    name = F.when(rare, F.concat(F.lit("rare"), "id")).otherwise(F.concat(F.lit("c"), F.col("id") % 4))
+    name = F.when(rare, F.concat(F.lit("rare"), "id")).otherwise(
+        F.concat(F.lit("c"), F.col("id") % 4)
+    )
     rows = spark.range(30_000).select(
         F.when(rare, 4).otherwise(F.col("id") % 4).alias("a"), name.alias("label")
     )

@@ -94,7 +94,14 @@ def test_perl_syntax_means_the_same_in_both_engines(spark):
 
 @pytest.mark.parametrize("fillers", [0, 195])
 def test_a_pattern_means_the_same_in_any_list(spark, tmp_path, fillers):
-    patterns = [r"\p{P}", r"\bthe\b", *(f"q{n}" for n in range(fillers)), "(?i)(HI)+", "[[:punct:]]", r"b\z"]
+    patterns = [
+        r"\p{P}",
+        r"\bthe\b",
+        *(f"q{n}" for n in range(fillers)),
+        "(?i)(HI)+",
+        "[[:punct:]]",
+        r"b\z",
+    ]
     tables = write_tables(
         tmp_path,
         skip_patterns={"line_id": range(len(patterns)), "line": patterns},
@@ -102,7 +109,9 @@ def test_a_pattern_means_the_same_in_any_list(spark, tmp_path, fillers):
     )
     counts = {"other": 1, "5": 1, "ca": 1}
     assert dict(rows_of(word_queries.word_count_skip_patterns(spark, tables))) == counts
-    assert dict(rows_of(word_queries.word_count_case_sensitive(spark, tables))) == counts | {"The": 1}
+    assert (
+        dict(rows_of(word_queries.word_count_case_sensitive(spark, tables))) == counts | {"The": 1}
+    )
     assert rows_of(word_queries.input_words_counter(spark, tables)) == [("a", 1, 6, 3)]
     effects = sorted(rows_of(word_queries.skip_pattern_effects(spark, tables)))
     expected = [(3, 1, 3), (2, 1, 6), *[(0, 0, 0)] * fillers, (1, 1, 2), (1, 1, 1), (1, 1, 1)]
