@@ -34,7 +34,8 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out every passage that occurs twice, and drop documents with no text or only spaces."""
     cut = remove_repeats(docs, queries.REPEAT_BYTES)
-    return cut.withColumn("n_chars", F.length("text").cast("long")).where(F.col("text").rlike(r"\S"))
+    with_text = cut.where(F.col("text").rlike(r"\S"))
+    return with_text.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,7 +44,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The mix as pieces of documents; ordered by `slot` and `slot_offset` it is the training text."""
+    """Pieces of documents that, ordered by `slot` and `slot_offset`, are the training text."""
     return queries.planned_mix(docs).texts(docs)
 
 
