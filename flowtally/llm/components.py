@@ -54,7 +54,8 @@ def connected_components(edges: DataFrame, store: Store) -> DataFrame:
     while not _are_stars(edges):
         parents = store(edges.groupBy("node").agg(F.min("root").alias("parent")))
         ends = edges.join(parents, "node").join(parents.toDF("root", "above"), "root", "left")
-        near_end = F.when(F.col("root") == F.col("parent"), F.col("node")).otherwise(F.col("parent"))
+        to_parent = F.col("root") == F.col("parent")
+        near_end = F.when(to_parent, F.col("node")).otherwise(F.col("parent"))
         moved = ends.select(near_end.alias("node"), F.coalesce("above", "root").alias("root"))
         edges = store(_downward(moved))
     return edges

@@ -86,8 +86,8 @@ def near_duplicate_vectors(
     the smallest id that links lead to, and rows with that id are kept.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing,
-    and vectors of different lengths do not link. Repeated rows link with each other. A null id never
-    names a component that has any other id. Other columns are ignored.
+    and vectors of different lengths do not link. Repeated rows link with each other. A null id
+    never names a component that has any other id. Other columns are ignored.
     """
     if not -1 <= threshold <= 1:
         raise ValueError("threshold must lie in [-1, 1].")
@@ -122,7 +122,7 @@ def _is_usable(vector: Column) -> Column:
 
 
 def _vectors(rows: pa.Table) -> np.ndarray:
-    """The vectors in double precision, each scaled by a power of two so that no square overflows."""
+    """The vectors as doubles, each scaled by a power of two so that no square overflows."""
     values = pc.list_flatten(rows["embedding"]).to_numpy().astype(np.float64).reshape(len(rows), -1)
     return np.ldexp(values, -np.frexp(np.abs(values).max(axis=1, keepdims=True))[1])
 
@@ -189,8 +189,9 @@ def _confirmed(suspects: DataFrame, threshold: float) -> DataFrame:
         tally = LinkTally(tile["node"].to_numpy(), tile["copies"].to_numpy())
         for rows, columns, possible in possible_pairs(sides[0], sides[-1], threshold):
             left, right = members[0][rows], members[-1][columns]
-            lengths = np.sqrt(np.outer(squares[left], squares[right]))
-            linked = np.nonzero(possible & (vectors[left] @ vectors[right].T / lengths >= threshold))
+            cosines = vectors[left] @ vectors[right].T
+            cosines /= np.sqrt(np.outer(squares[left], squares[right]))
+            linked = np.nonzero(possible & (cosines >= threshold))
             tally.add(left[linked[0]], right[linked[1]])
         return pa.table(tally.report())
 

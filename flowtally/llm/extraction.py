@@ -89,9 +89,9 @@ def extract_main_text(pages: DataFrame, cohort_terms: int = COHORT_TERMS) -> Dat
     The text is the article's blocks in page order, headline included, with an empty line between
     them. Menus, headers, footers, sidebars, notices, adverts, forms and comments are left out.
 
-    Null or empty html, or a page without an article, gives the empty text. A host with a single page
-    is judged by that page's markup alone. Repeated rows each get their text, null ids and urls pass
-    through, and other columns are ignored.
+    Null or empty html, or a page without an article, gives the empty text. A host with a single
+    page is judged by that page's markup alone. Repeated rows each get their text, null ids and urls
+    pass through, and other columns are ignored.
     """
     choices = infer_wrappers(pages, cohort_terms).choices.select("host", "shape", "main")
     main = F.filter("blocks", lambda _, place: F.array_contains("main", F.col("slots")[place]))
@@ -124,7 +124,12 @@ def _read_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBa
 
 def _describe_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = dict.fromkeys(("occurrences", "chars", "link_chars", "digest"), pa.int64())
-    keys = {"host": pa.string(), "shape": pa.binary(), "number": pa.int32(), "expression": pa.string()}
+    keys = {
+        "host": pa.string(),
+        "shape": pa.binary(),
+        "number": pa.int32(),
+        "expression": pa.string(),
+    }
     for part, read in _read_pages(batches):
         rows = []
         for host, (shape, expression, terms, blocks) in zip(part["host"].to_pylist(), read):
@@ -134,7 +139,9 @@ def _describe_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                     texts, link_chars = zip(*(blocks[member] for member in term.members))
                     text = "".join(texts)
                     held = len(text), sum(link_chars), xxhash.xxh3_64_intdigest(text.encode()) >> 1
-                rows.append((host, shape, number, None if number else expression, len(term.members), *held))
+                rows.append(
+                    (host, shape, number, None if number else expression, len(term.members), *held)
+                )
         yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(keys | counts)))
 
 

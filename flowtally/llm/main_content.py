@@ -42,7 +42,9 @@ class Evidence:
 class _Node:
     """A term of one page's expression. Groups are dissolved, and their terms count as repeated."""
 
-    def __init__(self, term: Term, parent: "_Node | None", numbered: Iterator[tuple[int, Evidence]]):
+    def __init__(
+        self, term: Term, parent: "_Node | None", numbered: Iterator[tuple[int, Evidence]]
+    ):
         self.number, self.seen = next(numbered)
         self.label, self.parent, self.is_slot = term.label, parent, term.label == SLOT
         self.tag, *self.words = term.label.split(".")
@@ -100,7 +102,9 @@ class _Page:
         if "main" in node.tags_within or node.tags_within >= {"article", "h1"}:
             return False
         named_article = not ARTICLE_WORDS.isdisjoint([*node.words, *node.tags_within])
-        frames = "h1" in node.tags_within or (named_article and COMMENT_WORDS.isdisjoint(node.words))
+        frames = "h1" in node.tags_within or (
+            named_article and COMMENT_WORDS.isdisjoint(node.words)
+        )
         return not (frames and 2 * node.text > self.root.text)
 
     def _is_template(self, slot: _Node) -> bool:
@@ -176,5 +180,7 @@ class _Page:
         if not in_running_text and seen.link_chars > MENU_LINK_SHARE * seen.chars:
             return True
         # Copies of one article also agree in their paragraphs, but only on some pages of the host.
-        needed = max(article.seen.pages, 3) if holder.label in PARAGRAPH_TAGS else article.seen.pages / 2
+        needed = (
+            max(article.seen.pages, 3) if holder.label in PARAGRAPH_TAGS else article.seen.pages / 2
+        )
         return self._is_template(slot) and seen.pages >= needed

@@ -190,7 +190,12 @@ def _blocks(sizes: DataFrame, sources: DataFrame, block_words: int, seed: int) -
         .withColumn("epoch", numbers_below(ceil_div(F.col("quota"), F.col("source_size"))))
         .drop("source_size")
     )
-    shuffled = [F.col("epoch"), F.xxhash64(F.lit(seed), "epoch", "row"), F.col("row"), F.col("serial")]
+    shuffled = [
+        F.col("epoch"),
+        F.xxhash64(F.lit(seed), "epoch", "row"),
+        F.col("row"),
+        F.col("serial"),
+    ]
     laid_out = running_sums(passes, ["group"], shuffled, {"end": F.col("size")})
     start, stop = F.col("end") - F.col("size"), F.least("end", "quota")
     touched = F.sequence(floor_div(start, block_words), floor_div(stop - 1, block_words))

@@ -45,7 +45,9 @@ def candidate_families(
         .fillna({"parts": 1})
         .withColumn("part", F.pmod(F.xxhash64("family"), "parts"))
         .withColumn("other", numbers_below(F.col("parts")))
-        .withColumns({"low_part": F.least("part", "other"), "high_part": F.greatest("part", "other")})
+        .withColumns(
+            {"low_part": F.least("part", "other"), "high_part": F.greatest("part", "other")}
+        )
         .repartition(*TILE)
         .sortWithinPartitions(*TILE, "size", F.desc("reach"))
         .mapInArrow(_scan_lists, "left long, right long, votes long, size long")
@@ -90,10 +92,15 @@ def _scan_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             # Two entries of one part meet in that part's own tile only.
             own = (low[smaller] == high[smaller]) | (part[smaller] != part[larger])
             ends = family[smaller[own]], family[larger[own]]
-            pairs = {"left": np.minimum(*ends), "right": np.maximum(*ends), "size": size[smaller[own]]}
+            pairs = {
+                "left": np.minimum(*ends),
+                "right": np.maximum(*ends),
+                "size": size[smaller[own]],
+            }
             votes = (
                 pa.table(pairs)
                 .group_by(["left", "right"], use_threads=False)
                 .aggregate([("size", "count"), ("size", "min")])
+                .rename_columns({"size_count": "votes", "size_min": "size"})
             )
-            yield from votes.rename_columns({"size_count": "votes", "size_min": "size"}).to_batches()
+            yield from votes.to_batches()

@@ -163,7 +163,9 @@ def _class_moments(examples: DataFrame) -> np.ndarray:
         yield pa.record_batch([cells, sums.ravel()[cells]], ["cell", "value"])
 
     usable = examples.where(F.col("quality").isin(0, 1) & F.col("statistics").isNotNull())
-    partial = usable.select("statistics", "quality").mapInArrow(task_moments, "cell long, value double")
+    partial = usable.select("statistics", "quality").mapInArrow(
+        task_moments, "cell long, value double"
+    )
     moments = np.zeros((2, width, width))
     for cell, value in partial.groupBy("cell").sum("value").collect():
         moments.flat[cell] = value

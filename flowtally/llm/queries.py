@@ -27,7 +27,7 @@ SOURCE_WEIGHTS = (5, 2, 1)
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive all pages with revisits for repeats, make the archives seekable, and read them back."""
+    """Archive all pages, repeats as revisits, make the archives seekable, and read them back."""
     with scratch_folder(spark) as folder:
         warc.write_pages(read_table(spark, data_dir, "pages"), f"{folder}/whole")
         warc.normalise_archives(spark, f"{folder}/whole", f"{folder}/seekable")

@@ -23,7 +23,8 @@ MIN_LOCAL_COUNT = 3
 MAX_COMMON_SHINGLES = 1 << 20
 
 PROFILE_SCHEMA = (
-    f"row {ROW_KEY_TYPE}, size long, digest binary, prefix array<long>, sketch long, bands array<long>"
+    f"row {ROW_KEY_TYPE}, size long, digest binary, prefix array<long>, "
+    "sketch long, bands array<long>"
 )
 
 
@@ -42,7 +43,7 @@ class Similarity:
         return cls(words, *Fraction(threshold).limit_denominator(10**6).as_integer_ratio())
 
     def allows(self, distance, sizes):
-        """Whether sets link, given the size of their symmetric difference and the sum of their own."""
+        """Whether sets link, by the size of their symmetric difference and their summed sizes."""
         return distance * (self.whole + self.part) <= sizes * (self.whole - self.part)
 
     def votes(self, size: Column) -> Column:
@@ -85,12 +86,13 @@ def shingle_sets(text: Column | str, width: int) -> Column:
 
 
 def profiles(texts: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
-    """Per text: the `size` and `digest` of its set, its `prefix`, and a MinHash `sketch` and `bands`.
+    """Per text: its set's `size`, `digest` and `prefix`, and a MinHash `sketch` and `bands`.
 
     The prefix holds the rarest shingles first. Any common order of the shingles gives the right
     links; this one keeps boilerplate out of the index.
     """
-    common = texts.sparkSession.sparkContext.broadcast(_common_shingles(texts, similarity.words, store))
+    context = texts.sparkSession.sparkContext
+    common = context.broadcast(_common_shingles(texts, similarity.words, store))
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, counts = common.value

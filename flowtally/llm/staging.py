@@ -40,7 +40,7 @@ def keyed_texts(documents: DataFrame) -> DataFrame:
 
 
 def keyed_documents(documents: DataFrame) -> DataFrame:
-    """`row` and the whole `document` as a struct, whose fields cannot clash with working columns."""
+    """`row` and the whole `document` as a struct, so that its columns cannot clash with others."""
     return documents.select(row_key().alias("row"), F.struct("*").alias("document"))
 
 

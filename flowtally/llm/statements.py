@@ -12,7 +12,7 @@ SELECT page_id, strlen(payload) AS payload_bytes,
                1 + (('0x' || substr(sha1(payload), 1 + place // 8 * 10, 10))::BIGINT
                     >> (35 - place % 8 * 5)) % 32]
            FOR place IN range(32)], '') AS payload_digest,
-       CASE WHEN page_id IS DISTINCT FROM original THEN 'revisit' ELSE 'response' END AS record_type,
+       if(page_id IS DISTINCT FROM original, 'revisit', 'response') AS record_type,
        CASE WHEN page_id IS DISTINCT FROM original THEN original END AS refers_to
 FROM payloads
 """
@@ -54,6 +54,7 @@ WITH located AS (
 )
 SELECT page_id, host, path,
        (SELECT arg_max(domain || prefix, length(domain || prefix)) FROM rules
-        WHERE (host = domain OR ends_with(host, '.' || domain)) AND starts_with(path, prefix)) AS rule
+        WHERE (host = domain OR ends_with(host, '.' || domain))
+          AND starts_with(path, prefix)) AS rule
 FROM located
 """

@@ -68,7 +68,8 @@ def bucket_pointers(data: np.ndarray, depth: int) -> np.ndarray:
 
     Suffixes start out in the buckets of their first q-gram. A bucket of several suffixes is then
     sorted by the pointers found some bytes further on, and split. Each round reuses the pointers
-    that the last one updated, so the sorted depth doubles, and a lone suffix is never touched again.
+    that the last one updated, so the sorted depth doubles, and a lone suffix is never touched
+    again.
     """
     size, known = len(data), min(FIRST_BUCKET_BYTES, depth)
     padded = np.concatenate([data, np.zeros(FIRST_BUCKET_BYTES, np.uint8)])

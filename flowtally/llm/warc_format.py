@@ -57,7 +57,9 @@ def read_records(stream: BinaryIO) -> Iterator[Record]:
         lines = FOLD.sub(" ", header.decode(errors="replace")).split("\n")
         named = (line.partition(":") for line in lines)
         fields = {name.lower(): value.strip(" \t\r") for name, colon, value in named if colon}
-        yield Record(version + header, fields, _read_block(stream, fields.get("content-length", "")))
+        yield Record(
+            version + header, fields, _read_block(stream, fields.get("content-length", ""))
+        )
 
 
 def record_text(fields: Mapping[str, Column], block: Column) -> Column:

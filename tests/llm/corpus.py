@@ -10,7 +10,9 @@ from flowtally.frames import small_frame
 STOP_WORDS = ("the", "of", "and", "to", "in", "a")
 SYLLABLES = "ba ce di fo gu ha je ki lo mu na pe ri so tu va wé xö".split()
 # Names that the operators use for their own working columns.
-CLASHING = "row document size words node family bucket start key item spans bytes rank group".split()
+CLASHING = (
+    "row document size words node family bucket start key item spans bytes rank group".split()
+)
 
 
 def prose(seed, words):
@@ -20,7 +22,9 @@ def prose(seed, words):
     def word():
         if draw.random() < 0.3:
             return draw.choice(STOP_WORDS)
-        return "".join(draw.choices(SYLLABLES, k=draw.randint(2, 4))) + draw.choice([""] * 9 + ["."])
+        return (
+            "".join(draw.choices(SYLLABLES, k=draw.randint(2, 4))) + draw.choice([""] * 9 + ["."])
+        )
 
     return " ".join(word() for _ in range(words))
 
@@ -79,7 +83,9 @@ def jaccard_classes(rows, width, percent):
 def repeated_byte_spans(texts, length):
     """Per text, the maximal runs of bytes within a window that occurs twice, by counting all."""
     encoded = [(text or "").encode() for text in texts]
-    windows = Counter(data[i : i + length] for data in encoded for i in range(len(data) - length + 1))
+    windows = Counter(
+        data[i : i + length] for data in encoded for i in range(len(data) - length + 1)
+    )
     result = []
     for data in encoded:
         spans = []

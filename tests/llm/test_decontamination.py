@@ -31,7 +31,12 @@ def test_fingerprints_are_bitwise_majorities(spark):
     rows = small_frame(spark, [(1, features.tolist()), (2, [5, 6])], "id int, features array<long>")
     bits = np.unpackbits(features.view(np.uint8)).reshape(-1, 64)
     expected = [
-        (1, start, size, np.packbits(bits[start : start + size].mean(0) > 0.5).view(np.int64).item())
+        (
+            1,
+            start,
+            size,
+            np.packbits(bits[start : start + size].mean(0) > 0.5).view(np.int64).item(),
+        )
         for size in sizes
         for start in range(len(features) - size + 1)
     ]
@@ -45,7 +50,9 @@ def test_the_index_finds_every_fingerprint_within_the_radius(spark, radius):
     draw, sought = random.Random(radius), -0x1234_5678_9ABC_DEF1
     flips = [draw.sample(range(64), radius) for _ in range(300)]
     flips.append([16 * (bit % 4) + 15 - bit // 4 for bit in range(radius)])
-    near = {sought ^ np.uint64(sum(1 << bit for bit in bits)).view(np.int64).item() for bits in flips}
+    near = {
+        sought ^ np.uint64(sum(1 << bit for bit in bits)).view(np.int64).item() for bits in flips
+    }
     schema = "size int, fingerprint long"
     index = index_keys(small_frame(spark, [(9, sought)], schema), radius).select("key")
     probes = probe_keys(small_frame(spark, [(7, sought), *((9, each) for each in near)], schema))
@@ -75,7 +82,9 @@ def test_copies_are_found_and_other_documents_left_alone(spark, monkeypatch, set
     leaks = find_leaks(documents, benchmark_frame(spark, items))
     clean = [(doc_id, False, 0, None, 0.0) for doc_id in (3, 4, 5, 6, 7)]
     leaky = [(1, True, 1, 1, 1.0), (2, True, 1, 2, 1.0), (None, True, 1, 2, 1.0)]
-    assert_same_rows(rows_of(leak_report(documents, leaks)), clean + leaky + [(3, True, 2, 2, 1.0)] * 2)
+    assert_same_rows(
+        rows_of(leak_report(documents, leaks)), clean + leaky + [(3, True, 2, 2, 1.0)] * 2
+    )
     kept = without_leaks(documents, leaks)
     assert kept.columns == documents.columns
     assert sorted(row.doc_id for row in kept.collect()) == [3, 4, 5, 6, 7]
@@ -83,7 +92,9 @@ def test_copies_are_found_and_other_documents_left_alone(spark, monkeypatch, set
 
 def test_edited_copies_are_found_as_by_trying_every_span(spark):
     items = [(number, prose(number, 30 + number)) for number in range(40)]
-    rows = [(i, f"{prose(100 + i, 30)} {edited(text, i, 1)} {prose(200 + i, 30)}") for i, text in items]
+    rows = [
+        (i, f"{prose(100 + i, 30)} {edited(text, i, 1)} {prose(200 + i, 30)}") for i, text in items
+    ]
     expected = set()
     for (number, item), (_, text) in zip(items, rows):
         wanted, words = words_of(item), words_of(text)
@@ -92,7 +103,9 @@ def test_edited_copies_are_found_as_by_trying_every_span(spark):
     leaks = find_leaks(documents_frame(spark, rows), benchmark_frame(spark, items)).collect()
     for leak in leaks:
         span = words_of(rows[leak.row.doc_id][1])[leak.first_word :][: leak.n_words]
-        assert leak.similarity == pytest.approx(weighted_dice(words_of(items[leak.item_id][1]), span))
+        assert leak.similarity == pytest.approx(
+            weighted_dice(words_of(items[leak.item_id][1]), span)
+        )
     found = {leak.row.doc_id for leak in leaks}
     assert found <= expected and len(found) >= 0.9 * len(expected) > 30
 
@@ -115,4 +128,6 @@ def test_query_flags_every_verbatim_item_and_little_else(spark, data_dir):
             assert report[doc_id].similarity == 1
         elif report[doc_id].contaminated:
             item, words = wanted[report[doc_id].item_id], words_of(text)
-            assert max(weighted_dice(item, words[i : i + len(item)]) for i in range(len(words))) >= 0.8
+            assert max(
+                weighted_dice(item, words[i : i + len(item)]) for i in range(len(words))
+            ) >= 0.8

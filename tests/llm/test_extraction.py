@@ -91,7 +91,9 @@ def test_mismatches_become_optional_or_repeated():
     assert wrapper_of("<dt>a<dd>b", "<dt>a<dd>b<dt>c<dd>d", "") == "(<dt>#text</><dd>#text</>)*"
 
 
-TAG_SOUP = st.lists(st.sampled_from("<div> </div> <p> </p> <li> <ul> </ul> <td> x x x".split()), max_size=60)
+TAG_SOUP = st.lists(
+    st.sampled_from("<div> </div> <p> </p> <li> <ul> </ul> <td> x x x".split()), max_size=60
+)
 
 
 @settings(deadline=None, database=None)

@@ -96,7 +96,9 @@ def test_components_of_a_long_path_and_a_large_star(spark):
     path = np.random.default_rng(0).permutation(40).tolist()
     edges = [*zip(path, path[1:]), *((300, leaf) for leaf in range(41, 300)), (40, 40)]
     with workspace(spark) as store:
-        roots = rows_of(connected_components(small_frame(spark, edges, "node long, root long"), store))
+        roots = rows_of(
+            connected_components(small_frame(spark, edges, "node long, root long"), store)
+        )
     expected = enumerate(smallest_reachable(range(301), edges))
     assert_same_rows(roots, [(node, root) for node, root in expected if node != root])
 

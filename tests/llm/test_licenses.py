@@ -17,12 +17,32 @@ def test_query_on_awkward_texts(spark, tmp_path):
     )
     nothing = (0, None, None, "", "", 0.0)
     cases = [
-        (1, "MIT-License; mit\nlicense, CC BY-NC", 7, 3, 0, 4, "cc-by,mit", "cc-by,cc-by-nc,mit", 1.0),
+        (
+            1,
+            "MIT-License; mit\nlicense, CC BY-NC",
+            7,
+            3,
+            0,
+            4,
+            "cc-by,mit",
+            "cc-by,cc-by-nc,mit",
+            1.0,
+        ),
         (2, "cc cc by by GNU General Public_License", 8, 2, 1, 4, "cc-by,gpl", "cc-by,gpl", 1.0),
         (3, "gnu general public general public license", 6, *nothing),
         (4, "MİT license, émit license, mit\xa0license, apache licenses", 7, *nothing),
         (5, mit_notice, 30, 0, None, None, "", "mit", 29 / 30),
-        (6, prose(1, 200_000) + " Apache License", 200_002, 1, 200_000, 200_000, "apache", "apache", 1.0),
+        (
+            6,
+            prose(1, 200_000) + " Apache License",
+            200_002,
+            1,
+            200_000,
+            200_000,
+            "apache",
+            "apache",
+            1.0,
+        ),
         *[(7, "cc by", 2, 1, 0, 0, "cc-by", "cc-by", 1.0)] * 2,
         (7, "cc", 1, *nothing),
         (None, "mit license", 2, 1, 0, 0, "mit", "mit", 1.0),
@@ -30,7 +50,9 @@ def test_query_on_awkward_texts(spark, tmp_path):
         (9, "", 0, *nothing),
     ]
     ids, texts, *_ = map(list, zip(*cases))
-    tables = write_tables(tmp_path, documents={"doc_id": ids, "text": texts, "row": ids, "words": ids})
+    tables = write_tables(
+        tmp_path, documents={"doc_id": ids, "text": texts, "row": ids, "words": ids}
+    )
     result = queries.license_labels(spark, tables)
     assert_same_rows(rows_of(result), [(case[0], *case[2:]) for case in cases])
     assert "Python" not in plan_of(result) and "Arrow" not in plan_of(result)
@@ -50,7 +72,13 @@ def test_neighbouring_diagonals_merge_and_distant_ones_do_not(spark):
         row.doc_id: [(match.first_word, match.last_word, match.score) for match in row.matches]
         for row in scanned.collect()
     }
-    assert found == {0: [(1, 22, 20 / 22)], 1: [(0, 16, 17 / 20)], 2: [], 3: [], 4: [(0, 19, 1), (20, 39, 1)]}
+    assert found == {
+        0: [(1, 22, 20 / 22)],
+        1: [(0, 16, 17 / 20)],
+        2: [],
+        3: [],
+        4: [(0, 19, 1), (20, 39, 1)],
+    }
 
 
 def test_no_documents_give_no_rows_and_no_templates_an_error(spark):

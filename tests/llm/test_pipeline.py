@@ -16,11 +16,16 @@ def tables_of(folder, rows, labels):
         documents={
             "doc_id": ids,
             "text": pa.array(texts, pa.string()),
-            "source": pa.array([("a", "b", None)[place % 3] for place in range(len(rows))], pa.string()),
+            "source": pa.array(
+                [("a", "b", None)[place % 3] for place in range(len(rows))], pa.string()
+            ),
             "n_chars": pa.array([len(text or "") for text in texts], pa.int64()),
             **dict.fromkeys(CLASHING, ids),
         },
-        labels={"doc_id": pa.array(labels, pa.int64()), "quality": pa.array(labels.values(), pa.int32())},
+        labels={
+            "doc_id": pa.array(labels, pa.int64()),
+            "quality": pa.array(labels.values(), pa.int32()),
+        },
         benchmark={"item_id": [1], "text": [ITEM]},
     )
 
@@ -35,7 +40,9 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, tmp_path):
     empty = {500: None, 501: ""}
     clean[None] = prose(600, 100)
     rows = [*(clean | junk | copies | quoting | leaking | empty).items(), (30, clean[30])]
-    tables = tables_of(tmp_path, rows, dict.fromkeys(range(45), 1) | dict.fromkeys(range(100, 108), 0))
+    tables = tables_of(
+        tmp_path, rows, dict.fromkeys(range(45), 1) | dict.fromkeys(range(100, 108), 0)
+    )
 
     docs = original = read_table(spark, tables, "documents")
     left = {doc_id for doc_id, _ in rows}
@@ -49,7 +56,9 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, tmp_path):
     assert all(PASSAGE[:50] not in texts[n] and texts[n].startswith(prose(n, 69)) for n in quoting)
     pieces = mix(spark, docs, tables).collect()
     assert all(piece.text in texts[piece.doc_id] for piece in pieces)
-    assert abs(sum(p.n_words for p in pieces) - sum(len(text.split()) for text in texts.values())) <= 2
+    assert abs(
+        sum(p.n_words for p in pieces) - sum(len(text.split()) for text in texts.values())
+    ) <= 2
 
 
 def test_no_documents_give_an_empty_mix(spark, tmp_path):

@@ -15,7 +15,10 @@ EXAMPLES = "statistics array<double>, quality int"
 
 def test_scores_are_the_textbook_posterior(spark):
     draw, width = np.random.default_rng(0), len(STATISTICS)
-    classes = [draw.normal(size=(n, width)) @ (np.eye(width) + draw.random((width, width)) / 5) for n in (80, 220)]
+    classes = [
+        draw.normal(size=(n, width)) @ (np.eye(width) + draw.random((width, width)) / 5)
+        for n in (80, 220)
+    ]
     rows = [(point.tolist(), quality) for quality, points in enumerate(classes) for point in points]
     ignored = [([9.0] * width, None), ([9.0] * width, 2), (None, 1)]
     model = fit_quality_model(small_frame(spark, rows + ignored, EXAMPLES).repartition(3), 0.2, 0.1)
@@ -26,7 +29,9 @@ def test_scores_are_the_textbook_posterior(spark):
         shrunk = 0.9 * (0.8 * covariance + 0.2 * pooled) + 0.1 * np.diag(everything.var(axis=0))
         offsets = everything - points.mean(axis=0)
         distances = (offsets @ np.linalg.inv(shrunk) * offsets).sum(axis=1)
-        densities.append((len(points) + 1) * np.exp(-distances / 2) / np.sqrt(np.linalg.det(shrunk)))
+        densities.append(
+            (len(points) + 1) * np.exp(-distances / 2) / np.sqrt(np.linalg.det(shrunk))
+        )
     assert model.probability(everything) == pytest.approx(densities[1] / sum(densities))
 
 
@@ -42,20 +47,33 @@ def test_awkward_texts_get_scores_and_junk_goes(spark):
     def junk(seed):
         return prose(seed, 100).upper().replace(" ", "!! ")
 
-    labelled = [*((prose(seed, 5 * seed), 1) for seed in range(60)), *((junk(seed), 0) for seed in range(9))]
+    labelled = [
+        *((prose(seed, 5 * seed), 1) for seed in range(60)),
+        *((junk(seed), 0) for seed in range(9)),
+    ]
     examples = small_frame(spark, labelled, "text string, quality int")
     model = fit_quality_model(examples.withColumn("statistics", text_statistics("text")))
     rows = [*[(1, prose(100, 80))] * 2, (2, junk(101)), (None, None), (3, "")]
     kept = keep_good(documents_frame(spark, rows), model, 0.3)
-    assert sorted(rows_of(kept.select("doc_id", "size")), key=str) == [(1, 7), (1, 7), (3, 7), (None, 7)]
+    assert sorted(rows_of(kept.select("doc_id", "size")), key=str) == [
+        (1, 7),
+        (1, 7),
+        (3, 7),
+        (None, 7),
+    ]
     extremes = documents_frame(spark, enumerate([prose(1, 500_000), "\0" * 10**6, "\n", "😀"]))
-    assert all(0 <= score <= 1 for (score,) in rows_of(extremes.select(model.score(text_statistics("text")))))
+    assert all(
+        0 <= score <= 1
+        for (score,) in rows_of(extremes.select(model.score(text_statistics("text"))))
+    )
     assert keep_good(documents_frame(spark, []), model, 0.3).count() == 0
 
 
 def test_held_out_labels_are_predicted_and_never_learned(spark, data_dir, tmp_path):
     scores = to_pandas(queries.quality_scores(spark, data_dir)).sort_values("doc_id")
-    assert scores.held_out.tolist() == [zlib.crc32(b"%d" % doc_id) % 5 == 0 for doc_id in scores.doc_id]
+    assert scores.held_out.tolist() == [
+        zlib.crc32(b"%d" % doc_id) % 5 == 0 for doc_id in scores.doc_id
+    ]
     assert (scores.predicted == (scores.score >= 0.3)).all()
     labels = read_pandas(data_dir, "labels")
     tested = scores[scores.held_out].merge(labels)
@@ -64,6 +82,8 @@ def test_held_out_labels_are_predicted_and_never_learned(spark, data_dir, tmp_pa
 
     labels.loc[labels.doc_id.isin(tested.doc_id), "quality"] ^= 1
     labels.to_parquet(tmp_path / "labels.parquet")
-    read_pandas(data_dir, "documents")[["doc_id", "text"]].to_parquet(tmp_path / "documents.parquet")
+    read_pandas(data_dir, "documents")[["doc_id", "text"]].to_parquet(
+        tmp_path / "documents.parquet"
+    )
     again = to_pandas(queries.quality_scores(spark, str(tmp_path))).sort_values("doc_id")
     assert again.score.tolist() == pytest.approx(scores.score.tolist())

@@ -89,5 +89,7 @@ def test_query_matches_counting_every_window(spark, small_data_dir):
     expected = []
     for doc_id, text, spans in zip(table.doc_id, table.text, repeated_byte_spans(table.text, 200)):
         size, kept = len(text.encode()), b"".join(outside(text, spans))
-        expected.append((doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest()))
+        expected.append(
+            (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        )
     assert_same_rows(rows_of(queries.repeated_passages(spark, small_data_dir)), expected)

@@ -10,7 +10,9 @@ from tests.support import assert_same_rows, plan_of, rows_of
 
 
 def urls_frame(spark, urls):
-    return small_frame(spark, ((url, 7, 7, 7) for url in urls), "url string, host int, rule int, name int")
+    return small_frame(
+        spark, ((url, 7, 7, 7) for url in urls), "url string, host int, rule int, name int"
+    )
 
 
 def test_rules_decide_first_and_the_vocabulary_otherwise(spark):

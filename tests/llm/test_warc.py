@@ -53,7 +53,12 @@ def test_every_record_becomes_a_member_that_the_index_points_to(spark, tmp_path)
 # These archives are corrupted on purpose.
 @pytest.mark.parametrize(
     "content",
-    [b"<html>", record(1, b"abcdef")[:-7], b"WARC/1.1\r\nA: b", b"WARC/1.1\r\nContent-Length: -1\r\n\r\n"],
+    [
+        b"<html>",
+        record(1, b"abcdef")[:-7],
+        b"WARC/1.1\r\nA: b",
+        b"WARC/1.1\r\nContent-Length: -1\r\n\r\n",
+    ],
 )
 def test_torn_and_foreign_content_is_refused(content):
     with pytest.raises(MalformedArchive):
@@ -69,7 +74,9 @@ def test_a_torn_archive_fails_by_name_and_leaves_nothing(spark, tmp_path):
 
 
 @pytest.mark.parametrize("min_revisit_bytes", [0, 1])
-def test_pages_survive_the_round_trip_and_repeats_become_revisits(spark, tmp_path, min_revisit_bytes):
+def test_pages_survive_the_round_trip_and_repeats_become_revisits(
+    spark, tmp_path, min_revisit_bytes
+):
     tricky = "\r\n\r\nWARC/1.1\r\n\0é😀\r\n\r\n"
     cases = [
         (5, "http://a.example/x y\r\nWARC-Type: none", tricky, 2),
@@ -86,7 +93,9 @@ def test_pages_survive_the_round_trip_and_repeats_become_revisits(spark, tmp_pat
     for page_id, _, html, original in cases:
         payload = (html or "").encode()
         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
-        expected.append((page_id, len(payload), digest, "revisit" if original else "response", original))
+        expected.append(
+            (page_id, len(payload), digest, "revisit" if original else "response", original)
+        )
         stored.append((b"" if original else payload,))
     assert_same_rows(rows_of(warc.describe_pages(records)), expected)
     assert_same_rows(rows_of(records.select("payload")), stored)
