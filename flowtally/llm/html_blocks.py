@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 OPEN, CLOSE, TEXT = range(3)
 MAX_DEPTH = 100
+LINE_BREAK = "\u2028"
 
 BLOCK_TAGS = frozenset(
     """address article aside blockquote caption center dd details dialog div dl dt fieldset
@@ -37,7 +38,10 @@ MARKUP = re.compile(
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+(?![a-z])|#")
+# Numbers that tell instances apart, not kinds of element. They all become the word NUMBERED.
+SERIAL_NUMBERS = {"id": re.compile(r"\d+"), "class": re.compile(r"\b\d{3,}\b")}
+NUMBERED = "#"
 # Python refuses to convert very long numbers, and no character has more than seven digits.
 LONG_REFERENCE = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*")
 
@@ -46,8 +50,9 @@ def block_tokens(page: str) -> Iterator[tuple]:
     """Yield (OPEN, label), (CLOSE,) and (TEXT, text, characters within links) in page order.
 
     Inline markup, comments, scripts and controls vanish. Texts are decoded and trimmed, with each
-    run of white space or line breaks as one space. Missing end tags are supplied and stray ones
-    ignored. Elements nested deeper than MAX_DEPTH still separate texts, but yield no tags.
+    run of white space as one space. So is a line break, but two in a row end a text. Missing end
+    tags are supplied and stray ones ignored. Elements nested deeper than MAX_DEPTH still separate
+    texts, but yield no tags.
     """
     open_tags: list[str] = []
     for name, attributes, text, link_chars in _block_tags(page):
@@ -57,7 +62,7 @@ def block_tokens(page: str) -> Iterator[tuple]:
             if len(open_tags) <= MAX_DEPTH:
                 yield (CLOSE,)
             open_tags.pop()
-        if attributes is not None and name != "hr":
+        if attributes is not None and name in BLOCK_TAGS:
             open_tags.append(name)
             if len(open_tags) <= MAX_DEPTH:
                 yield OPEN, ".".join([name, *_name_words(attributes)]) if attributes else name
@@ -79,18 +84,20 @@ def _block_tags(page: str) -> Iterator[tuple[str | None, str | None, str, int]]:
         if name is None:
             continue
         name = name.lower()
-        if name in BLOCK_TAGS or name == "hr":
+        if name in BLOCK_TAGS or name == "hr" or (name == "br" and _ends_with_break(parts)):
             text = " ".join("".join(parts).split()) if parts else ""
             yield name, None if slash else attributes, text, min(link_chars, len(text))
             parts, link_chars, muted_by = [], 0, []
             in_link = in_link and not slash
         elif muted_by:
-            if name == muted_by[0] and not attributes.endswith("/"):
-                muted_by = muted_by[1:] if slash else [*muted_by, name]
+            if name == muted_by[0] and slash:
+                muted_by.pop()
+            elif name == muted_by[0] and not attributes.endswith("/"):
+                muted_by.append(name)
         elif name == "a":
             in_link = not slash and "href" in attributes.lower()
         elif name == "br":
-            parts.append(" ")
+            parts.append(LINE_BREAK)
         elif not (slash or attributes.endswith("/")):
             if name in CONTROL_TAGS or (name == "span" and "hidden" in _name_words(attributes)):
                 muted_by = [name]
@@ -98,6 +105,10 @@ def _block_tags(page: str) -> Iterator[tuple[str | None, str | None, str, int]]:
     yield None, None, text, min(link_chars, len(text))
 
 
+def _ends_with_break(parts: list[str]) -> bool:
+    return LINE_BREAK in parts[-2:] and parts[-1].isspace()
+
+
 def _decoded(text: str) -> str:
     return html.unescape(LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
 
@@ -108,6 +119,7 @@ def _name_words(attributes: str) -> list[str]:
     for name, value in ATTRIBUTE.findall(attributes):
         name = name.lower()
         if name in ("class", "id", "role"):
+            value = SERIAL_NUMBERS[name].sub(NUMBERED, value) if name in SERIAL_NUMBERS else value
             words.update(word.lower() for word in NAME_WORD.findall(value))
         elif name == "hidden" or (name == "style" and INVISIBLE_STYLE.search(value)):
             words.add("hidden")
@@ -124,4 +136,4 @@ def _ended_by(name: str | None, is_start: bool, open_tags: list[str]) -> int:
             return depth
         if open_tags[-depth] in stops:
             break
-    return int(is_start and open_tags[-1:] == ["p"])
+    return int(is_start and name != "br" and open_tags[-1:] == ["p"])

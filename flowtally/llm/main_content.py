@@ -1,5 +1,6 @@
 """Choose the text slots that hold the article, from what a host's wrapper has seen in each term."""
 
+import string
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -23,6 +24,7 @@ LIST_TAGS = frozenset("dd dl dt figcaption figure li ol ul".split())
 TABLE_TAGS = frozenset("table tbody td tfoot th thead tr".split())
 
 TEMPLATE_WEIGHT = 0.02
+HINT_FACTOR = 3
 MENU_LINK_SHARE = 0.7
 # Pages in which less of the text varies are copies of one article, and reveal no template.
 MIN_VARYING_SHARE = 0.2
@@ -47,7 +49,9 @@ class _Node:
     ):
         self.number, self.seen = next(numbered)
         self.label, self.parent, self.is_slot = term.label, parent, term.label == SLOT
-        self.tag, *self.words = term.label.split(".")
+        self.tag, *words = term.label.split(".")
+        self.words = [word.rstrip(string.digits) for word in words]
+        self.is_named = bool(words) and not term.is_anonymous
         self.children = []
         for child in term.children:
             node = _Node(child, parent if term.label == GROUP else self, numbered)
@@ -55,8 +59,22 @@ class _Node:
         self.tags_within = {self.tag}.union(*(child.tags_within for child in self.children))
         own_text = (self.seen.chars - self.seen.link_chars) / self.seen.pages
         self.text = own_text + sum(child.text for child in self.children)
+        self.paragraphs = [
+            child
+            for child in self.children
+            if child.tag in ("p", SLOT) or (child.is_text_box and not child.words)
+        ]
+        self.paragraph_text = sum(child.text for child in self.paragraphs)
+        self.is_text_box = self.tag == "div" and all(child.is_slot for child in self.children)
         self.repeats = max(self.seen.occurrences / self.seen.pages, 1)
 
+    def descendants(self, tag: str) -> Iterator["_Node"]:
+        for child in self.children:
+            if child.tag == tag:
+                yield child
+            elif tag in child.tags_within:
+                yield from child.descendants(tag)
+
     def lineage(self) -> Iterator["_Node"]:
         node = self
         while node:
@@ -78,13 +96,14 @@ class _Page:
         self.shows_template = varying > MIN_VARYING_SHARE * sum(slot.text for slot in slots)
 
     def main_slots(self) -> list[int]:
-        containers = (node for node in self.content if not self._is_prose(node))
-        body = max(containers, key=self._score)
+        body = self._body()
         headline = self._headline(body)
-        article = self._widened(body, headline)
-        slots = {*self._slots(article, article, set(body.lineage()))}
+        article, spine = self._widened(body, headline), set(body.lineage())
+        siblings = article.parent.children if article.is_named else [article]
+        parts = [part for part in siblings if part.label == article.label]
+        slots = {slot for part in parts for slot in self._slots(part, article, spine)}
         if headline:
-            slots.update(self._slots(headline, article, set()))
+            slots.update(self._slots(headline, article, spine))
         return sorted(slots)
 
     def _without_furniture(self, node: _Node) -> Iterator[_Node]:
@@ -111,10 +130,12 @@ class _Page:
         return self.shows_template and slot.seen.constant
 
     def _is_prose(self, node: _Node) -> bool:
-        """A text, a paragraph, a list, or a repeated box that holds only text."""
-        only_text = all(child.is_slot for child in node.children)
-        is_prose_tag = node.tag in PARAGRAPH_TAGS or node.tag in LIST_TAGS
-        return node.is_slot or is_prose_tag or (node.repeats > 1 and only_text)
+        """A text, a paragraph, a list, or one of several like boxes that hold only text."""
+        if node.is_slot or node.tag in PARAGRAPH_TAGS or node.tag in LIST_TAGS:
+            return True
+        if not node.is_text_box:
+            return False
+        return node.repeats > 1 or (not node.words and len(node.parent.paragraphs) > 1)
 
     def _prose_text(self, node: _Node) -> float:
         """The varying text outside links that a container holds directly. Lists count half."""
@@ -123,21 +144,37 @@ class _Page:
         prose = (c for c in node.children if self._is_prose(c) and not self._is_furniture(c))
         return sum(map(self._prose_text, prose)) * (0.5 if node.tag in ("ul", "ol") else 1)
 
-    def _score(self, container: _Node) -> tuple[float, bool]:
+    def _score(self, container: _Node) -> float:
         """Text per occurrence, so that many comments do not add up to an article."""
-        named = sum(not ARTICLE_WORDS.isdisjoint([n.tag, *n.words]) for n in container.lineage())
-        headed = any(child.tag == "h1" and self._is_headline(child) for child in container.children)
-        boost = (3 if named else 1) * (3 if headed else 1)
-        return boost * self._prose_text(container) / container.repeats, container.tag == "article"
+        named = any(ARTICLE_WORDS.intersection([n.tag, *n.words]) for n in container.lineage())
+        return (HINT_FACTOR if named else 1) * self._prose_text(container) / container.repeats
+
+    def _body(self) -> _Node:
+        """The container with the most prose, or an earlier rival that follows the headline."""
+        scores = {node: self._score(node) for node in self.content if not self._is_prose(node)}
+        best = max(scores, key=lambda node: (scores[node], node.tag == "article"))
+        for headline in filter(self._is_headline, self.root.descendants("h1")):
+            for node, score in scores.items():
+                follows = node is headline.parent or node.number > headline.number
+                if follows and score * HINT_FACTOR > scores[best] and node is not self.root:
+                    return node
+        return best
 
     def _is_headline(self, heading: _Node) -> bool:
-        return any(child.is_slot and not self._is_template(child) for child in heading.children)
+        """Within furniture, where a site puts its name, a heading must have been seen to vary."""
+        slots = [child for child in heading.children if child.is_slot]
+        around = [node for node in heading.lineage() if self._is_furniture(node)]
+        if not around:
+            return not all(map(self._is_template, slots))
+        in_header = all("header" in (node.tag, *node.words) for node in around)
+        return in_header and any(slot.seen.pages > 1 and not slot.seen.constant for slot in slots)
 
     def _headline(self, body: _Node) -> _Node | None:
-        """The last varying `h1` before the body, unless the body has its own."""
-        if "h1" in body.tags_within:
+        """The last headline before the body, unless the body has its own."""
+        if "h1" in body.tags_within or body is self.root:
             return None
-        earlier = [node for node in self.content if node.tag == "h1" and node.number < body.number]
+        beside = [node for node in body.parent.children if node.tag == "h2"]
+        earlier = [h for h in (*beside, *self.root.descendants("h1")) if h.number < body.number]
         return next(filter(self._is_headline, reversed(earlier)), None)
 
     def _widened(self, body: _Node, headline: _Node | None) -> _Node:
@@ -159,18 +196,24 @@ class _Page:
             if child.is_slot:
                 if not self._is_noise(child, article):
                     yield child.number
-            elif child in spine or not (self._is_furniture(child) or self._is_record(child)):
-                yield from self._slots(child, article, spine)
-            elif "header" in (child.tag, *child.words) and article is not self.root:
-                for heading in self._without_furniture(child):
-                    if heading.tag == "h1" and self._is_headline(heading):
+            elif self._is_furniture(child):
+                if "header" in (child.tag, *child.words) and article is not self.root:
+                    for heading in child.descendants("h1"):
                         yield from self._slots(heading, article, spine)
+            elif child in spine or not self._is_inset(child, spine):
+                yield from self._slots(child, article, spine)
 
-    def _is_record(self, node: _Node) -> bool:
-        """One of several like boxes with several fields each, as comments and teasers are."""
-        is_box = node.tag in ("article", "div") and node.repeats > node.parent.repeats
-        has_box_field = any(child.words or not self._is_prose(child) for child in node.children)
-        return is_box and has_box_field and len(node.children) > 1
+    def _is_inset(self, box: _Node, spine: set[_Node]) -> bool:
+        """A named box of plain text amid paragraphs, or a repeated one with fields: a comment."""
+        like_article = ARTICLE_WORDS.intersection(box.words) or "h1" in box.tags_within
+        like_body = box.is_named and any(box.label == node.label for node in spine)
+        if box.tag not in ("article", "div") or like_article or like_body:
+            return False
+        has_fields = any(child.words or not self._is_prose(child) for child in box.children)
+        if box.repeats > box.parent.repeats and has_fields and len(box.children) > 1:
+            return True
+        is_plain = box.tags_within <= {"div", "p", SLOT}
+        return box.is_named and is_plain and box.text < box.parent.paragraph_text
 
     def _is_noise(self, slot: _Node, article: _Node) -> bool:
         holder, seen = slot.parent, slot.seen

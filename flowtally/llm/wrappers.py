@@ -12,13 +12,13 @@ from operator import attrgetter
 
 import xxhash
 
-from flowtally.llm.html_blocks import OPEN, TEXT, block_tokens
+from flowtally.llm.html_blocks import NUMBERED, OPEN, TEXT, block_tokens
 
 ROOT, SLOT, GROUP = "body", "#text", "#group"
 MAX_GROUP_TERMS = 4
 
-# Without a class or id these tags say nothing about their content. Neighbours count as repeats only
-# if they are built alike, and either their number varies between pages or there are many.
+# Without a name, or with a mere serial number, these tags say nothing about their content. Such
+# neighbours count as repeats only if they are built alike, and are many or vary in number.
 LAYOUT_TAGS = frozenset({"center", "div", "section", "table", "tbody", "td", "tr"})
 MANY_REPEATS = 6
 
@@ -30,7 +30,10 @@ class Term:
         self.label, self.children, self.members = label, children, members
         self.optional = self.repeated = False
         self.build = label
-        if label in LAYOUT_TAGS or label == GROUP:
+        tag, *words = label.split(".")
+        only_numbered = NUMBERED in words and len(words) <= 2
+        self.is_anonymous = tag in LAYOUT_TAGS and (only_numbered or not words)
+        if self.is_anonymous or label == GROUP:
             inside = " ".join(child.build + "+" * child.repeated for child in children)
             self.build += xxhash.xxh3_64_hexdigest(inside.encode())
 
@@ -76,7 +79,7 @@ def read_page(page: str) -> tuple[Term, list[tuple[str, int]]]:
     """
 
     def is_plain_repeat(run: Sequence[Term]) -> bool:
-        return len(run) >= MANY_REPEATS or not any(term.label in LAYOUT_TAGS for term in run)
+        return len(run) >= MANY_REPEATS or not any(term.is_anonymous for term in run)
 
     blocks, open_elements, children = [], [], []
     for kind, *content in block_tokens(page):

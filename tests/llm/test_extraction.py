@@ -15,7 +15,7 @@ from tests.support import assert_same_rows, read_pandas, rows_of
 MENU = "".join(f"<li><a href='/{name}'>{name}</a>" for name in ("Home", "News", "About"))
 SMALL_PRINT = prose(0, 120)
 
-# Made-up site layouts. In the last three, no tag or name tells the article from the rest.
+# Made-up site layouts. After the first two, no tag or name tells the article from the rest.
 LAYOUTS = {
     "semantic": """<header><h1>Our site</h1><nav><ul>{menu}</ul></nav></header><main><article>
         <header><h1>{title}</h1></header>{body}<aside>{advert}</aside><form>Mail <input></form>
@@ -26,6 +26,10 @@ LAYOUTS = {
     "opaque": """<div class="k"><ul>{menu}</ul></div><div class="q">{advert}</div><div class="w">
         <h1>{title}</h1>{body}<div class="z">Thanks for reading us.</div></div>
         <div class="v"><h3>Reactions</h3>{comments}</div><div class="y"><p>{print}</p></div>""",
+    "numbered": """<div class="c1">{menu}</div><div class="c2"><h1>{title}</h1>{body}
+        <div class="c3">{advert}</div></div><div class="c4"><p>{advert}<p>{advert}</div>""",
+    "serial": """<div id="b1"><ul>{menu}</ul></div><header><h1>{title}</h1></header>
+        <div id="b2">{body}</div><div id="b3">{advert}</div><div id="b4">{comments}</div>""",
     "bare": """<div><ul>{menu}</ul></div><div><h1>{title}</h1>{body}</div><div>{comments}</div>
         <div><p>{print}</p></div>""",
     "tabled": """<table><tr><td><ul>{menu}</ul><td><h1>{title}</h1>{body}<td>{advert}
@@ -72,11 +76,12 @@ def wrapper_of(*pages):
         ("<p>&lt;p&gt; &amp;amp; &#233;&#xe9;&eacute; 1 < 2", ["<p> &amp; ééé 1 < 2"]),
         ('<script>x="</p>"</script><STYLE>p{}</STYLE>a<!-- <p>b -->c', ["ac"]),
         ('<p title="a>b">c<button>no</button><span hidden>no</span>d</div></p>e', ["cd", "e"]),
+        ("<p>a<br>b<br> <BR/>c</p>", ["a b", "c"]),
         ("a<hr>b<script>never closed", ["a", "b"]),
         ("&#" + "0" * 5000 + "65;", ["A"]),
         ("<div>" * 3000 + "a<p>b", ["a", "b"]),
     ],
-    ids=range(7),
+    ids=range(8),
 )
 def test_blocks_of_sloppy_markup(page, blocks):
     assert [text for text, _ in read_page(page)[1]] == blocks
@@ -129,6 +134,8 @@ def test_awkward_pages_in_small_cohorts(spark):
         (5, "http://b.example/", "just  text 😀", "just text 😀"),
         (6, "http://c.example/", "<p>" + "<p>".join(paragraphs), "\n\n".join(paragraphs)),
         (7, "http://d.example/", "<div>" * 500 + "deep", "deep"),
+        (9, "http://f.example/", "<div><div>one</div><div>and two</div></div>", "one\n\nand two"),
+        (10, "http://g.example/", "<div class=t><p>a</div><aside>no</aside>" * 2, "a\n\na"),
         *((8, "http://e.example/", *made_up_page("named", number)) for number in range(10)),
     ]
     result = extract_main_text(pages_frame(spark, [case[:3] for case in cases]), cohort_terms=60)
