@@ -3,12 +3,13 @@
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowtally.llm.columns import numbers_below
 
 BLOCKS, BLOCK_BITS = 4, 16
+FEATURES_PER_METHOD = 8
 
 
 def window_fingerprints(rows: DataFrame, sizes: Sequence[int]) -> DataFrame:
@@ -16,8 +17,7 @@ def window_fingerprints(rows: DataFrame, sizes: Sequence[int]) -> DataFrame:
 
     Adds `position`, `size` and `fingerprint`, each bit of which is the majority vote of the window's
     features. All 64 votes are counted at once: column `plane<k>` holds bit k of every count. Each
-    projection adds two features, so that a longer window builds on the shorter ones and generated
-    code stays small enough for the JVM to compile.
+    projection adds two features, so that a longer window builds on the shorter ones.
     """
     if any(size < 3 or size % 2 == 0 for size in sizes):
         raise ValueError("Window sizes must be odd and at least 3.")
@@ -34,6 +34,8 @@ def window_fingerprints(rows: DataFrame, sizes: Sequence[int]) -> DataFrame:
         named = [f"{plane} AS plane{bit}" for bit, plane in enumerate(planes)]
         upcoming = f"{feature(counted)} AS a", f"{feature(counted + 1)} AS b"
         windows = windows.selectExpr(*kept, *finished, *named, *upcoming)
+        if counted % FEATURES_PER_METHOD == 1:
+            windows = _in_new_method(windows)
         finished = [f"simhash{size}" for size in sizes if size < counted]
         if counted in sizes:
             finished.append(f"{_at_least(counted // 2 + 1, len(planes))} AS simhash{counted}")
@@ -74,6 +76,13 @@ def index_keys(windows: DataFrame, radius: int) -> DataFrame:
     return flipped.withColumn("key", F.col("key").bitwiseXOR(F.col("flip"))).drop("flip")
 
 
+def _in_new_method(rows: DataFrame) -> DataFrame:
+    """The same rows. Spark's generated code starts a new method at every explode, whereas a long
+    chain of projections becomes one method that is too large for the JVM to compile.
+    """
+    return rows.withColumn("once", F.explode(F.lit([0]))).drop("once")
+
+
 def _plus_two(planes: int) -> list[str]:
     """The planes of the counts after adding the votes `a` and `b`, with one more for the carry."""
     sums, carry = ["plane0 ^ a ^ b"], "((a & b) | (plane0 & (a ^ b)))"
