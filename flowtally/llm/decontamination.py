@@ -9,7 +9,6 @@ similarity of their weighted word shingles decides.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowtally.frames import small_frame
 from flowtally.llm.columns import find_all
 from flowtally.llm.simhash import BLOCKS, block_flips, index_keys, probe_keys, window_fingerprints
 from flowtally.llm.staging import (
@@ -31,7 +30,9 @@ WINDOW_SIZES = (3, 5, 7, 9, 13, 17, 21, 27, 35, 45, 57, 73, 95)
 MAX_BROADCAST_KEYS = 4_000_000
 MAX_BROADCAST_WORDS = 2_000_000
 
-LEAK_SCHEMA = f"row {ROW_KEY_TYPE}, item_id long, first_word int, n_words int, similarity double"
+LEAK_TYPE = (
+    f"struct<row: {ROW_KEY_TYPE}, item_id: long, first_word: int, n_words: int, similarity: double>"
+)
 
 
 def find_leaks(
@@ -53,7 +54,7 @@ def find_leaks(
         items = store(_items(benchmark))
         words_by_size = dict(items.groupBy("fitting").agg(F.sum(F.size("words"))).collect())
         if not words_by_size:
-            return small_frame(spark, [], LEAK_SCHEMA)
+            return spark.range(0).select(F.lit(None).cast(LEAK_TYPE).alias("leak")).select("leak.*")
         candidates = store(_candidates(texts, items, list(words_by_size), radius, store))
         wanted = items.select("item", "item_id", _shingles("words").alias("wanted"))
         wanted = broadcast_if_small(wanted, sum(words_by_size.values()), MAX_BROADCAST_WORDS)
