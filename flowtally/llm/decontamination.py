@@ -19,6 +19,7 @@ from flowtally.llm.staging import (
     keyed_documents,
     keyed_texts,
     row_key,
+    side_table,
     workspace,
 )
 
@@ -41,9 +42,9 @@ def find_leaks(
     """One row per document (`row`) and benchmark item found in it, with the best matching span.
 
     `first_word` and `n_words` give the span. `similarity` is the Dice coefficient of the distinct
-    five-word shingles of span and item, each weighted by its length, and at least `threshold`. Case,
-    punctuation and spacing are ignored. A copy with the same words is always found, an edited one
-    if any of its windows stays within `radius` bits.
+    five-word shingles of span and item, each weighted by its length, and at least `threshold`.
+    Case, punctuation and spacing are ignored. A copy with the same words is always found, an edited
+    one if any of its windows stays within `radius` bits.
 
     Null or empty texts hold nothing, and items of under five words match nothing. Repeated rows of
     either table count once, and the first of equally good spans wins. Other columns are ignored. A
@@ -80,7 +81,7 @@ def leak_report(documents: DataFrame, leaks: DataFrame) -> DataFrame:
 
 def without_leaks(documents: DataFrame, leaks: DataFrame) -> DataFrame:
     """The rows, unchanged, in which `find_leaks` found no item."""
-    return keyed_documents(documents).join(leaks, "row", "anti").select("document.*")
+    return keyed_documents(documents).join(side_table(leaks), "row", "anti").select("document.*")
 
 
 def _words(text: str) -> Column:
@@ -129,7 +130,9 @@ def _candidates(
     featured = items.select(
         "item", "fitting", F.size("words").alias("length"), _features("words").alias("features")
     )
-    item_windows = store(window_fingerprints(featured, sizes).where(F.col("size") == F.col("fitting")))
+    item_windows = store(
+        window_fingerprints(featured, sizes).where(F.col("size") == F.col("fitting"))
+    )
     index = index_keys(item_windows, radius).selectExpr(
         "key", "item", "length", "position AS offset", "fingerprint AS sought"
     )
@@ -155,7 +158,7 @@ def _best_spans(texts: DataFrame, candidates: DataFrame, wanted: DataFrame) -> D
     similarity = 2 * shared / (_weight("found") + _weight("wanted"))
     best_first = F.struct((-similarity).alias("distance"), "first_word", "n_words")
     return (
-        texts.join(candidates, "row")
+        texts.join(side_table(candidates, "spans"), "row")
         .select("row", "spans", _words("text").alias("words"))
         .select("row", "words", F.inline("spans"))
         .withColumn("words", F.slice("words", F.col("first_word") + 1, F.col("n_words")))
@@ -163,5 +166,7 @@ def _best_spans(texts: DataFrame, candidates: DataFrame, wanted: DataFrame) -> D
         .withColumns({"found": _shingles("words"), "n_words": F.size("words")})
         .groupBy("row", "item_id")
         .agg(F.min(best_first).alias("best"))
-        .selectExpr("row", "item_id", "best.first_word", "best.n_words", "-best.distance AS similarity")
+        .selectExpr(
+            "row", "item_id", "best.first_word", "best.n_words", "-best.distance AS similarity"
+        )
     )

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from flowtally.llm.batches import each_as_bytes
 from flowtally.llm.columns import ascii_lower, ceil_div
 from flowtally.llm.main_content import Evidence, main_slots
-from flowtally.llm.staging import keep, workspace
+from flowtally.llm.staging import keep, side_table, workspace
 from flowtally.llm.url_filter import HOST_AND_PATH
 from flowtally.llm.wrappers import SLOT, Term, read_page
 
@@ -98,7 +98,7 @@ def extract_main_text(pages: DataFrame, cohort_terms: int = COHORT_TERMS) -> Dat
     return (
         _hosted(pages)
         .mapInArrow(_parse, PARSED_SCHEMA)
-        .join(choices, ["host", "shape"], "left")
+        .join(side_table(choices, "main"), ["host", "shape"], "left")
         .select("page_id", "url", F.concat_ws(BLOCK_SEPARATOR, main).alias("text"))
         .withColumn("n_chars", F.length("text").cast("long"))
     )

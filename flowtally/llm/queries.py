@@ -9,7 +9,7 @@ from flowtally.llm.extraction import extract_main_text
 from flowtally.llm.jaccard_join import similar_documents
 from flowtally.llm.license_templates import COMMON_NAMES, TEMPLATES
 from flowtally.llm.licenses import scan_licenses
-from flowtally.llm.staging import broadcast_if_small, keep
+from flowtally.llm.staging import keep, side_table
 from flowtally.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
 from flowtally.sources.tables import read_spread, read_table
 from flowtally.storage import scratch_folder
@@ -22,7 +22,6 @@ URL_RULES = (
 )
 REPEAT_BYTES = 200
 QUALITY_THRESHOLD = 0.3
-MAX_BROADCAST_LABELS = 1_000_000
 SOURCE_WEIGHTS = (5, 2, 1)
 
 
@@ -97,7 +96,7 @@ def with_training_labels(rows: DataFrame, data_dir: str) -> DataFrame:
     """The rows whose `doc_id` has a label that is not held out, with that label as `quality`."""
     labels = read_table(rows.sparkSession, data_dir, "labels")
     training = keep(labels.where(~held_out()).select("doc_id", "quality").distinct())
-    return rows.join(broadcast_if_small(training, training.count(), MAX_BROADCAST_LABELS), "doc_id")
+    return rows.join(side_table(training), "doc_id")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

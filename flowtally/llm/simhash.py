@@ -1,4 +1,4 @@
-"""SimHash fingerprints of sliding windows, and multi-index Hamming search, as column expressions."""
+"""SimHash fingerprints of sliding windows and multi-index Hamming search, in plain SQL."""
 
 from collections.abc import Sequence
 from itertools import combinations
@@ -15,9 +15,9 @@ FEATURES_PER_METHOD = 8
 def window_fingerprints(rows: DataFrame, sizes: Sequence[int]) -> DataFrame:
     """Turn `features`, an array of hashes, into one row per window of each of the odd `sizes`.
 
-    Adds `position`, `size` and `fingerprint`, each bit of which is the majority vote of the window's
-    features. All 64 votes are counted at once: column `plane<k>` holds bit k of every count. Each
-    projection adds two features, so that a longer window builds on the shorter ones.
+    Adds `position`, `size` and `fingerprint`, each bit of which is the majority vote of the
+    window's features. All 64 votes are counted at once: column `plane<k>` holds bit k of every
+    count. Each projection adds two features, so that a longer window builds on the shorter ones.
     """
     if any(size < 3 or size % 2 == 0 for size in sizes):
         raise ValueError("Window sizes must be odd and at least 3.")

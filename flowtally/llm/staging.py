@@ -18,6 +18,8 @@ Store = Callable[[DataFrame], DataFrame]
 
 ROW_KEY_TYPE = "struct<doc_id: long, text_hash: long>"
 
+MAX_SIDE_ENTRIES = 1_000_000
+
 STEP_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -75,6 +77,15 @@ def broadcast_if_small(rows: DataFrame, size: int, limit: int) -> DataFrame:
     return F.broadcast(rows) if size <= limit else rows
 
 
+def side_table(stored: DataFrame, array: str | None = None) -> DataFrame:
+    """A stored table to be joined to the texts, which need no shuffle as long as it is small.
+
+    Its size is the number of its rows, or of the elements of its column `array`.
+    """
+    entries = F.count("*") if array is None else F.sum(F.greatest(F.size(array), F.lit(1)))
+    return broadcast_if_small(stored, stored.agg(entries).first()[0] or 0, MAX_SIDE_ENTRIES)
+
+
 def _write(rows: DataFrame, path: str) -> DataFrame:
     with writing_step(rows.sparkSession):
         rows.write.parquet(path, compression="zstd")
