@@ -57,8 +57,8 @@ def repeated_spans(
     that also starts elsewhere, in any document or in the same one. All occurrences are marked,
     overlapping ones too, and no string reaches from one document into the next.
 
-    A null, empty or shorter text has no spans. Repeated rows are copies of each other, and rows with
-    a null or repeated id are judged by their own text. Other columns pass through untouched.
+    A null, empty or shorter text has no spans. Repeated rows are copies of each other, and rows
+    with a null or repeated id are judged by their own text. Other columns pass through untouched.
     """
     if length < 1:
         raise ValueError("length must be positive.")
@@ -73,7 +73,8 @@ def repeated_spans(
             if large.isEmpty():
                 break
             sortable.append(pieces.join(large, "bucket", "anti"))
-            pieces = store(_collapsed(_recut(pieces.join(large, "bucket", "semi"), length, gram_bytes)))
+            crowded = pieces.join(large, "bucket", "semi")
+            pieces = store(_collapsed(_recut(crowded, length, gram_bytes)))
         unique = _unique_windows(reduce(DataFrame.unionByName, sortable, pieces), length)
         spans = keep(_spans(suspects, unique, length))
     return (
@@ -85,7 +86,8 @@ def repeated_spans(
 
 def kept_bytes(marked: DataFrame) -> DataFrame:
     """Add to the rows of `repeated_spans` the bytes outside the spans, joined, as `kept`."""
-    return _with_kept(marked, whole_characters=False).withColumn("kept", F.col("kept").cast("binary"))
+    cut = _with_kept(marked, whole_characters=False)
+    return cut.withColumn("kept", F.col("kept").cast("binary"))
 
 
 def remove_repeats(documents: DataFrame, length: int = 200) -> DataFrame:
@@ -99,7 +101,7 @@ def remove_repeats(documents: DataFrame, length: int = 200) -> DataFrame:
 
 
 def _gram_lengths(length: int) -> list[int]:
-    """Anchors that make long runs yet rarely repeat by chance, then two steps to the whole window."""
+    """Anchors that make long runs yet rarely repeat by chance, then two steps to the window."""
     first = max(length * 2 // 5, 1)
     return sorted({first, length - math.isqrt(length - first), length})
 
@@ -151,9 +153,10 @@ def _cut_pieces(texts: DataFrame, suspects: DataFrame, length: int) -> DataFrame
 
 def _collapsed(pieces: DataFrame) -> DataFrame:
     """One row per distinct piece. Where a piece lies matters only if it has no copies."""
-    place = (F.first(column).alias(column.removeprefix("row.")) for column in ("row.doc_id", "row.text_hash", "start"))
+    place = (F.first(name).alias(name) for name in ("doc_id", "text_hash", "start"))
     return (
-        pieces.groupBy("bucket", "bytes")
+        pieces.select("*", "row.*")
+        .groupBy("bucket", "bytes")
         .agg(F.sum("copies").alias("copies"), *place)
         .select(
             F.struct("doc_id", "text_hash").alias("row"),
@@ -199,7 +202,9 @@ def _unique_windows(pieces: DataFrame, length: int) -> DataFrame:
         firsts = run_starts(owners, windows - np.arange(len(windows)))
         starts = windows[firsts] + (portion["start"].to_numpy() - offsets[:-1])[owners[firsts]]
         stops = starts + np.diff(firsts, append=len(windows))
-        return pa.record_batch({"row": portion["row"].take(owners[firsts]), "start": starts, "stop": stops})
+        return pa.record_batch(
+            {"row": portion["row"].take(owners[firsts]), "start": starts, "stop": stops}
+        )
 
     def sort_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "bucket"):
@@ -234,7 +239,9 @@ def _spans(suspects: DataFrame, unique: DataFrame, length: int) -> DataFrame:
     starts = F.filter("edges", lambda edge, i: (i % 2 == 0) & apart(F.get("edges", i - 1), edge))
     stops = F.filter("edges", lambda edge, i: (i % 2 == 1) & apart(edge, F.get("edges", i + 1)))
     spans = F.zip_with(
-        starts, stops, lambda start, stop: F.struct(start.alias("start"), (stop + length - 1).alias("stop"))
+        starts,
+        stops,
+        lambda start, stop: F.struct(start.alias("start"), (stop + length - 1).alias("stop")),
     )
     return edges.select("row", spans.alias("spans"))
 
@@ -243,10 +250,12 @@ def _with_kept(marked: DataFrame, whole_characters: bool) -> DataFrame:
     """Add the bytes between the spans as `kept`: a string, which Spark does not check for UTF-8."""
     data = F.col("bytes")
 
+    def inside_character(place: Column) -> Column:
+        return data.substr(place + 1, F.lit(1)).between(F.lit(b"\x80"), F.lit(b"\xbf"))
+
     def to_boundary(place: Column, direction: int) -> Column:
         steps = [place + direction * step for step in range(4)]
-        inside = [data.substr(at + 1, F.lit(1)).between(F.lit(b"\x80"), F.lit(b"\xbf")) for at in steps]
-        return F.coalesce(*(F.when(~flag, at) for flag, at in zip(inside, steps)), place)
+        return F.coalesce(*(F.when(~inside_character(at), at) for at in steps), place)
 
     def between(start: Column, stop: Column) -> Column:
         if whole_characters:

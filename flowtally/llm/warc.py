@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowtally.llm.columns import floor_div
-from flowtally.llm.staging import keep, workspace, writing_step
+from flowtally.llm.staging import keep, side_table, workspace, writing_step
 from flowtally.llm.warc_format import (
     READ_BYTES,
     RECORD_END,
@@ -42,7 +42,10 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 PAGE_ID_FIELD = "WARC-Page-ID"
 
 INDEX_SUFFIX = ".index.jsonl"
-INDEX_SCHEMA = "archive string, offset long, length long, record_id string, record_type string, url string"
+INDEX_SCHEMA = (
+    "archive string, offset long, length long, record_id string, record_type string, url string"
+)
+SUMMARY_SCHEMA = "source string, archive string, n_records long, n_bytes long"
 RECORD_SCHEMA = "archive string, offset long, fields map<string, string>, payload binary"
 SPLIT_BYTES = 4 << 20
 
@@ -71,7 +74,8 @@ def write_pages(
             .agg(F.min("page_id").alias("original"), F.count("*").alias("copies"))
             .where(F.col("copies") > 1)
         )
-        records = digested.join(originals, "digest", "left").select(_page_record(captured_at))
+        related = digested.join(side_table(originals), "digest", "left")
+        records = related.select(_page_record(captured_at))
         with writing_step(pages.sparkSession):
             records.write.option("zlib.compress.level", "BEST_SPEED").text(
                 folder, compression="gzip", lineSep=RECORD_END
@@ -82,9 +86,9 @@ def normalise_archives(spark: SparkSession, source: str, target: str, level: int
     """Rewrite the gzip archives of a folder or pattern into `target`, one member per record.
 
     Returns a row per archive: `source`, `archive`, `n_records` and `n_bytes`. Headers and blocks
-    are kept byte for byte, and a task holds one record at a time. An archive and its index get their
-    names only once they are complete, so a task or the whole call can safely run again. An archive
-    without records gives an empty one; a torn or foreign file raises MalformedArchive.
+    are kept byte for byte, and a task holds one record at a time. An archive and its index get
+    their names only once they are complete, so a task or the whole call can safely run again. An
+    archive without records gives an empty one; a torn or foreign file raises MalformedArchive.
     """
     target = make_folder(spark, target)
 
@@ -94,7 +98,7 @@ def normalise_archives(spark: SparkSession, source: str, target: str, level: int
                 yield pa.RecordBatch.from_pylist([_normalise(unquote(uri), target, level)])
 
     files = spark.read.format("binaryFile").load(source).select("path")
-    return keep(files.mapInArrow(normalise, "source string, archive string, n_records long, n_bytes long"))
+    return keep(files.mapInArrow(normalise, SUMMARY_SCHEMA))
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
@@ -173,7 +177,9 @@ def _page_record(captured_at: str) -> Column:
 def _record_id(page_id: str) -> Column:
     """A name-based UUID, so that a revisit can state the id of its response without a lookup."""
     name = F.md5(F.concat_ws(":", F.col(page_id).cast("string"), "digest"))
-    return F.regexp_replace(name, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+    return F.regexp_replace(
+        name, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>"
+    )
 
 
 def _locate(path: str) -> tuple[fs.FileSystem, str]:
@@ -222,7 +228,12 @@ def _normalise(source: str, target: str, level: int) -> dict:
                 offset, n_records = offset + len(member), n_records + 1
         except (MalformedArchive, gzip.BadGzipFile, zlib.error, EOFError) as error:
             raise MalformedArchive(f"{source}: {error}") from error
-    return {"source": source, "archive": f"{target}/{name}", "n_records": n_records, "n_bytes": offset}
+    return {
+        "source": source,
+        "archive": f"{target}/{name}",
+        "n_records": n_records,
+        "n_bytes": offset,
+    }
 
 
 def _fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
