@@ -19,12 +19,20 @@ from flowtally.llm.columns import ceil_div, numbers_below
 from flowtally.llm.components import REPORT_SCHEMA, LinkTally, with_classes
 from flowtally.llm.prefix_index import candidate_families
 from flowtally.llm.shingle_sets import Similarity, profiles, shingle_sets
-from flowtally.llm.staging import Store, keep, keyed_documents, keyed_texts, workspace
+from flowtally.llm.staging import (
+    Store,
+    broadcast_if_small,
+    keep,
+    keyed_documents,
+    keyed_texts,
+    workspace,
+)
 from flowtally.operators.ranking import top_k
 
 TILE_ROWS = 1024
 DELTA_SHINGLES_PER_ROW = 256
 PRODUCT_COLUMNS = 2048
+MAX_BROADCAST_ROW_KEYS = 500_000
 # Of 64 one-bit MinHashes; about a Jaccard similarity of 0.55.
 MAX_SKETCH_DISTANCE = 14
 
@@ -168,6 +176,7 @@ def _link_reports(
     involved = nodes.join(store(followers.union(paired).distinct()), "family", "semi")
     needed = involved.select(F.explode(F.array("node", "family")).alias("node")).distinct()
     first_rows = store(nodes.join(needed, "node", "semi").select("node", "row"))
+    first_rows = broadcast_if_small(first_rows, first_rows.count(), MAX_BROADCAST_ROW_KEYS)
     sets = store(
         top_k(texts.join(first_rows, "row"), ["row"], [F.col("row")], 1).select(
             "node", shingle_sets("text", similarity.words).alias("shingles")
