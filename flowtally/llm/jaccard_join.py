@@ -19,20 +19,12 @@ from flowtally.llm.columns import ceil_div, numbers_below
 from flowtally.llm.components import REPORT_SCHEMA, LinkTally, with_classes
 from flowtally.llm.prefix_index import candidate_families
 from flowtally.llm.shingle_sets import Similarity, profiles, shingle_sets
-from flowtally.llm.staging import (
-    Store,
-    broadcast_if_small,
-    keep,
-    keyed_documents,
-    keyed_texts,
-    workspace,
-)
+from flowtally.llm.staging import Store, keep, keyed_documents, keyed_texts, side_table, workspace
 from flowtally.operators.ranking import top_k
 
 TILE_ROWS = 1024
 DELTA_SHINGLES_PER_ROW = 256
 PRODUCT_COLUMNS = 2048
-MAX_BROADCAST_ROW_KEYS = 500_000
 # Of 64 one-bit MinHashes; about a Jaccard similarity of 0.55.
 MAX_SKETCH_DISTANCE = 14
 
@@ -43,8 +35,8 @@ def similar_documents(
     """Per document: `doc_id`, `n_shingles`, `component_id` and `n_links`.
 
     Two documents link if the Jaccard similarity of their sets of `words`-word shingles is at least
-    `threshold`. `component_id` is the smallest id that links lead to. Words end at ASCII white space,
-    the case of A to Z is ignored, and shingles are compared by 64-bit hashes.
+    `threshold`. `component_id` is the smallest id that links lead to. Words end at ASCII white
+    space, the case of A to Z is ignored, and shingles are compared by 64-bit hashes.
 
     A text of fewer words is one shingle. A null text, or one without words, links with nothing.
     Repeated rows link with each other, and rows that share an id are separate documents. A null id
@@ -132,7 +124,7 @@ def _distinct_sets(profiled: DataFrame) -> DataFrame:
 
 
 def _with_families(sets: DataFrame, store: Store) -> DataFrame:
-    """Add each node's pivot as `family`: the most copied similar node that heads one of its bands."""
+    """Add each node's pivot as `family`: the most copied similar head of one of its bands."""
     banded = sets.select(
         F.struct((-F.col("copies")).alias("rarity"), "node", "sketch").alias("own"),
         F.explode("bands").alias("band"),
@@ -176,9 +168,8 @@ def _link_reports(
     involved = nodes.join(store(followers.union(paired).distinct()), "family", "semi")
     needed = involved.select(F.explode(F.array("node", "family")).alias("node")).distinct()
     first_rows = store(nodes.join(needed, "node", "semi").select("node", "row"))
-    first_rows = broadcast_if_small(first_rows, first_rows.count(), MAX_BROADCAST_ROW_KEYS)
     sets = store(
-        top_k(texts.join(first_rows, "row"), ["row"], [F.col("row")], 1).select(
+        top_k(texts.join(side_table(first_rows), "row"), ["row"], [F.col("row")], 1).select(
             "node", shingle_sets("text", similarity.words).alias("shingles")
         )
     )
@@ -209,11 +200,13 @@ def _link_reports(
 
 
 def _family_layout(members: DataFrame, tile_rows: int) -> DataFrame:
-    """Per family, its number of `blocks`, of which the first `outer` hold the sets outside the core."""
+    """Per family, its number of `blocks`; the first `outer` hold the sets outside the core."""
     load = F.size("delta") + DELTA_SHINGLES_PER_ROW
 
     def blocks_for(chosen: Column) -> Column:
-        return ceil_div(F.sum(F.when(chosen, load).otherwise(0)), tile_rows * DELTA_SHINGLES_PER_ROW)
+        return ceil_div(
+            F.sum(F.when(chosen, load).otherwise(0)), tile_rows * DELTA_SHINGLES_PER_ROW
+        )
 
     core = F.col("core")
     return members.groupBy("family").agg(

@@ -23,6 +23,7 @@ MAX_SIDE_ENTRIES = 1_000_000
 STEP_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
 }
 
 
@@ -48,7 +49,7 @@ def keyed_documents(documents: DataFrame) -> DataFrame:
 
 @contextmanager
 def writing_step(spark: SparkSession) -> Iterator[None]:
-    """Within the block, hot join keys are always split and a finished write frees its shuffles."""
+    """In the block, hot join keys are split, batches are small and writes free their shuffles."""
     before = {key: spark.conf.get(key) for key in STEP_SETTINGS}
     for key, value in STEP_SETTINGS.items():
         spark.conf.set(key, value)
