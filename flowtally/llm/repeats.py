@@ -13,8 +13,9 @@ Hashes only decide where a window is sorted. Whether it repeats is decided on it
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -86,8 +87,7 @@ def repeated_spans(
 
 def kept_bytes(marked: DataFrame) -> DataFrame:
     """Add to the rows of `repeated_spans` the bytes outside the spans, joined, as `kept`."""
-    cut = _with_kept(marked, whole_characters=False)
-    return cut.withColumn("kept", F.col("kept").cast("binary"))
+    return marked.withColumn("kept", F.coalesce(_outside_spans("binary", b"".join), F.lit(b"")))
 
 
 def remove_repeats(documents: DataFrame, length: int = 200) -> DataFrame:
@@ -95,9 +95,12 @@ def remove_repeats(documents: DataFrame, length: int = 200) -> DataFrame:
 
     A character that a span covers only in part goes as well, so that the text stays valid UTF-8.
     """
-    marked = _with_kept(repeated_spans(documents, length), whole_characters=True)
-    text = F.when(F.size("spans") > 0, F.col("kept")).otherwise(F.col("document.text"))
-    return marked.select(F.col("document").withField("text", text).alias("cut")).select("cut.*")
+
+    def as_text(parts: list[bytes]) -> str:
+        return "".join(part.decode(errors="ignore") for part in parts)
+
+    cut = F.col("document").withField("text", _outside_spans("string", as_text))
+    return repeated_spans(documents, length).select(cut.alias("cut")).select("cut.*")
 
 
 def _gram_lengths(length: int) -> list[int]:
@@ -246,26 +249,17 @@ def _spans(suspects: DataFrame, unique: DataFrame, length: int) -> DataFrame:
     return edges.select("row", spans.alias("spans"))
 
 
-def _with_kept(marked: DataFrame, whole_characters: bool) -> DataFrame:
-    """Add the bytes between the spans as `kept`: a string, which Spark does not check for UTF-8."""
-    data = F.col("bytes")
-
-    def inside_character(place: Column) -> Column:
-        return data.substr(place + 1, F.lit(1)).between(F.lit(b"\x80"), F.lit(b"\xbf"))
+def _outside_spans(kind: str, join: Callable[[list[bytes]], bytes | str]) -> Column:
+    """The stretches of the text between its spans, joined. Texts without spans stay in the JVM."""
 
-    def to_boundary(place: Column, direction: int) -> Column:
-        steps = [place + direction * step for step in range(4)]
-        return F.coalesce(*(F.when(~inside_character(at), at) for at in steps), place)
+    def outside(data: bytes, spans: list[dict]) -> list[bytes]:
+        edges = [0, *(span[end] for span in spans for end in ("start", "stop")), len(data)]
+        return [data[start:stop] for start, stop in batched(edges, 2)]
 
-    def between(start: Column, stop: Column) -> Column:
-        if whole_characters:
-            start, stop = to_boundary(start, 1), to_boundary(stop, -1)
-        return data.substr(start + 1, stop - start).cast("string")
+    @F.arrow_udf(kind)
+    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        stretches = map(outside, each_as_bytes(texts), spans.to_pylist())
+        return pa.array(map(join, stretches), pa.type_for_alias(kind))
 
-    starts = F.array_prepend(F.col("spans.stop").cast("array<int>"), 0)
-    stops = F.array_append(F.col("spans.start").cast("array<int>"), F.length(data))
-    return (
-        marked.withColumn("bytes", F.coalesce("document.text", F.lit("")).cast("binary"))
-        .withColumn("kept", F.concat_ws("", F.zip_with(starts, stops, between)))
-        .drop("bytes")
-    )
+    text, has_spans = F.col("document.text"), F.size("spans") > 0
+    return F.when(has_spans, cut(F.when(has_spans, text), "spans")).otherwise(text.cast(kind))
