@@ -34,8 +34,9 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out every passage that occurs twice, and drop documents with no text or only spaces."""
     cut = remove_repeats(docs, queries.REPEAT_BYTES)
-    with_text = cut.where(F.col("text").rlike(r"\S"))
-    return with_text.withColumn("n_chars", F.length("text").cast("long"))
+    # As a filter, this test would be pushed below the cutting, which would then be done twice.
+    if_any = F.explode(F.when(F.col("text").rlike(r"\S"), F.array("text")))
+    return cut.withColumn("text", if_any).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
