@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from flowtally.frames import cached
 from flowtally.functions.labels import attack_label
-from flowtally.functions.text import is_blank
 from flowtally.jobs import runs as holdout
 from flowtally.jobs.ingest import parse_named_lines, screen_coded_files, screen_named_files
 from flowtally.operators import profile
@@ -13,7 +12,6 @@ from flowtally.operators.run_reports import compare_models, summarize_runs
 from flowtally.operators.splits import run_seeds, split
 from flowtally.schema import DECLARED_ROLES, POSITIONAL_ROLES, WIDTH
 from flowtally.sinks.reports import OutputFolder
-from flowtally.sources.csv_records import text_field
 from flowtally.sources.lines import LINE_KEY, Paths, with_line_key
 
 PREVIEW_ROWS = 5
@@ -50,8 +48,8 @@ def run_logistic_experiment(
     `labels` and `classes`, the `summary`, and the timed report `runs`, which is returned.
     """
     seeds = run_seeds(runs, holdout.FIRST_LOGISTIC_SEED)
-    lines = screen_named_files(inputs, output, strict, quotes)
-    _write_profile(lines, output, quotes)
+    lines, class_counts = screen_named_files(inputs, output, strict, quotes)
+    _write_profile(class_counts, output)
     rows = with_line_key(parse_named_lines(lines, quotes))
     reports = holdout.logistic_runs(rows, LINE_KEY, POSITIONAL_ROLES, seeds)
     return _write_runs(holdout.report_table(output.spark, reports), output)
@@ -84,9 +82,9 @@ def _write_runs(per_run: DataFrame, output: OutputFolder) -> DataFrame:
     return output.report("runs", per_run)
 
 
-def _write_profile(lines: DataFrame, output: OutputFolder, quotes: bool) -> None:
-    rows = lines.where(~is_blank("line")).select(text_field(WIDTH, quotes).alias("class_label"))
-    with cached(profile.class_counts(rows, "class_label")) as classes:
+def _write_profile(class_counts: DataFrame, output: OutputFolder) -> None:
+    label = attack_label("class_label").alias("label")
+    with cached(class_counts.select("class_label", label, "count")) as classes:
         labels = output.report("labels", profile.label_counts(classes).orderBy("label"))
         total = sum(count for _, count in labels.collect())
         if total == 0:

@@ -8,9 +8,10 @@ from flowtally.functions.labels import attack_label
 from flowtally.schema import DECLARED_TYPES, POSITIONAL_TYPES, WIDTH
 from flowtally.sinks.reports import OutputFolder
 from flowtally.sources import csv_records
-from flowtally.sources.csv_files import guard_width
+from flowtally.sources.csv_files import guard_width, line_census
 from flowtally.sources.lines import Paths, read_lines, read_numbered_lines
 from flowtally.sources.sparse_vectors import parse_vectors, rejected_lines
+from flowtally.storage import materialize
 
 
 def load_typed(inputs: Paths, output: OutputFolder, quotes: bool = False) -> DataFrame:
@@ -45,15 +46,19 @@ def load_complete(
 
 def screen_named_files(
     inputs: Paths, output: OutputFolder, strict: bool = False, quotes: bool = False
-) -> DataFrame:
+) -> tuple[DataFrame, DataFrame]:
     """The numbered lines of those schemaless files that have the width of a connection record.
 
+    The same scan also gives the `count` of their rows by `class_label`, which is returned second.
     The other files are listed in `refused_files`, or are an error in strict mode.
     """
     lines = read_numbered_lines(output.spark, inputs)
-    accepted, refused = guard_width(lines, WIDTH, strict, quotes)
+    class_label = csv_records.text_field(WIDTH, quotes).alias("class_label")
+    census = materialize(line_census(lines, quotes, [class_label]))
+    accepted, refused = guard_width(lines, WIDTH, strict, census)
     output.table("refused_files", refused)
-    return accepted
+    rows = census.where(F.col("fields").isNotNull()).join(refused, "file_name", "left_anti")
+    return accepted, rows.groupBy("class_label").agg(F.sum("lines").alias("count"))
 
 
 def parse_named_lines(lines: DataFrame, quotes: bool = False) -> DataFrame:
@@ -66,7 +71,8 @@ def load_labelled(
     inputs: Paths, output: OutputFolder, strict: bool = False, quotes: bool = False
 ) -> DataFrame:
     """Write the rows of all accepted schemaless files to the one table `connections`."""
-    rows = parse_named_lines(screen_named_files(inputs, output, strict, quotes), quotes)
+    lines, _ = screen_named_files(inputs, output, strict, quotes)
+    rows = parse_named_lines(lines, quotes)
     return output.table("connections", rows.select(*POSITIONAL_TYPES, "label"))
 
 

@@ -22,36 +22,48 @@ INFERRED_TYPES = ("int", "bigint", "double", "string")
 LOGGED_REFUSALS = 20
 
 
-def file_widths(lines: DataFrame, expected: int, quotes: bool = False) -> DataFrame:
+def line_census(lines: DataFrame, quotes: bool = False, by: Sequence[Column] = ()) -> DataFrame:
+    """Per file, number of `fields` (null if blank) and `by`: the `lines`, and the `first` id."""
+    fields = F.when(~is_blank("line"), field_count(quotes=quotes)).alias("fields")
+    return lines.groupBy("file_name", fields, *by).agg(
+        F.count("*").alias("lines"), F.min("line_id").alias("first")
+    )
+
+
+def file_widths(lines: DataFrame, expected: int, census: DataFrame | None = None) -> DataFrame:
     """Per file: its width, whether that is the expected one, and its ragged lines.
 
     The width is the field count of the first non-blank line, which is all that a CSV reader looks
-    at; `short_lines` and `long_lines` show what such a guard misses.
+    at; `short_lines` and `long_lines` show what such a guard misses. Pass the `line_census` if
+    fields are quoted, or if it has been taken anyway.
     """
-    is_data = ~is_blank("line")
-    measured = lines.select(
-        "file_name",
-        F.when(is_data, F.col("line_id")).alias("line_id"),
-        F.when(is_data, field_count(quotes=quotes)).alias("fields"),
-    )
-    width = F.min_by("fields", "line_id")
-    return measured.groupBy("file_name").agg(
-        width.alias("width"),
-        width.eqNullSafe(expected).alias("accepted"),
-        F.count("fields").alias("data_lines"),
-        F.count_if(F.col("fields") < expected).alias("short_lines"),
-        F.count_if(F.col("fields") > expected).alias("long_lines"),
+    fields = F.col("fields")
+
+    def lines_with(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("lines")).otherwise(0))
+
+    width = F.min_by(fields, F.when(fields.isNotNull(), F.col("first")))
+    return (
+        (line_census(lines) if census is None else census)
+        .groupBy("file_name")
+        .agg(
+            width.alias("width"),
+            width.eqNullSafe(expected).alias("accepted"),
+            lines_with(fields.isNotNull()).alias("data_lines"),
+            lines_with(fields < expected).alias("short_lines"),
+            lines_with(fields > expected).alias("long_lines"),
+        )
     )
 
 
 def guard_width(
-    lines: DataFrame, expected: int, strict: bool = False, quotes: bool = False
+    lines: DataFrame, expected: int, strict: bool = False, census: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Return the lines of the files of the expected width, and the refused files.
 
     The first refusals are logged, and their total; in strict mode the first one is an error.
     """
-    widths = file_widths(lines, expected, quotes)
+    widths = file_widths(lines, expected, census)
     refused = materialize(widths.where(~F.col("accepted")).drop("accepted"))
     report_refusals(refused, str(expected), strict)
     return lines.join(refused, "file_name", "left_anti"), refused
