@@ -6,6 +6,9 @@ a Hamming radius. Each such hit aligns an item with a span of its own length, an
 similarity of their weighted word shingles decides.
 """
 
+import math
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +31,7 @@ SHORT_WORD_BYTES = 3
 SHINGLE_WORDS = 5
 WINDOW_SIZES = (3, 5, 7, 9, 13, 17, 21, 27, 35, 45, 57, 73, 95)
 
-MAX_BROADCAST_KEYS = 4_000_000
+MAX_BROADCAST_KEYS = 2_000_000
 MAX_BROADCAST_WORDS = 2_000_000
 
 LEAK_TYPE = (
@@ -48,7 +51,7 @@ def find_leaks(
 
     Null or empty texts hold nothing, and items of under five words match nothing. Repeated rows of
     either table count once, and the first of equally good spans wins. Other columns are ignored. A
-    benchmark too large to broadcast is joined by a shuffle instead.
+    benchmark too large to broadcast is cut into shards, each of which costs a scan of the texts.
     """
     spark, texts = documents.sparkSession, keyed_texts(documents)
     with workspace(spark) as store:
@@ -131,25 +134,36 @@ def _candidates(
         "item", "fitting", F.size("words").alias("length"), _features("words").alias("features")
     )
     item_windows = store(
-        window_fingerprints(featured, sizes).where(F.col("size") == F.col("fitting"))
-    )
-    index = index_keys(item_windows, radius).selectExpr(
-        "key", "item", "length", "position AS offset", "fingerprint AS sought"
+        window_fingerprints(featured, sizes)
+        .where(F.col("size") == F.col("fitting"))
+        .withColumn("serial", F.monotonically_increasing_id())
     )
     keys = item_windows.count() * BLOCKS * len(block_flips(radius))
+    shards = math.ceil(keys / MAX_BROADCAST_KEYS)
 
     words = texts.select("row", _words("text").alias("words"))
     windows = window_fingerprints(words.select("row", _features("words").alias("features")), sizes)
+    hits = [
+        store(_near_windows(windows, item_windows.where(F.col("serial") % shards == shard), radius))
+        for shard in range(shards)
+    ]
+    span = F.struct("item", "first_word", "n_words")
+    return reduce(DataFrame.union, hits).groupBy("row").agg(F.collect_set(span).alias("spans"))
+
+
+def _near_windows(windows: DataFrame, item_windows: DataFrame, radius: int) -> DataFrame:
+    """The spans at which an item's window is within `radius` bits of a document's window."""
+    index = index_keys(item_windows, radius).selectExpr(
+        "key", "item", "length", "position AS offset", "fingerprint AS sought"
+    )
     start = F.col("position") - F.col("offset")
     first_word = F.greatest(start, F.lit(0))
     n_words = start + F.col("length") - first_word
     return (
         probe_keys(windows)
-        .join(broadcast_if_small(index, keys, MAX_BROADCAST_KEYS), "key")
+        .join(F.broadcast(index), "key")
         .where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("sought"))) <= radius)
         .select("row", "item", first_word.alias("first_word"), n_words.alias("n_words"))
-        .groupBy("row")
-        .agg(F.collect_set(F.struct("item", "first_word", "n_words")).alias("spans"))
     )
 
 

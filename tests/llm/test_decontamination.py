@@ -59,11 +59,11 @@ def test_the_index_finds_every_fingerprint_within_the_radius(spark, radius):
     assert {row.fingerprint for row in probes.join(index, "key").collect()} == near
 
 
-@pytest.mark.parametrize("broadcast", [True, False])
-def test_copies_are_found_and_other_documents_left_alone(spark, monkeypatch, settings, broadcast):
-    if not broadcast:
+@pytest.mark.parametrize("sharded", [False, True])
+def test_copies_are_found_and_other_documents_left_alone(spark, monkeypatch, settings, sharded):
+    if sharded:
         settings("spark.sql.autoBroadcastJoinThreshold", "-1")
-        monkeypatch.setattr(decontamination, "MAX_BROADCAST_KEYS", 0)
+        monkeypatch.setattr(decontamination, "MAX_BROADCAST_KEYS", 3000)
         monkeypatch.setattr(decontamination, "MAX_BROADCAST_WORDS", 0)
     short, medium, long = "Quelle réponse vaut 42 ici", prose(1, 30), prose(2, 150)
     items = [(1, short), (2, medium), (2, medium), (3, long), (4, "of the"), (5, None), (6, "")]
