@@ -15,12 +15,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowtally.llm.columns import ceil_div, floor_div, numbers_below
+from flowtally.llm.columns import ceil_div, numbers_below
 from flowtally.llm.components import REPORT_SCHEMA, LinkTally, with_classes
 from flowtally.llm.staging import Store, keep, workspace
 
-BLOCK_VECTORS = 4096
-BLOCK_COMPONENTS = 1 << 21
+# A block is sent once for each block there is. So beyond WANTED_BLOCKS, blocks grow instead of
+# multiplying, as far as the memory of a task allows.
+BLOCK_VECTORS, WANTED_BLOCKS = 4096, 128
+MAX_BLOCK_VECTORS, MAX_BLOCK_COMPONENTS = 1 << 16, 1 << 22
 STRIP_ROWS = 128
 LARGEST_CODE = 127
 # Covers the rounding of the bound itself, which is computed in single precision.
@@ -142,7 +144,11 @@ def _quantised_blocks(nodes: DataFrame, block_vectors: int, store: Store) -> Dat
             }
         )
 
-    capacity = F.least(F.lit(block_vectors), floor_div(F.lit(BLOCK_COMPONENTS), F.col("width")) + 1)
+    capacity = F.least(
+        F.greatest(F.lit(block_vectors), ceil_div(F.count("*"), WANTED_BLOCKS)),
+        ceil_div(F.lit(MAX_BLOCK_COMPONENTS), F.col("width")),
+        F.lit(MAX_BLOCK_VECTORS),
+    )
     layout = store(nodes.groupBy("width").agg(ceil_div(F.count("*"), capacity).alias("blocks")))
     return (
         nodes.join(layout, "width")
