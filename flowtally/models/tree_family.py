@@ -94,7 +94,7 @@ class _Growth:
     ):
         self._blocks, self._features = blocks, features
         self._class_type, self._thresholds = class_type, thresholds
-        self._batches = int(blocks.sum(lambda total, _: np.add(total, 1, out=total), (1,))[0])
+        self._batches = blocks.most_batches()
         self.splits = [{} for _ in thresholds]
         self.leaves = [defaultdict(Counter) for _ in thresholds]
         self.open_leaves = [(tree, ROOT) for tree in range(len(thresholds))]

@@ -70,6 +70,10 @@ class Blocks:
 
         return Blocks(self._frame, merge)
 
+    def most_batches(self) -> int:
+        """An upper bound of the number of batches, which for cached blocks is close and cheap."""
+        return self._frame.count()
+
     def sum(
         self,
         add: Callable[[np.ndarray, pa.RecordBatch], None],
