@@ -7,7 +7,6 @@ Spark sums the moments over all labelled rows; only two small matrices leave the
 
 import operator
 import string
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -151,24 +150,17 @@ def _matrix(statistics: pa.Array) -> np.ndarray:
 def _class_moments(examples: DataFrame) -> np.ndarray:
     """Per class, the sum of the outer products of (1, statistics) with itself."""
     width = len(STATISTICS) + 1
-
-    def task_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((2, width, width))
-        for batch in batches:
-            points = np.column_stack([np.ones(len(batch)), _matrix(batch["statistics"])])
-            for quality in (0, 1):
-                own = points[batch["quality"].to_numpy() == quality]
-                sums[quality] += own.T @ own
-        cells = np.flatnonzero(sums)
-        yield pa.record_batch([cells, sums.ravel()[cells]], ["cell", "value"])
-
-    usable = examples.where(F.col("quality").isin(0, 1) & F.col("statistics").isNotNull())
-    partial = usable.select("statistics", "quality").mapInArrow(
-        task_moments, "cell long, value double"
+    sums = (
+        examples.where(F.col("quality").isin(0, 1))
+        .select(F.col("quality").cast("int"), F.array_prepend("statistics", 1.0).alias("point"))
+        .select("quality", "point", F.posexplode_outer("point").alias("place", "value"))
+        .groupBy("quality", "place")
+        .agg(*(F.sum(F.col("value") * F.col("point")[other]) for other in range(width)))
     )
     moments = np.zeros((2, width, width))
-    for cell, value in partial.groupBy("cell").sum("value").collect():
-        moments.flat[cell] = value
+    for quality, place, *products in sums.collect():
+        if place is not None:
+            moments[quality, place] = products
     return moments
 
 

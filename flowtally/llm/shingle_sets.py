@@ -19,7 +19,7 @@ SKETCH_BITS, BANDS = 64, 8
 SHINGLES_PER_VOTE = 25
 
 COUNTED_TOGETHER_BYTES = 16 << 20
-MIN_LOCAL_COUNT = 3
+UNREPORTED_COUNT = 2
 MAX_COMMON_SHINGLES = 1 << 20
 
 PROFILE_SCHEMA = (
@@ -138,10 +138,12 @@ def _common_shingles(texts: DataFrame, width: int, store: Store) -> tuple[np.nda
     def seen_often(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in portions(np.diff(packed_bytes(batch["text"])[1]), COUNTED_TOGETHER_BYTES):
-                sets = [shingle_set(text, width) for text in each_as_bytes(batch["text"][part])]
-                shingles, counts = np.unique(np.concatenate(sets), return_counts=True)
-                often = counts >= MIN_LOCAL_COUNT
-                yield pa.record_batch([shingles[often], counts[often]], ["shingle", "count"])
+                encoded = each_as_bytes(batch["text"][part])
+                seen = np.concatenate([shingle_set(text, width) for text in encoded])
+                seen.sort()
+                later = seen[UNREPORTED_COUNT:]
+                shingles, more = np.unique(later[later == seen[: len(later)]], return_counts=True)
+                yield pa.record_batch([shingles, more + UNREPORTED_COUNT], ["shingle", "count"])
 
     classes = store(
         texts.select("text")
