@@ -36,11 +36,12 @@ from flowtally.llm.staging import (
     keep,
     keyed_documents,
     keyed_texts,
+    side_table,
     workspace,
 )
 from flowtally.llm.suffix_sort import Anchoring, bucket_pointers
 
-MAX_BUCKET_BYTES = 1 << 20
+MAX_BUCKET_BYTES = 1 << 17
 PORTION_BYTES = 1 << 17
 
 RUN_COLUMNS = ("bucket", "start", "stop", "anchors")
@@ -80,7 +81,7 @@ def repeated_spans(
         spans = keep(_spans(suspects, unique, length))
     return (
         keyed_documents(documents)
-        .join(spans, "row", "left")
+        .join(side_table(spans, "spans"), "row", "left")
         .select("document", F.coalesce("spans", F.array()).alias("spans"))
     )
 
