@@ -6,19 +6,19 @@ quotation puts all its votes on one diagonal, and an inserted or missing word mo
 neighbouring one. Only votes are shuffled, never texts.
 """
 
-import re
 from collections.abc import Sequence
+from dataclasses import asdict
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flowtally.frames import small_frame
+from flowtally.functions.numbers import literal_array
 from flowtally.llm.columns import ascii_lower, find_all, numbers_below
 from flowtally.llm.license_templates import TEMPLATES, Template
 from flowtally.llm.staging import keyed_texts
 
 # A run of ASCII letters, digits and characters beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+WORD = r"[\p{Alnum}\P{ASCII}]+"
 GRAM_WORDS = 3
 MAX_TEMPLATE_WORDS = 1_000_000
 
@@ -34,8 +34,8 @@ def scan_licenses(documents: DataFrame, templates: Sequence[Template] = TEMPLATE
     id each get the result of their own text. Other columns are ignored. The templates are
     broadcast, so more than MAX_TEMPLATE_WORDS words in them is an error.
     """
-    texts = keyed_texts(documents)
-    spans = _verified(_merged(_diagonals(_votes(texts, templates)), templates), templates)
+    texts, wordings = keyed_texts(documents), _wordings(documents.sparkSession, templates)
+    spans = _verified(_merged(_diagonals(_votes(texts, wordings)), wordings), wordings)
     match = F.struct("first_word", "last_word", "template", "label", "score")
     found = spans.groupBy("row").agg(F.sort_array(F.collect_list(match)).alias("matches"))
     sizes = texts.select("row", F.regexp_count("text", F.lit(WORD)).cast("long").alias("n_words"))
@@ -44,53 +44,52 @@ def scan_licenses(documents: DataFrame, templates: Sequence[Template] = TEMPLATE
     )
 
 
-def _words_of(template: Template) -> list[str]:
-    return re.findall(WORD, template.text.encode().lower().decode())
+def _words(text: str) -> Column:
+    return find_all(ascii_lower(text), WORD).alias("words")
 
 
-def _of_template(values: Sequence) -> Column:
-    """The one of `values` that belongs to the row's template."""
-    return F.lit(list(values))[F.col("template")]
+def _wordings(spark: SparkSession, templates: Sequence[Template]) -> DataFrame:
+    """The templates as a table, each with its number `template` and its `words`."""
+    kind = "struct<label: string, text: string, min_score: double, drift: int>"
+    listed = spark.range(1).select(F.posexplode(literal_array(map(asdict, templates), kind)))
+    return listed.select(F.col("pos").alias("template"), "col.*", _words("col.text")).drop("text")
 
 
-def _gram_hash(start: Column, width: int) -> Column:
-    return F.xxhash64(F.lit(width), *(F.get("words", start + step) for step in range(width)))
+def _gram_widths(wordings: DataFrame) -> list[int]:
+    """A template shorter than GRAM_WORDS is one k-gram of its own width."""
+    sizes = [size for (size,) in wordings.select(F.size("words")).collect()]
+    if not sizes or not all(sizes):
+        raise ValueError("Give at least one template, and at least one word in each.")
+    if sum(sizes) > MAX_TEMPLATE_WORDS:
+        raise ValueError(f"Scan for at most {MAX_TEMPLATE_WORDS:,} template words at a time.")
+    return sorted({min(size, GRAM_WORDS) for size in sizes})
 
 
-def _template_grams(spark: SparkSession, wordings: list[list[str]], widths: list[int]) -> DataFrame:
-    """Every k-gram of every template. A template shorter than GRAM_WORDS is one k-gram."""
-    grams = small_frame(
-        spark,
-        (
-            (number, offset, words[offset : offset + GRAM_WORDS])
-            for number, words in enumerate(wordings)
-            for offset in range(max(len(words) - GRAM_WORDS, 0) + 1)
-        ),
-        "template int, offset int, words array<string>",
-    )
-    hashes = [F.when(F.size("words") == width, _gram_hash(F.lit(0), width)) for width in widths]
-    return grams.select(
-        "template", "offset", F.col("words").alias("wanted"), F.coalesce(*hashes).alias("gram")
+def _rolling_grams(rows: DataFrame, widths: list[int]) -> DataFrame:
+    """A row per `position` in `words` and per width, with the hash `gram` of the words there."""
+    hashes = [
+        F.xxhash64(F.lit(width), *(F.get("words", F.col("position") + i) for i in range(width)))
+        for width in widths
+    ]
+    return rows.withColumn("position", numbers_below(F.size("words"))).select(
+        "*", F.posexplode(F.array(*hashes)).alias("width_number", "gram")
     )
 
 
-def _votes(texts: DataFrame, templates: Sequence[Template]) -> DataFrame:
+def _votes(texts: DataFrame, wordings: DataFrame) -> DataFrame:
     """One row per k-gram that a text shares with a template, confirmed word by word."""
-    wordings = [_words_of(template) for template in templates]
-    if not wordings or not all(wordings):
-        raise ValueError("Give at least one template, and at least one word in each.")
-    if sum(map(len, wordings)) > MAX_TEMPLATE_WORDS:
-        raise ValueError(f"Scan for at most {MAX_TEMPLATE_WORDS:,} template words at a time.")
-    widths = sorted({min(len(words), GRAM_WORDS) for words in wordings})
-    hashes = F.array(*(_gram_hash(F.col("position"), width) for width in widths))
-    grams = (
-        texts.select("row", find_all(ascii_lower("text"), WORD).alias("words"))
-        .withColumn("position", numbers_below(F.size("words")))
-        .withColumn("gram", F.explode(hashes))
+    widths, own_width = _gram_widths(wordings), F.least(F.size("words"), F.lit(GRAM_WORDS))
+    sought = (
+        _rolling_grams(wordings, widths)
+        .withColumn("wanted", F.slice("words", F.col("position") + 1, own_width))
+        .where(F.lit(widths)[F.col("width_number")] == own_width)
+        .where(F.size("wanted") == own_width)
+        .select("template", F.col("position").alias("offset"), "wanted", "gram")
     )
+    grams = _rolling_grams(texts.select("row", _words("text")), widths)
     width = F.size("wanted")
     return (
-        grams.join(F.broadcast(_template_grams(texts.sparkSession, wordings, widths)), "gram")
+        grams.join(F.broadcast(sought), "gram")
         .where(F.slice("words", F.col("position") + 1, width) == F.col("wanted"))
         .select(
             "row",
@@ -110,13 +109,14 @@ def _diagonals(votes: DataFrame) -> DataFrame:
     return votes.groupBy("row", "template", "diagonal").agg(_union_of("covered").alias("covered"))
 
 
-def _merged(diagonals: DataFrame, templates: Sequence[Template]) -> DataFrame:
+def _merged(diagonals: DataFrame, wordings: DataFrame) -> DataFrame:
     """Join diagonals that lie within the template's drift of each other into spans."""
     in_order = Window.partitionBy("row", "template").orderBy("diagonal")
     step = F.col("diagonal") - F.lag("diagonal").over(in_order)
-    opens = F.when(step <= _of_template([t.drift for t in templates]), 0).otherwise(1)
+    opens = F.when(step <= F.col("drift"), 0).otherwise(1)
     return (
-        diagonals.withColumn("opens", opens)
+        diagonals.join(F.broadcast(wordings), "template")
+        .withColumn("opens", opens)
         .withColumn("span", F.sum("opens").over(in_order))
         .groupBy("row", "template", "span")
         .agg(
@@ -127,11 +127,9 @@ def _merged(diagonals: DataFrame, templates: Sequence[Template]) -> DataFrame:
     )
 
 
-def _verified(spans: DataFrame, templates: Sequence[Template]) -> DataFrame:
+def _verified(spans: DataFrame, wordings: DataFrame) -> DataFrame:
     """Keep the spans that hold enough of their template, and little else."""
     span_words = F.col("last_word") - F.col("first_word") + 1
-    template_words = _of_template([len(_words_of(t)) for t in templates])
-    score = F.least("matched", span_words) / F.greatest(template_words, span_words)
-    return spans.withColumns(
-        {"score": score, "label": _of_template([t.label for t in templates])}
-    ).where(F.col("score") >= _of_template([float(t.min_score) for t in templates]))
+    score = F.least("matched", span_words) / F.greatest(F.size("words"), span_words)
+    scored = spans.join(F.broadcast(wordings), "template").withColumn("score", score)
+    return scored.where(F.col("score") >= F.col("min_score"))
