@@ -1,11 +1,11 @@
 import gzip
 import math
 import random
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from flowtally import storage
 from flowtally.functions.sampling import in_training
 from flowtally.schema import DECLARED_TYPES
 from flowtally.sources import csv_files, csv_records
@@ -18,7 +18,6 @@ from flowtally.sources.sparse_vectors import (
     parse_vectors,
     rejected_lines,
 )
-from flowtally.storage import shared_root
 from tests.awkward_tables import csv_line
 from tests.support import assert_same_rows, lines_frame, rows_of, write_lines
 
@@ -36,15 +35,11 @@ def test_line_numbers_do_not_depend_on_how_files_are_split(spark, settings, tmp_
     assert found == packed + [("plain.txt", *line) for line in enumerate(lines, start=1)]
 
 
-def test_numbering_lines_writes_no_copy_of_them(spark, tmp_path):
-    def stored_bytes():
-        files = Path(shared_root(spark).removeprefix("file:")).rglob("*")
-        return sum(file.stat().st_size for file in files if file.is_file())
-
+def test_numbering_lines_writes_no_copy_of_them(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(storage, "shared_root", lambda _: str(tmp_path / "scratch"))
     path = write_lines(tmp_path / "a.txt", (random.randbytes(500).hex() for _ in range(2000)))
-    before = stored_bytes()
     assert read_numbered_lines(spark, path).agg(F.max("line_id")).first()[0] == 2000
-    assert stored_bytes() - before < 50_000
+    assert 0 < sum(file.stat().st_size for file in tmp_path.glob("scratch/**/part-*")) < 50_000
 
 
 def test_numbering_fails_rather_than_errs_if_the_splits_change(spark, settings, tmp_path):
