@@ -47,7 +47,7 @@ INDEX_SCHEMA = (
 )
 SUMMARY_SCHEMA = "source string, archive string, n_records long, n_bytes long"
 RECORD_SCHEMA = "archive string, offset long, fields map<string, string>, payload binary"
-SPLIT_BYTES = 4 << 20
+SPLIT_BYTES = 2 << 20
 
 
 def write_pages(
@@ -115,9 +115,11 @@ def fetch_records(index: DataFrame) -> DataFrame:
 
     Filter the index first to read only some. Archives are shared out in splits of SPLIT_BYTES.
     """
+    # Left to itself, Spark would size the tasks by the small index rather than by the records.
+    tasks = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         index.select("archive", "offset", "length")
-        .repartition("archive", floor_div(F.col("offset"), SPLIT_BYTES))
+        .repartition(tasks, "archive", floor_div(F.col("offset"), SPLIT_BYTES))
         .sortWithinPartitions("archive", "offset")
         .mapInArrow(_fetch, RECORD_SCHEMA)
     )
