@@ -108,7 +108,9 @@ def plan_mix(
         raise ValueError("share must not be negative; max_epochs and block_words must be positive.")
     sources = keep(_with_stretches(_with_targets(sizes, weights, share, max_epochs), block_words))
     blocks = _blocks(sizes, sources, block_words, seed)
-    return Mix(sizes, sources, blocks.join(_schedule(sources), ["group", "block"]))
+    # The schedule grows with the mix, but compresses so well that Spark would take it for small.
+    schedule = _schedule(sources).hint("merge")
+    return Mix(sizes, sources, blocks.join(schedule, ["group", "block"]))
 
 
 def golden_step(slots: int) -> int:
