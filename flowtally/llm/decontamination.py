@@ -52,6 +52,7 @@ def find_leaks(
     Null or empty texts hold nothing, and items of under five words match nothing. Repeated rows of
     either table count once, and the first of equally good spans wins. Other columns are ignored. A
     benchmark too large to broadcast is cut into shards, each of which costs a scan of the texts.
+    Texts of any length are searched whole, and if either table is empty there are no leaks.
     """
     spark, texts = documents.sparkSession, keyed_texts(documents)
     with workspace(spark) as store:

@@ -89,7 +89,8 @@ def near_duplicate_vectors(
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing,
     and vectors of different lengths do not link. Repeated rows link with each other. A null id
-    never names a component that has any other id. Other columns are ignored.
+    never names a component that has any other id. Other columns are ignored. Vectors may have any
+    length, and no vectors give no rows.
     """
     if not -1 <= threshold <= 1:
         raise ValueError("threshold must lie in [-1, 1].")

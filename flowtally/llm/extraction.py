@@ -91,7 +91,8 @@ def extract_main_text(pages: DataFrame, cohort_terms: int = COHORT_TERMS) -> Dat
 
     Null or empty html, or a page without an article, gives the empty text. A host with a single
     page is judged by that page's markup alone. Repeated rows each get their text, null ids and urls
-    pass through, and other columns are ignored.
+    pass through, and other columns are ignored. Pages of any length are read whole, of equally good
+    containers the first wins, and no pages give no rows.
     """
     choices = infer_wrappers(pages, cohort_terms).choices.select("host", "shape", "main")
     main = F.filter("blocks", lambda _, place: F.array_contains("main", F.col("slots")[place]))

@@ -40,7 +40,8 @@ def similar_documents(
 
     A text of fewer words is one shingle. A null text, or one without words, links with nothing.
     Repeated rows link with each other, and rows that share an id are separate documents. A null id
-    never names a component that has any other id. Other columns are ignored.
+    never names a component that has any other id. Other columns are ignored. Texts of any length
+    count in full, and no documents give no rows.
     """
     classes = _classes(documents, Similarity.of(words, threshold), tile_rows, count_links=True)
     return classes.select("row.doc_id", "n_shingles", "component_id", "n_links")

@@ -32,7 +32,8 @@ def scan_licenses(documents: DataFrame, templates: Sequence[Template] = TEMPLATE
 
     A null or empty text has no words and no matches. Repeated rows and rows with a null or repeated
     id each get the result of their own text. Other columns are ignored. The templates are
-    broadcast, so more than MAX_TEMPLATE_WORDS words in them is an error.
+    broadcast, so more than MAX_TEMPLATE_WORDS words in them is an error. Texts of any length are
+    scanned whole, and no documents give no rows.
     """
     texts, wordings = keyed_texts(documents), _wordings(documents.sparkSession, templates)
     spans = _verified(_merged(_diagonals(_votes(texts, wordings)), wordings), wordings)

@@ -102,7 +102,9 @@ def plan_mix(
 
     The null source is a source like any other. One without a positive weight gives nothing, and
     several weights of one source add up. Documents without words are never taken. Repeated rows and
-    rows with a null or repeated id are documents of their own. No documents give an empty mix.
+    rows with a null or repeated id are documents of their own. No documents give an empty mix. A
+    long document spans many blocks, and columns other than `doc_id`, `text` and `source` are
+    ignored.
     """
     if share < 0 or max_epochs < 1 or block_words < 1:
         raise ValueError("share must not be negative; max_epochs and block_words must be positive.")

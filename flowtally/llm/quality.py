@@ -37,7 +37,8 @@ PADDING_BYTES, PADDING_WORDS, PADDING_LINES = 30, 4, 5
 def text_statistics(text: Column | str) -> Column:
     """The STATISTICS of a whole text as an array: roots of shares, and logarithms of lengths.
 
-    A null text has those of the empty text.
+    A null text has those of the empty text. Texts of any length count in full, and equal texts get
+    equal statistics and scores.
     """
 
     @F.arrow_udf("array<double>")

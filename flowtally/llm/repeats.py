@@ -61,6 +61,7 @@ def repeated_spans(
 
     A null, empty or shorter text has no spans. Repeated rows are copies of each other, and rows
     with a null or repeated id are judged by their own text. Other columns pass through untouched.
+    Texts of any length are searched whole, and no documents give no rows.
     """
     if length < 1:
         raise ValueError("length must be positive.")

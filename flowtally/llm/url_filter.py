@@ -84,6 +84,7 @@ def judge_urls(
 
     Every row is judged on its own, without a shuffle, so repeated rows stay repeated. A null URL,
     or one without `://`, has an empty host and path. Columns with the added names are replaced.
+    URLs of any length are searched whole, and no pages give no rows.
     """
     url = F.coalesce("url", F.lit(""))
     hits = _term_hits(vocabulary)(url)

@@ -63,7 +63,8 @@ def write_pages(
     for the smallest id are all responses, and a null id comes after all others.
 
     A null html is an empty payload, and a null url is `about:blank`. Line breaks, tabs and spaces
-    in a url are percent-encoded. Other columns are ignored. `folder` must not exist yet.
+    in a url are percent-encoded. Other columns are ignored. `folder` must not exist yet. A page of
+    any length is one record, and no pages give no records.
     """
     html = F.coalesce("html", F.lit(""))
     digested = pages.select("page_id", "url", html.alias("html"), base32_sha1(html).alias("digest"))
