@@ -15,6 +15,8 @@ BLOCK_TAGS = frozenset(
 )
 # Inline elements whose content is a control or an image, not text.
 CONTROL_TAGS = frozenset("audio button canvas object select svg video".split())
+# Words in the name of an inline element that mark it as invisible or as an advert.
+UNREAD_WORDS = frozenset("ad ads adsbygoogle advert advertisement hidden sponsored".split())
 # For a tag that ends its open sibling: such siblings, and the parents at which the search stops.
 IMPLIED_ENDS = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -49,10 +51,10 @@ LONG_REFERENCE = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*")
 def block_tokens(page: str) -> Iterator[tuple]:
     """Yield (OPEN, label), (CLOSE,) and (TEXT, text, characters within links) in page order.
 
-    Inline markup, comments, scripts and controls vanish. Texts are decoded and trimmed, with each
-    run of white space as one space. So is a line break, but two in a row end a text. Missing end
-    tags are supplied and stray ones ignored. Elements nested deeper than MAX_DEPTH still separate
-    texts, but yield no tags.
+    Inline markup and adverts, comments, scripts and controls vanish. Texts are decoded and trimmed,
+    with each run of white space as one space. So is a line break, but two in a row end a text.
+    Missing end tags are supplied and stray ones ignored. Elements nested deeper than MAX_DEPTH
+    still separate texts, but yield no tags.
     """
     open_tags: list[str] = []
     for name, attributes, text, link_chars in _block_tags(page):
@@ -98,13 +100,18 @@ def _block_tags(page: str) -> Iterator[tuple[str | None, str | None, str, int]]:
             in_link = not slash and "href" in attributes.lower()
         elif name == "br":
             parts.append(LINE_BREAK)
-        elif not (slash or attributes.endswith("/")):
-            if name in CONTROL_TAGS or (name == "span" and "hidden" in _name_words(attributes)):
-                muted_by = [name]
+        elif not (slash or attributes.endswith("/")) and _is_unread(name, attributes):
+            muted_by = [name]
     text = " ".join("".join([*parts, "" if muted_by else _decoded(page[position:])]).split())
     yield None, None, text, min(link_chars, len(text))
 
 
+def _is_unread(name: str, attributes: str) -> bool:
+    if name in ("ins", "span"):
+        return not UNREAD_WORDS.isdisjoint(_name_words(attributes))
+    return name in CONTROL_TAGS
+
+
 def _ends_with_break(parts: list[str]) -> bool:
     return LINE_BREAK in parts[-2:] and parts[-1].isspace()
 

@@ -1,5 +1,6 @@
 """Choose the text slots that hold the article, from what a host's wrapper has seen in each term."""
 
+import re
 import string
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -16,12 +17,20 @@ FURNITURE_WORDS = COMMENT_WORDS | frozenset(
     related search share sharing side sidebar signup social sponsor sponsored subscribe toolbar
     topbar widget""".split()
 )
+# Such a word run together with a place or a kind of box, as in `sitefooter` and `commentlist`.
+JOINED_FURNITURE = re.compile(
+    "(?:bottom|left|main|page|right|site|top|user)?"
+    f"({'|'.join(sorted(FURNITURE_WORDS))})"
+    "(?:area|bar|block|box|container|form|links|list|section|wrap|wrapper)?"
+)
 # Tags and words that mark the article itself.
 ARTICLE_WORDS = frozenset("article content entry main post story".split())
 
-PARAGRAPH_TAGS = frozenset("blockquote h1 h2 h3 h4 h5 h6 p pre".split())
+SUBHEADING_TAGS = frozenset("h2 h3 h4 h5 h6".split())
+PARAGRAPH_TAGS = SUBHEADING_TAGS | frozenset("blockquote h1 p pre".split())
 LIST_TAGS = frozenset("dd dl dt figcaption figure li ol ul".split())
 TABLE_TAGS = frozenset("table tbody td tfoot th thead tr".split())
+RUNNING_TEXT_TAGS = PARAGRAPH_TAGS | TABLE_TAGS
 
 TEMPLATE_WEIGHT = 0.02
 HINT_FACTOR = 3
@@ -41,6 +50,12 @@ class Evidence:
     constant: bool
 
 
+def _stem(word: str) -> str:
+    """A word of an element's name without its number, and without what is joined to furniture."""
+    word = word.rstrip(string.digits)
+    return joined[1] if (joined := JOINED_FURNITURE.fullmatch(word)) else word
+
+
 class _Node:
     """A term of one page's expression. Groups are dissolved, and their terms count as repeated."""
 
@@ -50,7 +65,7 @@ class _Node:
         self.number, self.seen = next(numbered)
         self.label, self.parent, self.is_slot = term.label, parent, term.label == SLOT
         self.tag, *words = term.label.split(".")
-        self.words = [word.rstrip(string.digits) for word in words]
+        self.words = list(map(_stem, words))
         self.is_named = bool(words) and not term.is_anonymous
         self.children = []
         for child in term.children:
@@ -104,7 +119,7 @@ class _Page:
         slots = {slot for part in parts for slot in self._slots(part, article, spine)}
         if headline:
             slots.update(self._slots(headline, article, spine))
-        return sorted(slots)
+        return sorted(slot.number for slot in slots)
 
     def _without_furniture(self, node: _Node) -> Iterator[_Node]:
         yield node
@@ -116,6 +131,8 @@ class _Page:
         """Marked as furniture, and not merely a frame around the article, like `with-sidebar`."""
         if node.tag in FURNITURE_TAGS:
             return not node.tags_within & {"main"} and not node.tags_within >= {"article", "h1"}
+        if node.tag == "article" and self._is_reply(node):
+            return True
         if node.tag != "form" and FURNITURE_WORDS.isdisjoint(node.words):
             return False
         if "main" in node.tags_within or node.tags_within >= {"article", "h1"}:
@@ -126,6 +143,15 @@ class _Page:
         )
         return not (frames and 2 * node.text > self.root.text)
 
+    def _is_reply(self, article: _Node) -> bool:
+        """An article without a heading of its own, within another or in a titled list of such."""
+        if "h1" in article.tags_within or not SUBHEADING_TAGS.isdisjoint(article.tags_within):
+            return False
+        if any(node.tag == "article" and node.paragraphs for node in article.parent.lineage()):
+            return True
+        titled = any(sibling.tag in SUBHEADING_TAGS for sibling in article.parent.children)
+        return titled and "h1" in self.root.tags_within and article.repeats > 1
+
     def _is_template(self, slot: _Node) -> bool:
         return self.shows_template and slot.seen.constant
 
@@ -184,24 +210,45 @@ class _Page:
         article = body
         while article.parent and article.repeats > 1:
             article = article.parent
-        if article.label == "section" and article.parent is not self.root:
+        if article.parent not in (None, self.root) and self._is_fragment(article):
             article = article.parent
         if headline and article.parent is not self.root and article.parent in headline.lineage():
             article = article.parent
         return article
 
-    def _slots(self, node: _Node, article: _Node, spine: set[_Node]) -> Iterator[int]:
+    def _is_fragment(self, box: _Node) -> bool:
+        """A plain section, a box with the headline alone, or a single text amid other prose."""
+        if box.label == "section":
+            return True
+        if box.tag != "div" or ARTICLE_WORDS.intersection(box.words):
+            return False
+        amid_prose = any(other.tag in RUNNING_TEXT_TAGS for other in box.parent.children)
+        return [child.tag for child in box.children] == ["h1"] or (box.is_text_box and amid_prose)
+
+    def _slots(self, node: _Node, article: _Node, spine: set[_Node]) -> Iterator[_Node]:
         """The slots within `node`, less furniture, lists of links, template text and comments."""
         for child in node.children:
             if child.is_slot:
                 if not self._is_noise(child, article):
-                    yield child.number
+                    yield child
             elif self._is_furniture(child):
                 if "header" in (child.tag, *child.words) and article is not self.root:
                     for heading in child.descendants("h1"):
                         yield from self._slots(heading, article, spine)
-            elif child in spine or not self._is_inset(child, spine):
+            elif child in spine:
                 yield from self._slots(child, article, spine)
+            elif not self._is_inset(child, spine):
+                kept = list(self._slots(child, article, spine))
+                if not self._is_bare_title(child, kept):
+                    yield from kept
+
+    def _is_bare_title(self, box: _Node, kept: list[_Node]) -> bool:
+        """Whether a box has only its heading left, like that of a list of links or of comments."""
+        if box.tag not in ("div", "section") or ARTICLE_WORDS.intersection(box.words):
+            return False
+        if any(slot.parent.tag not in SUBHEADING_TAGS for slot in kept):
+            return False
+        return len(kept) < len(list(box.descendants(SLOT))) or all(map(self._is_template, kept))
 
     def _is_inset(self, box: _Node, spine: set[_Node]) -> bool:
         """A named box of plain text amid paragraphs, or a repeated one with fields: a comment."""
@@ -219,8 +266,7 @@ class _Page:
         holder, seen = slot.parent, slot.seen
         if holder.tag == "h1":
             return False
-        in_running_text = holder.tag in PARAGRAPH_TAGS or holder.tag in TABLE_TAGS
-        if not in_running_text and seen.link_chars > MENU_LINK_SHARE * seen.chars:
+        if holder.tag not in RUNNING_TEXT_TAGS and seen.link_chars > MENU_LINK_SHARE * seen.chars:
             return True
         # Copies of one article also agree in their paragraphs, but only on some pages of the host.
         needed = (

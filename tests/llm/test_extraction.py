@@ -15,7 +15,7 @@ from tests.support import assert_same_rows, read_pandas, rows_of
 MENU = "".join(f"<li><a href='/{name}'>{name}</a>" for name in ("Home", "News", "About"))
 SMALL_PRINT = prose(0, 120)
 
-# Made-up site layouts. After the first two, no tag or name tells the article from the rest.
+# Made-up site layouts. After the first four, no tag or name tells the article from the rest.
 LAYOUTS = {
     "semantic": """<header><h1>Our site</h1><nav><ul>{menu}</ul></nav></header><main><article>
         <header><h1>{title}</h1></header>{body}<aside>{advert}</aside><form>Mail <input></form>
@@ -23,6 +23,11 @@ LAYOUTS = {
     "named": """<form><div class="page with-sidebar"><div class="cookie-notice">{print}</div>
         <div class="post"><h1>{title}</h1><div class="entry-content">{body}<div class="adSlot">
         {advert}</div></div></div><div class="post-comments">{comments}</div></div></form>""",
+    "joined": """<div id="topnav"><ul>{menu}</ul></div><main><h1>{title}</h1>{body}
+        <ins class="adsbygoogle">{advert}</ins><ol class="commentlist"><li>{advert}</ol>
+        <div id="rightsidebar"><p>{print}</p></div></main>""",
+    "nested": """<article><h1>{title}</h1>{body}<div><h3>{advert}</h3><ul>{menu}</ul></div>
+        <section><h2>Letters</h2><article><p>{advert}</p></article></section></article>""",
     "opaque": """<div class="k"><ul>{menu}</ul></div><div class="q">{advert}</div><div class="w">
         <h1>{title}</h1>{body}<div class="z">Thanks for reading us.</div></div>
         <div class="v"><h3>Reactions</h3>{comments}</div><div class="y"><p>{print}</p></div>""",
@@ -80,8 +85,9 @@ def wrapper_of(*pages):
         ("a<hr>b<script>never closed", ["a", "b"]),
         ("&#" + "0" * 5000 + "65;", ["A"]),
         ("<div>" * 3000 + "a<p>b", ["a", "b"]),
+        ("<p>a <ins>b</ins><span class=ad>no <span>no</span></span><span id=add>c", ["a bc"]),
     ],
-    ids=range(8),
+    ids=range(9),
 )
 def test_blocks_of_sloppy_markup(page, blocks):
     assert [text for text, _ in read_page(page)[1]] == blocks
@@ -142,6 +148,20 @@ def test_awkward_pages_in_small_cohorts(spark):
     assert_same_rows(rows_of(result), [(i, url, text, len(text)) for i, url, _, text in cases])
 
 
+def test_lone_pages_keep_all_parts_of_their_article(spark):
+    text = prose(1, 30)
+    cases = [
+        ("<div><div class=h><h1>The title</h1></div><div class=b><p>a", ["The title", "a"]),
+        (f"<h1>a</h1><div class=b><div class=p>{text}</div><pre>b</pre></div>", ["a", text, "b"]),
+        (f"<article><p>{text}<section><h2>a</h2></section><p>b", [text, "a", "b"]),
+        (f"<article><p>{text}<section class=commentary><p>a</section>", [text, "a"]),
+        (f"<article><h1>a</h1><article><p>{text}</article></article>", ["a", text]),
+    ]
+    rows = [(number, f"http://{number}.example/", page) for number, (page, _) in enumerate(cases)]
+    texts = dict(rows_of(extract_main_text(pages_frame(spark, rows)).select("page_id", "text")))
+    assert texts == {number: "\n\n".join(blocks) for number, (_, blocks) in enumerate(cases)}
+
+
 def test_wrappers_can_be_read(spark):
     rows = [(1, "http://A.example/1", "<h1>a</h1><p>b"), (2, "http://a.example/2", "<p>c<p>d")]
     assert rows_of(infer_wrappers(pages_frame(spark, rows)).expressions()) == [
