@@ -46,28 +46,21 @@ class Vocabulary:
     soft_limit: float = 2.0
 
 
-# Terms that mark adult, gambling, pharmacy-spam and piracy sites.
+def _weighing(weight: float, terms: str) -> dict[str, float]:
+    return dict.fromkeys(terms.split(), weight)
+
+
+# Terms that mark adult, gambling, spam and piracy sites. The more innocent uses a soft term has,
+# the less it weighs.
 UNWANTED_SITES = Vocabulary(
     strict=("porn", "porno", "xxx", "hentai", "camgirls", "warez", "keygen", "online casino"),
     soft={
-        "adult": 0.5,
-        "betting": 1.0,
-        "bonus": 0.5,
-        "casino": 1.5,
-        "cheap": 0.5,
-        "crack": 1.0,
-        "dating": 0.5,
-        "escort": 1.5,
-        "jackpot": 1.0,
-        "nude": 1.5,
-        "payday": 1.0,
-        "pills": 1.0,
-        "poker": 1.0,
-        "sex": 1.0,
-        "slots": 1.0,
-        "torrent": 1.0,
-        "viagra": 1.5,
-        "webcam": 1.0,
+        **_weighing(1.5, "bets casino casinos cialis erotic escort escorts gambling nude nudes"),
+        **_weighing(1.5, "nulled pills sportsbook viagra"),
+        **_weighing(1.0, "backlinks bet betting blackjack crack cracked fetish hookup jackpot"),
+        **_weighing(1.0, "loans lottery payday poker replica roulette sex sexy slots spam"),
+        **_weighing(1.0, "torrent torrents webcam"),
+        **_weighing(0.5, "adult bonus cheap dating free pharmacy win"),
     },
 )
 

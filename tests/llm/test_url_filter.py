@@ -29,6 +29,9 @@ def test_rules_decide_first_and_the_vocabulary_otherwise(spark):
         ("http://x.test/%58XX1", "x.test", "/%58XX1", None, "block"),
         ("http://online-casino.test", "online-casino.test", "", None, "block"),
         ("http://poker.test/?q=jackpot", "poker.test", "/", None, "block"),
+        ("http://free-casino.test", "free-casino.test", "", None, "block"),
+        ("http://payday.test/loans", "payday.test", "/loans", None, "block"),
+        ("http://cheap.test/win-a-free-trip", "cheap.test", "/win-a-free-trip", None, "allow"),
         ("http://casino.test/casino", "casino.test", "/casino", None, "allow"),
         ("http://adult.test/bonus", "adult.test", "/bonus", None, "allow"),
         ("http://sussex.test/xxxl/poker", "sussex.test", "/xxxl/poker", None, "allow"),
