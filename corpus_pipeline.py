@@ -20,19 +20,33 @@ from flowtally.sources.tables import read_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Train the quality model on the labelled documents, and drop all that it rejects."""
+    """Train the quality model on the labelled documents, and drop all that it rejects.
+
+    Texts of any length are scored whole, and a null text like the empty one. A score equal to the
+    threshold passes, and repeated rows stay or go together. A row with a null id is scored, but not
+    learned from. If the labels lack a class, the model cannot tell texts apart.
+    """
     labelled = queries.with_training_labels(docs.select("doc_id", "text"), sf_dir)
     model = fit_quality_model(labelled.withColumn("statistics", text_statistics("text")))
     return keep_good(docs, model, queries.QUALITY_THRESHOLD)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of exact or near copies."""
+    """Keep the document with the smallest id of each group of exact or near copies.
+
+    Texts of any length are compared whole. Null and empty texts are copies of nothing, and stay.
+    Of repeated rows, and of copies that tie for the smallest id, one stays. A null id comes last.
+    """
     return drop_near_copies(docs, words=5, threshold=0.8)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage that occurs twice, and drop documents with no text or only spaces."""
+    """Cut out every passage that occurs twice, and measure `n_chars` anew.
+
+    Texts of any length are searched whole, whatever their ids. No occurrence is preferred, so
+    repeated rows erase each other unless they are shorter than a passage. Documents whose text is
+    null, or ends up empty or only white space, are dropped.
+    """
     cut = remove_repeats(docs, queries.REPEAT_BYTES)
     # As a filter, this test would be pushed below the cutting, which would then be done twice.
     if_any = F.explode(F.when(F.col("text").rlike(r"\S"), F.array("text")))
@@ -40,12 +54,20 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the benchmark."""
+    """Drop the documents that hold an item of the benchmark.
+
+    Texts of any length are searched whole, and each row is judged by its own text, whatever its id.
+    So repeated rows stay or go together, and null and empty texts stay.
+    """
     return without_leaks(docs, find_leaks(docs, read_table(spark, sf_dir, "benchmark")))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pieces of documents that, ordered by `slot` and `slot_offset`, are the training text."""
+    """Pieces of documents that, ordered by `slot` and `slot_offset`, are the training text.
+
+    Null and empty texts give no pieces, and long ones several. Repeated rows and rows with a null
+    or repeated id are documents of their own, and null is a source. Extra columns are left out.
+    """
     return queries.planned_mix(docs).texts(docs)
 
 
@@ -61,8 +83,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the STAGES to the table `documents`, storing each result as the next one's input.
 
-    Every stage treats nulls, empty texts and repeated rows as its operator does, and gives no rows
-    for no rows. All but the last keep the columns of their input, extra ones included.
+    Every stage gives no rows for no rows. All but the last keep the columns of their input, and
+    pass extra columns and their nulls through, whatever their names.
     """
     docs = read_table(spark, sf_dir, "documents")
     *earlier, (_, last) = STAGES
