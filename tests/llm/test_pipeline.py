@@ -1,12 +1,27 @@
+from collections import Counter
+
 import pyarrow as pa
+import pytest
 
 import corpus_pipeline
 from flowtally.llm.staging import keep
 from flowtally.sources.tables import read_table
 from tests.llm.corpus import CLASHING, edited, prose
-from tests.support import rows_of, write_tables
+from tests.support import assert_same_rows, rows_of, write_tables
 
 ITEM, PASSAGE = prose(900, 20), prose(901, 60)
+SHORT, TWICE, TIED, LONG = prose(902, 8), prose(903, 80), prose(904, 80), prose(905, 60_000)
+AWKWARD = [
+    (1, None),
+    (2, ""),
+    (3, " \n"),
+    *[(4, SHORT), (5, TWICE)] * 2,
+    (6, TIED),
+    (None, TIED),
+    (7, prose(906, 80)),
+    (7, f"{LONG} {ITEM}"),
+    (None, prose(907, 80)),
+]
 
 
 def tables_of(folder, rows, labels):
@@ -20,7 +35,8 @@ def tables_of(folder, rows, labels):
                 [("a", "b", None)[place % 3] for place in range(len(rows))], pa.string()
             ),
             "n_chars": pa.array([len(text or "") for text in texts], pa.int64()),
-            **dict.fromkeys(CLASHING, ids),
+            "lang": pa.nulls(len(rows), pa.string()),
+            **dict.fromkeys([*CLASHING, "quality", "statistics", "cut", "slot", "row.doc_id"], ids),
         },
         labels={
             "doc_id": pa.array(labels, pa.int64()),
@@ -61,5 +77,37 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, tmp_path):
     ) <= 2
 
 
+@pytest.mark.parametrize(
+    "stage, dropped",
+    [
+        ("quality", []),
+        ("near_copies", [(4, SHORT), (5, TWICE), (None, TIED)]),
+        ("repeated_passages", [*AWKWARD[:3], (5, TWICE), (5, TWICE), (6, TIED), (None, TIED)]),
+        ("benchmark_leaks", [(7, f"{LONG} {ITEM}")]),
+    ],
+)
+def test_a_filtering_stage_copes_with_awkward_rows_on_its_own(spark, tmp_path, stage, dropped):
+    tables = tables_of(tmp_path, AWKWARD, {4: 1, 5: 1, 6: None})
+    docs = read_table(spark, tables, "documents")
+    kept = keep(dict(corpus_pipeline.STAGES)[stage](spark, docs, tables))
+    assert kept.dtypes == docs.dtypes
+    assert kept.where("NOT (`row.doc_id` <=> doc_id) OR lang IS NOT NULL").isEmpty()
+    expected = Counter(AWKWARD) - Counter(dropped)
+    assert_same_rows(rows_of(kept.select("doc_id", "text")), list(expected.elements()))
+
+
+def test_the_mix_copes_with_awkward_rows_on_its_own(spark, tmp_path):
+    tables = tables_of(tmp_path, AWKWARD, {})
+    docs = read_table(spark, tables, "documents")
+    pieces = corpus_pipeline.mix_sources(spark, docs, tables).collect()
+    texts = [(doc_id, text) for doc_id, text in AWKWARD if text]
+    for piece in pieces:
+        assert len(piece.text.split()) == piece.n_words > 0
+        assert any(piece.text in text for doc_id, text in texts if doc_id == piece.doc_id)
+    assert len({(piece.slot, piece.slot_offset) for piece in pieces}) == len(pieces)
+    total = sum(len(text.split()) for _, text in texts)
+    assert sum(piece.n_words for piece in pieces) == pytest.approx(total, abs=2)
+
+
 def test_no_documents_give_an_empty_mix(spark, tmp_path):
     assert corpus_pipeline.run(spark, tables_of(tmp_path, [], {})).count() == 0
