@@ -1,15 +1,23 @@
 """A stored table of word totals that grows by named deliveries."""
 
+import hashlib
+from itertools import takewhile
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowtally import storage
 from flowtally.sinks.keyed_table import KeyedTable, adding
 
 
 class WordTotals:
-    """Readers see the totals from before a delivery or from after it, never a mix."""
+    """Readers see the totals from before a delivery or from after it, never a mix.
+
+    Each delivery gets a receipt under its name, so finding it takes no search through the others.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
+        self._spark, self._path = spark, str(path).rstrip("/")
         self._table = KeyedTable(spark, path, "word string, count long", adding(["word"]))
 
     def read(self) -> DataFrame:
@@ -17,14 +25,19 @@ class WordTotals:
 
     def add(self, delivery: str, counts: DataFrame) -> bool:
         """Add one row of counts per word. Returns False for a delivery that is already in."""
-        versions = self._versions()
-        if delivery in versions:
+        # The oldest comes first, so that a stop never leaves a gap among the receipts.
+        for commit in reversed(self._without_receipt()):
+            receipt = {"version": commit["version"]}
+            storage.write_marker(self._spark, self._receipt_path(commit["source"]), receipt)
+        if self._receipt(delivery):
             return False
-        return self._table.upsert(max(versions.values(), default=-1) + 1, counts, delivery)
+        newest = next(self._table.commits(), {"version": -1})
+        return self._table.upsert(newest["version"] + 1, counts, delivery)
 
     def effect_of(self, delivery: str) -> DataFrame:
         """The totals after a delivery, with each `old_count` (null if new) and what it `added`."""
-        version = self._versions()[delivery]
+        recent = {commit["source"]: commit for commit in self._without_receipt()}
+        version = (self._receipt(delivery) or recent[delivery])["version"]
         before = self._table.read(version - 1).withColumnRenamed("count", "old_count")
         added = F.col("count") - F.coalesce("old_count", F.lit(0))
         return (
@@ -33,5 +46,13 @@ class WordTotals:
             .select("word", "old_count", added.alias("added"), "count")
         )
 
-    def _versions(self) -> dict[str, int]:
-        return {commit["source"]: commit["version"] for commit in self._table.commits()}
+    def _without_receipt(self) -> list[dict]:
+        """The latest commits, newest first. The next call of `add` writes their receipts."""
+        commits = self._table.commits()
+        return list(takewhile(lambda commit: not self._receipt(commit["source"]), commits))
+
+    def _receipt(self, delivery: str) -> dict | None:
+        return storage.read_marker(self._spark, self._receipt_path(delivery))
+
+    def _receipt_path(self, delivery: str) -> str:
+        return f"{self._path}/receipts/{hashlib.sha256(delivery.encode()).hexdigest()}"
