@@ -114,17 +114,28 @@ class _Growth:
                 if rows:
                     self.leaves[tree][child][name] = rows
                     children.add((tree, child))
-        self.open_leaves = sorted(leaf for leaf in children if self._class_count(*leaf) > 1)
+        self.open_leaves = sorted(leaf for leaf in children if len(self._class_sizes(*leaf)) > 1)
 
-    def _class_count(self, tree: int, path: str) -> int:
-        return len(self.leaves[tree].get(path, ()))
+    def _class_sizes(self, tree: int, path: str) -> Collection[int]:
+        return self.leaves[tree].get(path, {}).values()
+
+    def _most_counts(self) -> int:
+        """An upper bound of the number of `_counts`; 0 at the roots, whose classes are unknown.
+
+        For a class in a leaf, a batch sends at most a count per bin, and a row one per feature.
+        """
+        features = len(self._features)
+        bins = (np.isfinite(self._thresholds).sum(axis=(1, 2)) + features).tolist()
+        return sum(
+            min(rows * features, bins[tree] * self._batches)
+            for tree, path in self.open_leaves
+            for rows in self._class_sizes(tree, path)
+        )
 
     def _choices(self) -> list[dict]:
         """The `best_splits` of the open leaves. Counts known to be few are spared the shuffles."""
         counts = self._counts()
-        classes = sum(self._class_count(*leaf) for leaf in self.open_leaves)
-        _, features, cuts = self._thresholds.shape
-        if 0 < classes * features * (cuts + 1) * self._batches <= COLLECTED_CELLS:
+        if 0 < self._most_counts() <= COLLECTED_CELLS:
             return best_splits(counts.toArrow()).to_pylist()
         summed = counts.groupBy("node", "feature", "class", "bin").agg(F.sum("rows").alias("rows"))
         chosen = summed.groupBy("node").applyInArrow(best_splits, splits_schema(self._class_type))
