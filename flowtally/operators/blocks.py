@@ -20,16 +20,24 @@ from flowtally.functions.numbers import array_of
 
 # Up to this many cells from all tasks together are simply collected; more are added by a shuffle.
 COLLECTED_CELLS = 4_000_000
+# Spark caches rows, and sends them to Python, 10,000 at a time: of these pieces, that is 2.5 MB.
+PIECE_BYTES = 256
 
 Batches = Iterable[pa.RecordBatch]
 
 
 class Blocks:
-    """The rows of a DataFrame as batches. `decode` turns its own batches into those rows."""
+    """The rows of a DataFrame as batches. `decode` turns its own batches into those rows.
 
-    def __init__(self, frame: DataFrame, decode: Callable[[Batches], Batches] = iter):
+    If a batch can end only at some rows of the frame, the column named by `ends` marks them.
+    """
+
+    def __init__(
+        self, frame: DataFrame, decode: Callable[[Batches], Batches] = iter, ends: str | None = None
+    ):
         self._frame = frame
         self._decode = decode
+        self._ends = ends
 
     @classmethod
     def of(cls, rows: DataFrame, numbers: Sequence[str], *others: Column | str) -> "Blocks":
@@ -48,7 +56,7 @@ class Blocks:
 
     def map(self, function: Callable[[pa.RecordBatch], pa.RecordBatch]) -> "Blocks":
         decode = self._decode
-        return Blocks(self._frame, lambda batches: map(function, decode(batches)))
+        return Blocks(self._frame, lambda batches: map(function, decode(batches)), self._ends)
 
     def flat_map(self, function: Callable[[pa.RecordBatch], Batches], schema: str) -> DataFrame:
         """The DataFrame of all that `function` yields for each batch."""
@@ -68,11 +76,11 @@ class Blocks:
             if held:
                 yield pa.concat_batches(held)
 
-        return Blocks(self._frame, merge)
+        return Blocks(self._frame, merge, self._ends)
 
     def most_batches(self) -> int:
         """An upper bound of the number of batches, which for cached blocks is close and cheap."""
-        return self._frame.count()
+        return (self._frame.where(self._ends) if self._ends else self._frame).count()
 
     def sum(
         self,
@@ -101,12 +109,13 @@ class Blocks:
 
     @contextmanager
     def cached(self) -> Iterator["Blocks"]:
-        """Keep the batches for repeated passes, each as one compressed value.
+        """Keep the batches for repeated passes, each compressed and cut into short pieces.
 
         That takes a fraction of the memory of cached rows, and spares every pass their conversion.
+        The pieces reach a task a few batches at a time, however large its partition is.
         """
-        with cached(self._per_task(_compress, "block binary")) as frame:
-            yield Blocks(frame, _decompress)
+        with cached(self._per_task(_compress, "piece binary, is_last boolean")) as frame:
+            yield Blocks(frame, _decompress, "is_last")
 
     def _per_task(self, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
         decode = self._decode
@@ -135,11 +144,19 @@ def _compress(batches: Batches) -> Batches:
         sink = pa.BufferOutputStream()
         with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
             writer.write_batch(batch)
-        yield pa.record_batch({"block": [sink.getvalue().to_pybytes()]})
+        block = sink.getvalue()
+        offsets = np.append(np.arange(0, block.size, PIECE_BYTES), block.size).astype(np.int32)
+        buffers = [None, pa.py_buffer(offsets), block]
+        pieces = pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+        yield pa.record_batch({"piece": pieces, "is_last": offsets[1:] == block.size})
 
 
 def _decompress(batches: Batches) -> Batches:
-    options = pa.ipc.IpcReadOptions(use_threads=False)
+    options, held = pa.ipc.IpcReadOptions(use_threads=False), []
     for batch in batches:
-        for block in batch["block"]:
-            yield from pa.ipc.open_stream(block.as_buffer(), options=options)
+        pieces = batch["piece"].to_numpy(zero_copy_only=False)
+        *endings, rest = np.split(pieces, np.flatnonzero(batch["is_last"]) + 1)
+        for ending in endings:
+            block, held = b"".join([*held, *ending]), []
+            yield from pa.ipc.open_stream(block, options=options)
+        held.extend(rest)
