@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from flowtally.frames import small_frame
 from flowtally.functions.sampling import fold, in_training, side
 from flowtally.models.holdout import Tally
-from flowtally.models.logistic import fit_logistic, logistic_trainer
+from flowtally.models.logistic import fit_logistic, fit_logistic_variants, logistic_trainer
 from flowtally.models.logistic_family import Request
 from flowtally.models.logistic_scoring import score_rows, weights_table
 from flowtally.models.newton import Penalty
-from flowtally.models.tree import Tree
+from flowtally.models.tree import Tree, leaf_numbers
 from flowtally.schema import DECLARED_ROLES, Roles
 from flowtally.sinks.reports import OutputFolder
 
@@ -69,16 +69,19 @@ def interaction_study(
     Records need all their features finite. Writes the mean and deviation of the `gains` in test
     accuracy, and the report `runs`, which is returned.
     """
-    with_leaf = records.withColumn("leaf", tree.leaf_number())
+    # Exploding the one leaf makes the tree a step of its own. Merged into the trainer's projection,
+    # it gives generated code too long for the JVM to compile, which then runs far slower.
+    with_leaf = records.withColumn("leaf", F.explode(leaf_numbers([tree])))
     models = {
         "plain": DECLARED_ROLES,
         "with_leaves": Roles(DECLARED_ROLES.numeric, (*DECLARED_ROLES.categories, "leaf")),
     }
     conditions = [in_training("record_id", seed) for seed in seeds.values()]
+    families = fit_logistic_variants(with_leaf, list(models.values()), conditions)
     rows = [
         (run, name, fit.train.rows, fit.test.rows, fit.model.loss, fit.test.accuracy)
-        for name, roles in models.items()
-        for run, fit in zip(seeds, fit_logistic(with_leaf, roles, conditions))
+        for name, fits in zip(models, families)
+        for run, fit in zip(seeds, fits)
     ]
     schema = "run long, model string, train_count long, test_count long"
     runs = small_frame(

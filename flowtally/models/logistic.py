@@ -7,9 +7,11 @@ scored.
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 
+from flowtally.frames import side_by_side
 from flowtally.models.holdout import Fit, OnPass, marks_of, no_timing
 from flowtally.models.logistic_family import FittedWeights, LogisticFamily, Request
 from flowtally.models.logistic_scoring import term_of
@@ -30,11 +32,34 @@ def fit_logistic(
         return fit([Request(number, penalty) for number in range(len(conditions))])
 
 
+def fit_logistic_variants(
+    rows: DataFrame, variants: Sequence[Roles], conditions: Sequence[Column]
+) -> list[list[Fit[FittedWeights]]]:
+    """`fit_logistic` for each choice of columns, side by side on rows that are prepared once."""
+    needed = Roles(
+        tuple(dict.fromkeys(name for roles in variants for name in roles.numeric)),
+        tuple(dict.fromkeys(name for roles in variants for name in roles.categories)),
+    )
+    requests = [Request(number, NO_PENALTY) for number in range(len(conditions))]
+    with _blocks_of(rows, needed, conditions).cached() as blocks:
+
+        def fit(roles: Roles) -> list[Fit[FittedWeights]]:
+            return LogisticFamily(blocks, roles, len(conditions), no_timing).fit(requests)
+
+        # Counting fills the cache, which the fits would otherwise each start to do.
+        blocks.most_batches()
+        return side_by_side(rows.sparkSession, [partial(fit, roles) for roles in variants])
+
+
 @contextmanager
 def logistic_trainer(
     rows: DataFrame, roles: Roles, conditions: Sequence[Column], on_pass: OnPass = no_timing
 ) -> Iterator[Callable[[Sequence[Request]], list[Fit[FittedWeights]]]]:
     """Prepare the rows once, and give a function that fits any number of requests on them."""
-    others = [marks_of(conditions), *map(term_of, roles.categories)]
-    with Blocks.of(rows, ["label", *roles.numeric], *others).cached() as blocks:
+    with _blocks_of(rows, roles, conditions).cached() as blocks:
         yield LogisticFamily(blocks, roles, len(conditions), on_pass).fit
+
+
+def _blocks_of(rows: DataFrame, roles: Roles, conditions: Sequence[Column]) -> Blocks:
+    others = [marks_of(conditions), *map(term_of, roles.categories)]
+    return Blocks.of(rows, ["label", *roles.numeric], *others)

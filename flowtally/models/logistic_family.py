@@ -2,7 +2,7 @@
 
 In each pass, tasks sum every unfinished model's loss, gradient and curvature over its own training
 rows, and Spark adds those sums. The same pass tallies the model's predictions on both sides, so
-testing needs no pass of its own.
+testing needs no pass of its own. Each matrix product over a batch serves all the models at once.
 
 Categories stay sparse: a row costs the same however many values they have. The curvature between
 two rare values is not kept but added to the own curvature of both. That can only shorten a step,
@@ -12,7 +12,7 @@ leaves the minimum where it is, and makes the sums linear in the terms.
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import combinations
+from itertools import combinations, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -28,6 +28,8 @@ from flowtally.schema import Roles
 TOLERANCE = 1e-6
 # This many of the commonest category values have their curvature with every other term kept.
 COMMON_VALUES = 32
+# A number that is non-zero in less than this share of a batch is multiplied in those rows only.
+SPARSE_SHARE = 0.2
 
 
 class Request(NamedTuple):
@@ -109,28 +111,38 @@ class LogisticFamily:
 
 
 class _Category:
-    """One category in a batch: each row's term, and the rows ordered by term to sum over them."""
+    """One category in a batch: the rows ordered by term, to sum over them for all models."""
 
-    def __init__(self, places: np.ndarray, dense: np.ndarray):
-        self.places, self._order = places, np.argsort(places)
-        self.terms, self._firsts = np.unique(places[self._order], return_index=True)
-        self._dense = dense.take(self._order, axis=1)
+    def __init__(self, places: np.ndarray):
+        self._order = np.argsort(places)
+        self._firsts = np.flatnonzero(np.diff(places[self._order], prepend=-1))
+        self.terms = places[self._order[self._firsts]]
 
     def sums(self, values: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(values[self._order], self._firsts)
+        return np.add.reduceat(values.take(self._order, axis=1), self._firsts, axis=1)
 
-    def dense_sums(self, weights: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(self._dense * weights[self._order], self._firsts, axis=1)
+    def dense_sums(self, by_row: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """Weighted sums by model, number and term. Several models share a product per term."""
+        numbers, weights = by_row.take(self._order, axis=0), weights.take(self._order, axis=1)
+        if len(weights) == 1:
+            return np.add.reduceat(numbers.T * weights, self._firsts, axis=1)[None]
+        spans = pairwise([*self._firsts.tolist(), len(numbers)])
+        sums = [weights[:, start:end] @ numbers[start:end] for start, end in spans]
+        return np.array(sums).transpose(1, 2, 0)
 
 
 class _Sums:
-    """Named views on the cells in which one model's sums travel. `head` is an upper triangle."""
+    """Named views on the cells in which sums travel, of one model or with a row for each.
+
+    `head` is an upper triangle.
+    """
 
     def __init__(self, cells: np.ndarray, height: int, width: int):
-        self.loss, self.train, self.test, self.gradient, self.diagonal, head = np.split(
-            cells, [1, 4, 7, 7 + width, 7 + 2 * width]
+        self.loss, self.train, self.test, self.gradient, self._curvature = np.split(
+            cells, [1, 4, 7, 7 + width], axis=-1
         )
-        self.head = head.reshape(height, width)
+        self.diagonal = self._curvature[..., :width]
+        self.head = self._curvature[..., width:].reshape(*cells.shape[:-1], height, width)
 
     @staticmethod
     def size(height: int, width: int) -> int:
@@ -139,25 +151,28 @@ class _Sums:
     def add_rows(
         self,
         dense: np.ndarray,
-        categories: list[_Category],
+        places: list[np.ndarray],
         residuals: np.ndarray,
         variances: np.ndarray,
     ) -> None:
-        numeric = len(dense)
-        self.gradient[:numeric] += dense @ residuals
-        self.head[:numeric, :numeric] += np.triu(dense * variances @ dense.T)
-        for category in categories:
-            with_numbers = category.dense_sums(variances)
-            self.gradient[category.terms] += category.sums(residuals)
-            self.head[:numeric, category.terms] += with_numbers
-            self.diagonal[category.terms] += with_numbers[0]
-        for one, other in combinations(categories, 2):
-            first = np.minimum(one.places, other.places)
-            second = np.maximum(one.places, other.places)
-            kept = first < len(self.head)
-            np.add.at(self.head, (first[kept], second[kept]), variances[kept])
-            for rare in (first, second):
-                np.add.at(self.diagonal, rare[~kept], variances[~kept])
+        """Add a batch to all models. `places` has each row's term for every category."""
+        numeric, (_, height, width) = len(dense), self.head.shape
+        self.gradient[:, :numeric] += residuals @ dense.T
+        self.head[:, :numeric, :numeric] += _weighted_products(dense, variances)
+        by_row = np.ascontiguousarray(dense.T)
+        for own in places:
+            category = _Category(own)
+            with_numbers = category.dense_sums(by_row, variances)
+            self.gradient[:, category.terms] += category.sums(residuals)
+            self.head[:, :numeric, category.terms] += with_numbers
+            self.diagonal[:, category.terms] += with_numbers[:, 0]
+        for one, other in combinations(places, 2):
+            first, second = np.minimum(one, other), np.maximum(one, other)
+            rare = np.flatnonzero(first >= height)
+            _add_at(self.diagonal, first[rare], variances.take(rare, axis=1))
+            # The diagonal lies before the head like a row 0, where the second rare value goes.
+            row = np.where(first < height, 1 + first, 0).astype(np.intp)
+            _add_at(self._curvature, row * width + second, variances)
 
     def as_trial(self) -> _Trial:
         train, test = Tally(*map(int, self.train)), Tally(*map(int, self.test))
@@ -168,6 +183,28 @@ class _Sums:
         return _Trial(self.loss[0] / count, self.gradient / count, curvature, train, test)
 
 
+def _weighted_products(dense: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """For each model's weights, the upper triangle of the weighted products of any two numbers."""
+    if len(weights) == 1:
+        return np.triu(dense * weights @ dense.T)[None]
+    products, non_zero = np.zeros((len(weights), len(dense), len(dense))), dense != 0
+    is_sparse = non_zero.mean(axis=1) < SPARSE_SHARE
+    filled, values = np.flatnonzero(~is_sparse), dense[~is_sparse]
+    for place, number in enumerate(filled):
+        products[:, number, filled[place:]] = weights * values[place] @ values[place:].T
+    for number in np.flatnonzero(is_sparse):
+        rows = np.flatnonzero(non_zero[number])
+        with_all = weights[:, rows] * dense[number, rows] @ dense[:, rows].T
+        products[:, number] = products[:, :, number] = with_all
+    return np.triu(products)
+
+
+def _add_at(totals: np.ndarray, cells: np.ndarray, values: np.ndarray) -> None:
+    """Add each model's values to its cells. NumPy is fast at this in one dimension only."""
+    for total, own in zip(totals, values):
+        np.add.at(total, cells, own)
+
+
 def _category_terms(blocks: Blocks, roles: Roles) -> list[str]:
     """The category terms of the usable rows, the commonest first. Torn lines would add scraps."""
 
@@ -192,19 +229,19 @@ def _add_batch(
     dense, usable = _dense_inputs(batch, roles)
     # Only rows that are not usable have unknown terms, and those rows weigh nothing.
     places = [places_among(terms, batch[name]).clip(0) for name in roles.categories]
-    categories, labels = [_Category(own, dense) for own in places], batch["label"].to_numpy()
-    for cells, marks, trial in zip(total, marks_in(batch)[conditions], trials):
-        sums = _Sums(cells, *shape)
-        margins = trial[: len(dense)] @ dense + sum(trial[own] for own in places)
-        is_right = usable & ((margins > 0) == labels)
-        for tally, side in ((sums.train, marks == TRAIN), (sums.test, marks == TEST)):
-            tally += side.sum(), (side & usable).sum(), (side & is_right).sum()
-        fitted = (marks == TRAIN) & usable
-        margins = np.where(fitted, margins, 0)
-        softplus = np.logaddexp(0, margins)
-        sums.loss += (softplus - labels * margins) @ fitted
-        residuals, variances = np.exp(margins - softplus) - labels, np.exp(margins - 2 * softplus)
-        sums.add_rows(dense, categories, residuals * fitted, variances * fitted)
+    labels, marks = batch["label"].to_numpy(), marks_in(batch).take(conditions, axis=0)
+    sums = _Sums(total, *shape)
+    margins = trials[:, : len(dense)] @ dense + sum(trials.take(own, axis=1) for own in places)
+    is_right = usable & ((margins > 0) == labels)
+    for tallies, sides in ((sums.train, marks == TRAIN), (sums.test, marks == TEST)):
+        for tally, side, right in zip(tallies, sides, is_right):
+            tally += [np.count_nonzero(rows) for rows in (side, side & usable, side & right)]
+    fitted = (marks == TRAIN) & usable
+    margins = np.where(fitted, margins, 0)
+    softplus = np.logaddexp(0, margins)
+    sums.loss[:, 0] += np.vecdot(softplus - labels * margins, fitted)
+    residuals, variances = np.exp(margins - softplus) - labels, np.exp(margins - 2 * softplus)
+    sums.add_rows(dense, places, residuals * fitted, variances * fitted)
 
 
 def _dense_inputs(batch: pa.RecordBatch, roles: Roles) -> tuple[np.ndarray, np.ndarray]:
