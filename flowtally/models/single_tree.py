@@ -11,10 +11,13 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowtally.frames import cached
+from flowtally.frames import cached, small_partitions
 from flowtally.functions.numbers import array_of
 from flowtally.models.tree import ROOT, Split, Tree, TreeLimits
 
+# A task gets up to 128 MB of feature values. One split of a compressed file holds many times that.
+VALUES_PER_TASK = 16_000_000
+
 _NODE = re.compile(r"^ *(?:If \(feature (\d+) <= (\S+)\)|Predict: \S+)$", re.MULTILINE)
 
 
@@ -25,11 +28,15 @@ def fit_tree(
     limits: TreeLimits = TreeLimits(),
     seed: int = 0,
 ) -> Tree:
-    """Fit a Gini tree on rows with finite features and a non-null class of any type."""
-    vectors = rows.select(
-        F.col(label).alias("class"),
-        F.col(label).cast("string").alias("name"),
-        array_to_vector(array_of(features)).alias("features"),
+    """Fit a Gini tree on rows with finite features and a non-null class of any type.
+
+    MLlib draws the candidate thresholds by partition, so they depend on how the rows are divided.
+    """
+    inputs = rows.select(F.col(label).alias("class"), array_of(features).alias("values"))
+    vectors = small_partitions(inputs, VALUES_PER_TASK // len(features)).select(
+        "class",
+        F.col("class").cast("string").alias("name"),
+        array_to_vector("values").alias("features"),
     )
     with cached(vectors):
         classes = vectors.groupBy("name", "class").count().collect()

@@ -1,10 +1,12 @@
+from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from flowtally import storage
-from flowtally.frames import cached, collect_bounded, spread
+from flowtally.frames import cached, collect_bounded, small_partitions, spread
 
 
 def test_scratch_tables_lie_in_the_sessions_checkpoint_folder(spark, settings, tmp_path):
@@ -45,6 +47,15 @@ def test_collecting_beyond_the_bound_fails_instead_of_truncating(spark):
         collect_bounded(spark.range(4), 3, "ids")
 
 
+def test_only_large_partitions_are_divided_and_copies_do_not_pile_up(spark):
+    even, empty = spark.range(1000, numPartitions=10), spark.range(0)
+    assert small_partitions(even, 100) is even and small_partitions(empty, 100) is empty
+    lopsided = even.union(spark.range(2000, numPartitions=1).select(F.lit(None).cast("long")))
+    divided = small_partitions(lopsided, 400)
+    assert max(n for _, n in divided.groupBy(F.spark_partition_id()).count().collect()) <= 400
+    assert Counter(divided.collect()) == Counter(lopsided.collect())
+
+
 def test_only_inputs_with_few_splits_are_spread(spark):
     wide = spark.range(100, numPartitions=50)
     assert spread(wide) is wide
