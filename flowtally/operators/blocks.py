@@ -71,10 +71,9 @@ class Blocks:
             for batch in decode(batches):
                 held.append(batch)
                 if sum(map(len, held)) >= rows:
-                    yield pa.concat_batches(held)
-                    held = []
+                    yield _drain(held)
             if held:
-                yield pa.concat_batches(held)
+                yield _drain(held)
 
         return Blocks(self._frame, merge, self._ends)
 
@@ -138,6 +137,13 @@ def renumber_lists(known: np.ndarray, lists: pa.ListArray) -> pa.ListArray:
     return pa.ListArray.from_arrays(lists.offsets, places)
 
 
+def _drain(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """Join the parts and empty their list, so that the rows are not held twice while in use."""
+    joined = pa.concat_batches(parts)
+    parts.clear()
+    return joined
+
+
 def _compress(batches: Batches) -> Batches:
     options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
     for batch in batches:

@@ -1,5 +1,8 @@
 """What a task holds at once must not grow with its partition."""
 
+from types import SimpleNamespace
+
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from flowtally.operators.blocks import Blocks
@@ -23,3 +26,15 @@ def test_a_cached_partition_reaches_its_task_in_small_parts(spark, monkeypatch):
         returned = blocks.flat_map(lambda batch: [batch], rows.schema).toArrow()
         assert blocks.most_batches() == blocks.merged(1).most_batches() == 50
     assert returned.columns == rows.toArrow().columns
+
+
+def test_merged_batches_are_not_held_twice():
+    parts = (pa.record_batch({"id": pa.repeat(number, 10_000)}) for number in range(14))
+    one_task = SimpleNamespace(mapInArrow=lambda function, _: list(function(parts)))
+    before = pa.total_allocated_bytes()
+
+    def in_use(batch):
+        return [(len(batch), (pa.total_allocated_bytes() - before) / batch.nbytes)]
+
+    sizes, copies = zip(*Blocks(one_task).merged(50_000).flat_map(in_use, "id long"))
+    assert sizes == (50_000, 50_000, 40_000) and max(copies) < 1.5
