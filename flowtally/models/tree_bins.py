@@ -7,6 +7,7 @@ thresholds follow the ranks of the values, whatever their scale or offset.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,8 @@ FIRST_SHIFT = 42
 ZOOM_BITS = 11
 CELLS_PER_BIN = 4
 SERIES_PER_GROUP = 16
+# Sorting takes several copies of the values, so a task sorts only this many features at a time.
+SERIES_PER_SORT = 4
 
 # For a batch: the numbers of the rows that train each tree of the family.
 Membership = Callable[[pa.RecordBatch], Sequence[np.ndarray]]
@@ -53,12 +56,13 @@ def _choose(
     """For each series in `zooms`: its thresholds, and the ends of its crowded cells."""
 
     def count_cells(batch: pa.RecordBatch) -> Batches:
-        # Adding zero turns -0.0, which has a cell of its own, into 0.0.
-        values = column_matrix(batch, features) + 0.0
         trees, places = np.divmod(list(zooms), len(features))
         for tree, rows in enumerate(members(batch)):
-            if len(rows) and len(own := places[trees == tree]):
-                yield _grid_cells(values[own].take(rows, axis=1), tree * len(features) + own, zooms)
+            for own in batched(places[trees == tree] if len(rows) else (), SERIES_PER_SORT):
+                values = column_matrix(batch, [features[place] for place in own]).take(rows, axis=1)
+                # Adding zero turns -0.0, which has a cell of its own, into 0.0.
+                values = values + 0.0
+                yield _grid_cells(values, tree * len(features) + np.array(own), zooms)
 
     def choose(cells: pa.Table) -> pa.Table:
         ordered = cells.sort_by([("series", "ascending"), ("low", "ascending")])

@@ -1,10 +1,13 @@
 """What a task holds at once must not grow with its partition."""
 
+import tracemalloc
 from types import SimpleNamespace
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+from flowtally.models.tree_bins import find_thresholds
 from flowtally.operators.blocks import Blocks
 
 
@@ -38,3 +41,27 @@ def test_merged_batches_are_not_held_twice():
 
     sizes, copies = zip(*Blocks(one_task).merged(50_000).flat_map(in_use, "id long"))
     assert sizes == (50_000, 50_000, 40_000) and max(copies) < 1.5
+
+
+def test_finding_thresholds_never_copies_a_whole_batch(spark, monkeypatch):
+    names = [f"x{number}" for number in range(41)]
+    columns = (f"id % 3 + {number} AS {name}" for number, name in enumerate(names))
+    rows, flat_map = spark.range(10_000, numPartitions=1).selectExpr(*columns), Blocks.flat_map
+
+    def traced(blocks, function, schema):
+        def run(batch):
+            # The first call may import modules, so the second one is measured.
+            results = list(function(batch))
+            tracemalloc.start()
+            list(function(batch))
+            _, peak = tracemalloc.get_traced_memory()
+            tracemalloc.stop()
+            assert peak < batch.nbytes
+            return results
+
+        return flat_map(blocks, run, schema)
+
+    monkeypatch.setattr(Blocks, "flat_map", traced)
+    blocks = Blocks.of(rows, names)
+    found = find_thresholds(blocks, names, lambda batch: [np.arange(len(batch))] * 3, 3, 3)
+    assert found.tolist() == [[[number + 0.5, number + 1.5] for number in range(41)]] * 3
