@@ -4,6 +4,7 @@ import pytest
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.sql import functions as F
 
+from flowtally.functions.sampling import in_training
 from flowtally.jobs import tree_studies
 from flowtally.models import single_tree
 from flowtally.schema import FEATURES
@@ -42,3 +43,10 @@ def test_training_on_all_records(records, task_rows, output):
         ("TL", None, 2100, 0),
         ("TR", None, 900, 900),
     ]
+
+
+def test_sweeping_the_depth(records, task_rows):
+    sweep = tree_studies.depth_sweep(records, 2, seed=1)
+    assert max(task_rows) <= TASK_ROWS
+    assert sum(task_rows) == records.where(in_training("record_id", 1)).count()
+    assert rows_of(sweep) == [(1, 2, 1.0, 1.0, True), (2, 2, 1.0, 1.0, False)]
