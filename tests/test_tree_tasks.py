@@ -50,3 +50,10 @@ def test_sweeping_the_depth(records, task_rows):
     assert max(task_rows) <= TASK_ROWS
     assert sum(task_rows) == records.where(in_training("record_id", 1)).count()
     assert rows_of(sweep) == [(1, 2, 1.0, 1.0, True), (2, 2, 1.0, 1.0, False)]
+
+
+def test_scoring_a_holdout(records, task_rows):
+    scored = tree_studies.holdout_predictions(records, seed=1)
+    assert max(task_rows) <= TASK_ROWS
+    assert sum(task_rows) == scored.where("side = 'train'").count()
+    assert scored.where("probability = label").count() == RECORDS
