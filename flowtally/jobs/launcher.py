@@ -33,9 +33,10 @@ class Job:
 
 def standard_jobs(text: Paths, coded: Paths, named: Paths, runs: int) -> list[Job]:
     """The word count of `text`, tree runs on `coded` files and logistic runs on `named` ones."""
+    count = partial(word_count.count_verbatim, store=False)
     tree, logistic = experiments.run_tree_experiment, experiments.run_logistic_experiment
     return [
-        Job("word_count_verbatim", word_count.count_verbatim, text, {word_count.COUNTS: 0}),
+        Job("word_count_verbatim", count, text, {word_count.COUNTS: 0}),
         Job("tree_experiment", tree, coded, {"summary": 1, "runs": 1}, {"runs": runs}),
         Job("logistic_experiment", logistic, named, {"runs": 1}, {"runs": runs}),
     ]

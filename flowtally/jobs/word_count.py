@@ -14,9 +14,17 @@ from flowtally.storage import materialize
 COUNTS = "counts"
 
 
-def count_verbatim(inputs: Paths, output: OutputFolder, parts: int = 1) -> DataFrame:
-    """Count space-separated words exactly as written, into `parts` files of `('word', 3)` lines."""
-    counts = materialize(words.count_verbatim(read_lines(output.spark, inputs)))
+def count_verbatim(
+    inputs: Paths, output: OutputFolder, parts: int = 1, store: bool = True
+) -> DataFrame:
+    """Count space-separated words exactly as written, into `parts` files of `('word', 3)` lines.
+
+    The returned counts come from a scratch table, so that using them does not count again. A caller
+    that needs only the files can spare that table by turning `store` off.
+    """
+    counts = words.count_verbatim(read_lines(output.spark, inputs))
+    if store:
+        counts = materialize(counts)
     output.lines(COUNTS, tuple_lines(counts).repartition(parts))
     return counts
 

@@ -1,10 +1,14 @@
 """Word counts as lines of text."""
 
-import pandas as pd
-from pyspark.sql import DataFrame
+import sys
+from functools import cache
+from itertools import groupby
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _NEEDS_ESCAPES = r"[\p{C}\p{Z}\\]"
+_PIECE = r"[^\p{C}\p{Z}\\]+|(?s:.)"
 
 
 def tab_lines(counts: DataFrame) -> DataFrame:
@@ -15,18 +19,36 @@ def tab_lines(counts: DataFrame) -> DataFrame:
 def tuple_lines(counts: DataFrame) -> DataFrame:
     """`('word', 3)`: Python tuple literals, from which `ast.literal_eval` recovers every word.
 
-    Ordinary words are quoted in the JVM. The few that need escapes are left to Python itself,
-    since the two disagree on which of the newer Unicode characters are printable.
+    Words are written as by `repr`, but in the JVM, so that one pass over the counts serves both
+    ordinary words and the few that need escapes.
     """
-
-    @F.pandas_udf("string")
-    def escaped(words: pd.Series) -> pd.Series:
-        return words.map(repr)
-
-    word = F.col("word")
-    has_single_quote = word.contains("'")
-    awkward = word.rlike(_NEEDS_ESCAPES) | (has_single_quote & word.contains('"'))
-    quote = F.when(has_single_quote, '"').otherwise("'")
-    ordinary = counts.where(~awkward).select(F.concat(quote, word, quote).alias("word"), "count")
-    literals = ordinary.union(counts.where(awkward).select(escaped(word), "count"))
-    return literals.select(F.format_string("(%s, %d)", "word", "count").alias("line"))
+    word, single, double = F.col("word"), F.lit("'"), F.lit('"')
+    pieces = F.regexp_extract_all(word, F.lit(_PIECE), 0)
+    escaped = F.array_join(F.transform(pieces, _escaped), "")
+    inside = F.when(word.rlike(_NEEDS_ESCAPES), escaped).otherwise(word)
+    in_double = F.concat(double, inside, double)
+    in_single = F.concat(single, F.replace(inside, single, F.lit(r"\'")), single)
+    literal = F.when(word.contains(single) & ~word.contains(double), in_double).otherwise(in_single)
+    line = F.format_string("(%s, %d)", literal, "count")
+    return counts.where(word.isNotNull()).select(line.alias("line"))
+
+
+def _escaped(piece: Column) -> Column:
+    """A run of ordinary characters, or a single other one, as it stands in a string literal."""
+    code = F.ascii(piece)
+    newer_than_jvm = piece.rlike(r"\p{Cn}") & piece.rlike(_printable())
+    return (
+        F.when(piece.isin(*"\\\t\n\r"), F.concat(F.lit("\\"), F.translate(piece, "\t\n\r", "tnr")))
+        .when(~piece.rlike(_NEEDS_ESCAPES) | (piece == " ") | newer_than_jvm, piece)
+        .when(code <= 0xFF, F.format_string(r"\x%02x", code))
+        .when(code <= 0xFFFF, F.format_string(r"\u%04x", code))
+        .otherwise(F.format_string(r"\U%08x", code))
+    )
+
+
+@cache
+def _printable() -> str:
+    """A pattern of the characters that Python prints as they are. The JVM lacks the newer ones."""
+    runs = groupby(range(sys.maxunicode + 1), lambda code: chr(code).isprintable())
+    ranges = (list(codes) for is_printable, codes in runs if is_printable)
+    return "[" + "".join(rf"\x{{{codes[0]:x}}}-\x{{{codes[-1]:x}}}" for codes in ranges) + "]"

@@ -1,10 +1,11 @@
+import pyarrow as pa
 import pytest
 
 from flowtally import storage
 from flowtally.jobs import launcher, prepare, resume, word_count
 from flowtally.models.tree import load_trees
-from flowtally.sources.tables import read_table
-from tests.support import rows_of, write_lines, written_report
+from flowtally.sources.tables import read_table, table_path
+from tests.support import rows_of, write_lines, write_tables, written_lines, written_report
 
 
 class TestLauncher:
@@ -41,6 +42,22 @@ class TestLauncher:
         assert launch() == [(3, 3), (3, 2)]
 
 
+@pytest.mark.parametrize(
+    ("lines", "counts"),
+    [(["a  b\tc", "a  b\tc", None, ""], {"a": 2, "": 3, "b\tc": 2}), ([None], {}), ([], {})],
+)
+def test_a_launched_word_count_needs_no_scratch_table(spark, tmp_path, monkeypatch, lines, counts):
+    monkeypatch.setattr(storage, "shared_root", lambda _: str(tmp_path / "scratch"))
+    table = {"line_id": pa.array([1] * len(lines), "int64"), "line": pa.array(lines, "string")}
+    text = table_path(write_tables(tmp_path, text=table), "text")
+    jobs = launcher.standard_jobs(text, coded=(), named=(), runs=1)[:1]
+    launcher.launch(spark, jobs, f"{tmp_path}/out")
+    written = written_lines(tmp_path / "out/word_count_verbatim/counts")
+    assert sorted(written) == sorted(map(repr, counts.items()))
+    assert launcher.status(spark, jobs, f"{tmp_path}/out").first().output_rows == len(counts)
+    assert not (tmp_path / "scratch").exists()
+
+
 def test_a_resumed_experiment_equals_an_uninterrupted_one(spark, data_dir, tmp_path, monkeypatch):
     records = prepare.labelled(read_table(spark, data_dir, "connection_records"))
     whole, stopped = f"{tmp_path}/whole", f"{tmp_path}/stopped"

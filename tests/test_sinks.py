@@ -1,4 +1,6 @@
 import ast
+import sys
+from itertools import batched, product
 
 import pytest
 
@@ -7,7 +9,7 @@ from flowtally.frames import small_frame
 from flowtally.sinks.count_lines import tab_lines, tuple_lines
 from flowtally.sinks.keyed_table import KeyedTable, adding
 from flowtally.sinks.reports import OutputFolder, write_report
-from tests.support import part_files, rows_of, written_report
+from tests.support import part_files, plan_of, rows_of, written_report
 
 COUNTS = "word string, count long"
 
@@ -21,6 +23,29 @@ def test_tuple_lines_are_python_literals(spark):
     assert sorted(map(ast.literal_eval, lines)) == sorted(counts)
 
 
+def test_tuple_lines_write_every_character_as_python_does(spark):
+    characters = (chr(code) for code in range(sys.maxunicode + 1) if not 0xD800 <= code <= 0xDFFF)
+    words = map("".join, [*batched(characters, 500), *product("a'\"\\\t\0", repeat=3)])
+    counts = [(word, 1) for word in words]
+    lines = [line for (line,) in rows_of(tuple_lines(small_frame(spark, counts, COUNTS)))]
+    assert sorted(lines) == sorted(map(repr, counts))
+
+
+def test_tuple_lines_read_the_counts_once_and_need_no_python_worker(spark):
+    counts = storage.materialize(small_frame(spark, [("a", 1), ("a\tb", 2)], COUNTS))
+    plan = plan_of(tuple_lines(counts))
+    assert plan.count("FileScan") == 1 and "Arrow" not in plan and "Python" not in plan
+
+
+@pytest.mark.parametrize(
+    "words", [[], [None], ["a", "a", ""], ["\t", "\t"], [None, "None", "nan", "\\", None]]
+)
+def test_tuple_lines_keep_repeated_words_and_drop_null_ones(spark, words):
+    counts = storage.materialize(small_frame(spark, [(word, 1) for word in words], COUNTS))
+    expected = [(repr((word, 1)),) for word in words if word is not None]
+    assert sorted(rows_of(tuple_lines(counts))) == sorted(expected)
+
+
 def test_tab_lines_are_not_quoted(spark):
     assert rows_of(tab_lines(small_frame(spark, [('"a",', -2)], COUNTS))) == [('"a",\t-2',)]
 
