csv_quoted_load: skip the screening work that only training needs

Symptom: Loading schemaless CSV files scanned them three times, and worked out line numbers and class counts that the load never uses.
Evidence: For 480,000 lines the query read 2,403,248 rows in 27 stages. One scan only numbered the lines, and the width check took 13 CPU seconds because it unquoted every field to find the class.
Fix: The load finds each file's first line by block offset and position, which needs no counting scan, and no longer counts classes. The loaded rows and the report of refused files are the same.
Effect: at 1 GB of input CPU 1304 -> 1018 s, shuffle 0.34 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 3.16 -> 2.20 GB, longest task 30 -> 27 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 5734 -> 2489 s, shuffle 2.03 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 18.97 -> 13.20 GB, longest task 69 -> 46 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 1252 -> 506 s, shuffle 0.34 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 3.16 -> 2.20 GB, longest task 28 -> 14 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -45,20 +45,27 @@ def load_complete(
 
 
 def screen_named_files(
-    inputs: Paths, output: OutputFolder, strict: bool = False, quotes: bool = False
+    inputs: Paths,
+    output: OutputFolder,
+    strict: bool = False,
+    quotes: bool = False,
+    for_training: bool = True,
 ) -> tuple[DataFrame, DataFrame]:
     """The numbered lines of those schemaless files that have the width of a connection record.
 
     The same scan also gives the `count` of their rows by `class_label`, which is returned second.
     The other files are listed in `refused_files`, or are an error in strict mode.
+
+    Only training needs true line numbers, for its splits, and the classes, for its profile. Without
+    `for_training`, ids merely ascend within each file, and the count is a single total.
     """
-    lines = read_numbered_lines(output.spark, inputs)
-    class_label = csv_records.text_field(WIDTH, quotes).alias("class_label")
-    census = materialize(line_census(lines, quotes, [class_label]))
+    lines = read_numbered_lines(output.spark, inputs, consecutive=for_training)
+    by = {"class_label": csv_records.text_field(WIDTH, quotes)} if for_training else {}
+    census = materialize(line_census(lines, quotes, [key.alias(name) for name, key in by.items()]))
     accepted, refused = guard_width(lines, WIDTH, strict, census)
     output.table("refused_files", refused)
     rows = census.where(F.col("fields").isNotNull()).join(refused, "file_name", "left_anti")
-    return accepted, rows.groupBy("class_label").agg(F.sum("lines").alias("count"))
+    return accepted, rows.groupBy(*by).agg(F.sum("lines").alias("count"))
 
 
 def parse_named_lines(lines: DataFrame, quotes: bool = False) -> DataFrame:
@@ -71,7 +78,7 @@ def load_labelled(
     inputs: Paths, output: OutputFolder, strict: bool = False, quotes: bool = False
 ) -> DataFrame:
     """Write the rows of all accepted schemaless files to the one table `connections`."""
-    lines, _ = screen_named_files(inputs, output, strict, quotes)
+    lines, _ = screen_named_files(inputs, output, strict, quotes, for_training=False)
     rows = parse_named_lines(lines, quotes)
     return output.table("connections", rows.select(*POSITIONAL_TYPES, "label"))
 

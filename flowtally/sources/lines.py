@@ -5,6 +5,7 @@ ending in `.parquet`, that has the columns `line_id`, `file_name` and `line`.
 """
 
 from collections.abc import Sequence
+from decimal import Decimal
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -42,13 +43,16 @@ def read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     return spread(_text_files(spark, paths).select("file_name", "line"))
 
 
-def read_numbered_lines(spark: SparkSession, paths: Paths) -> DataFrame:
+def read_numbered_lines(spark: SparkSession, paths: Paths, consecutive: bool = True) -> DataFrame:
     """As `read_lines`, with a `line_id` that ascends in line order within each file.
 
     For text files it is the line number, however the files were split among tasks. Unless the input
     is a single line table, ids start anew in each file or table, whose place among the sorted paths
     is added as FILE_NUMBER. The input is not copied: one scan counts the lines of each block, and
     later scans add each block's offset.
+
+    If only the order of a file's lines matters, turn `consecutive` off to spare the counting scan.
+    Text files then get ids with gaps, which can differ from scan to scan, and no FILE_NUMBER.
     """
     if is_line_table(paths):
         tables = [spark.read.parquet(path) for path in sorted(path_list(paths))]
@@ -64,6 +68,10 @@ def read_numbered_lines(spark: SparkSession, paths: Paths) -> DataFrame:
         }
     )
     position = F.col("position")
+    if not consecutive:
+        # Positions ascend within a block and have at most 19 digits; blocks ascend by byte offset.
+        line_id = F.col("block") * F.lit(Decimal(10**19)) + position
+        return spread(scanned.select(line_id.alias("line_id"), "file_name", "line"))
     moved = F.raise_error("The input files, or how they are split, changed during the job.")
     line_id = F.when(position.between(F.col("first"), F.col("last")), position + F.col("shift"))
     return spread(scanned).join(_block_offsets(scanned), "block_key", "left").select(

@@ -19,7 +19,7 @@ from flowtally.sources.sparse_vectors import (
     rejected_lines,
 )
 from tests.awkward_tables import csv_line
-from tests.support import assert_same_rows, lines_frame, rows_of, write_lines
+from tests.support import assert_same_rows, counted_jobs, lines_frame, rows_of, write_lines
 
 LAYOUT = {"n": "bigint", "x": "double", "name": "string"}
 
@@ -35,6 +35,15 @@ def test_line_numbers_do_not_depend_on_how_files_are_split(spark, settings, tmp_
     assert found == packed + [("plain.txt", *line) for line in enumerate(lines, start=1)]
 
 
+def test_ids_with_gaps_follow_the_lines_without_a_counting_scan(spark, settings, tmp_path):
+    path = write_lines(tmp_path / "a.txt", range(400))
+    settings("spark.sql.files.maxPartitionBytes", "300")
+    with counted_jobs(spark) as jobs:
+        numbered = read_numbered_lines(spark, path, consecutive=False)
+    by_id = {row.line_id: int(row.line) for row in numbered.collect()}
+    assert not jobs and [by_id[line_id] for line_id in sorted(by_id)] == list(range(400))
+
+
 def test_numbering_lines_writes_no_copy_of_them(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(storage, "shared_root", lambda _: str(tmp_path / "scratch"))
     path = write_lines(tmp_path / "a.txt", (random.randbytes(500).hex() for _ in range(2000)))
